@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crosstab_metrics.functions.binding import let
+
 # Spellings that spreadsheets, databases and C runtimes write for "no value".
 MISSING_TOKENS = (
-    "",
     "#N/A",
     "#N/A N/A",
     "#NA",
@@ -30,39 +31,38 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Quantifiers are possessive so that long cells cannot overflow the regex engine's stack.
-_QUOTED = r'"(?:[^"]|"")*+"'
+# Quantifiers are possessive so that long lines cannot overflow the regex engine's stack.
+_QUOTED = r'"((?:[^"]++|"")*+)"(?![^,])'
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-# A number with too few digits to overflow.
-_MODEST_NUMBER = r"[+-]?+\d{1,99}+\.?+\d*+(?:[eE][+-]?+\d\d?+)?+"
+# Numbers with too few digits to overflow: the usual spelling, which is tried first, and others.
+_USUAL_NUMBER = r"\d{1,99}+\.\d++"
+_MODEST_NUMBER = r" *+[+-]?+\d{1,99}+(?:\.\d*+)?+(?:[eE][+-]?+\d\d?+)?+ *+"
 
 
 def split_cells(line: Column) -> Column:
-    """The unquoted, untrimmed cells of a CSV line. Quotes that don't wrap a cell are text."""
-    unquoted = F.transform(_as_written(line), _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    """The unquoted, untrimmed cells of a CSV line.
+
+    Two quotes stand for one. Any other quote that does not wrap a whole cell is text.
+    """
+    return F.when(line.contains('"'), _split_quoted(line)).otherwise(F.split(line, ","))
+
+
+def _split_quoted(line: Column) -> Column:
+    """A line holds no line break, so one can stand in for each comma that separates cells."""
+    unwrapped = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{_QUOTED})?+", "\n$1")
+    return F.split(F.regexp_replace(unwrapped, r'^\n|"(")', "$1"), "\n")
 
 
 def cell_count(line: Column) -> Column:
     """The number of cells in a line, which is split only if it holds quotes."""
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), F.size(_as_written(line))).otherwise(commas + 1)
+    return F.when(line.contains('"'), F.size(_split_quoted(line))).otherwise(commas + 1)
 
 
 def first_cell(line: Column) -> Column:
-    """The unquoted first cell of a line, found without splitting the rest."""
-    return F.when(line.startswith('"'), _unquote(_as_written(line)[0])).otherwise(
-        F.substring_index(line, ",", 1)
-    )
-
-
-def _as_written(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
-
-
-def _unquote(cell: Column) -> Column:
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.rlike(rf"^{_QUOTED}\z"), inner).otherwise(cell)
+    """The unquoted first cell of a line, found without splitting the rest where possible."""
+    unquoted = F.substring_index(line, ",", 1)
+    return F.when(line.startswith('"'), _split_quoted(line)[0]).otherwise(unquoted)
 
 
 def quote_cell(text: Column) -> Column:
@@ -78,7 +78,7 @@ def pad_cells(cells: Column, width: Column) -> Column:
 
 def is_missing(cell: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Whether a cell is empty or exactly one of ``tokens``."""
-    return cell.isin(*dict.fromkeys(("", *tokens)))
+    return F.array_contains(F.split(F.lit("\n".join(("", *tokens))), "\n"), cell)
 
 
 def parse_amount(cell: Column) -> Column:
@@ -93,14 +93,13 @@ def parse_amount(cell: Column) -> Column:
 def has_plain_amounts(line: Column, first_column: int, tokens: Sequence[str]) -> Column:
     """Whether one match of the whole line shows that its amounts are all numbers or missing.
 
-    This is many times cheaper than parsing cell by cell. False proves nothing: a quoted or
+    This is several times cheaper than parsing cell by cell. False proves nothing: a quoted or
     very long number is sound, but is left to ``parse_amount``.
     """
-    other = f'(?:{_QUOTED}|[^,"]*+)'
+    leading = ",".join([f'(?:{_QUOTED}|[^,"]*+)'] * first_column)
     bare_tokens = [re.escape(token) for token in tokens if not {",", '"'} & set(token)]
-    amount = "|".join([f" *+{_MODEST_NUMBER} *+", "", *bare_tokens])
-    leading = ",".join([other] * first_column)
-    return line.rlike(rf"^{leading}(?:,(?:{amount})(?![^,]))*+\z")
+    amount = "|".join([_MODEST_NUMBER, "", *bare_tokens])
+    return line.rlike(rf"^{leading}(?:(?:,{_USUAL_NUMBER}(?=,))*+,(?:{amount})(?![^,]))*+\z")
 
 
 def fill_right(cells: Column) -> Column:
@@ -108,11 +107,16 @@ def fill_right(cells: Column) -> Column:
 
     Leading nulls get a null ``text``. Each run is written once, so the cost is linear.
     """
-    numbered = F.transform(cells, lambda c, i: F.struct(c.alias("text"), i.alias("position")))
-    starts = F.filter(numbered, lambda cell: cell.text.isNotNull() | (cell.position == 0))
 
-    def run(start: Column, following: Column) -> Column:
-        end = F.coalesce(following.position, F.size(cells))
-        return F.array_repeat(start, end - start.position)
+    def filled(cells: Column) -> Column:
+        count = F.size(cells)
+        numbered = F.transform(cells, lambda c, i: F.struct(c.alias("text"), i.alias("position")))
+        starts = F.filter(numbered, lambda c: c["text"].isNotNull() | (c["position"] == 0))
+
+        def run(start: Column, following: Column) -> Column:
+            end = F.coalesce(following["position"], count)
+            return F.array_repeat(start, end - start["position"])
+
+        return F.flatten(F.zip_with(starts, F.slice(starts, 2, count), run))
 
-    return F.flatten(F.zip_with(starts, F.slice(starts, 2, F.size(cells)), run))
+    return let(cells, filled)

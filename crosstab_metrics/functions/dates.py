@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 _YEAR = r"(?!0000)\d{4}"
-_ISO = rf"^{_YEAR}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
-_SLASHED = rf"^\d\d?/\d\d?/{_YEAR}\z"
-_NAMED_MONTH = rf"^\d\d?-(?i:{'|'.join(MONTH_NAMES)})-(?:{_YEAR}|\d\d)\z"
+_ISO = rf"^ *{_YEAR}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *\z"
+_SLASHED = rf"^ *(\d\d?)/(\d\d?)/({_YEAR}) *\z"
+_NAMED_MONTH = rf"^ *(\d\d?)-((?i:{'|'.join(MONTH_NAMES)}))-({_YEAR}|\d\d) *\z"
 
 
 def parse_date(cell: Column, earliest_short_year: int = 2000) -> Column:
@@ -20,34 +20,25 @@ def parse_date(cell: Column, earliest_short_year: int = 2000) -> Column:
     Takes ``yyyy-MM-dd`` with an optional time, ``M/d/yyyy`` and failing that ``d/M/yyyy``,
     ``d-MMM-yyyy``, and ``d-MMM-yy`` for the hundred years from ``earliest_short_year``.
     """
-    text = F.trim(cell)
+
+    def read(iso: Column) -> Column:
+        return iso.try_cast("timestamp_ntz")
+
+    month_first, day_first = (
+        read(F.regexp_replace(cell, _SLASHED, order)) for order in ("$3-$1-$2", "$3-$2-$1")
+    )
+    day, name, year = (F.regexp_extract(cell, _NAMED_MONTH, group) for group in (1, 2, 3))
+    named = F.concat_ws("-", full_year(year, earliest_short_year), month_named(name), day)
     return (
-        F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz"))
-        .when(text.rlike(_SLASHED), _slashed_date(text))
-        .when(text.rlike(_NAMED_MONTH), _named_month_date(text, earliest_short_year))
+        F.when(cell.rlike(_ISO), read(cell))
+        .when(cell.rlike(_SLASHED), F.coalesce(month_first, day_first))
+        .when(cell.rlike(_NAMED_MONTH), read(named))
     )
 
 
 def slash_numbers(cell: Column) -> Column:
     """The three numbers of a date written ``a/b/yyyy``; null for any other cell."""
-    text = F.trim(cell)
-    return F.when(text.rlike(_SLASHED), F.split(text, "/").try_cast("array<int>"))
-
-
-def _slashed_date(text: Column) -> Column:
-    first, second, year = (_part(text, "/", i).try_cast("int") for i in (1, 2, 3))
-    return F.when(first <= 12, midnight(year, first, second)).otherwise(
-        midnight(year, second, first)
-    )
-
-
-def _named_month_date(text: Column, earliest_short_year: int) -> Column:
-    day, name, year = (_part(text, "-", i) for i in (1, 2, 3))
-    return midnight(full_year(year, earliest_short_year), month_named(name), day.try_cast("int"))
-
-
-def _part(text: Column, delimiter: str, number: int) -> Column:
-    return F.split_part(text, F.lit(delimiter), F.lit(number))
+    return F.when(cell.rlike(_SLASHED), F.split(cell, "/").try_cast("array<int>"))
 
 
 def month_named(abbreviation: Column) -> Column:
@@ -56,10 +47,9 @@ def month_named(abbreviation: Column) -> Column:
 
 
 def full_year(digits: Column, earliest_short_year: int) -> Column:
-    """The year written as ``digits``; two digits mean the first such year from the given one."""
-    year = digits.try_cast("int")
-    in_range = F.pmod(year - earliest_short_year, 100) + earliest_short_year
-    return F.when(F.length(digits) == 2, in_range).otherwise(year)
+    """The ``digits`` of a year in full; two mean the first such year from the given one on."""
+    in_range = F.pmod(digits.try_cast("int") - earliest_short_year, 100) + earliest_short_year
+    return F.when(F.length(digits) == 2, in_range.cast("string")).otherwise(digits)
 
 
 def midnight(year: Column, month: Column, day: Column) -> Column:

@@ -6,11 +6,10 @@ apart into numbers and at most one word. Their sizes and order then tell year, m
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crosstab_metrics.functions.binding import let
 from crosstab_metrics.functions.dates import full_year, midnight, month_named, parse_date
 
 # Two-digit years run from 1969 to 2068, as in POSIX.
@@ -30,7 +29,8 @@ _TIME = (
     r"(?<!\d)([01]?\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d(?:\.\d+)?)?)?(?!\d)|(?= ?[ap]\.?m))"
     r"(?: ?([ap])\.?m\.?)?(?: ?(?:z|utc|gmt))?(?: ?([+-])(0\d|1[0-4]):?([0-5]\d)?(?!\d))?"
 )
-_FIELDS_ONLY = rf"^(?:[ \t,./'-]*+(?:\d++|(?:{_MONTH}|q)(?![a-z]))){{1,3}}[ \t,.]*+\z"
+_FIELD = rf"[ \t,./'-]*+(?:\d++|(?:{_MONTH}|q)(?!.*[a-z]))"
+_FIELDS_ONLY = rf"^(?:{_FIELD}){{1,3}}[ \t,.]*+\z"
 
 
 def parse_free_form_date(cell: Column) -> Column:
@@ -42,17 +42,12 @@ def parse_free_form_date(cell: Column) -> Column:
     in UTC. Nothing is ever completed from the current date.
     """
     text = F.regexp_replace(F.lower(F.trim(cell)), _COMPACT_TIME, "$1 $2:$3:$4")
-    return F.coalesce(parse_date(cell, EARLIEST_SHORT_YEAR), _with(text, _timestamp))
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating ``value`` once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return F.coalesce(parse_date(cell, EARLIEST_SHORT_YEAR), let(text, _timestamp))
 
 
 def _timestamp(text: Column) -> Column:
     without_time = F.regexp_replace(F.regexp_replace(text, f"(?:{_TIME})(.*)", " $8"), _FILLER, " ")
-    return _with(without_time, _day) + _time_of_day(text)
+    return let(without_time, _day) + _time_of_day(text)
 
 
 def _day(text: Column) -> Column:
@@ -61,7 +56,7 @@ def _day(text: Column) -> Column:
         F.regexp_extract_all(spaced, F.lit(r"\d+"), 0).alias("numbers"),
         F.regexp_extract(text, "[a-z]{1,3}", 0).alias("word"),
     )
-    return F.when(text.rlike(_FIELDS_ONLY), _with(fields, _assign_fields))
+    return F.when(text.rlike(_FIELDS_ONLY), let(fields, _assign_fields))
 
 
 def _assign_fields(fields: Column) -> Column:
@@ -76,7 +71,8 @@ def _assign_fields(fields: Column) -> Column:
     # Without a month name, two short numbers could as well be a day and a month.
     may_be_short = (word != "") | (others == 2)
     is_year = (F.length(digits) == 4) | (may_be_short & (F.length(digits) == 2))
-    year = F.when(is_year & (digits != "0000"), full_year(digits, EARLIEST_SHORT_YEAR))
+    in_full = full_year(digits, EARLIEST_SHORT_YEAR).try_cast("int")
+    year = F.when(is_year & (digits != "0000"), in_full)
 
     one = F.lit(1)
     quarter = F.when((others == 1) & first.between(1, 4), first)

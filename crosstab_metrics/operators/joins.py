@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from crosstab_metrics.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from crosstab_metrics.sources.scratch import checkpoint, checkpoint_and_measure
+from crosstab_metrics.sources.scratch import checkpoint_and_measure
 
-# The list of keys to salt is broadcast, so it is held to a few megabytes. Any further key has at
-# most 1/100,000 of the rows and is joined unsalted.
-_MOST_SALTED_KEYS = 100_000
+# Hot keys are found by counting rows in a fixed number of hash buckets. A bucket is hot at
+# ``_HOT_FACTOR`` times the average, so at most 2**18 rows of two numbers are ever broadcast.
+_BUCKETS_PER_PARTITION = 64
+_MOST_BUCKETS = 2**20
+_HOT_FACTOR = 4
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -22,13 +24,9 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(names + [f'isnull({name})' for name in names])})")
 
 
-def large_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash ``_key`` and the ``count`` of every key with more rows than one task should take."""
-    sizes = rows.groupBy(key_hash(keys).alias("_key")).count()
-    return sizes.where(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession))
-
-
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
     equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
@@ -39,7 +37,7 @@ class Lookup:
     """A table with at most a few rows per key, to be joined to rows whose keys may be skewed.
 
     The table is computed once and measured. If it proves small it is broadcast. Otherwise both
-    sides are shuffled, and the rows of each large key are spread over as many tasks as they need.
+    sides are shuffled, and the rows of each hot key are salted over as many tasks as they need.
     Further aggregates of the table can be had from the same pass, as ``measures``.
     """
 
@@ -49,6 +47,7 @@ class Lookup:
             table, _bytes=F.sum(_row_bytes(table.schema)), **measures
         )
         self._bytes = self.measures.pop("_bytes") or 0
+        self._most_bytes = MAX_BROADCAST_BYTES.of(table.sparkSession)
 
     @property
     def is_empty(self) -> bool:
@@ -56,7 +55,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        return self._bytes <= MAX_BROADCAST_BYTES.of(self.table.sparkSession)
+        return self._bytes <= self._most_bytes
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table as by ``join_on``."""
@@ -65,23 +64,36 @@ class Lookup:
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        largest = large_keys(rows, self.keys).orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS)
-        needed = F.ceil(F.col("count") / MAX_GROUP_ROWS.of(rows.sparkSession))
-        salt_counts = F.broadcast(checkpoint(largest.select("_key", needed.alias("_salts"))))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = min(partitions * _BUCKETS_PER_PARTITION, _MOST_BUCKETS)
+        bucket = F.pmod(key_hash(self.keys), buckets)
+        hot = F.broadcast(_hot_buckets(rows, bucket, buckets))
         salts = F.coalesce("_salts", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            counted = side.withColumn("_key", key_hash(self.keys)).join(salt_counts, "_key", "left")
-            return counted.withColumn("_salt", salt).drop("_key", "_salts")
+            counted = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+            return counted.withColumn("_salt", salt).drop("_bucket", "_salts")
 
         # The partition number spreads rows that are exact copies. Unlike a random number, it
         # gives every row the same salt when a task runs again.
         any_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        table = salted(self.table, every_salt).hint("merge")
+        method = "shuffle_hash" if self._bytes / partitions <= self._most_bytes else "merge"
+        table = salted(self.table, every_salt).hint(method)
         return join_on(salted(rows, any_salt), table, [*self.keys, "_salt"], how).drop("_salt")
 
 
+def _hot_buckets(rows: DataFrame, bucket: Column, buckets: int) -> DataFrame:
+    """Each overfull ``_bucket`` with the number of ``_salts`` that cuts it down to a fair size."""
+    sizes, found = checkpoint_and_measure(
+        rows.groupBy(bucket.alias("_bucket")).count(), total=F.sum("count")
+    )
+    average = (found["total"] or 0) / buckets
+    fair = max(MAX_GROUP_ROWS.of(rows.sparkSession), _HOT_FACTOR * average)
+    size = F.col("count")
+    return sizes.where(size > fair).select("_bucket", F.ceil(size / fair).alias("_salts"))
+
+
 def _row_bytes(schema: StructType) -> Column:
     """About how much memory a row takes in a hash table."""
     terms = [f"{32 + 16 * len(schema)}L"]

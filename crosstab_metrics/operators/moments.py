@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crosstab_metrics.functions.binding import let
+
 MOMENTS = ("count", "mean", "min", "max", "m2", "m3", "m4")
 MOMENT_STATISTICS = ("count", "mean", "min", "max", "sem", "var", "std", "skew", "kurt")
 
@@ -35,9 +37,13 @@ def merge_moments(parts: Column) -> Column:
 
 
 def _merge_pair(left: Column, right: Column) -> Column:
-    """Move both sides' moments to their common mean with the binomial theorem, and add them."""
-    count = left["count"] + right["count"]
-    mean = left["mean"] + (right["mean"] - left["mean"]) * (right["count"] / count)
+    share = right["count"] / (left["count"] + right["count"])
+    common_mean = left["mean"] + (right["mean"] - left["mean"]) * share
+    return let(common_mean, lambda mean: _add_about(mean, left, right))
+
+
+def _add_about(mean: Column, left: Column, right: Column) -> Column:
+    """Move both sides' moments to their common ``mean`` by the binomial theorem, and add them."""
 
     def recentred(part: Column) -> dict[str, Column]:
         n, shift = part["count"], part["mean"] - mean
@@ -50,7 +56,7 @@ def _merge_pair(left: Column, right: Column) -> Column:
 
     from_left, from_right = recentred(left), recentred(right)
     return F.struct(
-        count.alias("count"),
+        (left["count"] + right["count"]).alias("count"),
         mean.alias("mean"),
         F.least(left["min"], right["min"]).alias("min"),
         F.greatest(left["max"], right["max"]).alias("max"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from crosstab_metrics.operators.groups import by_group_size
 from crosstab_metrics.operators.joins import join_on
+from crosstab_metrics.settings import MAX_GROUP_ROWS
 from crosstab_metrics.sources.scratch import checkpoint
 
 PIECE = "_piece"
+_POSITION = "_position"
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class OrderedScan:
         """``rows`` with the new columns. Groups too large for one task are cut into pieces."""
 
         def in_pieces(large: DataFrame) -> DataFrame:
-            return self.apply_to_pieces(cut_into_pieces(large, [*self.keys, *self.order]))
+            size = MAX_GROUP_ROWS.of(rows.sparkSession)
+            return self.apply_to_pieces(cut_into_pieces(large, [*self.keys, *self.order], size))
 
         return by_group_size(rows, self.keys, self.apply_to_small_groups, in_pieces)
 
@@ -56,20 +59,20 @@ class OrderedScan:
         piece, and joined back.
         """
         piece = [*self.keys, PIECE]
-        alone = replace(self, keys=piece).apply_to_small_groups(pieces)
+        alone = replace(self, keys=piece, order=[_POSITION]).apply_to_small_groups(pieces)
         stitched = {
             name: F.coalesce(name, _outside(name)) for name in (*self.previous, *self.following)
         }
         if self.number:
             stitched[self.number] = F.col(self.number) + F.col("_earlier_rows")
         joined = join_on(alone, self._surroundings(pieces), piece)
-        return joined.withColumns(stitched).select(*alone.columns).drop(PIECE)
+        return joined.withColumns(stitched).select(*alone.columns).drop(PIECE, _POSITION)
 
     def _surroundings(self, pieces: DataFrame) -> DataFrame:
         """Per piece, the number of rows in earlier pieces and the nearest values outside it."""
 
-        def edge(pick, name: str, source: str) -> Column:
-            position = F.when(F.col(source).isNotNull(), F.struct(*self.order))
+        def edge(pick: Callable[[str, Column], Column], name: str, source: str) -> Column:
+            position = F.when(F.col(source).isNotNull(), F.col(_POSITION))
             return pick(source, position).alias(name)
 
         summaries = pieces.groupBy(*self.keys, PIECE).agg(
@@ -91,14 +94,15 @@ class OrderedScan:
         )
 
 
-def cut_into_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``PIECE``, which cuts the rows, in ``order``, into runs of about equal length.
+def cut_into_pieces(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Add ``PIECE``, which cuts the rows, in ``order``, into runs of at most ``size``.
 
-    The checkpoint fixes the cuts, which Spark would otherwise choose anew for every reader.
+    The sort is spread over all tasks by range. The checkpoint fixes its cuts, which Spark would
+    otherwise choose anew for every reader.
     """
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(count, *order)
-    return checkpoint(ranged.withColumn(PIECE, F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = checkpoint(in_order.withColumn(_POSITION, F.monotonically_increasing_id()))
+    return numbered.withColumn(PIECE, F.expr(f"{_POSITION} div {size}"))
 
 
 def _nearest(source: str, in_order: WindowSpec) -> Column:

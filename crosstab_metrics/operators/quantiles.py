@@ -7,17 +7,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstab_metrics.operators.groups import by_group_size
+from crosstab_metrics.operators.groups import Step, by_group_size, collect_groups
 from crosstab_metrics.operators.ranks import values_at_ranks
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def quantiles(
-    rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], value: str = "value"
+    rows: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    value: str = "value",
+    overlap: Step | None = None,
 ) -> DataFrame:
-    """One row per group, of any size, with its ``count`` and each of the named ``fractions``."""
-    ranks = values_at_ranks(rows, keys, bracketing_ranks(fractions), value)
+    """One row per group, of any size, with its ``count`` and each of the named ``fractions``.
+
+    ``overlap`` is as for ``values_at_ranks``.
+    """
+    ranks = values_at_ranks(rows, keys, bracketing_ranks(fractions), value, overlap)
     return ranks.withColumns(interpolated(fractions)).select(*keys, "count", *fractions)
 
 
@@ -27,8 +34,8 @@ def quantiles_of_many(
     """The same result as ``quantiles``, faster where most groups are small enough to sort."""
 
     def by_sorting(small: DataFrame) -> DataFrame:
-        groups = small.groupBy(*keys).agg(
-            F.count("*").alias("count"), sorted_values(value).alias("_values")
+        groups = collect_groups(
+            small, keys, F.count("*").alias("count"), sorted_values(value).alias("_values")
         )
         found = {name: quantile_of(F.col("_values"), p) for name, p in fractions.items()}
         return groups.withColumns(found).drop("_values")

@@ -13,36 +13,58 @@ number of smaller values in its group, ``_before``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from crosstab_metrics.functions.bands import band_of, slice_of
+from crosstab_metrics.operators.groups import Step
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.settings import MAX_GROUP_ROWS
 from crosstab_metrics.sources.scratch import checkpoint
 
 
 def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column], value: str = "value"
+    rows: DataFrame,
+    keys: Sequence[str],
+    ranks: Mapping[str, Column],
+    value: str = "value",
+    overlap: Step | None = None,
 ) -> DataFrame:
     """One row per group with its ``count`` and, under each name in ``ranks``, the value there.
 
     A rank is a zero-based position in ascending order, given as an expression over the column
     ``count``. Values must not be null or NaN.
+
+    For groups that overlap, such as subtotals or moving windows, ``overlap`` repeats any row
+    under the keys of each group that it counts towards, keeping its other columns. It is
+    applied to the counts and to the few values still in question, not to all rows.
     """
     limit = MAX_GROUP_ROWS.of(rows.sparkSession)
     banded = [*keys, "_band"]
     current, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    unsettled = F.max(F.when(low < high, F.col("_size")).otherwise(0))
+
+    def measured(ranges: DataFrame) -> Lookup:
+        unsettled = F.when(low < high, F.col("_size")).otherwise(0)
+        return Lookup(ranges, banded, largest=F.max(unsettled))
+
+    def wanted_of(bands: DataFrame) -> Lookup:
+        whole = {"count": F.sum("_size").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
+        return measured(_holding(ranks, bands.withColumns(whole), keys))
 
     values = rows.select(*keys, band_of(F.col(value)).alias("_band"), F.col(value).alias("_value"))
-    bands = _ranges(values.groupBy(*banded)).withColumns(
-        {"count": F.sum("_size").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
-    )
-    ranges = _holding(ranks, bands, keys)
+    bands = _ranges(values.groupBy(*banded))
+    if overlap is None:
+        wanted = wanted_of(bands)
+    else:
+        shares = overlap(checkpoint(bands).withColumn("_source", F.struct(*banded)))
+        wanted = wanted_of(_merged(shares.groupBy(*banded)))
+        sources = wanted.join(shares, "left_semi").select("_source.*").distinct()
+        values = overlap(Lookup(sources, banded).join(values, "left_semi"))
+
     while True:
-        wanted = Lookup(ranges, banded, largest=unsettled)
         uniform = wanted.table.where(low == high)
         inside = wanted.join(values).where((low < high) & current.between(low, high))
         if wanted.is_empty or wanted.measures["largest"] <= limit:
@@ -52,7 +74,8 @@ def values_at_ranks(
         values = inside.select(*banded, "_value")
         cut = F.when(F.col("_size") > limit, slice_of(current, low, high))
         slices = _ranges(inside.groupBy(*banded, "count", "_before", cut.alias("_slice")))
-        ranges = _holding(ranks, slices.drop("_slice"), [*keys, "_before"]).unionByName(uniform)
+        narrowed = _holding(ranks, slices.drop("_slice"), [*keys, "_before"])
+        wanted = measured(narrowed.unionByName(uniform))
 
 
 def _ranges(values: GroupedData) -> DataFrame:
@@ -61,15 +84,21 @@ def _ranges(values: GroupedData) -> DataFrame:
     )
 
 
+def _merged(ranges: GroupedData) -> DataFrame:
+    return ranges.agg(
+        F.sum("_size").alias("_size"), F.min("_low").alias("_low"), F.max("_high").alias("_high")
+    )
+
+
 def _holds(rank: Column) -> Column:
-    return (rank - F.col("_before")).between(0, F.col("_size") - 1)
+    return rank.between(F.col("_before"), F.expr("_before + _size - 1"))
 
 
 def _holding(ranks: Mapping[str, Column], parts: DataFrame, whole: Sequence[str]) -> DataFrame:
     """Of the ``parts`` into which each ``whole`` was cut, those that hold a wanted rank."""
     earlier = F.sum("_size").over(Window.partitionBy(*whole).orderBy("_low")) - F.col("_size")
     placed = parts.withColumn("_before", F.col("_before") + earlier)
-    return placed.where(F.exists(F.array(*ranks.values()), _holds))
+    return placed.where(reduce(or_, map(_holds, ranks.values())))
 
 
 def _pick(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstab_metrics.operators.groups import by_group_size
+from crosstab_metrics.operators.groups import Step, by_group_size, collect_groups
 from crosstab_metrics.operators.joins import join_on
 from crosstab_metrics.operators.moments import moments, sample_statistics
 from crosstab_metrics.operators.quantiles import QUARTILES, quantile_of, quantiles, sorted_values
@@ -15,13 +15,16 @@ from crosstab_metrics.operators.quantiles import QUARTILES, quantile_of, quantil
 STATISTICS = ("count", "mean", "min", *QUARTILES, "max", "sem", "var", "std", "skew", "kurt")
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+def summarize(
+    rows: DataFrame, keys: Sequence[str], value: str = "value", overlap: Step | None = None
+) -> DataFrame:
     """One row of exact ``STATISTICS`` per group. Values must not be null or NaN; keys may be null.
 
-    Suits large groups: the rows are read three times but not shuffled.
+    Suits large groups: the rows are read three times but not shuffled. ``overlap`` is as for
+    ``values_at_ranks``.
     """
-    spread = rows.groupBy(*keys).agg(*moments(value))
-    quartiles = quantiles(rows, keys, QUARTILES, value).drop("count")
+    spread = (overlap(rows) if overlap else rows).groupBy(*keys).agg(*moments(value))
+    quartiles = quantiles(rows, keys, QUARTILES, value, overlap).drop("count")
     return _finish(join_on(spread, quartiles, keys, "left"), keys)
 
 
@@ -32,7 +35,7 @@ def summarize_many(rows: DataFrame, keys: Sequence[str], value: str = "value") -
     """
 
     def in_one_task(small: DataFrame) -> DataFrame:
-        groups = small.groupBy(*keys).agg(*moments(value), sorted_values(value).alias("_values"))
+        groups = collect_groups(small, keys, *moments(value), sorted_values(value).alias("_values"))
         quartiles = {name: quantile_of(F.col("_values"), p) for name, p in QUARTILES.items()}
         return _finish(groups.withColumns(quartiles), keys)
 

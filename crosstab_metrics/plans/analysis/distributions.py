@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import SERIES
+from crosstab_metrics.functions.binding import fields_of
 from crosstab_metrics.functions.dates import first_day, month_number
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.operators.moments import MOMENTS, merge_moments, moments, sample_statistics
@@ -23,24 +24,28 @@ def series_statistics(facts: DataFrame) -> DataFrame:
 def statistics_rollup(facts: DataFrame) -> DataFrame:
     """The twelve statistics overall, by segment, by its periods and by their years.
 
-    ``level`` tells a subtotal from the group of a null period or date. Facts are repeated for
-    the four levels inside the reading tasks only; the copies are not shuffled.
+    ``level`` tells a subtotal from the group of a null period or date.
     """
-    levels = """stack(4,
-        'all', NULL, NULL, NULL,
-        'segment', segment, NULL, NULL,
-        'period', segment, period, NULL,
-        'year', segment, period, year(date)
-    ) AS (level, segment, period, year)"""
-    at_every_level = with_segment(facts).selectExpr(levels, "value")
-    return summarize(at_every_level, ["level", "segment", "period", "year"])
+    keys = ["level", "segment", "period", "year"]
+
+    def at_every_level(rows: DataFrame) -> DataFrame:
+        levels = """stack(4,
+            'all', NULL, NULL, NULL,
+            'segment', segment, NULL, NULL,
+            'period', segment, period, NULL,
+            'year', segment, period, year
+        ) AS (level, segment, period, year)"""
+        return rows.selectExpr(levels, f"* EXCEPT ({', '.join(keys)})")
+
+    finest = with_segment(facts).withColumns({"level": F.lit("year"), "year": F.year("date")})
+    return summarize(finest, keys, overlap=at_every_level)
 
 
 def rolling_statistics(facts: DataFrame, months: int = 12) -> DataFrame:
     """For each segment and month with facts, the level and spread over the trailing ``months``.
 
-    Moments are taken per month and merged. The exact median cannot be merged, so each fact is
-    counted towards every window it falls in, inside the reading tasks.
+    Moments, and the counts that locate the exact median, are taken per month and then merged,
+    so facts are not repeated for every window that they fall in.
     """
     dated = with_segment(facts).where("date IS NOT NULL")
     values = dated.select("segment", month_number("date").alias("month"), "value")
@@ -49,10 +54,12 @@ def rolling_statistics(facts: DataFrame, months: int = 12) -> DataFrame:
     trailing = Window.partitionBy("segment").orderBy(month).rangeBetween(1 - months, 0)
     monthly = values.groupBy(*keys).agg(*moments())
     windows = monthly.select(*keys, F.collect_list(F.struct(*MOMENTS)).over(trailing).alias("parts"))
-    merged = windows.select(*keys, F.inline(F.array(merge_moments(F.col("parts")))))
+    merged = windows.select(*keys, fields_of(merge_moments(F.col("parts"))))
+
+    def in_every_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", F.explode(F.sequence(month, month + (months - 1))))
 
-    in_every_window = values.withColumn("month", F.explode(F.sequence(month, month + (months - 1))))
-    medians = quantiles(in_every_window, keys, {"p50": 0.5}).drop("count")
+    medians = quantiles(values, keys, {"p50": 0.5}, overlap=in_every_window).drop("count")
     described = merged.withColumns(sample_statistics()).join(medians, keys)
     return described.select(
         "segment", first_day(month).alias("month"), "count", "mean", "min", "p50", "max", "std"

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import CELL, SERIES
-from crosstab_metrics.operators.groups import by_group_size
+from crosstab_metrics.functions.binding import fields_of, let
+from crosstab_metrics.operators.groups import by_group_size, collect_groups
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.operators.moments import moments, sample_statistics
 from crosstab_metrics.operators.quantiles import quantile_of, quantiles
@@ -50,16 +51,19 @@ def series_anomalies(facts: DataFrame, reach: float = 10, fewest_facts: int = 12
 
 def _level_of_small(facts: DataFrame) -> DataFrame:
     """The facts with their series' ``count``, ``median`` and ``mad``, in one shuffle."""
-    in_order = F.sort_array(F.collect_list(F.struct("value", "date")))
-    values = F.col("facts.value")
-    return (
-        facts.groupBy(*SERIES)
-        .agg(in_order.alias("facts"), F.count("*").alias("count"))
-        .withColumn("median", quantile_of(values, 0.5))
-        .withColumn("deviations", F.sort_array(F.transform(values, _deviation)))
-        .withColumn("mad", quantile_of(F.col("deviations"), 0.5))
-        .select(*SERIES, "count", "median", "mad", F.inline_outer("facts"))
-    )
+
+    def level(values: Column) -> Column:
+        def around(median: Column) -> Column:
+            deviations = F.sort_array(F.transform(values, lambda value: F.abs(value - median)))
+            mad = let(deviations, lambda in_order: quantile_of(in_order, 0.5))
+            return F.struct(median.alias("median"), mad.alias("mad"))
+
+        return let(quantile_of(values, 0.5), around)
+
+    listed = F.collect_list(F.struct("value", "date"))
+    series = collect_groups(facts, SERIES, listed.alias("facts"), F.count("*").alias("count"))
+    levels = series.select("*", fields_of(let(F.sort_array("facts.value"), level)))
+    return levels.select(*SERIES, "count", "median", "mad", F.inline_outer("facts"))
 
 
 def _level_of_large(facts: DataFrame) -> DataFrame:

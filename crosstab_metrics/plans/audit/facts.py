@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import CELL, LABELS, SERIES
-from crosstab_metrics.functions.dates import first_day, month_number
+from crosstab_metrics.functions.binding import let
+from crosstab_metrics.functions.dates import first_day
 from crosstab_metrics.functions.labels import fold_label
 from crosstab_metrics.functions.money import differ
 from crosstab_metrics.operators.joins import Lookup, key_hash
+from crosstab_metrics.operators.monthly import monthly_series
 from crosstab_metrics.plans.report.results import add_up, count_and_sum
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 
@@ -82,10 +84,13 @@ def label_variants(facts: DataFrame) -> DataFrame:
 
 def series_gaps(facts: DataFrame) -> DataFrame:
     """The runs of months in which a series reported nothing before it resumed."""
-    reported = F.sort_array(F.collect_set(month_number("date")))
-    series = facts.where("date IS NOT NULL").groupBy(*SERIES).agg(reported.alias("before"))
-    following = F.slice("before", 2, F.size("before")).alias("after")
-    steps = series.select(*SERIES, F.inline(F.arrays_zip("before", following)))
+
+    def consecutive(months: Column) -> Column:
+        following = F.slice(months, 2, F.size(months))
+        return F.zip_with(months, following, lambda a, b: F.struct(a.alias("before"), b.alias("after")))
+
+    pairs = let(F.col("months.month"), consecutive)
+    steps = monthly_series(facts).select(*SERIES, F.inline(pairs))
     before, after = F.col("before"), F.col("after")
     return steps.where(after - before > 1).select(
         *SERIES,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.plans.exports.facts import build_facts
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.plans.exports.validation import check_exports, rejections
@@ -22,9 +23,13 @@ def normalize_files(
 
     A faulty export adds no facts; the table ``quarantine`` lists it with the reasons.
     """
-    checked = check_exports(read_export_files(spark, source, identify), layout)
+    files = read_export_files(spark, source, identify)
+    checked = check_exports(files.lines, layout)
     store = Store(spark, destination)
-    store.replace("facts", build_facts(checked))
-    store.replace("quarantine", rejections(checked))
+    side_by_side(
+        spark,
+        lambda: store.replace("facts", build_facts(checked)),
+        lambda: store.replace("quarantine", rejections(checked, files.listed)),
+    )
     store.commit()
     return store

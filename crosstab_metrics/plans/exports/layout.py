@@ -51,10 +51,10 @@ class Layout:
     def is_bad_amount(self, cell: Column) -> Column:
         return ~self.is_missing(cell) & cells.parse_amount(cell).isNull()
 
-    def is_suspect(self, line: Column) -> Column:
+    def is_suspect(self, line: Column, date_cell: Column) -> Column:
         """A quick test of a whole line that is true for every body line with a bad cell."""
         plain = cells.has_plain_amounts(line, self.first_series_column, self.missing_tokens)
-        return ~plain | self.is_bad_date(cells.first_cell(line))
+        return ~plain | self.is_bad_date(date_cell)
 
     def label_pieces(self, cell: Column) -> Column:
         """A ``<Segment> - <Period>`` cell cut at every separator; null if the cell is missing."""
@@ -65,7 +65,7 @@ class Layout:
 
     def series_cells(self, line: Column, width: Column) -> Column:
         """Exactly one cell of ``line`` per series: short records are padded, long ones cut."""
-        padded = cells.pad_cells(cells.split_cells(line), width)
+        padded = F.concat(cells.split_cells(line), F.array_repeat(F.lit(""), width))
         return F.slice(padded, self.first_series_column + 1, self.series_count(width))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crosstab_metrics.columns import LABELS
 from crosstab_metrics.functions.cells import quote_cell
 from crosstab_metrics.functions.dates import first_day, month_number
+from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.sources.scratch import checkpoint
 from crosstab_metrics.sources.store import Store
@@ -29,7 +30,7 @@ def write_crosstabs(facts: DataFrame, destination: str, layout: Layout = STANDAR
         lines.withColumn("file", name).repartition("file").sortWithinPartitions("file", "line_no")
     )
     store = Store(facts.sparkSession, destination)
-    folder = store.replace("crosstabs", in_files.select("line", "file"), "text", by="file")
+    folder = store.replace("crosstabs", in_files.select("line", "file"), "csv_lines", by="file")
     store.commit()
     return folder
 
@@ -54,17 +55,12 @@ def crosstab_lines(sums: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFra
     """The ``segment``, ``line_no`` and ``line`` of one cross-tab per segment of ``monthly_sums``."""
     segment = Window.partitionBy("segment")
     left_to_right = segment.orderBy("period", "type", "subtype")
-    series = (
-        sums.select(*LABELS)
-        .distinct()
-        .withColumns(
-            {
-                "col_no": F.row_number().over(left_to_right) + (layout.first_series_column - 1),
-                "width": F.count("*").over(segment).cast("int") + layout.first_series_column,
-                "new_type": F.nullif("type", F.lag("type").over(left_to_right)),
-            }
-        )
-    )
+    placement = {
+        "col_no": F.row_number().over(left_to_right) + (layout.first_series_column - 1),
+        "width": F.count("*").over(segment).cast("int") + layout.first_series_column,
+        "new_type": F.nullif("type", F.lag("type").over(left_to_right)),
+    }
+    series = Lookup(sums.select(*LABELS).distinct().withColumns(placement), LABELS)
 
     def cell(line_no: Column | int, lead: Column | str, text: Column) -> Column:
         return F.struct(
@@ -83,8 +79,8 @@ def crosstab_lines(sums: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFra
     amount = cell(month, first_day(month).cast("string"), F.col("value").cast("string"))
 
     place = ["segment", "width", "col_no"]
-    cells = series.select(*place, F.inline(top_cells)).union(
-        sums.join(series, list(LABELS)).select(*place, F.inline(F.array(amount)))
+    cells = series.table.select(*place, F.inline(top_cells)).union(
+        series.join(sums).select(*place, F.inline(F.array(amount)))
     )
     records = cells.groupBy("segment", "width", "line_no", "lead").agg(
         F.sort_array(F.collect_list(F.struct("col_no", "text"))).alias("cells")

@@ -53,5 +53,5 @@ def salvage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_crosstab_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one monthly cross-tab per segment, and return the facts read back from the files."""
     folder = pivot.write_crosstabs(billing_facts(spark, data_dir), new_folder(spark, "crosstabs"))
-    read_back = facts.build_facts(check_exports(read_export_files(spark, folder)))
+    read_back = facts.build_facts(check_exports(read_export_files(spark, folder).lines))
     return read_back.select("date", *LABELS, "value")

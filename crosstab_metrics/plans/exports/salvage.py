@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import EXPORT_FACT
 from crosstab_metrics.functions.cells import cell_count, parse_amount
+from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.plans.exports.facts import dated_records, labelled_cells
 from crosstab_metrics.plans.exports.records import Exports
 from crosstab_metrics.plans.exports.validation import unparsable_cells
@@ -22,8 +23,11 @@ def salvage_exports(checked: Exports, destination: str) -> Store:
         f"NOT accepted AND records > {checked.layout.first_body_record} AND split_labels > 0"
     ).pruned()
     store = Store(checked.lines.sparkSession, destination)
-    store.replace("facts", sound_facts(damaged))
-    store.replace("quarantine", faults(damaged))
+    side_by_side(
+        store.spark,
+        lambda: store.replace("facts", sound_facts(damaged)),
+        lambda: store.replace("quarantine", faults(damaged)),
+    )
     store.commit()
     return store
 

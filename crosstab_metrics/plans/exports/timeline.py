@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,64 +11,55 @@ from crosstab_metrics.plans.exports.facts import checked_amount
 from crosstab_metrics.plans.exports.records import Exports
 from crosstab_metrics.settings import CHUNK_LINES
 
-_COLUMN = ["export_id", "col_no"]
 _IN_TIME = ["date", "record_no"]
 
 
-def carry_amounts_forward(checked: Exports) -> DataFrame:
+def carry_amounts_forward(checked: Exports, look_ahead: bool = False) -> DataFrame:
     """One row per missing amount of the accepted exports, with the last one its series reported.
 
-    ``value`` and its ``from_record_no`` are null if the series has reported nothing yet.
-    Undated records neither give nor receive an amount.
+    ``value`` and its ``from_record_no`` are null if the series has reported nothing yet. With
+    ``look_ahead``, ``next_value`` is the next amount that it reports. Undated records neither
+    give nor receive an amount.
+
+    Whole records are shuffled and only then taken apart into cells. An export longer than a chunk
+    is cut into pieces by date first.
     """
     layout = checked.layout
-    body = checked.where("accepted").body()
-    records = body.withColumn("date", layout.parse_date(F.col("date_cell")))
+    scan = OrderedScan(
+        ["export_id", "col_no"],
+        _IN_TIME,
+        previous={"value": "amount", "from_record_no": "reported_in"},
+        following={"next_value": "amount"} if look_ahead else {},
+    )
+
+    def dated_records(exports: Exports) -> DataFrame:
+        dated = exports.body().where(~layout.is_missing(F.col("date_cell")))
+        date = layout.parse_date(F.col("date_cell"))
+        return dated.select("export_id", date.alias("date"), "record_no", "amount_cells")
 
-    def to_cells(dated: DataFrame) -> DataFrame:
-        cells = dated.select("*", F.posexplode("amount_cells")).withColumns(
+    def cells(records: DataFrame) -> DataFrame:
+        amount = checked_amount(F.col("col"), layout)
+        return records.select("*", F.posexplode("amount_cells")).withColumns(
             {
                 "col_no": F.col("pos") + layout.first_series_column,
-                "amount": checked_amount(F.col("col"), layout),
+                "amount": amount,
+                "reported_in": F.when(amount.isNotNull(), F.col("record_no")),
             }
         )
-        reported_in = F.when(F.col("amount").isNotNull(), F.col("record_no"))
-        return cells.withColumn("reported_in", reported_in)
 
-    dated = records.where(~layout.is_missing(F.col("date_cell")))
-    filled = along_dates(
-        checked,
-        dated.select("export_id", "records", *_IN_TIME, "amount_cells"),
-        to_cells,
-        previous={"value": "amount", "from_record_no": "reported_in"},
-    )
+    size = CHUNK_LINES.of(checked.lines.sparkSession)
+    short = checked.where(f"accepted AND records <= {size}")
+    long = checked.where(f"accepted AND records > {size}")
+    filled = scan.apply_to_small_groups(cells(dated_records(short).repartition("export_id")))
+    if not long.outline.isEmpty():
+        pieces = cut_into_pieces(dated_records(long.pruned()), ["export_id", *_IN_TIME], size)
+        in_pieces = cells(pieces.repartition("export_id", PIECE))
+        filled = filled.unionByName(scan.apply_to_pieces(in_pieces))
     return filled.where("amount IS NULL").select(
-        "export_id", "record_no", "col_no", "date", "value", "from_record_no"
+        "export_id", "record_no", "col_no", "date", *scan.previous, *scan.following
     )
 
 
-def along_dates(
-    checked: Exports,
-    records: DataFrame,
-    to_cells: Callable[[DataFrame], DataFrame],
-    previous: Mapping[str, str],
-    following: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """An ``OrderedScan`` down every column, by date, over the cells of dated body ``records``.
-
-    Whole records are shuffled and only then cut ``to_cells``. An export longer than a chunk is
-    cut into pieces by date first.
-    """
-    scan = OrderedScan(_COLUMN, _IN_TIME, previous=previous, following=following or {})
-    is_long = F.col("records") > CHUNK_LINES.of(records.sparkSession)
-    scanned = scan.apply_to_small_groups(to_cells(records.where(~is_long).repartition("export_id")))
-    if checked.outline.where(is_long).isEmpty():
-        return scanned
-    pieces = cut_into_pieces(records.where(is_long), ["export_id", *_IN_TIME])
-    cells = to_cells(pieces.repartition("export_id", PIECE))
-    return scanned.unionByName(scan.apply_to_pieces(cells))
-
-
 def free_form_dates(exports: Exports) -> DataFrame:
     """Every body record's date cell, read without a list of formats.
 

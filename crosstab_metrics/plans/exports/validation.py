@@ -32,17 +32,16 @@ COUNTS = (
 def check_exports(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Exports:
     """Open exports and validate each as a whole, at once and for all later uses.
 
-    Their outline gains the ``COUNTS``, the ``reasons`` for rejecting the export, and
-    ``accepted``, which is true if there are none.
+    Their outline gains the ``COUNTS`` and ``accepted``, which is true for an export that has a
+    body, at least one label of two parts, and no fault.
     """
     lines = record_lines(lines)
     tallies = _tally_lines(lines, layout)
     sizes = tallies.groupBy(*CHUNK).agg(F.sum("lines").alias("lines"))
     outline = build_outline(sizes, _count_labels(read_headers(lines, layout), layout))
-    faults = _count_faults(tallies.join(outline.hint("merge"), CHUNK), layout)
-    counted = checkpoint(outline.join(faults.hint("merge"), ["export_id", "records"]))
-    judged = counted.withColumn("reasons", _reasons(layout))
-    return Exports(lines, judged.withColumn("accepted", F.size("reasons") == 0), layout)
+    counted = _count_faults(tallies, outline, layout)
+    judged = counted.withColumn("accepted", F.size(_reasons(layout)) == 0)
+    return Exports(lines, checkpoint(judged), layout)
 
 
 def verdicts(checked: Exports, listed: DataFrame | None = None) -> DataFrame:
@@ -67,14 +66,14 @@ def unparsable_cells(exports: Exports) -> DataFrame:
     layout = exports.layout
     line, col_no, cell = F.col("line"), F.col("col_no"), F.col("cell")
     # Sound lines still count as records, but travel without their text.
-    suspects = exports.lines.withColumn("line", F.when(layout.is_suspect(line), line))
+    suspects = _screen(exports.lines, layout).withColumn("line", F.when(F.col("suspect"), line))
     body = replace(exports, lines=suspects).records().where("line_no >= body_from")
     cells = body.select(
         "export_id",
         "record_no",
         F.posexplode(F.slice(split_cells(line), 1, F.col("width"))).alias("col_no", "cell"),
     )
-    kind = F.when((col_no == 0) & layout.is_bad_date(F.when(col_no == 0, cell)), "date").when(
+    kind = F.when((col_no == 0) & layout.is_bad_date(cell), "date").when(
         (col_no >= layout.first_series_column) & layout.is_bad_amount(cell), "amount"
     )
     faulty = cells.withColumn("kind", kind).where("kind IS NOT NULL")
@@ -90,7 +89,14 @@ def _reasons(layout: Layout) -> Column:
         "bad_dates": "bad_dates > 0",
         "bad_amounts": "bad_amounts > 0",
     }
-    return F.array_compact(F.array(*(F.when(F.expr(rule), name) for name, rule in rules.items())))
+    broken = (f"CASE WHEN {rule} THEN '{name}' END" for name, rule in rules.items())
+    return F.expr(f"array_compact(array({', '.join(broken)}))")
+
+
+def _screen(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Mark as ``suspect`` the lines that might hold a bad cell, were they part of a body."""
+    dated = lines.withColumn("date_cell", first_cell(F.col("line")))
+    return dated.withColumn("suspect", layout.is_suspect(F.col("line"), F.col("date_cell")))
 
 
 def _tally_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -99,32 +105,35 @@ def _tally_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     Lines are screened where they are read, before their header is known, so validation does not
     shuffle the text of sound records.
     """
-    line = F.col("line")
-    suspect = F.when(layout.is_suspect(line), F.struct("line_no", "line"))
-    return lines.groupBy(*CHUNK, cell_count(line).alias("cells"), suspect.alias("suspect")).agg(
-        F.count("*").alias("lines")
-    )
+    kept = (F.when(F.col("suspect"), F.col(name)).alias(name) for name in ("line_no", "line"))
+    alike = _screen(lines, layout).groupBy(*CHUNK, cell_count(F.col("line")).alias("cells"), *kept)
+    return alike.agg(F.count("*").alias("lines"))
 
 
 def _count_labels(headers: DataFrame, layout: Layout) -> DataFrame:
     labels = layout.series_cells(F.coalesce("label_line", F.lit("")), F.col("width"))
-    separators = F.transform(labels, lambda cell: F.array_size(layout.label_pieces(cell)) - 1)
-    counts = {
-        "split_labels": F.size(F.filter("separators", lambda n: n == 1)).cast("long"),
-        "bad_labels": F.size(F.filter("separators", lambda n: n > 1)).cast("long"),
-    }
-    return headers.withColumn("separators", separators).withColumns(counts).drop("separators")
+    pieces = F.transform(labels, lambda cell: F.array_size(layout.label_pieces(cell)))
+    return headers.withColumn("pieces", pieces).selectExpr(
+        "* EXCEPT (pieces)",
+        "CAST(size(filter(pieces, n -> n = 2)) AS bigint) AS split_labels",
+        "CAST(size(filter(pieces, n -> n > 2)) AS bigint) AS bad_labels",
+    )
 
 
-def _count_faults(tallies: DataFrame, layout: Layout) -> DataFrame:
-    line = F.col("line")
-    bad_amounts = F.filter(layout.series_cells(line, F.col("width")), layout.is_bad_amount)
-    in_body = F.expr("CASE WHEN suspect.line_no >= body_from THEN suspect.line END")
-    examined = tallies.withColumn("line", in_body).withColumns(
-        {"bad_date": layout.is_bad_date(first_cell(line)), "bad_amounts": F.array_size(bad_amounts)}
+def _count_faults(tallies: DataFrame, outline: DataFrame, layout: Layout) -> DataFrame:
+    """The outline with each export's ``long_records``, ``bad_dates`` and ``bad_amounts``."""
+    line, in_body = F.col("line"), F.expr("line_no >= body_from")
+    amounts = F.when(in_body, layout.series_cells(line, F.col("width")))
+    placed = tallies.join(outline.hint("merge"), CHUNK).withColumns(
+        {"date_cell": F.when(in_body, first_cell(line)), "amounts": amounts}
     )
-    return examined.groupBy("export_id", "records").agg(
-        F.expr("sum(CASE WHEN cells > width THEN lines ELSE 0 END) AS long_records"),
-        F.expr("count_if(bad_date) AS bad_dates"),
-        F.expr("coalesce(sum(bad_amounts), 0) AS bad_amounts"),
+    faults = {
+        "long_records": F.expr("CASE WHEN cells > width THEN lines END"),
+        "bad_dates": layout.is_bad_date(F.col("date_cell")).cast("int"),
+        "bad_amounts": F.array_size(F.filter("amounts", layout.is_bad_amount)),
+    }
+    per_chunk = placed.groupBy(*outline.columns).agg(
+        *(F.sum(count).alias(name) for name, count in faults.items())
     )
+    per_export = "coalesce(sum({0}) OVER (PARTITION BY export_id), 0) AS {0}"
+    return per_chunk.selectExpr(*outline.columns, *map(per_export.format, faults))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import EXPORT_FACT, FILE
+from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.plans.exports.facts import build_facts
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
@@ -33,8 +34,7 @@ def stage_new_exports(
 ) -> Store:
     """``load_new_exports`` short of the commit, so that a load can be inspected before it counts."""
     store = Store(lines.sparkSession, root)
-    if checked := _admit(store, lines, delivered, layout):
-        store.append("facts", build_facts(checked))
+    _admit(store, lines, delivered, layout, lambda new: store.append("facts", build_facts(new)))
     return store
 
 
@@ -55,8 +55,9 @@ def merge_deliveries(
     file's facts at once, so a merge writes the new facts only and never rewrites the old ones.
     """
     store = Store(lines.sparkSession, root)
-    if checked := _admit(store, lines, delivered, layout):
-        accepted = checked.where("accepted")
+
+    def merge(new: Exports) -> None:
+        accepted = new.where("accepted")
         candidates = delivered.select(*FILE, "received_at", "export_id").join(
             accepted.headers(), "export_id", "left_semi"
         )
@@ -65,6 +66,8 @@ def merge_deliveries(
         latest = F.max(F.struct("received_at", "export_id")).alias("latest")
         store.replace("current", candidates.groupBy(*FILE).agg(latest).select(*FILE, "latest.*"))
         store.append("facts", build_facts(accepted.join(store.read("current")), *FILE))
+
+    _admit(store, lines, delivered, layout, merge)
     store.commit()
     return store
 
@@ -81,16 +84,25 @@ def compact_deliveries(store: Store) -> None:
     store.commit()
 
 
-def _admit(store: Store, lines: DataFrame, delivered: DataFrame, layout: Layout) -> Exports | None:
-    """Validate the deliveries that are not in the ledger and enter them; None if there are none."""
-    unseen = delivered.select("export_id")
+def _admit(
+    store: Store,
+    lines: DataFrame,
+    delivered: DataFrame,
+    layout: Layout,
+    load: Callable[[Exports], object],
+) -> None:
+    """Validate the deliveries that are not in the ledger yet, enter them and ``load`` them."""
+    unseen = delivered.select("export_id").distinct()
     started = "ledger" in store
     if started:
         unseen = unseen.join(store.read("ledger"), "export_id", "left_anti")
-    new = Lookup(unseen.distinct(), ["export_id"])
+    new = Lookup(unseen, ["export_id"])
     if new.is_empty and started:
-        return None
+        return
     checked = check_exports(new.join(lines, "left_semi"), layout)
-    entered = store.append("ledger", verdicts(checked, new.table))
-    store.append("quarantine", entered.where("NOT accepted").drop("accepted"))
-    return checked
+
+    def enter() -> None:
+        entered = store.append("ledger", verdicts(checked, new.table))
+        store.append("quarantine", entered.where("NOT accepted").drop("accepted"))
+
+    side_by_side(store.spark, lambda: load(checked), enter)

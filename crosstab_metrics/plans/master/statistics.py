@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosstab_metrics.functions.binding import fields_of
 from crosstab_metrics.functions.dates import start_of
 from crosstab_metrics.operators.moments import (
     MOMENT_STATISTICS,
@@ -42,5 +43,5 @@ def running_statistics(summaries: DataFrame) -> DataFrame:
     """For each segment and quarter, the statistics of everything loaded up to its end."""
     so_far = Window.partitionBy("segment").orderBy("load_quarter")
     listed = summaries.select(*_BATCH, F.collect_list(F.struct(*MOMENTS)).over(so_far).alias("parts"))
-    merged = listed.select(*_BATCH, F.inline(F.array(merge_moments(F.col("parts")))))
+    merged = listed.select(*_BATCH, fields_of(merge_moments(F.col("parts"))))
     return merged.withColumns(sample_statistics()).select(*_BATCH, *MOMENT_STATISTICS)

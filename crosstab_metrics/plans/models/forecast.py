@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import SERIES
+from crosstab_metrics.functions.binding import fields_of
 from crosstab_metrics.functions.dates import first_day
+from crosstab_metrics.operators.monthly import monthly_series
 from crosstab_metrics.operators.quantiles import quantiles
 from crosstab_metrics.operators.shipping import ship_with_tasks
-from crosstab_metrics.plans.models.trends import monthly_sums
 from crosstab_metrics.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
@@ -24,7 +25,8 @@ ship_with_tasks(__name__)
 _REFITS = 6
 # A month keeps half its weight at this many times the series' median error.
 _HALF_WEIGHT_ERROR = 3.5
-# Each seasonal factor is drawn towards 1 with the weight of this many observed months.
+# The factor of a month that was seen at most once is drawn towards 1 with this weight, since one
+# observation cannot tell a peak from a slip.
 _SEASON_PRIOR = 0.2
 _TINY = 1e-300
 
@@ -35,24 +37,29 @@ def forecast_series(facts: DataFrame, year: int, fewest_months: int = 24) -> Dat
     Takes the series with facts in at least ``fewest_months`` earlier months. ``baseline``, their
     mean, is the forecast to beat.
     """
-    offset = F.col("offset")
-    months = monthly_sums(facts).withColumn("offset", F.col("month") - year * 12).where(offset < 12)
-    observation = F.struct("offset", "total")
-    series = months.groupBy(*SERIES).agg(
-        F.sort_array(F.collect_list(F.when(offset < 0, observation))).alias("history"),
-        F.map_from_entries(F.collect_list(F.when(offset >= 0, observation))).alias("actuals"),
-        F.avg(F.when(offset < 0, F.col("total"))).alias("baseline"),
+    january = year * 12
+    before_and_after = F.struct(
+        F.filter("months", lambda m: m["month"] < january).alias("history"),
+        F.map_from_entries(F.filter("months", lambda m: m["month"] >= january)).alias("actuals"),
     )
-    predict = F.pandas_udf(_next_twelve_months, "array<double>")
+    series = monthly_series(facts).select(*SERIES, fields_of(before_and_after))
+
+    @F.pandas_udf("baseline double, forecasts array<double>")
+    def predict(months: pd.Series, totals: pd.Series) -> pd.DataFrame:
+        forecasts = _next_twelve_months(months - january, totals)
+        return pd.DataFrame({"baseline": totals.map(np.mean), "forecasts": forecasts})
+
     fitted = series.where(F.size("history") >= fewest_months).withColumn(
-        "forecasts", predict("history.offset", "history.total")
+        "fit", predict("history.month", "history.total")
     )
-    return fitted.select("*", F.posexplode_outer("forecasts").alias("offset", "forecast")).select(
+    ahead = fitted.select(*SERIES, "actuals", "fit.baseline", F.posexplode_outer("fit.forecasts"))
+    month = F.col("pos") + january
+    return ahead.select(
         *SERIES,
-        first_day(offset + year * 12).alias("month"),
-        F.try_element_at("actuals", offset).alias("actual"),
+        first_day(month).alias("month"),
+        F.try_element_at("actuals", month).alias("actual"),
         "baseline",
-        "forecast",
+        F.col("col").alias("forecast"),
     )
 
 
@@ -90,6 +97,7 @@ def _next_twelve_months(offsets: pd.Series, totals: pd.Series) -> pd.Series:
     unit = per_series(np.abs(observed)) + _TINY
     observed = observed / unit[series]
     level, slope, factors = median(observed), np.zeros(count), np.ones(count * 12)
+    doubt = _SEASON_PRIOR * (per_slot(np.ones(len(slot))) < 2)
     for _ in range(_REFITS):
         season = factors[slot]
         error = np.abs(observed - (level[series] + slope[series] * time) * season)
@@ -102,10 +110,11 @@ def _next_twelve_months(offsets: pd.Series, totals: pd.Series) -> pd.Series:
         level = per_series(pull) / (per_series(mass) + _TINY) - slope * centre
 
         trend = level[series] + slope[series] * time
-        prior = np.repeat(_SEASON_PRIOR * per_series(weight * trend**2) / per_series(weight), 12)
-        factors = (per_slot(weight * trend * observed) + prior + _TINY) / (
-            per_slot(weight * trend**2) + prior + _TINY
+        usual_mass = per_series(weight * trend**2) / per_series(weight)
+        prior = doubt * np.repeat(usual_mass, 12) + _TINY
+        factors = (per_slot(weight * trend * observed) + prior) / (
+            per_slot(weight * trend**2) + prior
         )
 
     ahead = level[:, None] + slope[:, None] * np.arange(12)
-    return pd.Series(list(ahead * factors.reshape(count, 12) * unit[:, None]))
+    return pd.Series(list(ahead * factors.reshape(count, 12) * unit[:, None]), offsets.index)

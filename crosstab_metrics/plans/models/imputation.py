@@ -10,13 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstab_metrics.columns import EXPORT_FACT
+from crosstab_metrics.columns import LABELS
+from crosstab_metrics.functions.binding import fields_of
 from crosstab_metrics.functions.money import share_of
-from crosstab_metrics.plans.exports.facts import checked_amount, dated_records, labelled_cells
-from crosstab_metrics.plans.exports.records import Exports
-from crosstab_metrics.plans.exports.timeline import along_dates
+from crosstab_metrics.plans.exports.facts import (
+    build_facts,
+    checked_amount,
+    dated_records,
+    labelled_cells,
+)
+from crosstab_metrics.plans.exports.records import CHUNK, Exports
+from crosstab_metrics.plans.exports.timeline import carry_amounts_forward
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 
+_POSITION = ["export_id", "record_no", "col_no"]
+_PLACE = [*_POSITION, "date", *LABELS]
+
 
 def impute_missing_amounts(checked: Exports) -> DataFrame:
     """One row per missing cell of the accepted exports, with an ``estimate`` and its ``method``.
@@ -25,16 +34,36 @@ def impute_missing_amounts(checked: Exports) -> DataFrame:
 
     - ``no_history``: the series has no amount at all, and the estimate is null;
     - ``flat_fee``: it has billed the same amount every time, three times or more;
-    - ``siblings``: its level times the median of amount over level in the record's segment;
+    - ``siblings``: its level, scaled as the other amounts of its segment in that record are;
     - ``neighbours``: the median of its level and its amounts before and after the date;
     - ``level``: its level, for an undated record.
     """
-    return _estimated_cells(checked).where("value IS NULL").drop("value")
+    neighbours = carry_amounts_forward(checked, look_ahead=True).selectExpr(
+        *_POSITION, "value AS before", "next_value AS after"
+    )
+    level = F.col("level")
+    before, after = F.coalesce("before", level), F.coalesce("after", level)
+    middle = F.greatest(F.least(before, after), F.least(F.greatest(before, after), level))
+
+    def estimate(amount: Column, method: str) -> Column:
+        return F.struct(amount.alias("estimate"), F.lit(method).alias("method"))
+
+    chosen = (
+        F.when(level.isNull(), estimate(level, "no_history"))
+        .when(F.col("is_flat"), estimate(level, "flat_fee"))
+        .when(F.col("factor").isNotNull(), estimate(level * F.col("factor"), "siblings"))
+        .when(F.col("date").isNotNull(), estimate(middle, "neighbours"))
+        .otherwise(estimate(level, "level"))
+    )
+    gaps = _gaps(checked.where("accepted")).join(neighbours.hint("merge"), _POSITION, "left")
+    return gaps.select(*_PLACE, fields_of(chosen))
 
 
 def understated_billings(checked: Exports, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each country's reported billings beside the estimated worth of its missing cells."""
-    cells = _estimated_cells(checked).where(rules.is_country())
+    reported = build_facts(checked).select("subtype", "value")
+    estimated = impute_missing_amounts(checked).select("subtype", "estimate")
+    cells = reported.unionByName(estimated, allowMissingColumns=True).where(rules.is_country())
     totals = cells.groupBy(F.col("subtype").alias("country")).agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("billings"),
         F.count_if(F.isnull("value")).alias("missing_cells"),
@@ -45,46 +74,22 @@ def understated_billings(checked: Exports, rules: Rules = STANDARD_RULES) -> Dat
     return totals.withColumn("missing_share", share_of(missing, F.col("billings") + missing))
 
 
-def _estimated_cells(checked: Exports) -> DataFrame:
-    """Every body cell with its ``value`` or, if that is missing, its ``estimate`` and ``method``."""
-    layout = checked.layout
-    accepted = checked.where("accepted")
-    value, level = F.col("value"), F.col("level")
-
-    def to_cells(records: DataFrame) -> DataFrame:
-        cells = labelled_cells(records, "usual").select("*", "usual.*")
-        amounts = cells.withColumn("value", checked_amount(F.col("cell"), layout))
-        return amounts.withColumn("dated_value", F.when(F.col("date").isNotNull(), value))
-
-    records = dated_records(accepted.join(_usual_amounts(accepted)))
-    lists = ["series", "amount_cells", "usual"]
-    cells = along_dates(
-        checked,
-        records.select("export_id", "records", "record_no", "date", "wrapped_type", *lists),
-        to_cells,
-        previous={"before": "dated_value"},
-        following={"after": "dated_value"},
-    )
-    siblings = Window.partitionBy("export_id", "record_no", "segment")
-    relative = F.when((value > 0) & ~F.col("is_flat"), F.try_divide(value, level))
-    before, after = F.coalesce("before", "after", level), F.coalesce("after", "before", level)
-    middle = F.greatest(F.least(before, after), F.least(F.greatest(before, after), level))
+def _gaps(accepted: Exports) -> DataFrame:
+    """The missing cells with their series' usual amount and their siblings' ``factor``.
 
-    def estimate(amount: Column, method: str) -> Column:
-        return F.struct(amount.alias("estimate"), F.lit(method).alias("method"))
-
-    chosen = (
-        F.when(level.isNull(), estimate(level, "no_history"))
-        .when(F.col("is_flat"), estimate(level, "flat_fee"))
-        .when(F.col("factor").isNotNull(), estimate(level * F.col("factor"), "siblings"))
-        .when(F.col("date").isNotNull(), estimate(middle, "neighbours"))
-        .otherwise(estimate(level, "level"))
-    )
-    return (
-        cells.withColumn("factor", F.median(relative).over(siblings))
-        .withColumn("chosen", F.when(value.isNull(), chosen))
-        .select(*EXPORT_FACT, "chosen.*")
-    )
+    That is the geometric mean of amount over level, without the extremes if three or more report.
+    """
+    cells = labelled_cells(dated_records(accepted.join(_usual_amounts(accepted))), "usual")
+    value = checked_amount(F.col("cell"), accepted.layout)
+    amounts = cells.select("chunk", *_PLACE, "usual.level", "usual.is_flat", value.alias("value"))
+    swing = F.expr("CASE WHEN NOT is_flat THEN ln(try_divide(value, level)) END")
+
+    # A record lies within one chunk; naming the chunk spares the window a shuffle.
+    siblings = Window.partitionBy(*CHUNK, "record_no", "segment")
+    count, total, low, high = (f("swing").over(siblings) for f in (F.count, F.sum, F.min, F.max))
+    typical = F.when(count >= 3, (total - low - high) / (count - 2)).when(count > 0, total / count)
+    factors = amounts.withColumn("swing", swing).withColumn("factor", F.exp(typical))
+    return factors.where("value IS NULL")
 
 
 def _usual_amounts(accepted: Exports) -> DataFrame:

@@ -6,17 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import SERIES
-from crosstab_metrics.functions.dates import first_day, month_number
-
-
-def monthly_sums(facts: DataFrame) -> DataFrame:
-    """The ``total`` of each series in each ``month``, a month number, in which it has facts.
-
-    However many facts a series has, the calendar bounds its rows here.
-    """
-    dated = facts.where("date IS NOT NULL")
-    months = dated.groupBy(*SERIES, month_number("date").alias("month"))
-    return months.agg(F.sum("value").alias("total"))
+from crosstab_metrics.functions.dates import first_day
+from crosstab_metrics.operators.monthly import monthly_series
 
 
 def series_trends(facts: DataFrame, fewest_months: int = 3) -> DataFrame:
@@ -26,7 +17,8 @@ def series_trends(facts: DataFrame, fewest_months: int = 3) -> DataFrame:
     """
     month, total = F.col("month"), F.col("total")
     slope = F.regr_slope(total, month)
-    lines = monthly_sums(facts).groupBy(*SERIES).agg(
+    observations = monthly_series(facts).select(*SERIES, F.inline_outer("months"))
+    lines = observations.groupBy(*SERIES).agg(
         F.count("*").alias("months"),
         first_day(F.max(month)).alias("last_month"),
         slope.alias("slope"),

@@ -41,8 +41,9 @@ def run_report(
     Faulty exports are left out and listed in the table ``rejected``. A ``strict`` run raises
     ``RejectedExportsError`` instead and publishes nothing.
     """
-    checked = check_exports(read_export_files(spark, source, identify), layout)
-    rejected = rejections(checked)
+    files = read_export_files(spark, source, identify)
+    checked = check_exports(files.lines, layout)
+    rejected = rejections(checked, files.listed)
     if strict and not rejected.isEmpty():
         raise RejectedExportsError(rejected)
     facts = spool(build_facts(checked).select("date", *LABELS, "value"), "facts")
@@ -67,11 +68,12 @@ def run_export_reports(
 
     A faulty export gets none and is listed in the table ``rejected``.
     """
-    checked = check_exports(read_export_files(spark, source, identify), layout)
+    files = read_export_files(spark, source, identify)
+    checked = check_exports(files.lines, layout)
     facts = spool(build_facts(checked).select("export_id", "date", *LABELS, "value"), "facts")
     store = Store(spark, destination)
     write_export_reports(build_report(facts, "export_id", rules=rules), store, folders)
-    store.replace("rejected", rejections(checked))
+    store.replace("rejected", rejections(checked, files.listed))
     store.commit()
     return store
 

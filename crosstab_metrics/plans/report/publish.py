@@ -7,11 +7,14 @@ only once it is complete.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.functions.money import euro_display
+from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.operators.ordered import OrderedScan
 from crosstab_metrics.operators.summary import STATISTICS
 from crosstab_metrics.plans.report.results import Report
@@ -37,8 +40,7 @@ def write_report(report: Report, store: Store, file_format: str = "parquet") ->
     """Write the tables ``countries``, ``periods`` and ``segments``. The caller commits."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"A report is written as one of {FILE_FORMATS}, not as {file_format!r}")
-    for name, table in report._asdict().items():
-        store.replace(name, _for_readers(table), file_format)
+    _write_each(report, lambda name, table: store.replace(name, table, file_format))
 
 
 def write_export_reports(reports: Report, store: Store, folders: int) -> None:
@@ -49,12 +51,14 @@ def write_export_reports(reports: Report, store: Store, folders: int) -> None:
     """
     store.properties["folders"] = folders
     folder = F.crc32(F.col("export_id").cast("string")) % folders
-    for name, table in reports._asdict().items():
-        label = HEADINGS[table.columns[1]]
-        placed = _for_readers(table).withColumn(PART, folder).hint("rebalance", PART)
-        in_order = placed.sortWithinPartitions(PART, "export_id", label)
+
+    def write(name: str, table: DataFrame) -> None:
+        export_id, label = table.columns[:2]
+        in_order = table.withColumn(PART, folder).orderBy(PART, export_id, label)
         store.replace_parts(name, in_order, store.parts(name))
 
+    _write_each(reports, write)
+
 
 def read_report(store: Store) -> Report:
     """The published tables, under their ``HEADINGS``."""
@@ -99,6 +103,11 @@ def listed_totals(published: Report) -> DataFrame:
     return numbered.select("section", "label", "position", "billings", "display")
 
 
+def _write_each(report: Report, write: Callable[[str, DataFrame], object]) -> None:
+    jobs = (partial(write, name, _for_readers(table)) for name, table in report._asdict().items())
+    side_by_side(report.countries.sparkSession, *jobs)
+
+
 def _for_readers(table: DataFrame) -> DataFrame:
     if "billings" in table.columns:
         table = table.withColumn("display", euro_display(F.col("billings")))

@@ -27,8 +27,9 @@ class Limit:
 # The most rows of one group that a task may sort or hold. Larger groups are split.
 MAX_GROUP_ROWS = Limit("spark.crosstab.maxGroupRows", 100_000)
 
-# The most lines of one export that are handled together.
-CHUNK_LINES = Limit("spark.crosstab.chunkLines", 50_000)
+# The most lines of one export that are handled together. One task lists all chunks of an export,
+# so raise this for single files of more than some ten billion lines.
+CHUNK_LINES = Limit("spark.crosstab.chunkLines", 10_000)
 
 # The largest measured size at which a lookup table is broadcast.
 MAX_BROADCAST_BYTES = Limit("spark.crosstab.maxBroadcastBytes", 32 * 1024 * 1024)

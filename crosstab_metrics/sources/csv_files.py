@@ -7,10 +7,12 @@ the files are read as text and cut into cells later. Large files are split among
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstab_metrics.sources.folder import input_paths
 from crosstab_metrics.sources.scratch import spool
 
 # Gives an export its identity, from the address of its file. No two files may share one.
@@ -22,6 +24,16 @@ _ROW_IN_TASK = 2**33 - 1
 _NUMBERS_PER_BYTE = 2**16
 
 
+class ExportFiles(NamedTuple):
+    """The ``export_id``, ``line_no`` and ``line`` of some files, and the ``export_id`` of each.
+
+    ``listed`` also names the files that are empty, and so have no lines.
+    """
+
+    lines: DataFrame
+    listed: DataFrame
+
+
 def by_path(path: Column) -> Column:
     """Identify an export by the full address of its file."""
     return path
@@ -29,13 +41,17 @@ def by_path(path: Column) -> Column:
 
 def by_number(path: Column) -> Column:
     """Identify an export by the number that names its file (``17.csv``) or folder (``id=17/``)."""
-    number = F.regexp_extract(path, r"[/=](-?\d+)(?:\.[^/]*|/[^/\d-][^/]*)$", 1).try_cast("long")
+    of_file = F.regexp_extract(path, r"/(-?\d+)(?:\.[A-Za-z]\w*)*$", 1)
+    of_folder = F.regexp_extract(path, r"id=(-?\d+)/[^/]+$", 1)
+    number = F.coalesce(of_file.try_cast("long"), of_folder.try_cast("long"))
     return F.coalesce(number, F.raise_error(F.concat(F.lit("No export number in "), path)))
 
 
-def read_export_files(spark: SparkSession, source: str, identify: Identify = by_path) -> DataFrame:
-    """The ``export_id``, ``line_no`` and ``line`` of all UTF-8 files at or under ``source``."""
-    return number_lines(_with_origin(spark.read.text(source, recursiveFileLookup=True)), identify)
+def read_export_files(spark: SparkSession, source: str, identify: Identify = by_path) -> ExportFiles:
+    """All UTF-8 files at or under ``source``, except those whose name starts with ``.`` or ``_``."""
+    text = spark.read.text(source, recursiveFileLookup=True)
+    listed = input_paths(text).select(identify(_plain(F.col("path"))).alias("export_id"))
+    return ExportFiles(number_lines(_with_origin(text), identify), listed)
 
 
 def watch_export_files(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
@@ -55,7 +71,7 @@ def number_lines(text: DataFrame, identify: Identify = by_path) -> DataFrame:
     """
     row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
     lines = text.select(
-        identify(F.col("path")).alias("export_id"),
+        identify(_plain(F.col("path"))).alias("export_id"),
         (F.col("split_start") * _NUMBERS_PER_BYTE + row_in_task).alias("line_no"),
         "line",
     )
@@ -66,3 +82,8 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line"
     )
+
+
+def _plain(path: Column) -> Column:
+    """Spark writes an address without a host now as ``file:///a`` and now as ``file:/a``."""
+    return F.replace(path, F.lit(":///"), F.lit(":/"))

@@ -1,10 +1,10 @@
-"""Small files on any file system that Spark can reach."""
+"""Listings and small files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -45,3 +45,15 @@ class Folder:
         target = self._path_of(self._path, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+
+def input_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a scan, even an empty one.
+
+    This is ``scan.inputFiles()``, the listing that Spark holds anyway, without the detour
+    through Python, which fetches the names one by one.
+    """
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")

@@ -22,18 +22,27 @@ from pyspark.sql.types import StructType
 
 from crosstab_metrics.sources.folder import Folder
 
-FORMAT_OPTIONS = {
-    "parquet": {},
-    # A text file is a document: it must not be cut into several.
-    "text": {"maxRecordsPerFile": 0},
-    # These keep spaces, quotes and line breaks in labels intact.
+FORMATS = {
+    "parquet": {"format": "parquet"},
+    # These options keep spaces, quotes and line breaks in labels intact.
     "csv": {
+        "format": "csv",
         "header": True,
         "escape": '"',
         "multiLine": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
+    # One column of finished CSV lines, written as they are and never cut into several files.
+    "csv_lines": {
+        "format": "csv",
+        "sep": "\r",
+        "quote": "",
+        "escapeQuotes": False,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "maxRecordsPerFile": 0,
+    },
 }
 
 PART = "part"
@@ -64,6 +73,10 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    @property
+    def tables(self) -> list[str]:
+        return list(self._tables)
+
     def require(self, table: str) -> None:
         if table not in self:
             raise FileNotFoundError(f"No table {table} has been committed under {self.root}")
@@ -77,12 +90,12 @@ class Store:
         """A whole table, or the named ``parts`` of it."""
         self.require(table)
         entry = self._tables[table]
-        schema, file_format = StructType.fromJson(entry["schema"]), entry["format"]
+        schema = StructType.fromJson(entry["schema"])
         folders = [f for name, f in self.parts(table).items() if parts is None or name in parts]
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
-        return self.spark.read.load(folders, file_format, schema, **FORMAT_OPTIONS[file_format])
+        return self.spark.read.load(folders, schema=schema, **FORMATS[entry["format"]])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table as a new part, and return them as written."""
@@ -152,7 +165,6 @@ class Store:
 
     def _write(self, table: str, rows: DataFrame, file_format: str, by: str | None = None) -> str:
         folder = f"{self._edition}/{table}"
-        options = FORMAT_OPTIONS[file_format]
-        rows.write.save(f"{self.root}/{folder}", file_format, partitionBy=by, **options)
+        rows.write.save(f"{self.root}/{folder}", partitionBy=by, **FORMATS[file_format])
         self._written = True
         return folder

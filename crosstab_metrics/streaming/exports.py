@@ -29,7 +29,7 @@ def stream_exports(
 
     def load(batch: DataFrame) -> None:
         lines = number_lines(batch, identify)
-        load_new_exports(root, lines, lines.select("export_id").distinct(), layout)
+        load_new_exports(root, lines, lines.select("export_id"), layout)
 
     arrivals = watch_export_files(spark, inbox, files_per_batch)
     return start_batches(arrivals, root, "append", load, every)

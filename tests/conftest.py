@@ -6,8 +6,17 @@ import pytest
 
 from crosstab_metrics.session import build_session
 from crosstab_metrics.settings import CHUNK_LINES, MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from tests.awkward_tables import awkward_contents, write_tables
 from tests.helpers import changed_settings
 
+# Limits so low that a few rows are split, salted and narrowed as billions would be.
+TINY_LIMITS = {
+    MAX_GROUP_ROWS.key: 3,
+    CHUNK_LINES.key: 12,
+    MAX_BROADCAST_BYTES.key: 1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -32,14 +41,23 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(params=["whole", "split"])
+@pytest.fixture
+def tiny_limits(spark):
+    with changed_settings(spark, TINY_LIMITS):
+        yield
+
+
+@pytest.fixture(params=[{}, TINY_LIMITS], ids=["usual_limits", "tiny_limits"])
 def any_limits(request, spark):
-    """Run a test as it is, and with limits so low that a few rows are treated like billions."""
-    tiny = {
-        MAX_GROUP_ROWS.key: 3,
-        CHUNK_LINES.key: 3,
-        MAX_BROADCAST_BYTES.key: 1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with changed_settings(spark, tiny if request.param == "split" else {}):
+    with changed_settings(spark, request.param):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_contents())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

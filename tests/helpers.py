@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crosstab_metrics.sources import tables
+from crosstab_metrics.sources.store import Store
 
 TABLES = {
     "export_files": tables.EXPORT_FILES,
@@ -125,8 +128,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """``result`` has the columns, types and rows that DuckDB gives for ``sql``."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """``result`` has the columns, types and rows that DuckDB gives for ``sql``; how many rows."""
 
     def kinds(table: pa.Table) -> list:
         return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
@@ -134,3 +137,28 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert kinds(actual) == kinds(expected), f"{kinds(actual)} != {kinds(expected)}"
     assert_rows(actual, expected)
+    return len(actual)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind: str = "string"
+) -> list:
+    """A column function's result for each of ``inputs``, in order."""
+    rows = frame(spark, enumerate(inputs), f"place int, input {kind}")
+    return [result for _, result in sorted(rows_of(rows.select("place", function(rows.input))))]
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+@contextmanager
+def stop_before_commit() -> Iterator[None]:
+    """Expect the job within to die when all its files are written but not yet committed."""
+    failure = RuntimeError("stopped by the test")
+    with patch.object(Store, "commit", side_effect=failure):
+        with pytest.raises(Exception, match=str(failure)):
+            yield
