@@ -105,6 +105,7 @@ def _layout(args: argparse.Namespace) -> Layout:
         preamble_records=args.preamble_records,
         parse_date=parse_free_form_date if args.free_form_dates else parse_date,
         wrap_types=args.wrap_types,
+        multiline_cells=args.multiline_cells,
     )
 
 
@@ -125,6 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument(
         "--free-form-dates", action="store_true", help="take dates in any common spelling"
     )
+    reading.add_argument(
+        "--multiline-cells", action="store_true", help="allow line breaks in quoted cells"
+    )
     reading.add_argument(
         "--no-wrap-types",
         dest="wrap_types",
@@ -149,12 +153,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(
-        "report", _report, "publish one report over all exports", reading, totalling, writing
-    ).add_argument("--strict", action="store_true", help="publish nothing if any export is faulty")
-    command("report-each", _report_each, "publish a report per export", reading, totalling)
-    command("normalize", _normalize, "write the exports' facts as a master table", reading)
-    command("watch", _watch, "append newly arrived exports to a master table", reading).add_argument(
+    one = command("report", _report, "publish one report of all files", reading, totalling, writing)
+    one.add_argument("--strict", action="store_true", help="publish nothing if a file is faulty")
+    command("report-each", _report_each, "publish a report per file", reading, totalling)
+    command("normalize", _normalize, "write the files' facts as a master table", reading)
+    watch = command("watch", _watch, "append newly arrived files to a master table", reading)
+    watch.add_argument(
         "--every", help="keep watching at an interval such as '5 minutes' (default: stop when done)"
     )
     query = command("query", _query, "run a query on a folder of Parquet tables", writing)

@@ -48,9 +48,9 @@ def split_cells(line: Column) -> Column:
 
 
 def _split_quoted(line: Column) -> Column:
-    """A line holds no line break, so one can stand in for each comma that separates cells."""
-    unwrapped = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{_QUOTED})?+", "\n$1")
-    return F.split(F.regexp_replace(unwrapped, r'^\n|"(")', "$1"), "\n")
+    """A line holds no carriage return, so one can stand in for each comma between cells."""
+    unwrapped = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{_QUOTED})?+", "\r$1")
+    return F.split(F.regexp_replace(unwrapped, r'^\r|"(")', "$1"), "\r")
 
 
 def cell_count(line: Column) -> Column:

@@ -75,10 +75,11 @@ def _assign_fields(fields: Column) -> Column:
     year = F.when(is_year & (digits != "0000"), in_full)
 
     one = F.lit(1)
+    day = F.when(others == 0, one).otherwise(first)
     quarter = F.when((others == 1) & first.between(1, 4), first)
     return (
         F.when(word == "q", midnight(year, quarter * 3 - 2, one))
-        .when(word != "", midnight(year, month_named(word), F.when(others == 0, 1).otherwise(first)))
+        .when(word != "", midnight(year, month_named(word), day))
         .when(others == 0, midnight(year, one, one))
         .when(others == 1, midnight(year, first, one))
         .when(year_first | (first <= 12), midnight(year, first, second))

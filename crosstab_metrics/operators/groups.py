@@ -30,6 +30,32 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], small: Step, large: Step
     return small(in_small_groups).unionByName(large(in_large_groups))
 
 
+class GroupLookup(Lookup):
+    """A ``Lookup`` of figures about the groups of the rows it is joined to, with their ``count``.
+
+    A long tail of rare groups can make the table too large to broadcast. Its part for the large
+    groups then usually still is small, and only the rows of the tail need to be shuffled.
+    ``also`` names further join keys within a group.
+    """
+
+    def __init__(
+        self, table: DataFrame, groups: Sequence[str], also: Sequence[str] = (), **measures: Column
+    ):
+        super().__init__(table, [*groups, *also], **measures)
+        self._groups = groups
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self.is_small:
+            return super().join(rows, how)
+        too_many = F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession)
+        head = Lookup(self.table.where(too_many), self.keys)
+        if head.is_empty or not head.is_small:
+            return super().join(rows, how)
+        large = Lookup(head.table.select(*self._groups).distinct(), self._groups)
+        in_tail = super().join(large.join(rows, "left_anti"), how)
+        return head.join(large.join(rows, "left_semi"), how).unionByName(in_tail)
+
+
 def collect_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(aggregates)`` for aggregates that list the rows of many small groups.
 

@@ -6,10 +6,12 @@ raw powers they keep their precision when the spread is tiny beside the mean.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from crosstab_metrics.functions.binding import let
+from crosstab_metrics.functions.binding import fields_of, let
 
 MOMENTS = ("count", "mean", "min", "max", "m2", "m3", "m4")
 MOMENT_STATISTICS = ("count", "mean", "min", "max", "sem", "var", "std", "skew", "kurt")
@@ -31,9 +33,14 @@ def moments(value: str = "value") -> list[Column]:
     ]
 
 
-def merge_moments(parts: Column) -> Column:
-    """The moments of all values together, from a non-empty array of ``MOMENTS`` structs."""
-    return F.aggregate(F.slice(parts, 2, F.size(parts)), parts[0], _merge_pair)
+def merge_over(parts: DataFrame, keys: Sequence[str], window: WindowSpec) -> DataFrame:
+    """The ``keys`` of each row of ``parts``, with the ``MOMENTS`` of all rows in its ``window``.
+
+    Meant for windows over a calendar, whose rows are few enough to list.
+    """
+    listed = parts.select(*keys, F.collect_list(F.struct(*MOMENTS)).over(window).alias("parts"))
+    first, others = F.col("parts")[0], F.slice("parts", 2, F.size("parts"))
+    return listed.select(*keys, fields_of(F.aggregate(others, first, _merge_pair)))
 
 
 def _merge_pair(left: Column, right: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from crosstab_metrics.functions.bands import band_of, slice_of
-from crosstab_metrics.operators.groups import Step
+from crosstab_metrics.operators.groups import GroupLookup, Step
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.settings import MAX_GROUP_ROWS
 from crosstab_metrics.sources.scratch import checkpoint
@@ -48,7 +48,7 @@ def values_at_ranks(
 
     def measured(ranges: DataFrame) -> Lookup:
         unsettled = F.when(low < high, F.col("_size")).otherwise(0)
-        return Lookup(ranges, banded, largest=F.max(unsettled))
+        return GroupLookup(ranges, keys, ["_band"], largest=F.max(unsettled))
 
     def wanted_of(bands: DataFrame) -> Lookup:
         whole = {"count": F.sum("_size").over(Window.partitionBy(*keys)), "_before": F.lit(0)}

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import SERIES
-from crosstab_metrics.functions.binding import fields_of
 from crosstab_metrics.functions.dates import first_day, month_number
-from crosstab_metrics.operators.joins import Lookup
-from crosstab_metrics.operators.moments import MOMENTS, merge_moments, moments, sample_statistics
+from crosstab_metrics.operators.groups import GroupLookup
+from crosstab_metrics.operators.moments import merge_over, moments, sample_statistics
 from crosstab_metrics.operators.quantiles import bracketing_ranks, interpolated, quantiles
 from crosstab_metrics.operators.ranks import values_at_ranks
 from crosstab_metrics.operators.summary import summarize, summarize_many
@@ -53,8 +52,7 @@ def rolling_statistics(facts: DataFrame, months: int = 12) -> DataFrame:
 
     trailing = Window.partitionBy("segment").orderBy(month).rangeBetween(1 - months, 0)
     monthly = values.groupBy(*keys).agg(*moments())
-    windows = monthly.select(*keys, F.collect_list(F.struct(*MOMENTS)).over(trailing).alias("parts"))
-    merged = windows.select(*keys, fields_of(merge_moments(F.col("parts"))))
+    merged = merge_over(monthly, keys, trailing)
 
     def in_every_window(rows: DataFrame) -> DataFrame:
         return rows.withColumn("month", F.explode(F.sequence(month, month + (months - 1))))
@@ -67,7 +65,7 @@ def rolling_statistics(facts: DataFrame, months: int = 12) -> DataFrame:
 
 
 def robust_statistics(facts: DataFrame) -> DataFrame:
-    """Per segment, the median, the median absolute deviation and the mean without both outer tenths.
+    """Per segment, the median, the median absolute deviation and the mean of the middle 80%.
 
     The trimmed mean needs no sort: values beyond the cuts are moved onto them, and the known
     number of moved values is then taken off the sum.
@@ -76,7 +74,7 @@ def robust_statistics(facts: DataFrame) -> DataFrame:
     trimmed, median = F.expr("count div 10"), {"median": 0.5}
     ranks = {**bracketing_ranks(median), "low": trimmed, "high": F.col("count") - 1 - trimmed}
     found = values_at_ranks(values, ["segment"], ranks).withColumns(interpolated(median))
-    cuts = Lookup(found.select("segment", "count", "median", "low", "high"), ["segment"])
+    cuts = GroupLookup(found.select("segment", "count", "median", "low", "high"), ["segment"])
 
     value, centre, low, high = map(F.col, ("value", "median", "low", "high"))
     placed = cuts.join(values).withColumn("deviation", F.abs(value - centre))
@@ -93,7 +91,7 @@ def robust_statistics(facts: DataFrame) -> DataFrame:
 
 
 def histogram(facts: DataFrame) -> DataFrame:
-    """Facts and billings per segment, sign and band of size: from 0, 1, 2, 5, 10, 20, 50 and so on."""
+    """Facts and billings per segment, sign and band of size: from 0, 1, 2, 5, 10, 20 and so on."""
     value = F.col("value")
     sign, band = F.signum(value).cast("int"), _band_from(F.abs(value))
     bands = with_segment(facts).groupBy("segment", sign.alias("sign"), band.alias("band_from"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import CELL, SERIES
 from crosstab_metrics.functions.binding import fields_of, let
-from crosstab_metrics.operators.groups import by_group_size, collect_groups
+from crosstab_metrics.operators.groups import GroupLookup, by_group_size, collect_groups
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.operators.moments import moments, sample_statistics
 from crosstab_metrics.operators.quantiles import quantile_of, quantiles
@@ -20,21 +20,22 @@ def standard_scores(facts: DataFrame) -> DataFrame:
     ``z`` is null for a fact without a segment and in a segment without spread.
     """
     segments = with_segment(facts).groupBy("segment").agg(*moments())
-    spread = segments.select(
-        "segment", F.col("mean").alias("segment_mean"), sample_statistics()["std"].alias("segment_std")
+    spread = segments.withColumns(sample_statistics()).selectExpr(
+        "segment", "count", "mean AS segment_mean", "std AS segment_std"
     )
-    scored = Lookup(spread, ["segment"]).join(facts.select(*CELL, "value"), "left")
-    return scored.withColumn("z", F.expr("try_divide(value - segment_mean, segment_std)"))
+    scored = GroupLookup(spread, ["segment"]).join(facts.select(*CELL, "value"), "left")
+    z = F.expr("try_divide(value - segment_mean, segment_std)")
+    return scored.drop("count").withColumn("z", z)
 
 
 def segment_outliers(facts: DataFrame, reach: float = 1.5) -> DataFrame:
-    """The facts more than ``reach`` interquartile ranges outside their segment's exact quartiles."""
+    """The facts more than ``reach`` interquartile ranges outside their segment's quartiles."""
     values = with_segment(facts).select(*CELL, "value")
     quartiles = quantiles(values, ["segment"], {"p25": 0.25, "p75": 0.75})
     value, p25, p75 = map(F.col, ("value", "p25", "p75"))
     margin = (p75 - p25) * reach
     side = F.when(_exceeds(p25 - margin, value), "low").when(_exceeds(value, p75 + margin), "high")
-    placed = Lookup(quartiles, ["segment"]).join(values)
+    placed = GroupLookup(quartiles, ["segment"]).join(values)
     return placed.where(side.isNotNull()).select(*CELL, value, side.alias("side"), p25, p75)
 
 
@@ -68,7 +69,7 @@ def _level_of_small(facts: DataFrame) -> DataFrame:
 
 def _level_of_large(facts: DataFrame) -> DataFrame:
     """The same for series of any size, which stay spread over the tasks that read them."""
-    centred = Lookup(quantiles(facts, SERIES, {"median": 0.5}), SERIES).join(facts)
+    centred = GroupLookup(quantiles(facts, SERIES, {"median": 0.5}), SERIES).join(facts)
     deviations = centred.withColumn("value", _deviation(F.col("value")))
     return Lookup(quantiles(deviations, SERIES, {"mad": 0.5}).drop("count"), SERIES).join(centred)
 

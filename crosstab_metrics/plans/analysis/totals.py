@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from crosstab_metrics.functions.dates import first_day, month_number
 from crosstab_metrics.functions.labels import country_codes
 from crosstab_metrics.functions.money import share_of, to_cents
-from crosstab_metrics.plans.report.results import add_up, count_and_sum, country_totals, with_segment
+from crosstab_metrics.plans.report.results import (
+    add_up,
+    count_and_sum,
+    country_totals,
+    with_segment,
+)
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 from crosstab_metrics.sources.scratch import checkpoint_and_measure
 

@@ -58,7 +58,8 @@ def header_drift(checked: Exports, deliveries: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_later")).alias("columns_before"),
         F.count_if("is_later").alias("columns_after"),
     )
-    return counts.where("columns_before != columns_after").withColumnRenamed("later_id", "export_id")
+    drifted = counts.where("columns_before != columns_after")
+    return drifted.withColumnRenamed("later_id", "export_id")
 
 
 def restated_cells(checked: Exports, deliveries: DataFrame) -> DataFrame:
@@ -74,7 +75,9 @@ def restated_cells(checked: Exports, deliveries: DataFrame) -> DataFrame:
     )
     old, new = F.col("old_value"), F.col("new_value")
     change = (
-        F.when(old.isNull(), "added").when(new.isNull(), "removed").when(differ(old, new), "changed")
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when(differ(old, new), "changed")
     )
     return sums.where(change.isNotNull()).select(
         F.col("later_id").alias("export_id"),
@@ -88,7 +91,7 @@ def restated_cells(checked: Exports, deliveries: DataFrame) -> DataFrame:
 
 
 def _comparisons(checked: Exports, deliveries: DataFrame) -> DataFrame:
-    """Two rows per pair of successive accepted deliveries of a file: each export in its ``_ROLE``."""
+    """Both exports of each pair of successive accepted deliveries, in their ``_ROLE``."""
     accepted = deliveries.join(checked.where("accepted").headers(), "export_id", "left_semi")
     scan = OrderedScan(FILE, _ARRIVAL, previous={"previous_export_id": "export_id"})
     pairs = scan.apply(accepted).where("previous_export_id IS NOT NULL")

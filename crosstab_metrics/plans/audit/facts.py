@@ -86,11 +86,10 @@ def series_gaps(facts: DataFrame) -> DataFrame:
     """The runs of months in which a series reported nothing before it resumed."""
 
     def consecutive(months: Column) -> Column:
-        following = F.slice(months, 2, F.size(months))
-        return F.zip_with(months, following, lambda a, b: F.struct(a.alias("before"), b.alias("after")))
+        return F.arrays_zip(months, F.slice(months, 2, F.size(months)))
 
     pairs = let(F.col("months.month"), consecutive)
-    steps = monthly_series(facts).select(*SERIES, F.inline(pairs))
+    steps = monthly_series(facts).select(*SERIES, F.inline(pairs).alias("before", "after"))
     before, after = F.col("before"), F.col("after")
     return steps.where(after - before > 1).select(
         *SERIES,

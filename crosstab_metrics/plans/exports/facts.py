@@ -46,7 +46,7 @@ def labelled_cells(records: DataFrame, *by_series: str) -> DataFrame:
     ``by_series`` names further lists with an element per series, to be taken apart alike.
     """
     lists = (F.col("series").alias("labels"), F.col("amount_cells").alias("cell"), *by_series)
-    others = [name for name in records.columns if name not in ("series", "amount_cells", *by_series)]
+    others = [name for name in records.columns if name not in by_series]
     return (
         records.select(*others, F.inline(F.arrays_zip(*lists)))
         .select("*", "labels.*")

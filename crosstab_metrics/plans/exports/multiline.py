@@ -1,0 +1,37 @@
+"""Rejoining records that a line break inside a quoted cell has spread over several lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crosstab_metrics.operators.ordered import OrderedScan
+from crosstab_metrics.sources.scratch import spool
+
+# A quote that is not closed within this many lines is taken for a stray one and read as text.
+MOST_LINES_PER_RECORD = 1000
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with each multi-line record as one row, its line breaks kept.
+
+    Such a record starts and ends on a line with an odd number of quotes, so an export's odd lines
+    open and close records in turn. That can be worked out without reading a file from its start.
+    """
+    is_odd = F.regexp_count("line", F.lit('"')) % 2 == 1
+    if lines.where(is_odd).isEmpty():
+        return lines
+
+    def scan(rows: DataFrame, **columns) -> DataFrame:
+        return OrderedScan(["export_id"], ["line_no"], **columns).apply(rows)
+
+    placed = spool(scan(lines, number="place"), "lines")
+    odd = scan(placed.where(is_odd), number="nth", following={"closed_at": "place"})
+    opens = F.expr(f"nth % 2 = 1 AND closed_at - place < {MOST_LINES_PER_RECORD}")
+    marked = odd.withColumn("mark", F.struct(F.when(opens, F.col("place")).alias("opened_at")))
+    everything = marked.unionByName(placed.where(~is_odd), allowMissingColumns=True)
+
+    start = F.coalesce("last_mark.opened_at", "place").alias("line_no")
+    records = scan(everything, previous={"last_mark": "mark"}).groupBy("export_id", start)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    return spool(records.agg(F.array_join(in_order, "\n").alias("line")), "lines")

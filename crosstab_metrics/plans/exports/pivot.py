@@ -52,7 +52,7 @@ def monthly_sums(facts: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
 
 
 def crosstab_lines(sums: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """The ``segment``, ``line_no`` and ``line`` of one cross-tab per segment of ``monthly_sums``."""
+    """The ``segment``, ``line_no`` and ``line`` of the cross-tabs of ``monthly_sums``."""
     segment = Window.partitionBy("segment")
     left_to_right = segment.orderBy("period", "type", "subtype")
     placement = {

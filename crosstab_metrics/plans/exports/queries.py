@@ -20,8 +20,9 @@ def unparsable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export can be loaded, with a count of each kind of fault."""
-    checked = check_exports(export_lines(spark, data_dir))
-    return validation.verdicts(checked, export_files(spark, data_dir)).drop("reasons")
+    lines = export_lines(spark, data_dir)
+    known = export_files(spark, data_dir).select("export_id").union(lines.select("export_id"))
+    return validation.verdicts(check_exports(lines), known.distinct()).drop("reasons")
 
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

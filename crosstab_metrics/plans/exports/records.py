@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crosstab_metrics.functions.cells import cell_count, first_cell, pad_cells, split_cells
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
+from crosstab_metrics.plans.exports.multiline import join_quoted_lines
 from crosstab_metrics.settings import CHUNK_LINES
 
 CHUNK = ["export_id", "chunk"]
@@ -52,7 +53,9 @@ class Exports:
     def pruned(self) -> Exports:
         """The same exports. If they prove few, others' lines are dropped before the shuffle."""
         chosen = Lookup(self.headers().select("export_id"), ["export_id"])
-        return replace(self, lines=chosen.join(self.lines, "left_semi")) if chosen.is_small else self
+        if not chosen.is_small:
+            return self
+        return replace(self, lines=chosen.join(self.lines, "left_semi"))
 
     def headers(self) -> DataFrame:
         """The outline with one row per export."""
@@ -85,15 +88,17 @@ def open_exports(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Exports:
 
     ``export_id`` may have any type. ``line_no`` only orders the lines and may have gaps.
     """
-    lines = record_lines(lines)
+    lines = record_lines(lines, layout)
     sizes = lines.groupBy(*CHUNK).agg(F.count("*").alias("lines"))
     return Exports(lines, build_outline(sizes, read_headers(lines, layout)), layout)
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
+def record_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines that hold more than spaces and tabs, each with its chunk."""
+    if layout.multiline_cells:
+        lines = join_quoted_lines(lines)
     chunk = f"line_no div {CHUNK_LINES.of(lines.sparkSession)} AS chunk"
-    filled = lines.where(F.ltrim("line", F.lit(" \t")) != "")
+    filled = lines.where(F.col("line").rlike("[^ \t]"))
     chunked = filled.selectExpr("export_id", chunk, "line_no", "line")
     # Joins would add this filter to some readers only, which then could not share a shuffle.
     return chunked.where("export_id IS NOT NULL AND chunk IS NOT NULL AND line_no IS NOT NULL")

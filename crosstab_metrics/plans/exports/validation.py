@@ -35,7 +35,7 @@ def check_exports(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Exports
     Their outline gains the ``COUNTS`` and ``accepted``, which is true for an export that has a
     body, at least one label of two parts, and no fault.
     """
-    lines = record_lines(lines)
+    lines = record_lines(lines, layout)
     tallies = _tally_lines(lines, layout)
     sizes = tallies.groupBy(*CHUNK).agg(F.sum("lines").alias("lines"))
     outline = build_outline(sizes, _count_labels(read_headers(lines, layout), layout))
@@ -47,7 +47,7 @@ def check_exports(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Exports
 def verdicts(checked: Exports, listed: DataFrame | None = None) -> DataFrame:
     """One row per checked export with its ``COUNTS``, ``accepted`` and ``reasons``.
 
-    Exports that ``listed`` names by ``export_id`` get a row even if they have no records.
+    Exports that ``listed`` names, once each, by ``export_id`` get a row even without records.
     """
     counts = checked.headers().select("export_id", *COUNTS)
     if listed is not None:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import CELL
+from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.operators.joins import Lookup, join_on
 from crosstab_metrics.operators.upsert import calendar_part, upsert
-from crosstab_metrics.sources.scratch import checkpoint
+from crosstab_metrics.sources.scratch import checkpoint, checkpoint_and_measure
 from crosstab_metrics.sources.store import PART, Store
 
 
@@ -58,24 +59,36 @@ def merge_corrections(root: str, corrections: DataFrame) -> Store:
     """
     store = Store(corrections.sparkSession, root)
     store.require("facts")
-    changes = record_corrections(store, corrections).select(*CELL, "value", "correction_id")
-    upsert(store, "facts", changes, CELL, _part(store), deletes=F.isnull("value"))
+    winners = new_winners(store, corrections)
+    changes = winners.select(*CELL, "value", "correction_id")
+    side_by_side(
+        store.spark,
+        lambda: upsert(store, "facts", changes, CELL, _part(store), deletes=F.isnull("value")),
+        lambda: record_winners(store, winners),
+    )
     store.commit()
     return store
 
 
-def record_corrections(store: Store, corrections: DataFrame) -> DataFrame:
-    """Enter the corrections that beat the stored ones, and return them, one per cell.
+def new_winners(store: Store, corrections: DataFrame) -> DataFrame:
+    """The corrections that beat the store's recorded ones, one per cell.
 
-    ``replaced`` is the stored correction that each one beats, or null for a cell's first.
+    ``replaced`` is the recorded correction that each one beats, or null for a cell's first.
     """
-    latest = latest_corrections(corrections)
+    latest, found = checkpoint_and_measure(
+        latest_corrections(corrections), parts=F.collect_set(_part(store))
+    )
+    recorded = latest.where(F.lit(False))
+    if "corrections" in store:
+        recorded = store.read("corrections", found["parts"])
     own = F.struct("issued_at", "correction_id", "value")
-    stored = store.read("corrections") if "corrections" in store else latest.limit(0)
-    compared = join_on(latest, stored.select(*CELL, own.alias("replaced")), CELL, "left")
-    winners = checkpoint(compared.where(F.isnull("replaced") | (own > F.col("replaced"))))
+    compared = join_on(latest, recorded.select(*CELL, own.alias("replaced")), CELL, "left")
+    return checkpoint(compared.where(F.isnull("replaced") | (own > F.col("replaced"))))
+
+
+def record_winners(store: Store, winners: DataFrame) -> None:
+    """Enter ``new_winners`` in the table ``corrections``. The caller commits."""
     upsert(store, "corrections", winners.drop("replaced"), CELL, _part(store))
-    return winners
 
 
 def _as_master(facts: DataFrame) -> DataFrame:

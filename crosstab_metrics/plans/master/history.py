@@ -57,15 +57,15 @@ def country_totals_as_of(
         "until", F.lead("since").over(year_by_year)
     )
     first_corrected = Lookup(in_countries.groupBy(*CELL).agg(F.min("since").alias("until")), CELL)
-    loaded = facts.where(rules.is_country()).select(*CELL, "value", F.year("loaded_at").alias("since"))
+    loaded = facts.where(rules.is_country()).selectExpr(*CELL, "value", "year(loaded_at) AS since")
 
     span = ["subtype", "since", "until"]
     amounts = first_corrected.join(loaded, "left").select(*span, "value")
     new_amounts = restated.where("value IS NOT NULL").select(*span, "value")
     spans = amounts.union(new_amounts).groupBy(*span).agg(*count_and_sum())
 
-    moments = facts.select("loaded_at").union(corrections.select("issued_at"))
-    years = moments.select(F.year("loaded_at").alias("year")).distinct().agg(F.collect_list("year"))
+    times = facts.select("loaded_at").union(corrections.select("issued_at"))
+    years = times.select(F.year("loaded_at").alias("year")).distinct().agg(F.collect_list("year"))
     return (
         spans.withColumn("years", years.scalar())
         .withColumn("as_of_year", F.explode("years"))

@@ -6,10 +6,12 @@ Each store here has the tables ``facts``, ``ledger`` (every export that has been
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstab_metrics.columns import EXPORT_FACT, FILE
+from crosstab_metrics.columns import EXPORT_FACT, FILE, LABELS
 from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.plans.exports.facts import build_facts
@@ -17,8 +19,12 @@ from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.plans.exports.records import Exports
 from crosstab_metrics.plans.exports.validation import check_exports, verdicts
 from crosstab_metrics.plans.report.results import count_and_sum
+from crosstab_metrics.sources.scratch import spool
 from crosstab_metrics.sources.store import Store
 
+# Every run reads the ledger, so it is rewritten in one piece once it has this many parts.
+_MOST_LEDGER_PARTS = 32
+
 
 def load_new_exports(
     root: str, lines: DataFrame, delivered: DataFrame, layout: Layout = STANDARD_LAYOUT
@@ -32,7 +38,7 @@ def load_new_exports(
 def stage_new_exports(
     root: str, lines: DataFrame, delivered: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> Store:
-    """``load_new_exports`` short of the commit, so that a load can be inspected before it counts."""
+    """``load_new_exports`` short of the commit, so that a load can be inspected first."""
     store = Store(lines.sparkSession, root)
     _admit(store, lines, delivered, layout, lambda new: store.append("facts", build_facts(new)))
     return store
@@ -46,6 +52,12 @@ def load_status(store: Store) -> DataFrame:
     return ledger.join(stored, "export_id", "left").fillna({"facts": 0, "billings": 0.0})
 
 
+def loaded_series(store: Store) -> DataFrame:
+    """The stored facts summed up by export and labels, with their first and last date."""
+    dates = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    return store.read("facts").groupBy("export_id", *LABELS).agg(*count_and_sum(), *dates)
+
+
 def merge_deliveries(
     root: str, lines: DataFrame, delivered: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> Store:
@@ -96,13 +108,21 @@ def _admit(
     started = "ledger" in store
     if started:
         unseen = unseen.join(store.read("ledger"), "export_id", "left_anti")
-    new = Lookup(unseen, ["export_id"])
+    new = Lookup(unseen, ["export_id"], first=F.min("export_id"), last=F.max("export_id"))
     if new.is_empty and started:
         return
-    checked = check_exports(new.join(lines, "left_semi"), layout)
+    # The range of ids lets the scan skip most of an archive. The lines are read three times, so
+    # they are set aside if picking them out takes a shuffle.
+    in_range = F.col("export_id").between(new.measures["first"], new.measures["last"])
+    new_lines = new.join(lines.where(in_range), "left_semi")
+    checked = check_exports(new_lines if new.is_small else spool(new_lines, "lines"), layout)
 
     def enter() -> None:
-        entered = store.append("ledger", verdicts(checked, new.table))
-        store.append("quarantine", entered.where("NOT accepted").drop("accepted"))
+        entries = verdicts(checked, new.table)
+        store.append("quarantine", entries.where("NOT accepted").drop("accepted"))
+        if len(store.parts("ledger")) < _MOST_LEDGER_PARTS:
+            store.append("ledger", entries)
+        else:
+            store.replace("ledger", store.read("ledger").union(entries).hint("rebalance"))
 
     side_by_side(store.spark, lambda: load(checked), enter)

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstab_metrics.functions.binding import fields_of
 from crosstab_metrics.functions.dates import start_of
+from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.operators.moments import (
     MOMENT_STATISTICS,
-    MOMENTS,
-    merge_moments,
+    merge_over,
     moments,
     sample_statistics,
 )
@@ -31,9 +30,9 @@ def add_quarters(root: str, facts: DataFrame) -> Store:
     batches = with_segment(facts).withColumn("load_quarter", quarter)
     summaries = batches.groupBy(*_BATCH).agg(*moments())
     if "moments" in store:
-        known = store.read("moments").select("load_quarter").distinct()
-        summaries = summaries.join(known, "load_quarter", "left_anti")
-    store.append("moments", summaries.select(*_BATCH, *MOMENTS))
+        known = Lookup(store.read("moments").select("load_quarter").distinct(), ["load_quarter"])
+        summaries = known.join(summaries, "left_anti")
+    store.append("moments", summaries)
     store.replace("editions", running_statistics(store.read("moments")))
     store.commit()
     return store
@@ -42,6 +41,5 @@ def add_quarters(root: str, facts: DataFrame) -> Store:
 def running_statistics(summaries: DataFrame) -> DataFrame:
     """For each segment and quarter, the statistics of everything loaded up to its end."""
     so_far = Window.partitionBy("segment").orderBy("load_quarter")
-    listed = summaries.select(*_BATCH, F.collect_list(F.struct(*MOMENTS)).over(so_far).alias("parts"))
-    merged = listed.select(*_BATCH, fields_of(merge_moments(F.col("parts"))))
+    merged = merge_over(summaries, _BATCH, so_far)
     return merged.withColumns(sample_statistics()).select(*_BATCH, *MOMENT_STATISTICS)

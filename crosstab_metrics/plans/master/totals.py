@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import CELL
+from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.operators.joins import Lookup
-from crosstab_metrics.plans.master.corrections import record_corrections
+from crosstab_metrics.plans.master.corrections import new_winners, record_winners
 from crosstab_metrics.plans.report.results import add_up, by_section
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 from crosstab_metrics.sources.store import PART, Store
@@ -40,15 +41,18 @@ def refresh_totals(root: str, facts: DataFrame, corrections: DataFrame) -> Store
     """
     store = Store(facts.sparkSession, root)
     totals = store.read("totals")
-    winners = record_corrections(store, corrections)
+    winners = new_winners(store, corrections)
     first_corrected = Lookup(winners.where("replaced IS NULL").select(*CELL), CELL)
     entries = (
-        _entries(first_corrected.join(facts, "left_semi"), -1)
+        _entries(first_corrected.join(facts.select(*CELL, "value"), "left_semi"), -1)
         .union(_entries(winners.select(*CELL, "replaced.value"), -1))
         .union(_entries(winners, +1))
     )
     moves = by_section(entries, Rules(**store.properties["rules"])).select(*totals.columns)
-    _write_totals(store, totals.union(moves).groupBy("section", "label").agg(*add_up()))
+    moved = totals.union(moves).groupBy("section", "label").agg(*add_up())
+    side_by_side(
+        store.spark, lambda: _write_totals(store, moved), lambda: record_winners(store, winners)
+    )
     store.commit()
     return store
 

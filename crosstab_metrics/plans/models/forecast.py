@@ -28,6 +28,8 @@ _HALF_WEIGHT_ERROR = 3.5
 # The factor of a month that was seen at most once is drawn towards 1 with this weight, since one
 # observation cannot tell a peak from a slip.
 _SEASON_PRIOR = 0.2
+# Keeps the slope level when all weight rests on a single month.
+_RIDGE = 0.01
 _TINY = 1e-300
 
 
@@ -106,7 +108,7 @@ def _next_twelve_months(offsets: pd.Series, totals: pd.Series) -> pd.Series:
         mass, pull = weight * season**2, weight * season * observed
         centre = per_series(mass * time) / (per_series(mass) + _TINY)
         lever = time - centre[series]
-        slope = per_series(pull * lever) / (per_series(mass * lever**2) + _TINY)
+        slope = per_series(pull * lever) / (per_series(mass * (lever**2 + _RIDGE)) + _TINY)
         level = per_series(pull) / (per_series(mass) + _TINY) - slope * centre
 
         trend = level[series] + slope[series] * time

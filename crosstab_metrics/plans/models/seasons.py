@@ -67,7 +67,7 @@ def _step(profiles: DataFrame, cluster: Column, before: Column) -> tuple[Centres
 
 
 def _with_every_family(profiles: DataFrame, centres: Centres) -> Centres:
-    """Start each empty family on the profile farthest from all centres, if one differs from them."""
+    """Start each empty family on the profile farthest from all centres, unless all coincide."""
     centres = dict(centres)
     for family in sorted(set(range(FAMILIES)) - set(centres)):
         remoteness = F.struct(_nearest(centres)["squared"], "profile")

@@ -5,6 +5,8 @@ Each is a Spark setting, so it can be given to ``spark-submit`` or changed on a
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,9 +29,25 @@ class Limit:
 # The most rows of one group that a task may sort or hold. Larger groups are split.
 MAX_GROUP_ROWS = Limit("spark.crosstab.maxGroupRows", 100_000)
 
-# The most lines of one export that are handled together. One task lists all chunks of an export,
-# so raise this for single files of more than some ten billion lines.
+# The span of line numbers of one export that is handled together. One task lists all chunks of an
+# export, so raise this if the line numbers of a single export run into the tens of billions.
 CHUNK_LINES = Limit("spark.crosstab.chunkLines", 10_000)
 
 # The largest measured size at which a lookup table is broadcast.
 MAX_BROADCAST_BYTES = Limit("spark.crosstab.maxBroadcastBytes", 32 * 1024 * 1024)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings within a block. A stream started there keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

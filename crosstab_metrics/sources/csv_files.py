@@ -47,8 +47,10 @@ def by_number(path: Column) -> Column:
     return F.coalesce(number, F.raise_error(F.concat(F.lit("No export number in "), path)))
 
 
-def read_export_files(spark: SparkSession, source: str, identify: Identify = by_path) -> ExportFiles:
-    """All UTF-8 files at or under ``source``, except those whose name starts with ``.`` or ``_``."""
+def read_export_files(
+    spark: SparkSession, source: str, identify: Identify = by_path
+) -> ExportFiles:
+    """All UTF-8 files at or under ``source``, except names that start with ``.`` or ``_``."""
     text = spark.read.text(source, recursiveFileLookup=True)
     listed = input_paths(text).select(identify(_plain(F.col("path"))).alias("export_id"))
     return ExportFiles(number_lines(_with_origin(text), identify), listed)

@@ -11,6 +11,7 @@ class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -24,7 +25,11 @@ class Folder:
         """The names of the entries, sorted, without hidden ones."""
         if not self._files.exists(self._path):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # As one string: Python would fetch the elements of a Java array one by one.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:

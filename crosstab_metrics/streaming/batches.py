@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from crosstab_metrics.settings import changed_settings
+
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -22,32 +20,37 @@ def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def state_settings(
+    spark: SparkSession, partitions: int | None, on_disk: bool = False
+) -> dict[str, object]:
+    """Settings for a stream's state, which Spark fixes at the stream's first start.
+
+    Every partition writes a file in every batch and is never merged with others, so the default
+    is one per core and not the far larger number that suits batch shuffles. State ``on_disk`` is
+    kept in RocksDB instead of on the heap, unless the session names a provider.
+    """
+    settings = {_STATE_PARTITIONS: partitions or spark.sparkContext.defaultParallelism}
+    if on_disk and not spark.conf.get(f"{_STATE_STORE}.providerClass", None):
+        settings[f"{_STATE_STORE}.providerClass"] = _ROCKSDB
+        settings[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = True
+    return settings
+
+
 def start_batches(
     stream: DataFrame,
     root: str,
     output_mode: str,
     write: Callable[[DataFrame], object],
     every: str | None,
+    settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """Pass each batch to ``write``: at an interval, or without one until the input is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{root}/_stream")
-        .foreachBatch(lambda batch, _: write(batch))
-        .trigger(**trigger)
-        .start()
-    )
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started within keep their state in RocksDB, unless the session says otherwise."""
-    unset = [key for key in _ROCKSDB_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _ROCKSDB_STATE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with changed_settings(stream.sparkSession, settings or {}):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{root}/_stream")
+            .foreachBatch(lambda batch, _: write(batch))
+            .trigger(**trigger)
+            .start()
+        )

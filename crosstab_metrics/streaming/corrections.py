@@ -10,11 +10,16 @@ from crosstab_metrics.columns import CELL
 from crosstab_metrics.operators.upsert import calendar_part, upsert
 from crosstab_metrics.plans.master.corrections import winning_correction
 from crosstab_metrics.sources.store import Store
-from crosstab_metrics.streaming.batches import start_batches, state_on_disk
+from crosstab_metrics.streaming.batches import start_batches, state_settings
 
 
 def stream_latest_corrections(
-    corrections: DataFrame, root: str, *, every: str | None = None, part_by: str = "year"
+    corrections: DataFrame,
+    root: str,
+    *,
+    every: str | None = None,
+    state_partitions: int | None = None,
+    part_by: str = "year",
 ) -> StreamingQuery:
     """Keep the table ``cells`` at each cell's winning correction and its number of corrections.
 
@@ -40,5 +45,5 @@ def stream_latest_corrections(
         upsert(store, "cells", changed, CELL, calendar_part("date", part_by))
         store.commit()
 
-    with state_on_disk(corrections.sparkSession):
-        return start_batches(cells, root, "update", write, every)
+    settings = state_settings(corrections.sparkSession, state_partitions, on_disk=True)
+    return start_batches(cells, root, "update", write, every, settings)

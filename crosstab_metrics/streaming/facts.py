@@ -6,8 +6,6 @@ the state holds one small row per label, however many facts there have been.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,28 +16,38 @@ from crosstab_metrics.operators.upsert import calendar_part, upsert
 from crosstab_metrics.plans.report.results import by_section, count_and_sum, with_segment
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 from crosstab_metrics.sources.store import Store
-from crosstab_metrics.streaming.batches import start_batches
+from crosstab_metrics.streaming.batches import start_batches, state_settings
 
 
 def stream_report_totals(
-    facts: DataFrame, root: str, *, every: str | None = None, rules: Rules = STANDARD_RULES
+    facts: DataFrame,
+    root: str,
+    *,
+    every: str | None = None,
+    state_partitions: int | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Publish the country and period totals as the table ``totals`` after each batch."""
     totals = by_section(facts, rules).groupBy("section", "label").agg(*count_and_sum())
-    return start_batches(totals, root, "complete", partial(_publish, root, "totals"), every)
+    return _publish_whole(totals, root, "totals", every, state_partitions)
 
 
 def stream_segment_moments(
-    facts: DataFrame, root: str, *, every: str | None = None
+    facts: DataFrame, root: str, *, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Publish each segment's statistics, without quartiles, as ``segments`` after each batch."""
     running = with_segment(facts).groupBy("segment").agg(*moments())
     segments = running.withColumns(sample_statistics()).select("segment", *MOMENT_STATISTICS)
-    return start_batches(segments, root, "complete", partial(_publish, root, "segments"), every)
+    return _publish_whole(segments, root, "segments", every, state_partitions)
 
 
 def stream_market_months(
-    facts: DataFrame, root: str, *, every: str | None = None, rules: Rules = STANDARD_RULES
+    facts: DataFrame,
+    root: str,
+    *,
+    every: str | None = None,
+    state_partitions: int | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Keep the table ``months`` at the Market billings of each period and month of billing date.
 
@@ -59,10 +67,17 @@ def stream_market_months(
         upsert(store, "months", changed, ["period", "month"], calendar_part("month", "year"))
         store.commit()
 
-    return start_batches(months, root, "update", write, every)
+    settings = state_settings(facts.sparkSession, state_partitions)
+    return start_batches(months, root, "update", write, every, settings)
+
 
+def _publish_whole(
+    result: DataFrame, root: str, table: str, every: str | None, state_partitions: int | None
+) -> StreamingQuery:
+    def write(rows: DataFrame) -> None:
+        store = Store(rows.sparkSession, root)
+        store.replace(table, rows)
+        store.commit()
 
-def _publish(root: str, table: str, rows: DataFrame) -> None:
-    store = Store(rows.sparkSession, root)
-    store.replace(table, rows)
-    store.commit()
+    settings = state_settings(result.sparkSession, state_partitions)
+    return start_batches(result, root, "complete", write, every, settings)

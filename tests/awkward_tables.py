@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from tests.helpers import TABLES, arrow_table
 
 SEGMENTS = ["Retail"] * 6 + ["retail ", 'Studio "A", B', "ΟΔΟΣ", "οδοσ", "", "NA", "A -", None]
+SEGMENTS += ["#back\\slash\\"]
 PERIODS = ["1 Month"] * 3 + [" 1  month", "12 Months", "- B", "", None]
 TYPES = ["Market"] * 3 + ["Emerging Markets", "market", "Country", "null", "two\nlines", None]
 SUBTYPES = ["DE"] * 3 + ["DE ", "BE/NL", "DE-DE", "NA", "USA", "ÄDE", "𝐀DE", "Total", "", None]
@@ -81,7 +82,8 @@ def _facts(chance: random.Random) -> list[tuple]:
 
 def _corrections(chance: random.Random, facts: list[tuple]) -> list[tuple]:
     cells = [row[:6] for row in chance.sample(facts, 40)]
-    cells += [(9, None, None, None, None, "ZZ"), (9, datetime(2017, 1, 1), "New", "P", "Market", "FR")]
+    cells += [(9, None, None, None, None, "ZZ")]
+    cells += [(9, datetime(2017, 1, 1), "New", "P", "Market", "FR")]
     cells += [(1, datetime(2016, 3, 1), "Retail", "1 Month", "Market", "DE")] * 20
     rows = [
         (
@@ -100,6 +102,7 @@ def _exports(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
     texts[40] = _export(chance, 150, faulty=False)
     texts[41] = ["another,preamble" + "," * 9, *texts[40][1:]]
     texts[42], texts[43], texts[44] = texts[5], ["", " \t"], ["narrow"] * 9
+    texts[45] = [""]
     texts.update({50 + length: texts[40][:length] for length in range(1, 9)})
 
     lines = []
@@ -111,7 +114,7 @@ def _exports(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
                 lines.append((export_id, line_no, written))
     chance.shuffle(lines)
 
-    listed = [export_id for export_id in texts if export_id != 3] + [99]
+    listed = [export_id for export_id in texts if export_id not in (3, 45)] + [99]
     files = [
         (
             export_id,

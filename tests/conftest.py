@@ -5,16 +5,20 @@ import os
 import pytest
 
 from crosstab_metrics.session import build_session
-from crosstab_metrics.settings import CHUNK_LINES, MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from crosstab_metrics.settings import (
+    CHUNK_LINES,
+    MAX_BROADCAST_BYTES,
+    MAX_GROUP_ROWS,
+    changed_settings,
+)
 from tests.awkward_tables import awkward_contents, write_tables
-from tests.helpers import changed_settings
 
 # Limits so low that a few rows are split, salted and narrowed as billions would be.
 TINY_LIMITS = {
     MAX_GROUP_ROWS.key: 3,
     CHUNK_LINES.key: 12,
     MAX_BROADCAST_BYTES.key: 1,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
 }
 
 

@@ -79,21 +79,6 @@ def deliveries_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, [(*row[:3], at(row[3])) for row in rows], tables.EXPORT_FILES)
 
 
-@contextmanager
-def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -118,7 +103,8 @@ def assert_rows(actual, expected, tolerance: float = 1e-7) -> None:
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(same, found, wanted)), f"{found} != {wanted}"
     shared = min(len(actual), len(expected))
-    assert len(actual) == len(expected), f"extra {actual[shared:][:3]}, lost {expected[shared:][:3]}"
+    extra, lost = actual[shared:], expected[shared:]
+    assert not extra and not lost, f"extra {extra[:3]}, lost {lost[:3]}"
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -132,7 +118,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """``result`` has the columns, types and rows that DuckDB gives for ``sql``; how many rows."""
 
     def kinds(table: pa.Table) -> list:
-        return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+        return [(f.name, getattr(f.type, "value_type", f.type)) for f in table.schema]
 
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert kinds(actual) == kinds(expected), f"{kinds(actual)} != {kinds(expected)}"
@@ -141,7 +127,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    inputs: Iterable,
+    kind: str = "string",
 ) -> list:
     """A column function's result for each of ``inputs``, in order."""
     rows = frame(spark, enumerate(inputs), f"place int, input {kind}")

@@ -1,4 +1,4 @@
-"""Hand-written exports whose results were worked out by hand. All of it is made up for the tests."""
+"""Small exports with known results. All of it is made up for the tests."""
 
 from __future__ import annotations
 

@@ -58,6 +58,21 @@ def test_another_layout(spark):
     )
 
 
+def test_quoted_cells_may_span_lines_if_the_layout_says_so(spark, any_limits):
+    body = ['2016-01-01,"a\n\n""b"",\nc",1,2', '2016-01-01,a stray 5" quote,3']
+    texts = {1: export(*body, labels='"A\nB - P","C - Q\nR"'), 2: export('2016-01-01,",4')}
+    facts = build_facts(check_exports(lines_of(spark, texts), Layout(multiline_cells=True)))
+    assert_rows(
+        facts.select("export_id", "record_no", "segment", "period", "value"),
+        [
+            (1, 7, "A\nB", "P", 1),
+            (1, 7, "C", "Q\nR", 2),
+            (1, 8, "A\nB", "P", 3),
+            (2, 7, "A", "P", 4),
+        ],
+    )
+
+
 def test_each_fault_rejects_its_own_export_only(spark):
     sound = "2016-01-01,,1,2"
     cases = [
@@ -99,7 +114,10 @@ def test_salvage_sets_aside_only_what_is_faulty(spark, tmp_path):
     store = salvage_exports(check_exports(lines_of(spark, texts)), str(tmp_path))
     assert_rows(
         store.read("facts"),
-        [(1, 7, 3, NEW_YEAR, "A", "P", "Market", "FR", 2), (1, 11, 3, None, "A", "P", "Market", "FR", 10)],
+        [
+            (1, 7, 3, NEW_YEAR, "A", "P", "Market", "FR", 2),
+            (1, 11, 3, None, "A", "P", "Market", "FR", 10),
+        ],
     )
     assert_rows(
         store.read("quarantine"),

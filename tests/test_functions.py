@@ -1,4 +1,4 @@
-"""Cells, dates, labels and money, one value at a time. Malformed inputs are made up for the tests."""
+"""Cells, dates, labels and money. Malformed inputs are made up for the tests."""
 
 from __future__ import annotations
 
@@ -82,9 +82,10 @@ def test_standard_dates(spark):
         "5-mAR-2016": "2016-03-05",
         "31-Dec-99": "2099-12-31",
     }
-    bad = ["Total", "2015-02-29", "2016-1-1", "2016-01-01 23:59:60", "2016-01-01 10:00", "0000-01-01"]
-    bad += ["13/13/2016", "0/1/2016", "1/2/16", "31-Apr-16", "1-Sept-2016", "2016", " "]
-    check(spark, dates.parse_date, {text: at(day) for text, day in sound.items()} | dict.fromkeys(bad))
+    bad = ["Total", "2015-02-29", "2016-1-1", "2016-01-01 23:59:60", "2016-01-01 10:00", " "]
+    bad += ["0000-01-01", "13/13/2016", "0/1/2016", "1/2/16", "31-Apr-16", "1-Sept-2016", "2016"]
+    expected = {text: at(day) for text, day in sound.items()} | dict.fromkeys(bad)
+    check(spark, dates.parse_date, expected)
 
 
 @pytest.mark.parametrize(
@@ -109,8 +110,8 @@ def test_free_form_dates_guess_nothing(spark):
         "2016Q3": "2016-07-01",
         "Q4 2016": "2016-10-01",
     }
-    bad = ["Total", "End of report", "today", "10:30", "March", "3/4", "12", "42370", "Q5 2016"]
-    bad += ["2016-02-30", "May June 2016", "2016-01-01 25:00", "2016-01-01;;1.5;2", "1 2 3 2016", ""]
+    bad = ["Total", "End of report", "today", "10:30", "March", "3/4", "12", "42370", "Q5 2016", ""]
+    bad += ["2016-02-30", "May June 2016", "2016-01-01 25:00", "2016-01-01;;1.5;2", "1 2 3 2016"]
     expected = {text: at(day) for text, day in sound.items()} | dict.fromkeys(bad)
     check(spark, parse_free_form_date, expected)
 

@@ -52,12 +52,13 @@ def test_a_stopped_load_neither_loses_nor_doubles_facts(spark, tmp_path):
 def test_only_a_newer_and_valid_delivery_replaces_a_file(spark, tmp_path):
     root = str(tmp_path)
     # Export 4, the newest, is corrupted on purpose.
-    texts = {1: export(",,1,1"), 2: export(",,2,2"), 3: export(",,3"), 4: export(",,x"), 5: export(",,5")}
+    bodies = {1: ",,1,1", 2: ",,2,2", 3: ",,3", 4: ",,x", 5: ",,5"}
+    lines = lines_of(spark, {n: export(body) for n, body in bodies.items()})
     days = {1: "2019-01-01", 2: "2019-02-01", 3: "2019-02-01", 4: "2019-03-01", 5: "2019-01-01"}
     delivered = deliveries_of(spark, [(n, 1 + (n == 5), "a.csv", day) for n, day in days.items()])
 
     def merge(*ids):
-        loads.merge_deliveries(root, lines_of(spark, texts), delivered.where(F.col("export_id").isin(*ids)))
+        loads.merge_deliveries(root, lines, delivered.where(F.col("export_id").isin(*ids)))
 
     def current():
         return loads.current_facts(Store(spark, root)).select("source_id", "export_id", "value")
@@ -76,7 +77,8 @@ def test_only_a_newer_and_valid_delivery_replaces_a_file(spark, tmp_path):
 
 def test_corrections_may_come_in_any_batches_and_again(spark, awkward_dir, tmp_path):
     root = str(tmp_path)
-    facts, issued = tables.billing_facts(spark, awkward_dir), tables.fact_corrections(spark, awkward_dir)
+    facts = tables.billing_facts(spark, awkward_dir)
+    issued = tables.fact_corrections(spark, awkward_dir)
     corrections.create_master(root, facts, part_by="year")
     with stop_before_commit():
         corrections.merge_corrections(root, issued)
@@ -93,7 +95,8 @@ def test_corrections_may_come_in_any_batches_and_again(spark, awkward_dir, tmp_p
 
 def test_totals_follow_corrections_without_drift(spark, tmp_path):
     root = str(tmp_path)
-    facts = facts_of(spark, [fact(1e17), fact(5), fact(0.01, source_id=2), fact(7, None, subtype="FR")])
+    loaded = [fact(1e17), fact(5), fact(0.01, source_id=2), fact(7, None, subtype="FR")]
+    facts = facts_of(spark, loaded)
     first = [correction(1, 20.0, "2017-06-01"), correction(2, 3.0, "2017-01-01", subtype="IT")]
     second = [
         correction(3, 99.0, "2017-01-01"),
@@ -121,7 +124,8 @@ def test_statistics_take_each_quarter_once_in_any_order(spark, awkward_dir, tmp_
     for batch in ("year(loaded_at) > 2015", "year(loaded_at) < 2015", "true"):
         store = statistics.add_quarters(str(tmp_path), facts.where(batch))
     editions = store.read("editions").where("load_quarter < '2017-01-01'").groupBy("segment")
+    in_one_go = segment_statistics(facts.where("year(loaded_at) < 2017"))
     assert_rows(
         editions.agg(*(F.max_by(name, "load_quarter") for name in MOMENT_STATISTICS)),
-        segment_statistics(facts.where("year(loaded_at) < 2017")).select("segment", *MOMENT_STATISTICS),
+        in_one_go.select("segment", *MOMENT_STATISTICS),
     )

@@ -45,7 +45,7 @@ def test_forecasts_ignore_slips_gaps_and_the_future(spark):
         assert actual is None
         assert forecast == pytest.approx(truth[subtype][day.month - 1], rel=0.05)
 
-    future = [fact(7, month(n), subtype=subtype) for n in (48, 60) for subtype in ("DE", "too short")]
+    future = [fact(7, month(n), subtype=name) for n in (48, 60) for name in ("DE", "too short")]
     with_future = forecast_series(facts_of(spark, history + future), 2018)
     assert_rows(with_future.drop("actual"), forecasts.drop("actual"), tolerance=0)
     assert_rows(with_future.select("subtype", "actual").dropna(), [("DE", 7)])

@@ -5,24 +5,23 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crosstab_metrics.functions.binding import fields_of
 from crosstab_metrics.operators.concurrency import side_by_side
-from crosstab_metrics.operators.groups import by_group_size
+from crosstab_metrics.operators.groups import GroupLookup, by_group_size
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.operators.moments import (
     MOMENT_STATISTICS,
-    MOMENTS,
-    merge_moments,
+    merge_over,
     moments,
     sample_statistics,
 )
 from crosstab_metrics.operators.ordered import OrderedScan
 from crosstab_metrics.operators.ranks import values_at_ranks
 from crosstab_metrics.operators.summary import summarize, summarize_many
-from crosstab_metrics.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from tests.helpers import assert_rows, changed_settings, frame, rows_of
+from crosstab_metrics.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, changed_settings
+from tests.helpers import assert_rows, frame, rows_of
 
 CHANCE = np.random.default_rng(1)
 GROUPS = {
@@ -73,8 +72,7 @@ def test_ranks_are_exact_among_neighbouring_and_extreme_doubles(spark):
 def test_merged_moments_are_those_of_all_values(spark):
     rows = grouped(spark, GROUPS).withColumn("part", F.monotonically_increasing_id() % 7)
     parts = rows.groupBy("key", "part").agg(*moments())
-    listed = parts.groupBy("key").agg(F.collect_list(F.struct(*MOMENTS)).alias("parts"))
-    merged = listed.select("key", fields_of(merge_moments(F.col("parts"))))
+    merged = merge_over(parts, ["key", "part"], Window.partitionBy("key")).dropDuplicates(["key"])
     assert_rows(
         merged.withColumns(sample_statistics()).select("key", *MOMENT_STATISTICS),
         [(key, *described(values, quartiles=())) for key, values in GROUPS.items()],
@@ -100,7 +98,8 @@ def test_only_groups_within_the_limit_take_the_small_method(spark, tiny_limits):
         return lambda rows: rows.groupBy("key").agg(F.count("*"), F.lit(method).alias("method"))
 
     routed = by_group_size(grouped(spark, GROUPS), ["key"], marked("small"), marked("large"))
-    assert_rows(routed, [(k, len(v), "large" if len(v) > 3 else "small") for k, v in GROUPS.items()])
+    sizes = {key: len(values) for key, values in GROUPS.items()}
+    assert_rows(routed, [(key, n, "large" if n > 3 else "small") for key, n in sizes.items()])
 
 
 @pytest.mark.parametrize(
@@ -134,6 +133,17 @@ def test_a_lookup_too_large_to_broadcast_spreads_exact_copies_over_tasks(spark):
     assert max(sizes) < 20_000
 
 
+def test_a_tail_of_rare_groups_does_not_make_the_large_ones_shuffle(spark):
+    rows = spark.range(3000, numPartitions=4).selectExpr("IF(id % 10 = 0, id, NULL) AS key", "id")
+    with changed_settings(spark, {MAX_BROADCAST_BYTES.key: 1000, MAX_GROUP_ROWS.key: 100}):
+        joined = GroupLookup(rows.groupBy("key").count(), ["key"]).join(rows)
+        found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert sorted((n, count) for _, n, count, _ in found) == [
+        (n, 2700 if n % 10 else 1) for n in range(3000)
+    ]
+    assert all(task == n // 750 for key, n, _, task in found if key is None)
+
+
 def test_side_by_side_finishes_every_job_before_it_raises(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -32,7 +32,8 @@ def test_the_country_pattern_runs_on_totals_and_not_on_facts(spark, awkward_dir,
 
 def test_validation_screens_lines_once_and_shuffles_only_the_top_ones(spark, awkward_dir, capsys):
     with patch.object(validation, "checkpoint", lambda rows: rows):
-        plan = final_plan(validation.check_exports(export_lines(spark, awkward_dir)).outline, capsys)
+        outline = validation.check_exports(export_lines(spark, awkward_dir)).outline
+    plan = final_plan(outline, capsys)
     assert plan.count("FileScan") == 2
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 

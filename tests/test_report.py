@@ -28,7 +28,7 @@ def assert_golden(report) -> None:
 
 def csv_lines(store: Store, table: str) -> list[str]:
     (folder,) = store.parts(table).values()
-    return [line for file in sorted(Path(folder).glob("*.csv")) for line in file.read_text().splitlines()]
+    return "".join(file.read_text() for file in sorted(Path(folder).glob("*.csv"))).splitlines()
 
 
 def test_the_report_leaves_out_and_lists_faulty_exports(spark, tmp_path):
@@ -42,7 +42,8 @@ def test_the_report_leaves_out_and_lists_faulty_exports(spark, tmp_path):
 
 
 def test_a_strict_run_that_fails_leaves_the_earlier_report(spark, tmp_path, capsys):
-    source, destination = write_files(tmp_path / "in", {"golden.csv": GOLDEN}), str(tmp_path / "out")
+    source = write_files(tmp_path / "in", {"golden.csv": GOLDEN})
+    destination = str(tmp_path / "out")
     assert main(["report", f"{source}/golden.csv", destination, "--strict", "--format=csv"]) == 0
     write_files(tmp_path / "in", {"faulty.csv": FAULTY, "more.csv": BLANKS})
     assert main(["report", source, destination, "--strict"]) == 1

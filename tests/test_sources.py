@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from crosstab_metrics.operators.upsert import upsert
 from crosstab_metrics.plans.exports.records import export_grid, open_exports
+from crosstab_metrics.settings import changed_settings
 from crosstab_metrics.sources import scratch
 from crosstab_metrics.sources.csv_files import by_number, read_export_files
 from crosstab_metrics.sources.store import ConcurrentCommitError, Store
-from tests.helpers import assert_rows, changed_settings, evaluate, frame, write_files
+from tests.helpers import assert_rows, evaluate, frame, write_files
 
 
 def test_records_keep_their_order_when_files_are_split_among_tasks(spark, tmp_path):
@@ -29,7 +30,7 @@ def test_records_keep_their_order_when_files_are_split_among_tasks(spark, tmp_pa
 
 
 def test_line_endings_byte_order_marks_compression_and_odd_names(spark, tmp_path):
-    texts = {"umsätze [1] 50%.csv": '\ufeff"a,b",c\r\nd\r\n', "sub/old.csv": "a\rb", "empty.csv": ""}
+    texts = {"umsätze [1] 50%.csv": '\ufeff"a,b",c\r\nd\r\n', "a/old.csv": "a\rb", "empty.csv": ""}
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"z\n"))
     files = read_export_files(spark, write_files(tmp_path, texts))
     records = export_grid(open_exports(files.lines))

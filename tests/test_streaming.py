@@ -93,7 +93,8 @@ def test_segment_moments(spark, awkward_dir, tmp_path):
 
 
 def test_late_facts_reopen_their_month(spark, tmp_path):
-    on_time = [fact(1, loaded_at="2016-02-29 23:59:59"), fact(2, "2016-02-15"), fact(4, "2015-12-31")]
+    on_time = [fact(1, loaded_at="2016-02-29 23:59:59"), fact(2, "2016-02-15")]
+    on_time.append(fact(4, "2015-12-31"))
     late = [fact(8, "2016-01-31", loaded_at="2016-03-01"), fact(16, loaded_at="2030-01-01")]
     batches = facts_of(spark, on_time), facts_of(spark, late)
     assert_rows(
@@ -108,3 +109,4 @@ def test_corrections_resent_and_out_of_order(spark, awkward_dir, tmp_path):
     cells = streamed(stream_latest_corrections, *newest_first, tmp_path).read("cells")
     latest = f"SELECT *, value IS NULL AS withdrawn FROM ({statement('latest_corrections')})"
     assert_matches_sql(cells, f"SELECT {', '.join(cells.columns)} FROM ({latest})", awkward_dir)
+    assert "RocksDB" in (tmp_path / "out/_stream/offsets/0").read_text()
