@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crosstab_metrics.functions.binding import let
+
 # English month abbreviations, in calendar order.
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO = rf"^ *{_YEAR}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *\z"
 _SLASHED = rf"^ *(\d\d?)/(\d\d?)/({_YEAR}) *\z"
+_MONTH_FIRST = rf"^ *(?:0?\d|1[0-2])/\d\d?/{_YEAR} *\z"
 _NAMED_MONTH = rf"^ *(\d\d?)-((?i:{'|'.join(MONTH_NAMES)}))-({_YEAR}|\d\d) *\z"
 
 
@@ -20,19 +23,19 @@ def parse_date(cell: Column, earliest_short_year: int = 2000) -> Column:
     Takes ``yyyy-MM-dd`` with an optional time, ``M/d/yyyy`` and failing that ``d/M/yyyy``,
     ``d-MMM-yyyy``, and ``d-MMM-yy`` for the hundred years from ``earliest_short_year``.
     """
+    # Inlined, the many uses of the cell make generated methods too long for the JVM to compile.
+    return let(cell, lambda text: _year_first(text, earliest_short_year)).try_cast("timestamp_ntz")
 
-    def read(iso: Column) -> Column:
-        return iso.try_cast("timestamp_ntz")
 
-    month_first, day_first = (
-        read(F.regexp_replace(cell, _SLASHED, order)) for order in ("$3-$1-$2", "$3-$2-$1")
-    )
+def _year_first(cell: Column, earliest_short_year: int) -> Column:
     day, name, year = (F.regexp_extract(cell, _NAMED_MONTH, group) for group in (1, 2, 3))
     named = F.concat_ws("-", full_year(year, earliest_short_year), month_named(name), day)
+    # The order of day and month is settled beforehand: a cast that fails is very slow.
     return (
-        F.when(cell.rlike(_ISO), read(cell))
-        .when(cell.rlike(_SLASHED), F.coalesce(month_first, day_first))
-        .when(cell.rlike(_NAMED_MONTH), read(named))
+        F.when(cell.rlike(_ISO), cell)
+        .when(cell.rlike(_MONTH_FIRST), F.regexp_replace(cell, _SLASHED, "$3-$1-$2"))
+        .when(cell.rlike(_SLASHED), F.regexp_replace(cell, _SLASHED, "$3-$2-$1"))
+        .when(cell.rlike(_NAMED_MONTH), named)
     )
 
 

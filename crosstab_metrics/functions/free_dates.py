@@ -92,7 +92,7 @@ def _time_of_day(text: Column) -> Column:
         return F.regexp_extract(text, _TIME, number)
 
     def number_in(number: int, kind: str = "int") -> Column:
-        return F.coalesce(group(number).try_cast(kind), F.lit(0).cast(kind))
+        return F.concat(F.lit("0"), group(number)).cast(kind)
 
     written, half = number_in(1), group(4)
     on_12_hour_clock = written % 12 + F.when(half == "p", 12).otherwise(0)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import FILE, LABELS
-from crosstab_metrics.functions.money import differ
+from crosstab_metrics.functions.money import differ, share_of
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.operators.ordered import OrderedScan
 from crosstab_metrics.plans.exports.facts import build_facts
 from crosstab_metrics.plans.exports.records import Exports
 from crosstab_metrics.plans.exports.series import series_catalog
+from crosstab_metrics.plans.report.results import country_totals
+from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 from crosstab_metrics.sources.scratch import checkpoint
 
 _ARRIVAL = ["received_at", "export_id"]
@@ -90,6 +92,26 @@ def restated_cells(checked: Exports, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def overstated_billings(
+    checked: Exports, deliveries: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """How much of each country's total comes from deliveries that a later one has superseded.
+
+    A report over a folder counts every accepted export, so it counts redelivered files twice.
+    """
+    earlier = _comparisons(checked, deliveries).where("NOT is_later")
+    marks = checked.headers().join(earlier, "export_id", "left")
+    marked = checked.join(marks.select("export_id", F.isnotnull("later_id").alias("superseded")))
+    totals = country_totals(build_facts(marked, "superseded"), "superseded", rules=rules)
+    countries = totals.groupBy("country").agg(
+        F.sum("billings").alias("billings"),
+        F.expr("sum(IF(superseded, facts, 0)) AS superseded_facts"),
+        F.expr("sum(IF(superseded, billings, 0)) AS superseded_billings"),
+    )
+    share = share_of(F.col("superseded_billings"), F.col("billings"))
+    return countries.withColumn("superseded_share", share)
+
+
 def _comparisons(checked: Exports, deliveries: DataFrame) -> DataFrame:
     """Both exports of each pair of successive accepted deliveries, in their ``_ROLE``."""
     accepted = deliveries.join(checked.where("accepted").headers(), "export_id", "left_semi")

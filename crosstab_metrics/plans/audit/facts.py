@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import CELL, LABELS, SERIES
@@ -14,6 +14,7 @@ from crosstab_metrics.operators.joins import Lookup, key_hash
 from crosstab_metrics.operators.monthly import monthly_series
 from crosstab_metrics.plans.report.results import add_up, count_and_sum
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
+from crosstab_metrics.sources.scratch import checkpoint
 
 
 def report_coverage(facts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -69,17 +70,20 @@ def repeated_facts(facts: DataFrame) -> DataFrame:
 def label_variants(facts: DataFrame) -> DataFrame:
     """Labels that differ from another only in case or spacing, each with the commonest spelling."""
     combinations = facts.groupBy(*LABELS).count()
-    labels = (
+    labels = checkpoint(
         combinations.unpivot("count", list(LABELS), "field", "label")
         .where("label IS NOT NULL")
         .groupBy("field", "label")
         .agg(F.sum("count").alias("facts"))
+        .withColumn("folded", fold_label(F.col("label")))
     )
-    # A window holds the spellings of a single label, not its facts.
-    alike = Window.partitionBy("field", fold_label(F.col("label")))
-    commonest = F.first("label").over(alike.orderBy(F.desc("facts"), "label"))
-    compared = labels.withColumns({"preferred": commonest, "spellings": F.count("*").over(alike)})
-    return compared.where("spellings > 1").drop("spellings")
+    alike = ["field", "folded"]
+    families = labels.groupBy(*alike).agg(
+        F.min_by("label", F.struct(-F.col("facts"), "label")).alias("preferred"),
+        F.count("*").alias("spellings"),
+    )
+    variants = Lookup(families.where("spellings > 1"), alike).join(labels)
+    return variants.select("field", "label", "facts", "preferred")
 
 
 def series_gaps(facts: DataFrame) -> DataFrame:

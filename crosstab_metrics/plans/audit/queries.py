@@ -48,6 +48,12 @@ def restated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.restated_cells(checked, export_files(spark, data_dir))
 
 
+def overstated_billings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much superseded deliveries make each country's total too high."""
+    checked = check_exports(export_lines(spark, data_dir))
+    return deliveries.overstated_billings(checked, export_files(spark, data_dir))
+
+
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact accounted for in each section of the report: counted, or left out and why."""
     return facts.report_coverage(billing_facts(spark, data_dir))

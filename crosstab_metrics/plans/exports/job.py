@@ -9,9 +9,11 @@ from crosstab_metrics.plans.exports.facts import build_facts
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.plans.exports.validation import check_exports, rejections
 from crosstab_metrics.sources.csv_files import Identify, by_path, read_export_files
+from crosstab_metrics.sources.scratch import temporary_spools
 from crosstab_metrics.sources.store import Store
 
 
+@temporary_spools()
 def normalize_files(
     spark: SparkSession,
     source: str,

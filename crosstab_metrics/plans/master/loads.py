@@ -19,12 +19,9 @@ from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.plans.exports.records import Exports
 from crosstab_metrics.plans.exports.validation import check_exports, verdicts
 from crosstab_metrics.plans.report.results import count_and_sum
-from crosstab_metrics.sources.scratch import spool
+from crosstab_metrics.sources.scratch import spool, temporary_spools
 from crosstab_metrics.sources.store import Store
 
-# Every run reads the ledger, so it is rewritten in one piece once it has this many parts.
-_MOST_LEDGER_PARTS = 32
-
 
 def load_new_exports(
     root: str, lines: DataFrame, delivered: DataFrame, layout: Layout = STANDARD_LAYOUT
@@ -96,6 +93,7 @@ def compact_deliveries(store: Store) -> None:
     store.commit()
 
 
+@temporary_spools()
 def _admit(
     store: Store,
     lines: DataFrame,
@@ -120,9 +118,6 @@ def _admit(
     def enter() -> None:
         entries = verdicts(checked, new.table)
         store.append("quarantine", entries.where("NOT accepted").drop("accepted"))
-        if len(store.parts("ledger")) < _MOST_LEDGER_PARTS:
-            store.append("ledger", entries)
-        else:
-            store.replace("ledger", store.read("ledger").union(entries).hint("rebalance"))
+        store.append("ledger", entries, keep_compact=True)
 
     side_by_side(store.spark, lambda: load(checked), enter)

@@ -29,7 +29,8 @@ def start_totals(root: str, facts: DataFrame, rules: Rules = STANDARD_RULES) ->
         raise FileExistsError(f"{root} already holds totals")
     store.properties["rules"] = asdict(rules)
     totals = by_section(_entries(facts, +1), rules).groupBy("section", "label").agg(*add_up())
-    _write_totals(store, store.append("opening", totals))
+    store.replace("opening", totals)
+    _write_totals(store, store.read("opening"))
     store.commit()
     return store
 

@@ -12,7 +12,7 @@ from crosstab_metrics.plans.report.publish import write_export_reports, write_re
 from crosstab_metrics.plans.report.results import build_report
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 from crosstab_metrics.sources.csv_files import Identify, by_path, read_export_files
-from crosstab_metrics.sources.scratch import spool
+from crosstab_metrics.sources.scratch import spool, temporary_spools
 from crosstab_metrics.sources.store import Store
 
 
@@ -25,6 +25,7 @@ class RejectedExportsError(ValueError):
         super().__init__(f"{rejected.count()} export(s) rejected, such as {examples}")
 
 
+@temporary_spools()
 def run_report(
     spark: SparkSession,
     source: str,
@@ -54,6 +55,7 @@ def run_report(
     return store
 
 
+@temporary_spools()
 def run_export_reports(
     spark: SparkSession,
     source: str,

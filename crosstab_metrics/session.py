@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Longer generated methods would be interpreted for good; Spark then rather splits them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sketches and value lists are kept for thousands of labels per task before sorting sets in.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

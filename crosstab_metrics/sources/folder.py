@@ -51,6 +51,10 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def remove(self) -> None:
+        """Remove the folder. Only for scratch folders that this run has itself created."""
+        self._files.delete(self._path, True)
+
 
 def input_paths(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file behind a scan, even an empty one.

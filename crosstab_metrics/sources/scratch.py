@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from crosstab_metrics.sources.folder import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SPOOLS_MADE: ContextVar[list[Folder] | None] = ContextVar("spools_made", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -52,6 +59,22 @@ def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFra
 
 def spool(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` as Parquet and read them back, for large results that are read by column."""
-    folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.mode("errorifexists").parquet(folder)
+    if (made := _SPOOLS_MADE.get()) is not None:
+        made.append(Folder(spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_spools() -> Iterator[None]:
+    """On leaving, remove the folders that ``spool`` newly created within, and nothing else."""
+    made: list[Folder] = []
+    outer = _SPOOLS_MADE.set(made)
+    try:
+        yield
+    finally:
+        _SPOOLS_MADE.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -46,6 +46,7 @@ FORMATS = {
 }
 
 PART = "part"
+MOST_COMPACT_PARTS = 32
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -97,10 +98,16 @@ class Store:
             return self.spark.range(0).select(*nulls)
         return self.spark.read.load(folders, schema=schema, **FORMATS[entry["format"]])
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table as a new part, and return them as written."""
-        self._entry(table, rows, "parquet")[self._edition] = self._write(table, rows, "parquet")
-        return self.read(table, [self._edition])
+    def append(self, table: str, rows: DataFrame, keep_compact: bool = False) -> None:
+        """Add ``rows`` to a table as a new part.
+
+        With ``keep_compact``, for a table that every run reads, many parts are rewritten as one.
+        """
+        if keep_compact and len(self.parts(table)) >= MOST_COMPACT_PARTS:
+            self.replace(table, self.read(table).unionByName(rows).hint("rebalance"))
+        else:
+            folder = self._write(table, rows, "parquet")
+            self._entry(table, rows, "parquet")[self._edition] = folder
 
     def replace(
         self, table: str, rows: DataFrame, file_format: str = "parquet", by: str | None = None

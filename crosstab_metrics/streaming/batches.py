@@ -9,10 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosstab_metrics.settings import changed_settings
 
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive under ``folder``; ``sources.tables`` has the schemas."""
@@ -20,22 +16,6 @@ def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def state_settings(
-    spark: SparkSession, partitions: int | None, on_disk: bool = False
-) -> dict[str, object]:
-    """Settings for a stream's state, which Spark fixes at the stream's first start.
-
-    Every partition writes a file in every batch and is never merged with others, so the default
-    is one per core and not the far larger number that suits batch shuffles. State ``on_disk`` is
-    kept in RocksDB instead of on the heap, unless the session names a provider.
-    """
-    settings = {_STATE_PARTITIONS: partitions or spark.sparkContext.defaultParallelism}
-    if on_disk and not spark.conf.get(f"{_STATE_STORE}.providerClass", None):
-        settings[f"{_STATE_STORE}.providerClass"] = _ROCKSDB
-        settings[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = True
-    return settings
-
-
 def start_batches(
     stream: DataFrame,
     root: str,

@@ -1,4 +1,9 @@
-"""Each corrected cell's current amount, from a stream of resent and out-of-order corrections."""
+"""Each corrected cell's current amount, from a stream of resent and out-of-order corrections.
+
+Copies of a correction may arrive any time apart, so every id and every cell must be remembered
+for good. That memory is the stored tables themselves and not Spark's state store: it then lies
+on shared disk, and copies are collapsed before the shuffle, however many there are.
+"""
 
 from __future__ import annotations
 
@@ -7,29 +12,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstab_metrics.columns import CELL
+from crosstab_metrics.operators.concurrency import side_by_side
+from crosstab_metrics.operators.joins import join_on
 from crosstab_metrics.operators.upsert import calendar_part, upsert
 from crosstab_metrics.plans.master.corrections import winning_correction
+from crosstab_metrics.sources.scratch import checkpoint_and_measure
 from crosstab_metrics.sources.store import Store
-from crosstab_metrics.streaming.batches import start_batches, state_settings
+from crosstab_metrics.streaming.batches import start_batches
 
 
 def stream_latest_corrections(
-    corrections: DataFrame,
-    root: str,
-    *,
-    every: str | None = None,
-    state_partitions: int | None = None,
-    part_by: str = "year",
+    corrections: DataFrame, root: str, *, every: str | None = None, part_by: str = "year"
 ) -> StreamingQuery:
     """Keep the table ``cells`` at each cell's winning correction and its number of corrections.
 
-    A withdrawn cell keeps its row, so that an older correction cannot revive it. Copies of a
-    correction may arrive any time apart, so the state remembers every id and every cell, one small
-    row each, on disk. The table is stored in parts by month, quarter or year of billing date.
+    A withdrawn cell keeps its row, so that an older correction cannot revive it. The table is
+    stored in parts by month, quarter or year of billing date, as chosen at the first start.
     """
-    once_each = corrections.dropDuplicates(["correction_id"])
-    winners = once_each.groupBy(*CELL).agg(
-        winning_correction().alias("winner"), F.count("*").alias("corrections")
+    return start_batches(
+        corrections, root, "append", lambda batch: _merge_batch(root, batch, part_by), every
+    )
+
+
+def _merge_batch(root: str, batch: DataFrame, part_by: str) -> None:
+    store = Store(batch.sparkSession, root)
+    part = calendar_part("date", store.properties.setdefault("part_by", part_by))
+    unseen = batch.distinct()
+    if "seen" in store:
+        unseen = unseen.join(store.read("seen"), "correction_id", "left_anti")
+    new, found = checkpoint_and_measure(unseen, parts=F.collect_set(part))
+
+    contenders = new.withColumn("corrections", F.lit(1))
+    if "cells" in store:
+        stored = store.read("cells", found["parts"]).drop("withdrawn")
+        affected = join_on(stored, new.select(*CELL).distinct(), CELL, "left_semi")
+        contenders = contenders.unionByName(affected)
+    winners = contenders.groupBy(*CELL).agg(
+        winning_correction().alias("winner"), F.sum("corrections").alias("corrections")
     )
     cells = winners.select(
         *CELL,
@@ -39,11 +58,9 @@ def stream_latest_corrections(
         F.isnull("winner.value").alias("withdrawn"),
         "corrections",
     )
-
-    def write(changed: DataFrame) -> None:
-        store = Store(changed.sparkSession, root)
-        upsert(store, "cells", changed, CELL, calendar_part("date", part_by))
-        store.commit()
-
-    settings = state_settings(corrections.sparkSession, state_partitions, on_disk=True)
-    return start_batches(cells, root, "update", write, every, settings)
+    side_by_side(
+        store.spark,
+        lambda: upsert(store, "cells", cells, CELL, part),
+        lambda: store.append("seen", new.select("correction_id"), keep_compact=True),
+    )
+    store.commit()

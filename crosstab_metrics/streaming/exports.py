@@ -8,8 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.plans.master.loads import load_new_exports
 from crosstab_metrics.sources.csv_files import Identify, by_path, number_lines, watch_export_files
+from crosstab_metrics.sources.scratch import temporary_spools
 from crosstab_metrics.streaming.batches import start_batches
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def stream_exports(
     spark: SparkSession,
@@ -27,9 +30,12 @@ def stream_exports(
     batch that is delivered again from being loaded twice.
     """
 
+    @temporary_spools()
     def load(batch: DataFrame) -> None:
         lines = number_lines(batch, identify)
         load_new_exports(root, lines, lines.select("export_id"), layout)
 
     arrivals = watch_export_files(spark, inbox, files_per_batch)
-    return start_batches(arrivals, root, "append", load, every)
+    # Left alone, Spark looks up a batch's files with one task per file.
+    listing = {_LISTING_TASKS: spark.sparkContext.defaultParallelism}
+    return start_batches(arrivals, root, "append", load, every, listing)

@@ -6,7 +6,7 @@ the state holds one small row per label, however many facts there have been.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from crosstab_metrics.operators.upsert import calendar_part, upsert
 from crosstab_metrics.plans.report.results import by_section, count_and_sum, with_segment
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 from crosstab_metrics.sources.store import Store
-from crosstab_metrics.streaming.batches import start_batches, state_settings
+from crosstab_metrics.streaming.batches import start_batches
 
 
 def stream_report_totals(
@@ -67,7 +67,7 @@ def stream_market_months(
         upsert(store, "months", changed, ["period", "month"], calendar_part("month", "year"))
         store.commit()
 
-    settings = state_settings(facts.sparkSession, state_partitions)
+    settings = _state_settings(facts.sparkSession, state_partitions)
     return start_batches(months, root, "update", write, every, settings)
 
 
@@ -79,5 +79,14 @@ def _publish_whole(
         store.replace(table, rows)
         store.commit()
 
-    settings = state_settings(result.sparkSession, state_partitions)
+    settings = _state_settings(result.sparkSession, state_partitions)
     return start_batches(result, root, "complete", write, every, settings)
+
+
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, int]:
+    """The number of state partitions, which Spark fixes at a stream's first start.
+
+    Each writes a file in every batch and is never merged with others, so the default is one per
+    core and not the far larger number that suits batch shuffles.
+    """
+    return {"spark.sql.shuffle.partitions": partitions or spark.sparkContext.defaultParallelism}

@@ -24,6 +24,7 @@ TINY_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:+UseParallelGC")
     session = build_session(
         "local[*]",
         {

@@ -77,6 +77,16 @@ def test_the_slower_of_two_writers_fails_and_nothing_is_deleted(spark, tmp_path)
     assert abandoned.exists() and (tmp_path / "notes.txt").exists()
 
 
+def test_a_table_that_every_run_reads_stays_compact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crosstab_metrics.sources.store.MOST_COMPACT_PARTS", 2)
+    store = Store(spark, str(tmp_path))
+    for number in range(5):
+        store.append("ids", spark.range(number, number + 1), keep_compact=True)
+        store.commit()
+        assert len(store.parts("ids")) <= 2
+    assert_rows(store.read("ids"), spark.range(5))
+
+
 def test_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     store = Store(spark, str(tmp_path))
 
@@ -98,6 +108,16 @@ def test_scratch_data_goes_to_the_folder_that_the_cluster_names(spark):
     assert named in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_job_removes_its_own_spools_and_no_others(spark):
+    shared = Path(scratch.shared_folder(spark))
+    earlier = scratch.spool(spark.range(1), "earlier")
+    with scratch.temporary_spools():
+        scratch.spool(spark.range(1), "own")
+        assert list(shared.glob("own-*"))
+    assert not list(shared.glob("own-*"))
+    assert earlier.count() == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):

@@ -109,4 +109,3 @@ def test_corrections_resent_and_out_of_order(spark, awkward_dir, tmp_path):
     cells = streamed(stream_latest_corrections, *newest_first, tmp_path).read("cells")
     latest = f"SELECT *, value IS NULL AS withdrawn FROM ({statement('latest_corrections')})"
     assert_matches_sql(cells, f"SELECT {', '.join(cells.columns)} FROM ({latest})", awkward_dir)
-    assert "RocksDB" in (tmp_path / "out/_stream/offsets/0").read_text()
