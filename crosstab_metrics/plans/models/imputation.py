@@ -26,6 +26,9 @@ from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 _POSITION = ["export_id", "record_no", "col_no"]
 _PLACE = [*_POSITION, "date", *LABELS]
 
+# An amount this many times above or below its series' level is a slip, not a season.
+_SLIP_FACTOR = 10
+
 
 def impute_missing_amounts(checked: Exports) -> DataFrame:
     """One row per missing cell of the accepted exports, with an ``estimate`` and its ``method``.
@@ -77,19 +80,18 @@ def understated_billings(checked: Exports, rules: Rules = STANDARD_RULES) -> Dat
 def _gaps(accepted: Exports) -> DataFrame:
     """The missing cells with their series' usual amount and their siblings' ``factor``.
 
-    That is the geometric mean of amount over level, without the extremes if three or more report.
+    That is the geometric mean of their amounts over their levels, leaving out evident slips.
     """
     cells = labelled_cells(dated_records(accepted.join(_usual_amounts(accepted))), "usual")
     value = checked_amount(F.col("cell"), accepted.layout)
     amounts = cells.select("chunk", *_PLACE, "usual.level", "usual.is_flat", value.alias("value"))
-    swing = F.expr("CASE WHEN NOT is_flat THEN ln(try_divide(value, level)) END")
+    relative = F.try_divide("value", "level")
+    is_telling = ~F.col("is_flat") & relative.between(1 / _SLIP_FACTOR, _SLIP_FACTOR)
 
     # A record lies within one chunk; naming the chunk spares the window a shuffle.
     siblings = Window.partitionBy(*CHUNK, "record_no", "segment")
-    count, total, low, high = (f("swing").over(siblings) for f in (F.count, F.sum, F.min, F.max))
-    typical = F.when(count >= 3, (total - low - high) / (count - 2)).when(count > 0, total / count)
-    factors = amounts.withColumn("swing", swing).withColumn("factor", F.exp(typical))
-    return factors.where("value IS NULL")
+    factor = F.exp(F.avg(F.when(is_telling, F.log(relative))).over(siblings))
+    return amounts.withColumn("factor", factor).where("value IS NULL")
 
 
 def _usual_amounts(accepted: Exports) -> DataFrame:

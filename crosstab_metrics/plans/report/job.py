@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstab_metrics.columns import LABELS
+from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.plans.exports.facts import build_facts
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.plans.exports.validation import check_exports, rejections
@@ -49,8 +50,11 @@ def run_report(
         raise RejectedExportsError(rejected)
     facts = spool(build_facts(checked).select("date", *LABELS, "value"), "facts")
     store = Store(spark, destination)
-    write_report(build_report(facts, rules=rules), store, file_format)
-    store.replace("rejected", rejected)
+    side_by_side(
+        spark,
+        lambda: write_report(build_report(facts, rules=rules), store, file_format),
+        lambda: store.replace("rejected", rejected),
+    )
     store.commit()
     return store
 
@@ -74,8 +78,11 @@ def run_export_reports(
     checked = check_exports(files.lines, layout)
     facts = spool(build_facts(checked).select("export_id", "date", *LABELS, "value"), "facts")
     store = Store(spark, destination)
-    write_export_reports(build_report(facts, "export_id", rules=rules), store, folders)
-    store.replace("rejected", rejections(checked, files.listed))
+    side_by_side(
+        spark,
+        lambda: write_export_reports(build_report(facts, "export_id", rules=rules), store, folders),
+        lambda: store.replace("rejected", rejections(checked, files.listed)),
+    )
     store.commit()
     return store
 

@@ -53,20 +53,11 @@ def read_export_files(
     """All UTF-8 files at or under ``source``, except names that start with ``.`` or ``_``."""
     text = spark.read.text(source, recursiveFileLookup=True)
     listed = input_paths(text).select(identify(_plain(F.col("path"))).alias("export_id"))
-    return ExportFiles(number_lines(_with_origin(text), identify), listed)
-
-
-def watch_export_files(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that arrive under ``inbox``; pass each batch to ``number_lines``.
-
-    A file is read once, so senders must move it into place only when it is complete.
-    """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(inbox, recursiveFileLookup=True))
+    return ExportFiles(number_lines(with_origin(text), identify), listed)
 
 
 def number_lines(text: DataFrame, identify: Identify = by_path) -> DataFrame:
-    """Number freshly read lines in file order, with gaps, and without a shuffle.
+    """Number lines ``with_origin`` in file order, with gaps, and without a shuffle.
 
     The numbers depend on how Spark splits the files, which can differ from one scan to the
     next. The lines are therefore read once and kept as a table in the shared folder.
@@ -80,7 +71,8 @@ def number_lines(text: DataFrame, identify: Identify = by_path) -> DataFrame:
     return spool(lines, "lines")
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def with_origin(text: DataFrame) -> DataFrame:
+    """Each ``line`` of a text scan or stream with its file's ``path`` and its ``split_start``."""
     return text.selectExpr(
         "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line"
     )

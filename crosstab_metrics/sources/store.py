@@ -13,6 +13,7 @@ be started again. Nothing is ever deleted: ``unused_editions`` tells what may be
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 
@@ -48,6 +49,8 @@ FORMATS = {
 PART = "part"
 MOST_COMPACT_PARTS = 32
 
+_EDITION = re.compile(r"edition-(\d{8})-[0-9a-f]{8}")
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another run committed to the store after this one opened it."""
@@ -154,11 +157,9 @@ class Store:
         """The folders of earlier or abandoned runs in which no current table has a part."""
         tables = self._tables.values()
         used = {folder.split("/")[0] for table in tables for folder in table["parts"].values()}
-        return [
-            f"{self.root}/{name}"
-            for name in Folder(self.spark, self.root).names()
-            if "edition-" < name < f"edition-{self._number:08d}" and name not in used
-        ]
+        editions = filter(None, map(_EDITION.fullmatch, Folder(self.spark, self.root).names()))
+        finished = (found[0] for found in editions if int(found[1]) < self._number)
+        return [f"{self.root}/{name}" for name in finished if name not in used]
 
     def _begin_edition(self, number: int) -> None:
         self._number = number

@@ -5,15 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from crosstab_metrics.settings import changed_settings
 
 
 def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive under ``folder``; ``sources.tables`` has the schemas."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return arriving_files(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes each file once, so senders must move files into place when complete.
+
+    By default Spark would skip a file that was last changed a week before the newest it has seen.
+    """
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
+    )
 
 
 def start_batches(

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.plans.master.loads import load_new_exports
-from crosstab_metrics.sources.csv_files import Identify, by_path, number_lines, watch_export_files
+from crosstab_metrics.sources.csv_files import Identify, by_path, number_lines, with_origin
 from crosstab_metrics.sources.scratch import temporary_spools
-from crosstab_metrics.streaming.batches import start_batches
+from crosstab_metrics.streaming.batches import arriving_files, start_batches
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -35,7 +35,7 @@ def stream_exports(
         lines = number_lines(batch, identify)
         load_new_exports(root, lines, lines.select("export_id"), layout)
 
-    arrivals = watch_export_files(spark, inbox, files_per_batch)
+    arrivals = with_origin(arriving_files(spark, files_per_batch).text(inbox))
     # Left alone, Spark looks up a batch's files with one task per file.
     listing = {_LISTING_TASKS: spark.sparkContext.defaultParallelism}
     return start_batches(arrivals, root, "append", load, every, listing)

@@ -8,8 +8,11 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import SERIES
+from crosstab_metrics.plans.exports.facts import build_facts
+from crosstab_metrics.plans.exports.timeline import carry_amounts_forward
 from crosstab_metrics.plans.exports.validation import check_exports
 from crosstab_metrics.plans.models.forecast import forecast_accuracy, forecast_series
 from crosstab_metrics.plans.models.imputation import impute_missing_amounts, understated_billings
@@ -123,6 +126,25 @@ def test_hidden_amounts_are_estimated_better_than_by_carrying_forward(spark, any
     assert max(errors) < 0.3
 
 
+def test_amounts_hidden_from_the_sample_exports_are_recovered(spark, data_root):
+    lines = tables.export_lines(spark, f"{data_root}/sf0.01")
+    without_last_amount = F.regexp_replace("line", ",[0-9.]+$", ",")
+    thinned = F.when(F.expr("line_no > 15 AND line_no % 4 = 0"), without_last_amount)
+    checked = check_exports(lines.withColumn("line", F.coalesce(thinned, "line")))
+    position = ["export_id", "record_no", "col_no"]
+    hidden = (
+        build_facts(check_exports(lines))
+        .selectExpr(*position, "value AS truth")
+        .join(impute_missing_amounts(checked).select(*position, "estimate"), position)
+        .join(carry_amounts_forward(checked).selectExpr(*position, "value AS carried"), position)
+        .toArrow()
+        .to_pandas()
+    )
+    errors = hidden[["estimate", "carried"]].div(hidden.truth, axis=0).sub(1).abs().median()
+    assert len(hidden) > 500
+    assert errors.estimate < 0.75 * errors.carried
+
+
 def test_each_way_of_estimating_and_the_resulting_understatement(spark):
     text = export(
         "2016-01-01,,10,100,5,,-1",

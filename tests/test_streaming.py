@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from unittest.mock import patch
 
@@ -73,6 +74,8 @@ def test_exports(spark, tmp_path):
     write_files(inbox, {"1.csv": GOLDEN, "2.csv": export("soon,,1")})
     start().awaitTermination()
     write_files(inbox, {"3.csv": export(",,1,2")})
+    long_ago = 10**9
+    os.utime(inbox / "3.csv", (long_ago, long_ago))
     run_through_stops(start)
     store = Store(spark, root)
     assert_rows(store.read("facts").groupBy("export_id").sum("value"), [(1, 849.5), (3, 3)])
