@@ -12,6 +12,7 @@ number of smaller values in its group, ``_before``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -23,7 +24,9 @@ from crosstab_metrics.functions.bands import band_of, slice_of
 from crosstab_metrics.operators.groups import GroupLookup, Step
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.settings import MAX_GROUP_ROWS
-from crosstab_metrics.sources.scratch import checkpoint
+from crosstab_metrics.sources.scratch import checkpoint, checkpoint_and_measure
+
+_FEWEST_PER_BAND = 16
 
 
 def values_at_ranks(
@@ -46,23 +49,11 @@ def values_at_ranks(
     banded = [*keys, "_band"]
     current, low, high = F.col("_value"), F.col("_low"), F.col("_high")
 
-    def measured(ranges: DataFrame) -> Lookup:
-        unsettled = F.when(low < high, F.col("_size")).otherwise(0)
-        return GroupLookup(ranges, keys, ["_band"], largest=F.max(unsettled))
-
-    def wanted_of(bands: DataFrame) -> Lookup:
-        whole = {"count": F.sum("_size").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
-        return measured(_holding(ranks, bands.withColumns(whole), keys))
-
     values = rows.select(*keys, band_of(F.col(value)).alias("_band"), F.col(value).alias("_value"))
-    bands = _ranges(values.groupBy(*banded))
     if overlap is None:
-        wanted = wanted_of(bands)
+        wanted = _wanted_bands(_ranges(values.groupBy(*banded)), keys, ranks)
     else:
-        shares = overlap(checkpoint(bands).withColumn("_source", F.struct(*banded)))
-        wanted = wanted_of(_merged(shares.groupBy(*banded)))
-        sources = wanted.join(shares, "left_semi").select("_source.*").distinct()
-        values = overlap(Lookup(sources, banded).join(values, "left_semi"))
+        wanted, values = _wanted_overlapping_bands(values, keys, ranks, overlap)
 
     while True:
         uniform = wanted.table.where(low == high)
@@ -75,7 +66,34 @@ def values_at_ranks(
         cut = F.when(F.col("_size") > limit, slice_of(current, low, high))
         slices = _ranges(inside.groupBy(*banded, "count", "_before", cut.alias("_slice")))
         narrowed = _holding(ranks, slices.drop("_slice"), [*keys, "_before"])
-        wanted = measured(narrowed.unionByName(uniform))
+        wanted = _measured(narrowed.unionByName(uniform), keys)
+
+
+def _wanted_bands(bands: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]) -> Lookup:
+    whole = {"count": F.sum("_size").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
+    return _measured(_holding(ranks, bands.withColumns(whole), keys), keys)
+
+
+def _wanted_overlapping_bands(
+    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column], overlap: Step
+) -> tuple[Lookup, DataFrame]:
+    """The wanted bands of overlapping groups, and the values that feed them, once per group."""
+    banded = [*keys, "_band"]
+    bands, found = checkpoint_and_measure(_ranges(values.groupBy(*banded)), fill=F.avg("_size"))
+    # Sparsely filled bands are merged with their neighbours before ``overlap`` multiplies them.
+    wider = F.expr(f"_band div {math.ceil(_FEWEST_PER_BAND / (found['fill'] or 1))}")
+    bands = _merged(bands.withColumn("_band", wider).groupBy(*banded))
+
+    shares = overlap(bands.withColumn("_source", F.struct(*banded)))
+    wanted = _wanted_bands(_merged(shares.groupBy(*banded)), keys, ranks)
+    sources = Lookup(wanted.join(shares, "left_semi").select("_source.*").distinct(), banded)
+    return wanted, overlap(sources.join(values.withColumn("_band", wider), "left_semi"))
+
+
+def _measured(ranges: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The ranges, with the size of the ``largest`` whose values still differ."""
+    largest = F.expr("max(IF(_low < _high, _size, 0))")
+    return GroupLookup(ranges, keys, ["_band"], largest=largest)
 
 
 def _ranges(values: GroupedData) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import SERIES
-from crosstab_metrics.operators.quantiles import quantiles_of_many
+from crosstab_metrics.functions.binding import fields_of, let
+from crosstab_metrics.operators.groups import by_group_size, collect_groups
+from crosstab_metrics.operators.quantiles import quantile_of, quantiles
 from crosstab_metrics.sources.scratch import checkpoint
 
 FAMILIES = 4
@@ -44,13 +46,35 @@ def seasonal_profiles(facts: DataFrame) -> DataFrame:
     Only series with twelve positive medians have one.
     """
     dated = facts.where("date IS NOT NULL").select(*SERIES, F.month("date").alias("month"), "value")
-    medians = quantiles_of_many(dated, [*SERIES, "month"], {"median": 0.5}).where("median > 0")
-    years = medians.groupBy(*SERIES).agg(
-        F.sort_array(F.collect_list(F.struct("month", "median"))).alias("months"),
-        F.avg("median").alias("size"),
-    )
-    profile = F.transform("months.median", lambda median: median / F.col("size"))
-    return years.where(F.size("months") == 12).select(*SERIES, profile.alias("profile"))
+    years = by_group_size(dated, SERIES, _medians_of_small, _medians_of_large)
+
+    def relative(medians: Column) -> Column:
+        mean = F.aggregate(medians, F.lit(0.0), lambda total, median: total + median / 12)
+        profile = let(mean, lambda size: F.transform(medians, lambda median: median / size))
+        all_positive = F.forall(medians, lambda median: median > 0)
+        return F.struct(F.when(all_positive, profile).alias("profile"))
+
+    profiles = years.select(*SERIES, fields_of(let(F.col("medians"), relative)))
+    return profiles.where("profile IS NOT NULL")
+
+
+def _medians_of_small(facts: DataFrame) -> DataFrame:
+    """Each series' twelve ``medians``, null for a month without facts, in one shuffle."""
+
+    def median_in(month: Column) -> Column:
+        values = F.filter("facts", lambda fact: fact["month"] == month)["value"]
+        return let(F.sort_array(values), lambda in_order: quantile_of(in_order, 0.5))
+
+    listed = F.collect_list(F.struct("month", "value")).alias("facts")
+    medians = F.transform(F.expr("sequence(1, 12)"), median_in)
+    return collect_groups(facts, SERIES, listed).select(*SERIES, medians.alias("medians"))
+
+
+def _medians_of_large(facts: DataFrame) -> DataFrame:
+    """The same for series of any size."""
+    by_month = ", ".join(f"max(median) FILTER (WHERE month = {month})" for month in range(1, 13))
+    found = quantiles(facts, [*SERIES, "month"], {"median": 0.5})
+    return found.groupBy(*SERIES).agg(F.expr(f"array({by_month}) AS medians"))
 
 
 def _step(profiles: DataFrame, cluster: Column, before: Column) -> tuple[Centres, float]:
@@ -78,8 +102,10 @@ def _with_every_family(profiles: DataFrame, centres: Centres) -> Centres:
 
 
 def _squared_distance(centre: list[float]) -> str:
-    gaps = (f"(profile[{month}] - {value!r}D)" for month, value in enumerate(centre))
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    """As SQL with the centre in one literal, so that every step runs the same generated code."""
+    point = ", ".join(f"{value!r}D" for value in centre)
+    squares = f"zip_with(profile, array({point}), (x, c) -> (x - c) * (x - c))"
+    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
 
 
 def _squared_distances(centres: Centres) -> Column:
@@ -94,7 +120,7 @@ def _nearest(centres: Centres) -> Column:
     Distances are compared to twelve decimals, so that noise cannot move a series back and forth.
     """
     options = (
-        f"struct(rint(({_squared_distance(centre)}) * 1e12) / 1e12 AS squared, {family} AS cluster)"
+        f"struct(rint({_squared_distance(centre)} * 1e12) / 1e12 AS squared, {family} AS cluster)"
         for family, centre in centres.items()
     )
     return F.expr(f"array_min(array({', '.join(options)}))")

@@ -89,7 +89,7 @@ def test_clusters_are_a_k_means_solution_no_worse_than_peak_quarters(spark, data
 
 
 @pytest.mark.parametrize("shapes", [1, 4])
-def test_families_are_found_whatever_the_size_even_within_one_quarter(spark, shapes):
+def test_families_are_found_at_any_size_even_within_one_quarter(spark, any_limits, shapes):
     peaks = [(0,), (1,), (2,), (0, 1, 2)][:shapes]
     facts = [
         fact(size * (9 if n in peak else 1), month(n), segment=str(peak), source_id=size)
