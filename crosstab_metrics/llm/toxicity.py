@@ -1,7 +1,7 @@
 """A toxicity classifier that is regularised against identity bias by counterfactual pairs.
 
-The model is a sparse logistic regression on the words and word beginnings that a text contains.
-Its weights are never negative, so no amount of harmless text can hide an insult.
+The model is a logistic regression on how often, up to three times, a text has each word and word
+beginning. Its weights are never negative, so no amount of harmless text can hide an insult.
 
 Abuse often names groups of people, and a plain classifier learns to flag any mention of them. So
 in every labelled sentence each identity term is swapped for the others of its kind, and training
@@ -42,10 +42,11 @@ IDENTITY_TERMS = (
 )
 
 # Beginnings of these lengths let the model recognise inflections that it has not seen.
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
+_SATURATION = 3
 _SENTENCE_END = regex.compile(r"[.!?\n]+")
-_LEAST_Z_SCORE = 3.0
-_STEPS = 400
+_LEAST_Z_SCORE = 4.0
+_STEPS = 300
 
 
 @dataclass(frozen=True)
@@ -53,14 +54,15 @@ class Training:
     """Bounds and penalties of the fit.
 
     The fit sees at most ``max_examples`` labelled documents, chosen by a hash of their ids, and
-    the ``max_features`` features that lean most clearly towards the toxic ones. ``sparsity`` is
-    the L1 penalty, against the summed loss. ``pairing`` weighs the mean squared change of the
-    logit under swaps within ``identity_terms``, against the mean loss.
+    the ``max_features`` features that lean most clearly towards the toxic ones. ``sparsity`` and
+    ``shrinkage`` are the L1 and L2 penalties, against the summed loss. ``pairing`` weighs the mean
+    squared change of the logit under swaps within ``identity_terms``, against the mean loss.
     """
 
-    max_examples: int = 40_000
-    max_features: int = 4_000
-    sparsity: float = 0.2
+    max_examples: int = 25_000
+    max_features: int = 2_000
+    sparsity: float = 0.05
+    shrinkage: float = 0.2
     pairing: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -83,9 +85,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names.
 
-    Null labels and ids are ignored, conflicting labels count as toxic, and rows that share an id
-    count once, with the greatest text. Other columns are ignored. Without toxic examples, the
-    model scores every text below one half.
+    Null labels and ids are ignored. Copies of a text count once, and as toxic if their labels
+    conflict. Other columns are ignored. Without toxic examples, every score is below one half.
     """
     with temporary_spools():
         examples = spool(_sample(documents, labels, training.max_examples), "toxicity-examples")
@@ -121,13 +122,16 @@ def _features_by_word(words: pa.Array, features: pa.Array) -> Ragged:
     """The places in ``features`` of those that each word has."""
     kinds = [pc.index_in(kind, features).fill_null(-1) for kind in _word_features(words)]
     places = np.stack([kind.to_numpy() for kind in kinds], axis=1)
+    # The longer beginnings of a short word are just the whole word again.
+    places[:, 1:][places[:, 1:] == places[:, :1]] = -1
     return Ragged.of_lengths(places[places >= 0], (places >= 0).sum(axis=1))
 
 
-def _present(words: Words, features: pa.Array) -> Ragged:
-    """The places in ``features`` of the distinct ones that each text has."""
+def _present(words: Words, features: pa.Array, most: int = _SATURATION) -> Ragged:
+    """The places in ``features`` of those that each text has, each up to ``most`` times."""
     found = words.codes.expand(_features_by_word(words.distinct, features))
-    pairs = sorted_distinct(found.row_numbers().astype(np.int64) << 32 | found.values)
+    pairs = np.sort(found.row_numbers().astype(np.int64) << 32 | found.values)
+    pairs = np.append(pairs[:most], pairs[most:][pairs[most:] != pairs[:-most]])
     return Ragged.of_lengths(pairs % 2**32, np.bincount(pairs >> 32, minlength=len(found)))
 
 
@@ -137,7 +141,7 @@ def _sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     usable = marks.join(documents.select("doc_id").distinct(), "doc_id", "semi")
     chosen = usable.orderBy(F.xxhash64("doc_id")).limit(size)
     rows = id_and_text(documents).join(F.broadcast(chosen), "doc_id")
-    return rows.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
+    return rows.groupBy("text").agg(F.bool_or("toxic").alias("toxic"))
 
 
 def _telling_features(examples: DataFrame, most: int) -> list[str]:
@@ -147,7 +151,7 @@ def _telling_features(examples: DataFrame, most: int) -> list[str]:
         for rows in text_slices(batches):
             words = letter_words(rows["text"])
             features = pa.concat_arrays(_word_features(words.distinct)).unique()
-            present = _present(words, features)
+            present = _present(words, features, most=1)
             in_toxic = np.repeat(np.array(rows["toxic"]), present.lengths)
             places = (present.values, present.values[in_toxic])
             counts = (np.bincount(some, minlength=len(features)) for some in places)
@@ -215,19 +219,20 @@ def _counterfactuals(
 
     def changes(texts: pa.Array) -> Iterator[tuple[int, ...]]:
         terms, known = pa.array(list(stand_ins), pa.string()), pa.array(features, pa.string())
-        of_term = dict(zip(stand_ins, _features_by_word(terms, known)))
+        of_term = {t: set(f.tolist()) for t, f in zip(stand_ins, _features_by_word(terms, known))}
         mentioning = texts.take(_rows_with(terms, letter_words(texts))).to_pylist()
         sentences = [sentence for text in mentioning for sentence in _SENTENCE_END.split(text)]
         words = letter_words(pa.array(sentences, pa.string()))
         spelling, of_word = words.distinct.to_pylist(), _features_by_word(words.distinct, known)
         for sentence in _rows_with(terms, words):
-            codes = set(words.codes[sentence].tolist())
-            for code in (code for code in codes if spelling[code] in stand_ins):
-                rest = {feature for other in codes - {code} for feature in of_word[other].tolist()}
-                before = rest.union(of_word[code].tolist())
-                for stand_in in stand_ins[spelling[code]]:
-                    after = rest.union(of_term[stand_in].tolist())
-                    yield tuple(sorted([*(after - before), *(~lost for lost in before - after)]))
+            codes = words.codes[sentence]
+            counts = Counter(of_word.take(codes).values.tolist())
+            for term in (spelling[code] for code in codes):
+                for stand_in in stand_ins.get(term, ()):
+                    old, new = of_term[term], of_term[stand_in]
+                    gained = (feature for feature in new - old if counts[feature] < _SATURATION)
+                    lost = (~feature for feature in old - new if counts[feature] <= _SATURATION)
+                    yield tuple(sorted([*gained, *lost]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter(change for rows in text_slices(batches) for change in changes(rows["text"]))
@@ -259,7 +264,8 @@ def _fit(
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         errors = sigmoid(bias + examples.times(weights)) - toxic
         of_swaps = 2 * pairing * swaps.total(swaps.times(weights), n_features)
-        of_weights = examples.total(errors, n_features) + of_swaps + training.sparsity
+        of_size = training.sparsity + training.shrinkage * weights
+        of_weights = examples.total(errors, n_features) + of_swaps + of_size
         # One imagined harmless example keeps the bias below zero where there are no others.
         return np.append(of_weights, errors @ examples.counts + sigmoid(bias))
 
