@@ -99,7 +99,7 @@ class Mix:
         passes = self.segments.groupBy("doc_id", "epoch").agg(
             F.array_sort(F.collect_list(run)).alias("runs"), F.sum("n_words").alias("taken")
         )
-        rows = id_and_text(self._documents, F.struct("*").dropFields("text").alias("row"))
+        rows = id_and_text(self._documents, F.struct("*").alias("row"))
 
         def cut(spaced_words: Column) -> Column:
             runs = F.transform("runs", lambda run: _slice(spaced_words, run))
@@ -108,8 +108,7 @@ class Mix:
         excerpt = let(F.regexp_extract_all("text", F.lit(f"{WORD}[{SPACE}]*"), 0), cut)
         text = F.when(F.col("taken") == F.col("size"), F.col("text")).otherwise(excerpt)
         joined = passes.join(self._sizes.select("doc_id", "size"), "doc_id").join(rows, "doc_id")
-        mixed = joined.select("row.*", text.alias("text"))
-        return mixed.select([f"`{name}`" for name in self._documents.columns])
+        return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def mix_sources(documents: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mix:

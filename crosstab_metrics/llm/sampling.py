@@ -53,8 +53,12 @@ def shard_counts(
 
 
 def _multinomial_within(limits: np.ndarray, slots: int, chance: np.random.Generator) -> np.ndarray:
-    """A draw in proportion to ``limits``. Slots beyond a source's limit are drawn again."""
-    drawn = np.zeros_like(limits)
+    """A draw in proportion to ``limits``. Slots beyond a source's limit are drawn again.
+
+    Known totals leave less to chance: by the finite population correction, a draw of half of all
+    slots varies like one of a quarter. So only that many are drawn, and the others shared out.
+    """
+    drawn = np.floor(limits * (slots / limits.sum()) ** 2).astype(limits.dtype)
     while missing := slots - drawn.sum():
         left = limits - drawn
         drawn += np.minimum(chance.multinomial(missing, left / left.sum()), left)
