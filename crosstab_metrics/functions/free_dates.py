@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from crosstab_metrics.functions.binding import let
 from crosstab_metrics.functions.dates import full_year, midnight, month_named, parse_date
 
-# Two-digit years run from 1969 to 2068, as in POSIX.
-EARLIEST_SHORT_YEAR = 1969
+# Unless told otherwise, two-digit years run from 1976 to 2075: some fifty years either way.
+EARLIEST_SHORT_YEAR = 1976
 
 # English month and weekday names, in full or abbreviated.
 _MONTH = (
@@ -33,33 +33,36 @@ _FIELD = rf"[ \t,./'-]*+(?:\d++|(?:{_MONTH}|q)(?!.*[a-z]))"
 _FIELDS_ONLY = rf"^(?:{_FIELD}){{1,3}}[ \t,.]*+\z"
 
 
-def parse_free_form_date(cell: Column) -> Column:
+def parse_free_form_date(cell: Column, earliest_short_year: int = EARLIEST_SHORT_YEAR) -> Column:
     """The timestamp that a cell spells, or null if it spells none.
 
     Takes ``Mon, 4th of March 2016 at 3:15 pm``, ``2016.03.04``, ``3/4/16``, ``20160304T151500Z``
     and the like. Numbers are read month first unless that is impossible. A month, quarter or
     year alone (``Mar-16``, ``2016Q1``) means its first day. A time with a zone offset is given
-    in UTC. Nothing is ever completed from the current date.
+    in UTC. A two-digit year lies in the hundred from ``earliest_short_year`` on. Nothing is ever
+    completed from the current date.
     """
     text = F.regexp_replace(F.lower(F.trim(cell)), _COMPACT_TIME, "$1 $2:$3:$4")
-    return F.coalesce(parse_date(cell, EARLIEST_SHORT_YEAR), let(text, _timestamp))
+    spelled = let(text, lambda text: _timestamp(text, earliest_short_year))
+    return F.coalesce(parse_date(cell, earliest_short_year), spelled)
 
 
-def _timestamp(text: Column) -> Column:
+def _timestamp(text: Column, earliest_short_year: int) -> Column:
     without_time = F.regexp_replace(F.regexp_replace(text, f"(?:{_TIME})(.*)", " $8"), _FILLER, " ")
-    return let(without_time, _day) + _time_of_day(text)
+    return let(without_time, lambda day: _day(day, earliest_short_year)) + _time_of_day(text)
 
 
-def _day(text: Column) -> Column:
+def _day(text: Column, earliest_short_year: int) -> Column:
     spaced = F.regexp_replace(text, r"^ *(\d{4}|\d\d)(\d\d)(\d\d) *\z", "$1 $2 $3")
     fields = F.struct(
         F.regexp_extract_all(spaced, F.lit(r"\d+"), 0).alias("numbers"),
         F.regexp_extract(text, "[a-z]{1,3}", 0).alias("word"),
     )
-    return F.when(text.rlike(_FIELDS_ONLY), let(fields, _assign_fields))
+    day = let(fields, lambda fields: _assign_fields(fields, earliest_short_year))
+    return F.when(text.rlike(_FIELDS_ONLY), day)
 
 
-def _assign_fields(fields: Column) -> Column:
+def _assign_fields(fields: Column, earliest_short_year: int) -> Column:
     """The year is a leading number that cannot be a day, or else the last number."""
     numbers, word = fields["numbers"], fields["word"]
     others = F.size(numbers) - 1
@@ -71,7 +74,7 @@ def _assign_fields(fields: Column) -> Column:
     # Without a month name, two short numbers could as well be a day and a month.
     may_be_short = (word != "") | (others == 2)
     is_year = (F.length(digits) == 4) | (may_be_short & (F.length(digits) == 2))
-    in_full = full_year(digits, EARLIEST_SHORT_YEAR).try_cast("int")
+    in_full = full_year(digits, earliest_short_year).try_cast("int")
     year = F.when(is_year & (digits != "0000"), in_full)
 
     one = F.lit(1)

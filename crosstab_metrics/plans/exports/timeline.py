@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstab_metrics.functions.free_dates import parse_free_form_date
+from crosstab_metrics.functions.free_dates import EARLIEST_SHORT_YEAR, parse_free_form_date
 from crosstab_metrics.operators.ordered import PIECE, OrderedScan, cut_into_pieces
 from crosstab_metrics.plans.exports.facts import checked_amount
 from crosstab_metrics.plans.exports.records import Exports
@@ -60,19 +60,24 @@ def carry_amounts_forward(checked: Exports, look_ahead: bool = False) -> DataFra
     )
 
 
-def free_form_dates(exports: Exports) -> DataFrame:
-    """Every body record's date cell, read without a list of formats.
+def free_form_dates(exports: Exports, earliest_short_year: int = EARLIEST_SHORT_YEAR) -> DataFrame:
+    """Every body record's date cell, read without a list of formats, with a ``status``:
 
-    ``status`` is ``standard`` if the layout's own formats read it too, ``free_form`` if only this
-    reading does, and otherwise ``missing`` or ``unreadable``, with a null ``date``.
+    - ``standard``: the layout's own formats give the same date, so the master table has it;
+    - ``conflicting``: they give another, as for a two-digit year that they put in another century;
+    - ``free_form``: only this reading gives a date;
+    - ``missing`` or ``unreadable``: the ``date`` is null.
     """
     layout, text = exports.layout, F.col("date_text")
     texts = exports.body().withColumn("date_text", layout.text(F.col("date_cell")))
-    dates = texts.select("export_id", "record_no", text, parse_free_form_date(text).alias("date"))
+    dates = texts.withColumns(
+        {"date": parse_free_form_date(text, earliest_short_year), "listed": layout.parse_date(text)}
+    )
     status = (
         F.when(text.isNull(), "missing")
-        .when(F.col("date").isNull(), "unreadable")
-        .when(layout.parse_date(text).isNull(), "free_form")
-        .otherwise("standard")
+        .when(F.isnull("date"), "unreadable")
+        .when(F.isnull("listed"), "free_form")
+        .when(F.col("listed") == F.col("date"), "standard")
+        .otherwise("conflicting")
     )
-    return dates.withColumn("status", status)
+    return dates.select("export_id", "record_no", text, "date", status.alias("status"))
