@@ -1,8 +1,9 @@
 """Estimating the amounts of missing cells, to show how far the report understates billings.
 
-A series' usual level is the geometric mean of its positive amounts, which keying slips barely
-move. The series of one segment rise and fall together, so the best guide to a missing amount is
-how far its siblings in the same record are from their own levels.
+A series' usual level has the sign that most of its amounts have, be they charges, credits or zeros.
+Its size is the geometric mean of those amounts, which keying slips barely move. The series of one
+segment rise and fall together, so the best guide to a missing amount is how far its siblings in
+the same record are from their own levels.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ def impute_missing_amounts(checked: Exports) -> DataFrame:
 
     The first method that applies is used:
 
+    - ``spacer``: the record has neither a date nor any amount, so nothing is missing from it, and
+      the estimate is null;
     - ``no_history``: the series has no amount at all, and the estimate is null;
     - ``flat_fee``: it has billed the same amount every time, three times or more;
     - ``siblings``: its level, scaled as the other amounts of its segment in that record are;
@@ -52,7 +55,8 @@ def impute_missing_amounts(checked: Exports) -> DataFrame:
         return F.struct(amount.alias("estimate"), F.lit(method).alias("method"))
 
     chosen = (
-        F.when(level.isNull(), estimate(level, "no_history"))
+        F.when(F.col("is_spacer"), estimate(F.lit(None).cast("double"), "spacer"))
+        .when(level.isNull(), estimate(level, "no_history"))
         .when(F.col("is_flat"), estimate(level, "flat_fee"))
         .when(F.col("factor").isNotNull(), estimate(level * F.col("factor"), "siblings"))
         .when(F.col("date").isNotNull(), estimate(middle, "neighbours"))
@@ -65,7 +69,8 @@ def impute_missing_amounts(checked: Exports) -> DataFrame:
 def understated_billings(checked: Exports, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each country's reported billings beside the estimated worth of its missing cells."""
     reported = build_facts(checked).select("subtype", "value")
-    estimated = impute_missing_amounts(checked).select("subtype", "estimate")
+    missing_cells = impute_missing_amounts(checked).where("method != 'spacer'")
+    estimated = missing_cells.select("subtype", "estimate")
     cells = reported.unionByName(estimated, allowMissingColumns=True).where(rules.is_country())
     totals = cells.groupBy(F.col("subtype").alias("country")).agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("billings"),
@@ -82,9 +87,11 @@ def _gaps(accepted: Exports) -> DataFrame:
 
     That is the geometric mean of their amounts over their levels, leaving out evident slips.
     """
-    cells = labelled_cells(dated_records(accepted.join(_usual_amounts(accepted))), "usual")
-    value = checked_amount(F.col("cell"), accepted.layout)
-    amounts = cells.select("chunk", *_PLACE, "usual.level", "usual.is_flat", value.alias("value"))
+    records = dated_records(accepted.join(_usual_amounts(accepted)))
+    is_spacer = F.isnull("date") & F.forall("amount_cells", accepted.layout.is_missing)
+    cells = labelled_cells(records.withColumn("is_spacer", is_spacer), "usual")
+    value = checked_amount(F.col("cell"), accepted.layout).alias("value")
+    amounts = cells.select("chunk", *_PLACE, "is_spacer", "usual.level", "usual.is_flat", value)
     relative = F.try_divide("value", "level")
     is_telling = ~F.col("is_flat") & relative.between(1 / _SLIP_FACTOR, _SLIP_FACTOR)
 
@@ -99,7 +106,13 @@ def _usual_amounts(accepted: Exports) -> DataFrame:
     cells = accepted.body().select("export_id", F.posexplode("amount_cells"))
     amounts = cells.withColumn("value", checked_amount(F.col("col"), accepted.layout))
     is_constant = F.min("value") == F.max("value")
-    typical = F.coalesce(F.exp(F.avg(F.log("value"))), F.avg("value"))
+
+    def of_sign(sign: int) -> Column:
+        amounts = F.count_if(F.signum("value") == sign)
+        level = sign * F.exp(F.avg(F.log(sign * F.col("value")))) if sign else F.lit(0.0)
+        return F.when(amounts > 0, F.struct(amounts.alias("amounts"), level.alias("level")))
+
+    typical = F.greatest(*map(of_sign, (1, 0, -1)))["level"]
     columns = amounts.groupBy("export_id", "pos").agg(
         F.when(is_constant, F.min("value")).otherwise(typical).alias("level"),
         (is_constant & (F.count("value") >= 3)).alias("is_flat"),

@@ -156,13 +156,14 @@ def test_each_way_of_estimating_and_the_resulting_understatement(spark):
         subtypes="DE,FR,IT,ES,SE",
     )
     checked = check_exports(lines_of(spark, {1: text}))
+    credit = -((1 * 3 * 8) ** (1 / 3))
     assert_rows(
         impute_missing_amounts(checked).select("record_no", "subtype", "estimate", "method"),
         [
             (9, "DE", 40, "siblings"),
             (10, "IT", 5, "flat_fee"),
-            (9, "SE", -4, "neighbours"),
-            (11, "SE", -4, "level"),
+            (9, "SE", credit, "neighbours"),
+            (11, "SE", credit, "level"),
             *((record_no, "ES", None, "no_history") for record_no in range(7, 12)),
         ],
     )
@@ -173,6 +174,21 @@ def test_each_way_of_estimating_and_the_resulting_understatement(spark):
             ("FR", 1200, 0, 0, 0, 0),
             ("IT", 20, 1, 1, 5, 0.2),
             ("ES", 0, 5, 0, 0, None),
-            ("SE", -12, 2, 2, -8, None),
+            ("SE", -12, 2, 2, 2 * credit, None),
         ],
     )
+
+
+def test_spacer_rows_are_not_missing_billings(spark):
+    body = ["2016-01-01,,100", "2016-02-01,,100", ",,", ",,", "NA,a remark,N/A"]
+    checked = check_exports(lines_of(spark, {1: export(*body, subtypes="DE,Total")}))
+    spacers = impute_missing_amounts(checked).where("record_no > 8")
+    assert_rows(spacers.select("estimate", "method"), [(None, "spacer")] * 6)
+    assert_rows(understated_billings(checked), [("DE", 200, 0, 0, 0, 0)])
+
+
+def test_a_level_has_the_sign_of_most_amounts(spark):
+    amounts = ["-500,0", "-520,0", "3,40", "-510,0", ","]
+    text = export(*(f"2016-0{month}-01,,{pair}" for month, pair in enumerate(amounts, 1)))
+    found = impute_missing_amounts(check_exports(lines_of(spark, {1: text})))
+    assert_rows(found.select("subtype", "estimate"), [("DE", -510), ("FR", 0)], tolerance=0.1)
