@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run all ``jobs`` in the caller's job group and wait for them; raise the first failure."""
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run all ``jobs`` in the caller's job group; give their results or raise the first error."""
     with ThreadPoolExecutor(len(jobs)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
-    for job in running:
-        job.result()
+    return [job.result() for job in running]

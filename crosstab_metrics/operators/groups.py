@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crosstab_metrics.operators.joins import Lookup, key_hash
 from crosstab_metrics.settings import MAX_GROUP_ROWS
+from crosstab_metrics.sources.scratch import spool
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -18,7 +19,8 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], small: Step, large: Step
 
     Both must return the same columns. The groups are counted first, so ``small`` may sort or
     collect each of its groups; ``large`` must not. Counting goes by a hash of the keys, which
-    shuffles little and at worst hands a small group to ``large``.
+    shuffles little and at worst hands a small group to ``large``. The rows of the large groups are
+    set aside, so ``large`` may read them often without scanning all others again.
     """
     keyed = rows.withColumn("_key", key_hash(keys))
     too_many = F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession)
@@ -26,7 +28,7 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], small: Step, large: Step
     if oversized.is_empty:
         return small(rows)
     in_small_groups = oversized.join(keyed, "left_anti").drop("_key")
-    in_large_groups = oversized.join(keyed, "left_semi").drop("_key")
+    in_large_groups = spool(oversized.join(keyed, "left_semi").drop("_key"), "large-groups")
     return small(in_small_groups).unionByName(large(in_large_groups))
 
 

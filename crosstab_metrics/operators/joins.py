@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from crosstab_metrics.operators.bloom import BloomFilter
 from crosstab_metrics.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from crosstab_metrics.sources.scratch import checkpoint_and_measure
+from crosstab_metrics.sources.scratch import checkpoint, checkpoint_and_measure
 
 # Hot keys are found by counting rows in a fixed number of hash buckets. A bucket is hot at
 # ``_HOT_FACTOR`` times the average, so at most 2**18 rows of two numbers are ever broadcast.
@@ -44,8 +45,9 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
         self.table, self.measures = checkpoint_and_measure(
-            table, _bytes=F.sum(_row_bytes(table.schema)), **measures
+            table, _rows=F.count("*"), _bytes=F.sum(_row_bytes(table.schema)), **measures
         )
+        self._rows = self.measures.pop("_rows")
         self._bytes = self.measures.pop("_bytes") or 0
         self._most_bytes = MAX_BROADCAST_BYTES.of(table.sparkSession)
 
@@ -63,6 +65,30 @@ class Lookup:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
         return self._salted_join(rows, how)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """A semi join for a table that matches few ``rows``. The others are not shuffled."""
+        suspects, _ = self._sifted(rows)
+        return self.join(suspects, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """An anti join for a table that matches few ``rows``. The others are not shuffled."""
+        suspects, cleared = self._sifted(rows)
+        unmatched = self.join(suspects, "left_anti")
+        return unmatched if cleared is None else cleared.union(unmatched)
+
+    def _sifted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows that need the exact join, and those that a Bloom filter of the keys clears.
+
+        The filter serves where the table is too large to broadcast, but half a byte per key is not.
+        """
+        if self.is_small or self._rows / 2 > self._most_bytes:
+            return rows, None
+        size = min(2 * self._rows, self._most_bytes)
+        # Equal keys hash alike only if they have the same type.
+        keys = self.table.select(*(F.col(k).try_cast(rows.schema[k].dataType) for k in self.keys))
+        suspects, cleared = BloomFilter(keys, key_hash(self.keys), size).split(rows)
+        return checkpoint(suspects), cleared
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = min(partitions * _BUCKETS_PER_PARTITION, _MOST_BUCKETS)

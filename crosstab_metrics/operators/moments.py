@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crosstab_metrics.functions.binding import fields_of, let
@@ -33,6 +33,23 @@ def moments(value: str = "value") -> list[Column]:
     ]
 
 
+def merge_groups(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``MOMENTS`` of each group of ``keys``, from those of a bounded number of its parts."""
+    group, count, offset = Window.partitionBy(*keys), F.col("count"), F.col("_offset")
+    # Means are averaged as offsets from the least, which keeps the digits in which they differ.
+    based = parts.withColumn("_offset", F.col("mean") - F.min("mean").over(group))
+    common = F.sum(count * offset).over(group) / F.sum(count).over(group)
+    recentred = _recentred(F.struct(*MOMENTS), offset - F.col("_common"))
+    groups = based.withColumn("_common", common).groupBy(*keys)
+    return groups.agg(
+        F.sum(count).alias("count"),
+        (F.min("mean") + F.min("_common")).alias("mean"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        *(F.sum(moment).alias(name) for name, moment in recentred.items()),
+    )
+
+
 def merge_over(parts: DataFrame, keys: Sequence[str], window: WindowSpec) -> DataFrame:
     """The ``keys`` of each row of ``parts``, with the ``MOMENTS`` of all rows in its ``window``.
 
@@ -49,19 +66,19 @@ def _merge_pair(left: Column, right: Column) -> Column:
     return let(common_mean, lambda mean: _add_about(mean, left, right))
 
 
+def _recentred(part: Column, shift: Column) -> dict[str, Column]:
+    """A part's moments about the point ``shift`` below its mean, by the binomial theorem."""
+    n, m2, m3, m4 = part["count"], part["m2"], part["m3"], part["m4"]
+    return {
+        "m2": m2 + n * shift * shift,
+        "m3": m3 + shift * (3 * m2 + n * shift * shift),
+        "m4": m4 + shift * (4 * m3 + shift * (6 * m2 + n * shift * shift)),
+    }
+
+
 def _add_about(mean: Column, left: Column, right: Column) -> Column:
-    """Move both sides' moments to their common ``mean`` by the binomial theorem, and add them."""
-
-    def recentred(part: Column) -> dict[str, Column]:
-        n, shift = part["count"], part["mean"] - mean
-        m2, m3, m4 = part["m2"], part["m3"], part["m4"]
-        return {
-            "m2": m2 + n * shift * shift,
-            "m3": m3 + shift * (3 * m2 + n * shift * shift),
-            "m4": m4 + shift * (4 * m3 + shift * (6 * m2 + n * shift * shift)),
-        }
-
-    from_left, from_right = recentred(left), recentred(right)
+    """Move both sides' moments to their common ``mean``, and add them."""
+    from_left, from_right = (_recentred(part, part["mean"] - mean) for part in (left, right))
     return F.struct(
         (left["count"] + right["count"]).alias("count"),
         mean.alias("mean"),

@@ -19,12 +19,13 @@ def quantiles(
     fractions: Mapping[str, float],
     value: str = "value",
     overlap: Step | None = None,
+    bands: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group, of any size, with its ``count`` and each of the named ``fractions``.
 
-    ``overlap`` is as for ``values_at_ranks``.
+    ``overlap`` and ``bands`` are as for ``values_at_ranks``.
     """
-    ranks = values_at_ranks(rows, keys, bracketing_ranks(fractions), value, overlap)
+    ranks = values_at_ranks(rows, keys, bracketing_ranks(fractions), value, overlap, bands)
     return ranks.withColumns(interpolated(fractions)).select(*keys, "count", *fractions)
 
 

@@ -13,7 +13,7 @@ number of smaller values in its group, ``_before``.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -27,6 +27,7 @@ from crosstab_metrics.settings import MAX_GROUP_ROWS
 from crosstab_metrics.sources.scratch import checkpoint, checkpoint_and_measure
 
 _FEWEST_PER_BAND = 16
+_RANGE = ("_size", "_low", "_high")
 
 
 def values_at_ranks(
@@ -35,6 +36,7 @@ def values_at_ranks(
     ranks: Mapping[str, Column],
     value: str = "value",
     overlap: Step | None = None,
+    bands: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with its ``count`` and, under each name in ``ranks``, the value there.
 
@@ -44,16 +46,19 @@ def values_at_ranks(
     For groups that overlap, such as subtotals or moving windows, ``overlap`` repeats any row
     under the keys of each group that it counts towards, keeping its other columns. It is
     applied to the counts and to the few values still in question, not to all rows.
+
+    ``bands`` spares the first pass, for a caller that already has the ``value_bands``.
     """
     limit = MAX_GROUP_ROWS.of(rows.sparkSession)
     banded = [*keys, "_band"]
     current, low, high = F.col("_value"), F.col("_low"), F.col("_high")
 
-    values = rows.select(*keys, band_of(F.col(value)).alias("_band"), F.col(value).alias("_value"))
+    values = _banded(rows, keys, value)
+    bands = value_bands(rows, keys, value) if bands is None else bands.select(*banded, *_RANGE)
     if overlap is None:
-        wanted = _wanted_bands(_ranges(values.groupBy(*banded)), keys, ranks)
+        wanted = _wanted_bands(bands, keys, ranks)
     else:
-        wanted, values = _wanted_overlapping_bands(values, keys, ranks, overlap)
+        wanted, values = _wanted_overlapping_bands(bands, values, keys, ranks, overlap)
 
     while True:
         uniform = wanted.table.where(low == high)
@@ -69,17 +74,35 @@ def values_at_ranks(
         wanted = _measured(narrowed.unionByName(uniform), keys)
 
 
+def value_bands(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str = "value",
+    also: Callable[[str], Sequence[Column]] = lambda value: (),
+) -> DataFrame:
+    """The first pass: each group's bands as ranges, ``also`` with further aggregates of a value."""
+    return _ranges(_banded(rows, keys, value).groupBy(*keys, "_band"), *also("_value"))
+
+
+def _banded(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return rows.select(*keys, band_of(F.col(value)).alias("_band"), F.col(value).alias("_value"))
+
+
 def _wanted_bands(bands: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]) -> Lookup:
     whole = {"count": F.sum("_size").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
     return _measured(_holding(ranks, bands.withColumns(whole), keys), keys)
 
 
 def _wanted_overlapping_bands(
-    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column], overlap: Step
+    bands: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    ranks: Mapping[str, Column],
+    overlap: Step,
 ) -> tuple[Lookup, DataFrame]:
     """The wanted bands of overlapping groups, and the values that feed them, once per group."""
     banded = [*keys, "_band"]
-    bands, found = checkpoint_and_measure(_ranges(values.groupBy(*banded)), fill=F.avg("_size"))
+    bands, found = checkpoint_and_measure(bands, fill=F.avg("_size"))
     # Sparsely filled bands are merged with their neighbours before ``overlap`` multiplies them.
     wider = F.expr(f"_band div {math.ceil(_FEWEST_PER_BAND / (found['fill'] or 1))}")
     bands = _merged(bands.withColumn("_band", wider).groupBy(*banded))
@@ -96,10 +119,9 @@ def _measured(ranges: DataFrame, keys: Sequence[str]) -> Lookup:
     return GroupLookup(ranges, keys, ["_band"], largest=largest)
 
 
-def _ranges(values: GroupedData) -> DataFrame:
-    return values.agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
+def _ranges(values: GroupedData, *more: Column) -> DataFrame:
+    bounds = F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    return values.agg(F.count("*").alias("_size"), *bounds, *more)
 
 
 def _merged(ranges: GroupedData) -> DataFrame:

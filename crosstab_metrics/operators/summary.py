@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from crosstab_metrics.operators.groups import Step, by_group_size, collect_groups
 from crosstab_metrics.operators.joins import join_on
-from crosstab_metrics.operators.moments import moments, sample_statistics
+from crosstab_metrics.operators.moments import merge_groups, moments, sample_statistics
 from crosstab_metrics.operators.quantiles import QUARTILES, quantile_of, quantiles, sorted_values
+from crosstab_metrics.operators.ranks import value_bands
+from crosstab_metrics.sources.scratch import checkpoint
 
 STATISTICS = ("count", "mean", "min", *QUARTILES, "max", "sem", "var", "std", "skew", "kurt")
 
@@ -20,11 +22,12 @@ def summarize(
 ) -> DataFrame:
     """One row of exact ``STATISTICS`` per group. Values must not be null or NaN; keys may be null.
 
-    Suits large groups: the rows are read three times but not shuffled. ``overlap`` is as for
-    ``values_at_ranks``.
+    Suits large groups: the rows are read twice but not shuffled. The moments are merged from the
+    bands that locate the quartiles. ``overlap`` is as for ``values_at_ranks``.
     """
-    spread = (overlap(rows) if overlap else rows).groupBy(*keys).agg(*moments(value))
-    quartiles = quantiles(rows, keys, QUARTILES, value, overlap).drop("count")
+    bands = checkpoint(value_bands(rows, keys, value, also=moments))
+    spread = merge_groups(overlap(bands) if overlap else bands, keys)
+    quartiles = quantiles(rows, keys, QUARTILES, value, overlap, bands).drop("count")
     return _finish(join_on(spread, quartiles, keys, "left"), keys)
 
 

@@ -36,5 +36,5 @@ def upsert(
     if table in store:
         if changed.is_empty:
             return
-        rows = changed.join(store.read(table, touched), "left_anti").unionByName(rows)
+        rows = changed.without(store.read(table, touched)).unionByName(rows)
     store.replace_parts(table, rows.withColumn(PART, part), touched)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from crosstab_metrics.functions.binding import let
 from crosstab_metrics.functions.dates import first_day
 from crosstab_metrics.functions.labels import fold_label
 from crosstab_metrics.functions.money import differ
-from crosstab_metrics.operators.joins import Lookup, key_hash
+from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.operators.monthly import monthly_series
 from crosstab_metrics.plans.report.results import add_up, count_and_sum
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
@@ -51,20 +53,29 @@ def unreconciled_subtotals(facts: DataFrame, total_label: str = "Total") -> Data
 def repeated_facts(facts: DataFrame) -> DataFrame:
     """The dated cells with several facts. One distinct value means a double load, more a conflict.
 
-    Repeats are rare, so they are first found by a hash of the cell, and only their rows take
-    the costlier distinct counts.
+    One aggregation by cell settles nearly all: among two facts, or equal ones, the extremes tell
+    how many values differ. Only the rows of the few other cells take the costlier distinct counts.
     """
-    dated = facts.where("date IS NOT NULL").withColumn("cell_hash", key_hash(CELL))
-    repeated = dated.groupBy("cell_hash").count().where("count > 1").select("cell_hash")
-    candidates = Lookup(repeated, ["cell_hash"]).join(dated, "left_semi")
-    cells = candidates.groupBy(*CELL).agg(
-        F.count("*").alias("facts"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.count_distinct("loaded_at").alias("loads"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    return cells.where("facts > 1")
+    dated = facts.where("date IS NOT NULL")
+    counts = {"distinct_values": "value", "loads": "loaded_at"}
+
+    def described(rows: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
+        return rows.groupBy(*CELL).agg(
+            F.count("*").alias("facts"),
+            *(count_distinct(column).cast("long").alias(name) for name, column in counts.items()),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+
+    def if_evident(column: str) -> Column:
+        return F.when(F.min(column) == F.max(column), 1).when(F.count("*") == 2, 2)
+
+    cells = checkpoint(described(dated, if_evident).where("facts > 1"))
+    settled = F.expr("distinct_values + loads IS NOT NULL")
+    unsettled = Lookup(cells.where(~settled).select(*CELL), CELL)
+    if unsettled.is_empty:
+        return cells
+    return cells.where(settled).union(described(unsettled.matching(dated), F.count_distinct))
 
 
 def label_variants(facts: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.operators.summary import summarize, summarize_many
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
+from crosstab_metrics.sources.scratch import checkpoint
 
 
 class Report(NamedTuple):
@@ -21,12 +23,14 @@ class Report(NamedTuple):
 
 
 def build_report(facts: DataFrame, *by: str, rules: Rules = STANDARD_RULES) -> Report:
-    """All three results, each sorted by its label."""
-    return Report(
-        billings_by_country(facts, *by, rules=rules),
-        billings_by_period(facts, *by, rules=rules),
-        segment_statistics(facts, *by),
+    """All three results, each sorted by its label. Both kinds of totals come from one scan."""
+    period = F.when(rules.counts_for_period(), F.col("period")).alias("period")
+    sums = facts.groupBy(*by, "subtype", period).agg(F.sum("value").alias("value"))
+    subtotals, segments = side_by_side(
+        facts.sparkSession, lambda: checkpoint(sums), lambda: segment_statistics(facts, *by)
     )
+    periods = _period_totals(subtotals.where("period IS NOT NULL"), *by)
+    return Report(billings_by_country(subtotals, *by, rules=rules), periods, segments)
 
 
 def billings_by_country(facts: DataFrame, *by: str, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -37,7 +41,10 @@ def billings_by_country(facts: DataFrame, *by: str, rules: Rules = STANDARD_RULE
 
 def billings_by_period(facts: DataFrame, *by: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Total recent Market billings of each period, which is a label and not a span of time."""
-    counted = facts.where(rules.counts_for_period())
+    return _period_totals(facts.where(rules.counts_for_period()), *by)
+
+
+def _period_totals(counted: DataFrame, *by: str) -> DataFrame:
     totals = counted.groupBy(*by, "period").agg(F.sum("value").alias("billings"))
     return totals.orderBy(*by, "period")
 

@@ -34,5 +34,8 @@ class Rules:
     def counts_for_period(self) -> Column:
         return self.is_market() & self.is_recent() & F.col("period").isNotNull()
 
+    def counts_for_a_total(self) -> Column:
+        return self.counts_for_period() | self.is_country()
+
 
 STANDARD_RULES = Rules()
