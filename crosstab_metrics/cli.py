@@ -25,6 +25,7 @@ from crosstab_metrics.plans.report.job import RejectedExportsError, run_export_r
 from crosstab_metrics.plans.report.publish import FILE_FORMATS
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 from crosstab_metrics.session import build_session
+from crosstab_metrics.sources.publication import Published, publishing
 from crosstab_metrics.sources.store import Store
 from crosstab_metrics.streaming.exports import stream_exports
 
@@ -54,16 +55,22 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:28}{inspect.getdoc(query)}")
         return 0
     try:
-        store = args.run(SparkSession.getActiveSession() or build_session(), args)
+        output = args.run(SparkSession.getActiveSession() or build_session(), args)
     except RejectedExportsError as error:
         print(f"Nothing was published: {error}", file=sys.stderr)
         return 1
-    for table in store.tables:
-        print(f"{table}: {' '.join(store.parts(table).values())}")
+    for name, folders in _folders(output).items():
+        print(f"{name}: {folders}")
     return 0
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> Store:
+def _folders(output: Published | Store) -> dict[str, str]:
+    if isinstance(output, Published):
+        return {name: output.path(name) for name in output.names}
+    return {table: " ".join(output.parts(table).values()) for table in output.tables}
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> Published:
     return run_report(
         spark,
         args.source,
@@ -75,13 +82,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> Store:
     )
 
 
-def _report_each(spark: SparkSession, args: argparse.Namespace) -> Store:
+def _report_each(spark: SparkSession, args: argparse.Namespace) -> Published:
     return run_export_reports(
         spark, args.source, args.destination, layout=_layout(args), rules=_rules(args)
     )
 
 
-def _normalize(spark: SparkSession, args: argparse.Namespace) -> Store:
+def _normalize(spark: SparkSession, args: argparse.Namespace) -> Published:
     return normalize_files(spark, args.source, args.destination, _layout(args))
 
 
@@ -93,11 +100,10 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, args.destination)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> Store:
-    store = Store(spark, args.destination)
-    store.replace(args.name, QUERIES[args.name](spark, args.data_dir), args.format)
-    store.commit()
-    return store
+def _query(spark: SparkSession, args: argparse.Namespace) -> Published:
+    with publishing(spark, args.destination) as draft:
+        draft.write(args.name, QUERIES[args.name](spark, args.data_dir), args.format)
+    return Published(spark, args.destination)
 
 
 def _layout(args: argparse.Namespace) -> Layout:
@@ -105,7 +111,6 @@ def _layout(args: argparse.Namespace) -> Layout:
         preamble_records=args.preamble_records,
         parse_date=parse_free_form_date if args.free_form_dates else parse_date,
         wrap_types=args.wrap_types,
-        multiline_cells=args.multiline_cells,
     )
 
 
@@ -126,9 +131,6 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument(
         "--free-form-dates", action="store_true", help="take dates in any common spelling"
     )
-    reading.add_argument(
-        "--multiline-cells", action="store_true", help="allow line breaks in quoted cells"
-    )
     reading.add_argument(
         "--no-wrap-types",
         dest="wrap_types",

@@ -32,7 +32,8 @@ MISSING_TOKENS = (
 )
 
 # Quantifiers are possessive so that long lines cannot overflow the regex engine's stack.
-_QUOTED = r'"((?:[^"]++|"")*+)"(?![^,])'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = f'{_OPENED}"'
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 # Numbers with too few digits to overflow: the usual spelling, which is tried first, and others.
 _USUAL_NUMBER = r"\d{1,99}+\.\d++"
@@ -42,15 +43,24 @@ _MODEST_NUMBER = r" *+[+-]?+\d{1,99}+(?:\.\d*+)?+(?:[eE][+-]?+\d\d?+)?+ *+"
 def split_cells(line: Column) -> Column:
     """The unquoted, untrimmed cells of a CSV line.
 
-    Two quotes stand for one. Any other quote that does not wrap a whole cell is text.
+    A quote opens quoting only at the start of a cell. Within it two quotes stand for one, and a
+    lone one closes it. Whatever follows joins the cell, and all other quotes are text.
     """
     return F.when(line.contains('"'), _split_quoted(line)).otherwise(F.split(line, ","))
 
 
 def _split_quoted(line: Column) -> Column:
     """A line holds no carriage return, so one can stand in for each comma between cells."""
-    unwrapped = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{_QUOTED})?+", "\r$1")
-    return F.split(F.regexp_replace(unwrapped, r'^\r|"(")', "$1"), "\r")
+    marked = F.regexp_replace(F.concat(F.lit(","), line), f",({_QUOTED})?+", "\r$1")
+    # "a""b" is two quoted runs back to back, of which the second keeps its opening quote.
+    runs = r'^\r|(?<=\r)"([^"\r]*+)"|\G("[^"\r]*+)"'
+    return F.split(F.regexp_replace(marked, runs, "$1$2"), "\r")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted cell open, to go on in the next line."""
+    whole_cell = f'(?:{_QUOTED}|(?!"))[^,]*+,'
+    return line.contains('"') & line.rlike(rf"^(?:{whole_cell})*+{_OPENED}\z")
 
 
 def cell_count(line: Column) -> Column:

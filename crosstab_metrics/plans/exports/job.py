@@ -9,8 +9,8 @@ from crosstab_metrics.plans.exports.facts import build_facts
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.plans.exports.validation import check_exports, rejections
 from crosstab_metrics.sources.csv_files import Identify, by_path, read_export_files
+from crosstab_metrics.sources.publication import Published, publishing
 from crosstab_metrics.sources.scratch import temporary_spools
-from crosstab_metrics.sources.store import Store
 
 
 @temporary_spools()
@@ -20,18 +20,17 @@ def normalize_files(
     destination: str,
     layout: Layout = STANDARD_LAYOUT,
     identify: Identify = by_path,
-) -> Store:
-    """Turn the CSV files at ``source`` into the table ``facts``, replacing an earlier one.
+) -> Published:
+    """Turn the CSV files at ``source`` into ``destination/facts``, replacing an earlier table.
 
-    A faulty export adds no facts; the table ``quarantine`` lists it with the reasons.
+    A faulty export adds no facts; ``destination/quarantine`` lists it with the reasons.
     """
     files = read_export_files(spark, source, identify)
     checked = check_exports(files.lines, layout)
-    store = Store(spark, destination)
-    side_by_side(
-        spark,
-        lambda: store.replace("facts", build_facts(checked)),
-        lambda: store.replace("quarantine", rejections(checked, files.listed)),
-    )
-    store.commit()
-    return store
+    with publishing(spark, destination) as draft:
+        side_by_side(
+            spark,
+            lambda: draft.write("facts", build_facts(checked)),
+            lambda: draft.write("quarantine", rejections(checked, files.listed)),
+        )
+    return Published(spark, destination)

@@ -21,7 +21,6 @@ class Layout:
 
     With ``wrap_types``, series to the left of the first Type take the export's last Type in
     every body record but the first, as if the Types were filled down the unpivoted table.
-    With ``multiline_cells``, a quoted cell may hold line breaks, at the cost of further passes.
     """
 
     preamble_records: int = 4
@@ -30,7 +29,6 @@ class Layout:
     missing_tokens: tuple[str, ...] = cells.MISSING_TOKENS
     parse_date: Callable[[Column], Column] = dates.parse_date
     wrap_types: bool = True
-    multiline_cells: bool = False
 
     def __post_init__(self) -> None:
         if self.preamble_records < 0 or self.first_series_column < 1 or not self.separator:

@@ -10,8 +10,8 @@ from crosstab_metrics.functions.cells import quote_cell
 from crosstab_metrics.functions.dates import first_day, month_number
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
+from crosstab_metrics.sources.publication import Published, publishing
 from crosstab_metrics.sources.scratch import checkpoint
-from crosstab_metrics.sources.store import Store
 
 _PREAMBLE = ("Monthly billings", "Unit: EUR")
 
@@ -19,20 +19,19 @@ _PREAMBLE = ("Monthly billings", "Unit: EUR")
 def write_crosstabs(facts: DataFrame, destination: str, layout: Layout = STANDARD_LAYOUT) -> str:
     """Write one CSV file of monthly sums per segment, and return the folder that holds them.
 
-    The files replace those of an earlier run as the table ``crosstabs`` of the ``Store`` at
-    ``destination``. Facts are summed before they are laid out, so the size of a file depends on
-    the segment's labels and months, not on its number of facts.
+    That is ``destination/crosstabs``, where they replace those of an earlier run. Facts are summed
+    before they are laid out, so the size of a file depends on the segment's labels and months, not
+    on its number of facts.
     """
-    lines = crosstab_lines(checkpoint(monthly_sums(facts, layout)), layout)
+    lines = crosstab_lines(monthly_sums(facts, layout), layout)
     readable = F.left(F.regexp_replace(F.lower("segment"), "[^a-z0-9]+", "-"), F.lit(40))
     name = F.concat_ws("_", readable, F.left(F.sha2("segment", 256), F.lit(24)))
     in_files = (
         lines.withColumn("file", name).repartition("file").sortWithinPartitions("file", "line_no")
     )
-    store = Store(facts.sparkSession, destination)
-    folder = store.replace("crosstabs", in_files.select("line", "file"), "csv_lines", by="file")
-    store.commit()
-    return folder
+    with publishing(facts.sparkSession, destination) as draft:
+        draft.write("crosstabs", in_files.select("line", "file"), "csv_lines", by="file")
+    return Published(facts.sparkSession, destination).path("crosstabs")
 
 
 def monthly_sums(facts: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
@@ -47,8 +46,7 @@ def monthly_sums(facts: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
         & ~layout.is_missing(F.col("subtype"))
         & ~F.concat(*LABELS).rlike(r"[\r\n]")
     )
-    # Naming the sum keeps Spark from moving the test below the grouping, to run on every fact.
-    return sums.where(F.col("value").isNull() | reads_back)
+    return checkpoint(sums).where(reads_back)
 
 
 def crosstab_lines(sums: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:

@@ -9,8 +9,14 @@ from crosstab_metrics.plans.exports import facts, pivot, salvage, series, timeli
 from crosstab_metrics.plans.exports.records import open_exports
 from crosstab_metrics.plans.exports.validation import check_exports
 from crosstab_metrics.sources.csv_files import read_export_files
+from crosstab_metrics.sources.multiline import join_quoted_lines
 from crosstab_metrics.sources.scratch import new_folder
-from crosstab_metrics.sources.tables import billing_facts, export_files, export_lines
+from crosstab_metrics.sources.tables import (
+    billing_facts,
+    edited_export_lines,
+    export_files,
+    export_lines,
+)
 
 
 def unparsable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +28,8 @@ def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export can be loaded, with a count of each kind of fault."""
     lines = export_lines(spark, data_dir)
     known = export_files(spark, data_dir).select("export_id").union(lines.select("export_id"))
-    return validation.verdicts(check_exports(lines), known.distinct()).drop("reasons")
+    judged = validation.verdicts(check_exports(lines), known.distinct())
+    return judged.drop("reasons", "unclosed_quotes")
 
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +52,12 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.free_form_dates(open_exports(export_lines(spark, data_dir)))
 
 
+def parse_edited_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of every body record of the hand-edited exports, however it is spelled."""
+    records = join_quoted_lines(edited_export_lines(spark, data_dir))
+    return timeline.free_form_dates(open_exports(records.where("line IS NOT NULL")))
+
+
 def salvage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that can be saved from rejected exports."""
     checked = check_exports(export_lines(spark, data_dir))

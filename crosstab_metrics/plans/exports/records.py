@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from crosstab_metrics.functions.cells import cell_count, first_cell, pad_cells, split_cells
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
-from crosstab_metrics.plans.exports.multiline import join_quoted_lines
 from crosstab_metrics.settings import CHUNK_LINES
+from crosstab_metrics.sources.multiline import assemble_records
+from crosstab_metrics.sources.scratch import spool
 
 CHUNK = ["export_id", "chunk"]
 
@@ -86,20 +87,19 @@ class Exports:
 def open_exports(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Exports:
     """The exports in rows of ``export_id``, ``line_no`` and ``line``, valid or not.
 
-    ``export_id`` may have any type. ``line_no`` only orders the lines and may have gaps.
+    ``export_id`` may have any type. ``line_no`` only orders the lines and may have gaps. Each row
+    is a whole record or blank; where cells may span lines, apply ``join_quoted_lines`` first.
     """
-    lines = record_lines(lines, layout)
+    lines = record_lines(lines)
     sizes = lines.groupBy(*CHUNK).agg(F.count("*").alias("lines"))
     return Exports(lines, build_outline(sizes, read_headers(lines, layout)), layout)
 
 
-def record_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The lines that hold more than spaces and tabs, each with its chunk."""
-    if layout.multiline_cells:
-        lines = join_quoted_lines(lines)
-    chunk = f"line_no div {CHUNK_LINES.of(lines.sparkSession)} AS chunk"
-    filled = lines.where(F.col("line").rlike("[^ \t]"))
-    chunked = filled.selectExpr("export_id", chunk, "line_no", "line")
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold more than spaces and tabs, or never closed, each with its chunk."""
+    chunk = F.expr(f"line_no div {CHUNK_LINES.of(lines.sparkSession)}")
+    filled = lines.where(F.isnull("line") | F.col("line").rlike("[^ \t]"))
+    chunked = filled.withColumn("chunk", chunk)
     # Joins would add this filter to some readers only, which then could not share a shuffle.
     return chunked.where("export_id IS NOT NULL AND chunk IS NOT NULL AND line_no IS NOT NULL")
 
@@ -134,16 +134,31 @@ def build_outline(sizes: DataFrame, headers: DataFrame) -> DataFrame:
     return chunks.join(headers.hint("merge"), "export_id")
 
 
-def export_grid(exports: Exports) -> DataFrame:
+def export_grid(exports: Exports, *also: str) -> DataFrame:
     """Every record as a list of text cells, null where missing, padded to its export's width.
 
-    A record with more cells than the export's first keeps them all and is ``too_long``.
+    A record with more cells than the export's first keeps them all and is ``too_long``. ``also``
+    names further columns of the lines to keep.
     """
     cells, width = F.col("cells"), F.col("width")
     records = exports.records().withColumn("cells", split_cells(F.col("line")))
     return records.select(
         "export_id",
         "record_no",
+        *also,
         F.transform(pad_cells(cells, width), exports.layout.text).alias("cells"),
         (F.size(cells) > width).alias("too_long"),
     )
+
+
+def multiline_grid(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """``export_grid`` of single lines, with each record's ``first_line`` and number of ``lines``.
+
+    An export that ends inside quotes has only the row of that record, ``unclosed`` and without
+    cells, since its other records cannot be trusted.
+    """
+    records = spool(assemble_records(lines), "records")
+    grid = export_grid(open_exports(records, layout), "first_line", "lines")
+    unfinished = records.where("line IS NULL").select("export_id", F.lit(True).alias("unclosed"))
+    marked = Lookup(unfinished, ["export_id"]).join(grid, "left").fillna({"unclosed": False})
+    return marked.where("NOT unclosed OR cells IS NULL").drop("too_long")

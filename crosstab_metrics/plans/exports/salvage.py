@@ -11,10 +11,10 @@ from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.plans.exports.facts import dated_records, labelled_cells
 from crosstab_metrics.plans.exports.records import Exports
 from crosstab_metrics.plans.exports.validation import unparsable_cells
-from crosstab_metrics.sources.store import Store
+from crosstab_metrics.sources.publication import Published, publishing
 
 
-def salvage_exports(checked: Exports, destination: str) -> Store:
+def salvage_exports(checked: Exports, destination: str) -> Published:
     """Write the sound ``facts`` of rejected exports, and a ``quarantine`` of what was left out.
 
     Exports without a body or without a single well-formed label are beyond saving.
@@ -22,14 +22,14 @@ def salvage_exports(checked: Exports, destination: str) -> Store:
     damaged = checked.where(
         f"NOT accepted AND records > {checked.layout.first_body_record} AND split_labels > 0"
     ).pruned()
-    store = Store(checked.lines.sparkSession, destination)
-    side_by_side(
-        store.spark,
-        lambda: store.replace("facts", sound_facts(damaged)),
-        lambda: store.replace("quarantine", faults(damaged)),
-    )
-    store.commit()
-    return store
+    spark = checked.lines.sparkSession
+    with publishing(spark, destination) as draft:
+        side_by_side(
+            spark,
+            lambda: draft.write("facts", sound_facts(damaged)),
+            lambda: draft.write("quarantine", faults(damaged)),
+        )
+    return Published(spark, destination)
 
 
 def sound_facts(exports: Exports) -> DataFrame:
@@ -46,6 +46,7 @@ def faults(exports: Exports) -> DataFrame:
     """Every fault with its position, ``reason`` and ``text``, and the ``scope`` that it spoils."""
     layout = exports.layout
     long_records = exports.records().where(F.expr("line_no >= body_from") & _is_too_long())
+    unclosed = exports.headers().where("unclosed_quotes > 0")
     labels = exports.headers().select("export_id", F.posexplode(exports.by_series("label_line")))
     bad_labels = labels.where(F.array_size(layout.label_pieces(F.col("col"))) > 2)
     return (
@@ -63,6 +64,11 @@ def faults(exports: Exports) -> DataFrame:
                 "export_id", "record_no", "NULL", "'record'", "'long_record'", "line"
             )
         )
+        .union(
+            unclosed.selectExpr(
+                "export_id", "records - 1", "NULL", "'rest'", "'unclosed_quote'", "NULL"
+            )
+        )
         .union(
             bad_labels.selectExpr(
                 "export_id",

@@ -26,6 +26,7 @@ COUNTS = (
     "bad_labels",
     "bad_dates",
     "bad_amounts",
+    "unclosed_quotes",
 )
 
 
@@ -35,7 +36,7 @@ def check_exports(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Exports
     Their outline gains the ``COUNTS`` and ``accepted``, which is true for an export that has a
     body, at least one label of two parts, and no fault.
     """
-    lines = record_lines(lines, layout)
+    lines = record_lines(lines)
     tallies = _tally_lines(lines, layout)
     sizes = tallies.groupBy(*CHUNK).agg(F.sum("lines").alias("lines"))
     outline = build_outline(sizes, _count_labels(read_headers(lines, layout), layout))
@@ -88,6 +89,7 @@ def _reasons(layout: Layout) -> Column:
         "bad_labels": "bad_labels > 0",
         "bad_dates": "bad_dates > 0",
         "bad_amounts": "bad_amounts > 0",
+        "unclosed_quote": "unclosed_quotes > 0",
     }
     broken = (f"CASE WHEN {rule} THEN '{name}' END" for name, rule in rules.items())
     return F.expr(f"array_compact(array({', '.join(broken)}))")
@@ -121,7 +123,7 @@ def _count_labels(headers: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _count_faults(tallies: DataFrame, outline: DataFrame, layout: Layout) -> DataFrame:
-    """The outline with each export's ``long_records``, ``bad_dates`` and ``bad_amounts``."""
+    """The outline with each export's counts of faulty records and cells."""
     line, in_body = F.col("line"), F.expr("line_no >= body_from")
     amounts = F.when(in_body, layout.series_cells(line, F.col("width")))
     placed = tallies.join(outline.hint("merge"), CHUNK).withColumns(
@@ -131,6 +133,7 @@ def _count_faults(tallies: DataFrame, outline: DataFrame, layout: Layout) -> Dat
         "long_records": F.expr("CASE WHEN cells > width THEN lines END"),
         "bad_dates": layout.is_bad_date(F.col("date_cell")).cast("int"),
         "bad_amounts": F.array_size(F.filter("amounts", layout.is_bad_amount)),
+        "unclosed_quotes": F.expr("CASE WHEN cells IS NULL THEN lines END"),
     }
     per_chunk = placed.groupBy(*outline.columns).agg(
         *(F.sum(count).alias(name) for name, count in faults.items())

@@ -7,16 +7,21 @@ so that an older correction that arrives late changes nothing.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstab_metrics.columns import CELL
+from crosstab_metrics.columns import CELL, SERIES
 from crosstab_metrics.operators.concurrency import side_by_side
-from crosstab_metrics.operators.joins import Lookup, join_on
+from crosstab_metrics.operators.joins import Lookup, join_on, key_hash
 from crosstab_metrics.operators.upsert import calendar_part, upsert
 from crosstab_metrics.sources.scratch import checkpoint, checkpoint_and_measure
 from crosstab_metrics.sources.store import PART, Store
 
+_FACTS_PER_BUCKET = 25_000_000
+_MOST_BUCKETS = 2048
+
 
 def corrected_value() -> Column:
     """A correction's new amount; null if it withdraws the cell, which NaN also does."""
@@ -37,17 +42,23 @@ def latest_corrections(corrections: DataFrame, *by: str) -> DataFrame:
 def apply_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     """What ``merge_corrections`` stores, worked out on the fly."""
     latest = Lookup(latest_corrections(corrections).drop("issued_at"), CELL)
-    untouched = latest.join(_as_master(facts), "left_anti")
+    untouched = latest.without(_as_master(facts))
     return untouched.unionByName(latest.table.where("value IS NOT NULL"))
 
 
-def create_master(root: str, facts: DataFrame, part_by: str = "quarter") -> Store:
-    """Store ``facts`` as a new master table, in parts by the month, quarter or year of the date."""
+def create_master(
+    root: str, facts: DataFrame, part_by: str = "quarter", buckets: int | None = None
+) -> Store:
+    """Store ``facts`` as a new master table, in parts that a correction can rewrite on their own.
+
+    A part holds one month, quarter or year of the series in one of ``buckets``. By default their
+    number grows with the table, so that parts stay small.
+    """
     store = Store(facts.sparkSession, root)
     if "facts" in store:
         raise FileExistsError(f"{root} already holds a master table")
-    store.properties["part_by"] = part_by
-    store.replace_parts("facts", _as_master(facts).withColumn(PART, _part(store)), [])
+    choose_parts(store, facts, part_by, buckets)
+    store.replace_parts("facts", _as_master(facts).withColumn(PART, cell_part(store)), [])
     store.commit()
     return store
 
@@ -60,10 +71,10 @@ def merge_corrections(root: str, corrections: DataFrame) -> Store:
     store = Store(corrections.sparkSession, root)
     store.require("facts")
     winners = new_winners(store, corrections)
-    changes = winners.select(*CELL, "value", "correction_id")
+    changes, part = winners.select(*CELL, "value", "correction_id"), cell_part(store)
     side_by_side(
         store.spark,
-        lambda: upsert(store, "facts", changes, CELL, _part(store), deletes=F.isnull("value")),
+        lambda: upsert(store, "facts", changes, CELL, part, deletes=F.isnull("value")),
         lambda: record_winners(store, winners),
     )
     store.commit()
@@ -76,7 +87,7 @@ def new_winners(store: Store, corrections: DataFrame) -> DataFrame:
     ``replaced`` is the recorded correction that each one beats, or null for a cell's first.
     """
     latest, found = checkpoint_and_measure(
-        latest_corrections(corrections), parts=F.collect_set(_part(store))
+        latest_corrections(corrections), parts=F.collect_set(cell_part(store))
     )
     recorded = latest.where(F.lit(False))
     if "corrections" in store:
@@ -88,12 +99,22 @@ def new_winners(store: Store, corrections: DataFrame) -> DataFrame:
 
 def record_winners(store: Store, winners: DataFrame) -> None:
     """Enter ``new_winners`` in the table ``corrections``. The caller commits."""
-    upsert(store, "corrections", winners.drop("replaced"), CELL, _part(store))
+    upsert(store, "corrections", winners.drop("replaced"), CELL, cell_part(store))
 
 
-def _as_master(facts: DataFrame) -> DataFrame:
-    return facts.select(*CELL, "value", F.lit(None).cast("long").alias("correction_id"))
+def choose_parts(store: Store, facts: DataFrame, part_by: str, buckets: int | None) -> None:
+    """Settle, for good, how a new store cuts its tables of cells into parts."""
+    if buckets is None:
+        buckets = min(math.ceil(max(1, facts.count()) / _FACTS_PER_BUCKET), _MOST_BUCKETS)
+    store.properties.update(part_by=part_by, buckets=buckets)
+
+
+def cell_part(store: Store) -> Column:
+    """The part of a store's tables that a cell belongs to."""
+    span = calendar_part("date", store.properties["part_by"])
+    buckets = store.properties.get("buckets", 1)
+    return span if buckets == 1 else F.concat_ws("_", span, F.pmod(key_hash(SERIES), buckets))
 
 
-def _part(store: Store) -> Column:
-    return calendar_part("date", store.properties.get("part_by", "year"))
+def _as_master(facts: DataFrame) -> DataFrame:
+    return facts.select(*CELL, "value", F.lit(None).cast("long").alias("correction_id"))

@@ -66,21 +66,29 @@ def merge_deliveries(
     store = Store(lines.sparkSession, root)
 
     def merge(new: Exports) -> None:
-        accepted = new.where("accepted")
-        candidates = delivered.select(*FILE, "received_at", "export_id").join(
-            accepted.headers(), "export_id", "left_semi"
-        )
+        candidates = accepted_deliveries(new, delivered)
         if "current" in store:
             candidates = candidates.unionByName(store.read("current"))
-        latest = F.max(F.struct("received_at", "export_id")).alias("latest")
-        store.replace("current", candidates.groupBy(*FILE).agg(latest).select(*FILE, "latest.*"))
-        store.append("facts", build_facts(accepted.join(store.read("current")), *FILE))
+        store.replace("current", latest_deliveries(candidates))
+        store.append("facts", build_facts(new.join(store.read("current")), *FILE))
 
     _admit(store, lines, delivered, layout, merge)
     store.commit()
     return store
 
 
+def accepted_deliveries(checked: Exports, delivered: DataFrame) -> DataFrame:
+    """The file, ``received_at`` and ``export_id`` of the deliveries that passed validation."""
+    accepted = checked.where("accepted").headers()
+    return delivered.select(*FILE, "received_at", "export_id").join(accepted, "export_id", "semi")
+
+
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each file's delivery that was received last, and of those the one with the greatest id."""
+    latest = F.max(F.struct("received_at", "export_id")).alias("latest")
+    return deliveries.groupBy(*FILE).agg(latest).select(*FILE, "latest.*")
+
+
 def current_facts(store: Store) -> DataFrame:
     """The master table kept by ``merge_deliveries``: the facts of each file's current export."""
     current = Lookup(store.read("current").select("export_id"), ["export_id"])
@@ -105,7 +113,8 @@ def _admit(
     unseen = delivered.select("export_id").distinct()
     started = "ledger" in store
     if started:
-        unseen = unseen.join(store.read("ledger"), "export_id", "left_anti")
+        ledger = store.read("ledger", store.parts_spanning("ledger", delivered.select("export_id")))
+        unseen = unseen.join(ledger, "export_id", "left_anti")
     new = Lookup(unseen, ["export_id"], first=F.min("export_id"), last=F.max("export_id"))
     if new.is_empty and started:
         return
@@ -118,6 +127,6 @@ def _admit(
     def enter() -> None:
         entries = verdicts(checked, new.table)
         store.append("quarantine", entries.where("NOT accepted").drop("accepted"))
-        store.append("ledger", entries, keep_compact=True)
+        store.append("ledger", entries, key="export_id")
 
     side_by_side(store.spark, lambda: load(checked), enter)

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstab_metrics.plans.master import corrections, history
-from crosstab_metrics.sources.scratch import new_folder
-from crosstab_metrics.sources.tables import billing_facts, fact_corrections
+from crosstab_metrics.plans.master import corrections, history, reissue
+from crosstab_metrics.plans.report.job import publish_report
+from crosstab_metrics.plans.report.publish import figures, read_report
+from crosstab_metrics.sources.scratch import checkpoint, new_folder
+from crosstab_metrics.sources.tables import (
+    billing_facts,
+    export_files,
+    export_lines,
+    fact_corrections,
+)
 
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +23,16 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.merge_corrections(root, fact_corrections(spark, data_dir)).read("facts")
 
 
+def reissue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published figure before and after the deliveries and corrections are taken in."""
+    facts, destination = billing_facts(spark, data_dir), new_folder(spark, "report")
+    previous = checkpoint(figures(read_report(publish_report(facts, destination))))
+    news = (table(spark, data_dir) for table in (export_lines, export_files, fact_corrections))
+    current = figures(read_report(reissue.reissue_report(facts, *news, destination)))
+    figure = ["section", "label", "measure"]
+    return previous.withColumnRenamed("value", "previous_value").join(current, figure, "full")
+
+
 def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of every corrected cell."""
     return history.cell_history(billing_facts(spark, data_dir), fact_corrections(spark, data_dir))

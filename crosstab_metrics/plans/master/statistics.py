@@ -1,7 +1,7 @@
-"""Stored segment statistics that take in each quarter's loads without rereading earlier facts.
+"""Stored segment statistics that take in batches of facts without rereading earlier ones.
 
-The table ``moments`` holds a fixed-size summary per segment and quarter of ``loaded_at``, and
-``editions`` holds the statistics as they stood after each quarter.
+The table ``editions`` holds each segment's statistics as they stood after each quarter of
+``loaded_at``, beside a fixed-size summary of what was ``loaded`` in that quarter.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstab_metrics.functions.dates import start_of
-from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.operators.moments import (
     MOMENT_STATISTICS,
+    MOMENTS,
+    merge_groups,
     merge_over,
     moments,
     sample_statistics,
@@ -20,26 +21,32 @@ from crosstab_metrics.operators.moments import (
 from crosstab_metrics.plans.report.results import with_segment
 from crosstab_metrics.sources.store import Store
 
-_BATCH = ["segment", "load_quarter"]
+_EDITION = ["segment", "load_quarter"]
 
 
-def add_quarters(root: str, facts: DataFrame) -> Store:
-    """Add the facts of one or more whole quarters, in any order; known quarters are skipped."""
+def add_batch(root: str, batch_id: str, facts: DataFrame) -> Store:
+    """Add facts of any quarters, new or known, unless a batch with this id has been added."""
     store = Store(facts.sparkSession, root)
-    quarter = start_of(F.col("loaded_at"), "quarter")
-    batches = with_segment(facts).withColumn("load_quarter", quarter)
-    summaries = batches.groupBy(*_BATCH).agg(*moments())
-    if "moments" in store:
-        known = Lookup(store.read("moments").select("load_quarter").distinct(), ["load_quarter"])
-        summaries = known.join(summaries, "left_anti")
-    store.append("moments", summaries)
-    store.replace("editions", running_statistics(store.read("moments")))
+    added = store.properties.setdefault("batches", [])
+    if batch_id in added:
+        return store
+    added.append(batch_id)
+    quarter = start_of(F.col("loaded_at"), "quarter").alias("load_quarter")
+    summaries = with_segment(facts).groupBy("segment", quarter).agg(*moments())
+    if "editions" in store:
+        summaries = summaries.unionByName(store.read("editions").select(*_EDITION, "loaded.*"))
+    merged = merge_groups(summaries.repartition("segment"), _EDITION)
+    store.replace("editions", _running_statistics(merged))
     store.commit()
     return store
 
 
-def running_statistics(summaries: DataFrame) -> DataFrame:
+def editions(store: Store) -> DataFrame:
     """For each segment and quarter, the statistics of everything loaded up to its end."""
-    so_far = Window.partitionBy("segment").orderBy("load_quarter")
-    merged = merge_over(summaries, _BATCH, so_far)
-    return merged.withColumns(sample_statistics()).select(*_BATCH, *MOMENT_STATISTICS)
+    return store.read("editions").drop("loaded")
+
+
+def _running_statistics(summaries: DataFrame) -> DataFrame:
+    so_far, kept = Window.partitionBy("segment").orderBy("load_quarter"), [*_EDITION, "loaded"]
+    merged = merge_over(summaries.withColumn("loaded", F.struct(*MOMENTS)), kept, so_far)
+    return merged.withColumns(sample_statistics()).select(*kept, *MOMENT_STATISTICS)

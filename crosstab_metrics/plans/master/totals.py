@@ -1,7 +1,10 @@
-"""Stored report totals that follow corrections without the master table being rewritten.
+"""Stored report totals that follow corrections, at a cost that depends on the batch alone.
 
-A batch takes each corrected cell's old amounts off the totals and adds the new one. Totals are
-kept as decimals: subtraction is then exact, so no error builds up from batch to batch.
+A batch takes each corrected cell's old amounts off the totals and adds the new one. The old amounts
+come from the table ``counted``, of which only the parts that the batch names are read.
+
+The table ``sums`` keeps a decimal sum for each order of magnitude of a label's amounts. Subtraction
+is then exact for any finite amount, so no error builds up from batch to batch.
 """
 
 from __future__ import annotations
@@ -14,43 +17,57 @@ from pyspark.sql import functions as F
 from crosstab_metrics.columns import CELL
 from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.operators.joins import Lookup
-from crosstab_metrics.plans.master.corrections import new_winners, record_winners
-from crosstab_metrics.plans.report.results import add_up, by_section
+from crosstab_metrics.plans.master.corrections import (
+    cell_part,
+    choose_parts,
+    new_winners,
+    record_winners,
+)
+from crosstab_metrics.plans.report.results import by_section
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 from crosstab_metrics.sources.store import PART, Store
 
-_EXACT = "decimal(38, 12)"
+# An amount is held as a multiple, from 1 to 2**16, of a power of two. This type keeps all digits of
+# such a multiple, and has room for the sum of 10**15 of them.
+_BITS_PER_MAGNITUDE = 16
+_LEAST_EXPONENT = -1072
+_MULTIPLE = "decimal(38, 18)"
+
 
+def start_totals(
+    root: str, facts: DataFrame, rules: Rules = STANDARD_RULES, buckets: int | None = None
+) -> Store:
+    """Store the ``totals`` of ``facts``, a part for each section, and a copy as ``opening``.
 
-def start_totals(root: str, facts: DataFrame, rules: Rules = STANDARD_RULES) -> Store:
-    """Store the ``totals`` of ``facts``, a part for each section, and a copy as ``opening``."""
+    ``buckets`` is as for ``create_master``.
+    """
     store = Store(facts.sparkSession, root)
     if "totals" in store:
         raise FileExistsError(f"{root} already holds totals")
     store.properties["rules"] = asdict(rules)
-    totals = by_section(_entries(facts, +1), rules).groupBy("section", "label").agg(*add_up())
-    store.replace("opening", totals)
-    _write_totals(store, store.read("opening"))
+    choose_parts(store, facts, "quarter", buckets)
+    counted = facts.where(rules.counts_for_a_total()).select(*CELL, "value")
+    store.replace_parts("counted", counted.withColumn(PART, cell_part(store)), [])
+    _write_totals(store, _entries(store.read("counted"), +1, rules))
+    store.replace("opening", store.read("totals"))
     store.commit()
     return store
 
 
-def refresh_totals(root: str, facts: DataFrame, corrections: DataFrame) -> Store:
-    """Apply a batch of corrections. ``facts`` is the uncorrected table the totals started from.
+def refresh_totals(root: str, corrections: DataFrame) -> Store:
+    """Apply a batch of corrections to the totals that ``start_totals`` stored.
 
     Only corrections that beat the recorded ones count, so a repeated batch changes nothing.
     """
-    store = Store(facts.sparkSession, root)
-    totals = store.read("totals")
-    winners = new_winners(store, corrections)
-    first_corrected = Lookup(winners.where("replaced IS NULL").select(*CELL), CELL)
-    entries = (
-        _entries(first_corrected.join(facts.select(*CELL, "value"), "left_semi"), -1)
-        .union(_entries(winners.select(*CELL, "replaced.value"), -1))
-        .union(_entries(winners, +1))
+    store = Store(corrections.sparkSession, root)
+    sums, rules = store.read("sums"), Rules(**store.properties["rules"])
+    winners = new_winners(store, corrections.where(rules.counts_for_a_total()))
+    first_corrected = Lookup(
+        winners.where("replaced IS NULL").select(*CELL), CELL, parts=F.collect_set(cell_part(store))
     )
-    moves = by_section(entries, Rules(**store.properties["rules"])).select(*totals.columns)
-    moved = totals.union(moves).groupBy("section", "label").agg(*add_up())
+    loaded = first_corrected.matching(store.read("counted", first_corrected.measures["parts"]))
+    old = loaded.union(winners.select(*CELL, "replaced.value"))
+    moved = sums.union(_entries(old, -1, rules)).union(_entries(winners, +1, rules))
     side_by_side(
         store.spark, lambda: _write_totals(store, moved), lambda: record_winners(store, winners)
     )
@@ -60,21 +77,27 @@ def refresh_totals(root: str, facts: DataFrame, corrections: DataFrame) -> Store
 
 def movements(store: Store) -> DataFrame:
     """Each label's opening and current total. ``billings`` is null once it has lost all facts."""
-    opening = store.read("opening").selectExpr(
-        "section", "label", "CAST(billings AS double) AS billings_before"
-    )
-    current = store.read("totals").withColumn("billings", F.col("billings").cast("double"))
-    return opening.join(current, ["section", "label"], "full").fillna({"facts": 0})
-
-
-def _entries(facts: DataFrame, sign: int) -> DataFrame:
-    """Amounts to add to, or with a negative ``sign`` to take off, the totals."""
-    amount = (F.col("value") * sign).cast(_EXACT)
-    return facts.where("value IS NOT NULL").select(
-        *CELL, F.lit(sign).cast("long").alias("facts"), amount.alias("billings")
+    opening = store.read("opening").selectExpr("section", "label", "billings AS billings_before")
+    return opening.join(store.read("totals"), ["section", "label"], "full").fillna({"facts": 0})
+
+
+def _entries(facts: DataFrame, sign: int, rules: Rules) -> DataFrame:
+    """Amounts to add to, or with a negative ``sign`` to take off, the ``sums``."""
+    magnitude = F.floor(F.log2(F.abs("value")) / _BITS_PER_MAGNITUDE)
+    unit = F.pow(2.0, F.greatest(magnitude * _BITS_PER_MAGNITUDE, F.lit(_LEAST_EXPONENT)))
+    return by_section(facts.where("value IS NOT NULL"), rules).select(
+        "section",
+        "label",
+        unit.alias("unit"),
+        F.lit(sign).cast("long").alias("facts"),
+        (sign * F.col("value") / unit).cast(_MULTIPLE).alias("units"),
     )
 
 
-def _write_totals(store: Store, totals: DataFrame) -> None:
-    in_parts = totals.where("facts > 0").withColumn(PART, F.col("section"))
-    store.replace_parts("totals", in_parts, store.parts("totals"))
+def _write_totals(store: Store, entries: DataFrame) -> None:
+    facts = F.sum("facts").alias("facts")
+    sums = entries.groupBy("section", "label", "unit").agg(facts, F.sum("units").alias("units"))
+    store.replace("sums", sums.where("facts > 0"))
+    billings = F.sum(F.col("units").cast("double") * F.col("unit")).alias("billings")
+    totals = store.read("sums").groupBy("section", "label").agg(facts, billings)
+    store.replace_parts("totals", totals.withColumn(PART, F.col("section")), store.parts("totals"))

@@ -13,8 +13,8 @@ from crosstab_metrics.plans.report.publish import write_export_reports, write_re
 from crosstab_metrics.plans.report.results import build_report
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 from crosstab_metrics.sources.csv_files import Identify, by_path, read_export_files
+from crosstab_metrics.sources.publication import Published, publishing
 from crosstab_metrics.sources.scratch import spool, temporary_spools
-from crosstab_metrics.sources.store import Store
 
 
 class RejectedExportsError(ValueError):
@@ -37,7 +37,7 @@ def run_report(
     layout: Layout = STANDARD_LAYOUT,
     rules: Rules = STANDARD_RULES,
     identify: Identify = by_path,
-) -> Store:
+) -> Published:
     """Publish one report over all the CSV files at ``source``, replacing an earlier one.
 
     Faulty exports are left out and listed in the table ``rejected``. A ``strict`` run raises
@@ -49,14 +49,9 @@ def run_report(
     if strict and not rejected.isEmpty():
         raise RejectedExportsError(rejected)
     facts = spool(build_facts(checked).select("date", *LABELS, "value"), "facts")
-    store = Store(spark, destination)
-    side_by_side(
-        spark,
-        lambda: write_report(build_report(facts, rules=rules), store, file_format),
-        lambda: store.replace("rejected", rejected),
+    return publish_report(
+        facts, destination, file_format=file_format, rules=rules, rejected=rejected
     )
-    store.commit()
-    return store
 
 
 @temporary_spools()
@@ -69,7 +64,7 @@ def run_export_reports(
     layout: Layout = STANDARD_LAYOUT,
     rules: Rules = STANDARD_RULES,
     identify: Identify = by_path,
-) -> Store:
+) -> Published:
     """Publish a report of its own for every CSV file at ``source``, replacing earlier ones.
 
     A faulty export gets none and is listed in the table ``rejected``.
@@ -77,14 +72,14 @@ def run_export_reports(
     files = read_export_files(spark, source, identify)
     checked = check_exports(files.lines, layout)
     facts = spool(build_facts(checked).select("export_id", "date", *LABELS, "value"), "facts")
-    store = Store(spark, destination)
-    side_by_side(
-        spark,
-        lambda: write_export_reports(build_report(facts, "export_id", rules=rules), store, folders),
-        lambda: store.replace("rejected", rejections(checked, files.listed)),
-    )
-    store.commit()
-    return store
+    reports = build_report(facts, "export_id", rules=rules)
+    with publishing(spark, destination) as draft:
+        side_by_side(
+            spark,
+            lambda: write_export_reports(reports, draft, folders),
+            lambda: draft.write("rejected", rejections(checked, files.listed)),
+        )
+    return Published(spark, destination)
 
 
 def publish_report(
@@ -93,10 +88,25 @@ def publish_report(
     *,
     file_format: str = "parquet",
     rules: Rules = STANDARD_RULES,
-) -> Store:
-    """Publish the report of a master table, replacing an earlier one."""
-    store = Store(facts.sparkSession, destination)
-    store.clear()
-    write_report(build_report(facts, rules=rules), store, file_format)
-    store.commit()
-    return store
+    rejected: DataFrame | None = None,
+) -> Published:
+    """Publish the report of a master table, replacing an earlier one.
+
+    Its results are the folders ``countries``, ``periods`` and ``segments`` of ``destination``, and
+    ``rejected`` if a list of rejected exports is given.
+    """
+    spark = facts.sparkSession
+    with publishing(spark, destination) as draft:
+
+        def list_rejected() -> None:
+            if rejected is None:
+                draft.withdraw("rejected")
+            else:
+                draft.write("rejected", rejected)
+
+        side_by_side(
+            spark,
+            lambda: write_report(build_report(facts, rules=rules), draft, file_format),
+            list_rejected,
+        )
+    return Published(spark, destination)

@@ -1,8 +1,4 @@
-"""Publishing a report as three tables, and reading it back.
-
-Tables are written to a ``Store``, so a new edition replaces the earlier one at a stroke, and
-only once it is complete.
-"""
+"""Publishing a report as three tables, and reading it back."""
 
 from __future__ import annotations
 
@@ -18,10 +14,12 @@ from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.operators.ordered import OrderedScan
 from crosstab_metrics.operators.summary import STATISTICS
 from crosstab_metrics.plans.report.results import Report
-from crosstab_metrics.sources.store import PART, Store
+from crosstab_metrics.sources.publication import Draft, Published
 
 FILE_FORMATS = ("parquet", "csv")
 
+_FOLDER = "folder"
+
 # The column headings that readers of the report see.
 HEADINGS = {
     "country": "Countries",
@@ -36,40 +34,43 @@ HEADINGS = {
 MEASURES = [HEADINGS.get(name, name) for name in STATISTICS]
 
 
-def write_report(report: Report, store: Store, file_format: str = "parquet") -> None:
-    """Write the tables ``countries``, ``periods`` and ``segments``. The caller commits."""
+def write_report(report: Report, draft: Draft, file_format: str = "parquet") -> None:
+    """Write the tables ``countries``, ``periods`` and ``segments``."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"A report is written as one of {FILE_FORMATS}, not as {file_format!r}")
-    _write_each(report, lambda name, table: store.replace(name, table, file_format))
+    _write_each(report, lambda name, table: draft.write(name, table, file_format))
 
 
-def write_export_reports(reports: Report, store: Store, folders: int) -> None:
+def write_export_reports(reports: Report, draft: Draft, folders: int) -> None:
     """Like ``write_report`` for results by ``export_id``, shared out over ``folders`` by export.
 
     A folder per export would make millions of tiny files. This way ``read_export_report`` opens
     one folder, in which the rows are sorted so that Parquet can skip to the export.
     """
-    store.properties["folders"] = folders
     folder = F.crc32(F.col("export_id").cast("string")) % folders
 
     def write(name: str, table: DataFrame) -> None:
         export_id, label = table.columns[:2]
-        in_order = table.withColumn(PART, folder).orderBy(PART, export_id, label)
-        store.replace_parts(name, in_order, store.parts(name))
+        in_order = table.withColumn(_FOLDER, folder).orderBy(_FOLDER, export_id, label)
+        draft.write(name, in_order, by=_FOLDER, folders=folders)
 
     _write_each(reports, write)
 
 
-def read_report(store: Store) -> Report:
+def read_report(published: Published) -> Report:
     """The published tables, under their ``HEADINGS``."""
-    return Report(*(store.read(name) for name in Report._fields))
+    return Report(*(published.read(name).drop(_FOLDER) for name in Report._fields))
 
 
-def read_export_report(store: Store, export_id: int | str) -> Report:
+def read_export_report(published: Published, export_id: int | str) -> Report:
     """One export's report from among those of ``write_export_reports``."""
-    folder = str(zlib.crc32(str(export_id).encode()) % store.properties["folders"])
-    tables = (store.read(name, [folder]) for name in Report._fields)
-    return Report(*(t.where(F.col("export_id") == export_id).drop("export_id") for t in tables))
+
+    def table(name: str) -> DataFrame:
+        folder = zlib.crc32(str(export_id).encode()) % published.about(name)["folders"]
+        own = (F.col(_FOLDER) == folder) & (F.col("export_id") == export_id)
+        return published.read(name).where(own).drop(_FOLDER, "export_id")
+
+    return Report(*map(table, Report._fields))
 
 
 def figures(published: Report, *by: str) -> DataFrame:

@@ -27,5 +27,5 @@ def segment_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all three results, and return the totals as a reader of the report finds them."""
-    store = job.publish_report(billing_facts(spark, data_dir), new_folder(spark, "report"))
-    return listed_totals(read_report(store))
+    published = job.publish_report(billing_facts(spark, data_dir), new_folder(spark, "report"))
+    return listed_totals(read_report(published))

@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crosstab_metrics.functions.cells import ends_inside_quotes
 from crosstab_metrics.sources.folder import input_paths
+from crosstab_metrics.sources.multiline import join_quoted_lines
 from crosstab_metrics.sources.scratch import spool
 
 # Gives an export its identity, from the address of its file. No two files may share one.
@@ -27,7 +29,8 @@ _NUMBERS_PER_BYTE = 2**16
 class ExportFiles(NamedTuple):
     """The ``export_id``, ``line_no`` and ``line`` of some files, and the ``export_id`` of each.
 
-    ``listed`` also names the files that are empty, and so have no lines.
+    The lines of one record are joined, as by ``join_quoted_lines``. ``listed`` also names the files
+    that are empty, and so have no lines.
     """
 
     lines: DataFrame
@@ -52,8 +55,21 @@ def read_export_files(
 ) -> ExportFiles:
     """All UTF-8 files at or under ``source``, except names that start with ``.`` or ``_``."""
     text = spark.read.text(source, recursiveFileLookup=True)
-    listed = input_paths(text).select(identify(_plain(F.col("path"))).alias("export_id"))
-    return ExportFiles(number_lines(with_origin(text), identify), listed)
+    return export_files(with_origin(text), input_paths(text), identify)
+
+
+def export_files(text: DataFrame, paths: DataFrame, identify: Identify = by_path) -> ExportFiles:
+    """The exports in lines ``with_origin``, which come from the files at ``paths``."""
+    quotes = Observation()
+    opening = F.count_if(ends_inside_quotes(F.col("line"))).alias("opening")
+    lines = number_lines(text.observe(quotes, opening), identify)
+    listed = paths.select(identify(_plain(F.col("path"))).alias("export_id"))
+    return ExportFiles(join_quoted_lines(lines) if quotes.get["opening"] else lines, listed)
+
+
+def read_file_lines(spark: SparkSession, source: str, identify: Identify = by_path) -> DataFrame:
+    """The lines of the files that ``read_export_files`` reads, each on its own."""
+    return number_lines(with_origin(spark.read.text(source, recursiveFileLookup=True)), identify)
 
 
 def number_lines(text: DataFrame, identify: Identify = by_path) -> DataFrame:

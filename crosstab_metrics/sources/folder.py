@@ -21,16 +21,22 @@ class Folder:
         """The folder's absolute address, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted, without hidden ones."""
-        if not self._files.exists(self._path):
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_of(self._path, name))
+
+    def names(self, hidden: bool = False) -> list[str]:
+        """The names of the entries, sorted. Those that start with ``.`` or ``_`` are ``hidden``."""
+        if not self.exists():
             return []
         entries = self._files.listStatus(self._path)
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
         # As one string: Python would fetch the elements of a Java array one by one.
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if hidden or not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self._path, name))
@@ -51,6 +57,13 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def move_to(self, path: str) -> None:
+        """Rename the folder. Nothing may be at ``path`` yet."""
+        target = self._path_of(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Cannot move {self.uri} to {path}")
+
     def remove(self) -> None:
         """Remove the folder. Only for scratch folders that this run has itself created."""
         self._files.delete(self._path, True)

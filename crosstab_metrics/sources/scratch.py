@@ -17,6 +17,7 @@ from crosstab_metrics.sources.folder import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SPOOLS_MADE: ContextVar[list[Folder] | None] = ContextVar("spools_made", default=None)
+_CHECKPOINTS_MADE: ContextVar[list[Folder] | None] = ContextVar("checkpoints_made", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +47,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (made := _CHECKPOINTS_MADE.get()) is not None:
+        folder = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        made.append(Folder(rows.sparkSession, folder))
+    return saved
 
 
 def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -70,11 +75,21 @@ def spool(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def temporary_spools() -> Iterator[None]:
     """On leaving, remove the folders that ``spool`` newly created within, and nothing else."""
+    yield from _removing_afterwards(_SPOOLS_MADE)
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """On leaving, remove the folders that ``checkpoint`` newly created within, and nothing else."""
+    yield from _removing_afterwards(_CHECKPOINTS_MADE)
+
+
+def _removing_afterwards(record: ContextVar[list[Folder] | None]) -> Iterator[None]:
     made: list[Folder] = []
-    outer = _SPOOLS_MADE.set(made)
+    outer = record.set(made)
     try:
         yield
     finally:
-        _SPOOLS_MADE.reset(outer)
+        record.reset(outer)
         for folder in made:
             folder.remove()

@@ -1,9 +1,9 @@
-"""Output tables that change together, atomically, on plain Parquet or CSV folders.
+"""Tables that change together, atomically and part by part, on plain Parquet folders.
 
 A run writes its tables to a new edition folder and then commits by adding one small manifest,
 which names the folders that now make up each table::
 
-    root/edition-00000002-5f3a9c1e/countries/part-*.parquet
+    root/edition-00000002-5f3a9c1e/facts/part-*.parquet
     root/_commits/00000002.json
 
 Readers follow the latest manifest. A run that stops early is therefore invisible and can simply
@@ -15,39 +15,20 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstab_metrics.sources.folder import Folder
 
-FORMATS = {
-    "parquet": {"format": "parquet"},
-    # These options keep spaces, quotes and line breaks in labels intact.
-    "csv": {
-        "format": "csv",
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-    # One column of finished CSV lines, written as they are and never cut into several files.
-    "csv_lines": {
-        "format": "csv",
-        "sep": "\r",
-        "quote": "",
-        "escapeQuotes": False,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "maxRecordsPerFile": 0,
-    },
-}
-
 PART = "part"
-MOST_COMPACT_PARTS = 32
+
+# So many appended parts of one tier are merged into one of the next, until they are full.
+PARTS_PER_TIER = 8
+FULL_PART_ROWS = 2_000_000
 
 _EDITION = re.compile(r"edition-(\d{8})-[0-9a-f]{8}")
 
@@ -68,8 +49,8 @@ class Store:
         self.root = root.rstrip("/")
         self._commits = Folder(spark, f"{self.root}/_commits")
         manifest = {"number": 0, "tables": {}, "properties": {}}
-        if names := self._commits.names():
-            manifest = json.loads(self._commits.read_text(names[-1]))
+        if latest := self._latest_commit():
+            manifest = json.loads(self._commits.read_text(_manifest_name(latest)))
         self._tables = manifest["tables"]
         self.properties = manifest["properties"]
         self._begin_edition(manifest["number"] + 1)
@@ -90,39 +71,53 @@ class Store:
         parts = self._tables[table]["parts"] if table in self else {}
         return {name: f"{self.root}/{folder}" for name, folder in parts.items()}
 
+    def parts_spanning(self, table: str, keys: DataFrame) -> list[str]:
+        """The parts that may hold one of ``keys``, a single column of values; see ``append``."""
+        appended = self._tables[table].get("appended", {})
+        spans = {name: part["span"] for name, part in appended.items() if part["span"]}
+        tests = [F.bool_or(keys[0].between(*span)).alias(name) for name, span in spans.items()]
+        found = keys.agg(*tests).first().asDict() if tests else {}
+        return [name for name in self.parts(table) if found.get(name, True)]
+
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """A whole table, or the named ``parts`` of it."""
         self.require(table)
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        folders = [f for name, f in self.parts(table).items() if parts is None or name in parts]
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        stored = self.parts(table)
+        folders = [stored[name] for name in (stored if parts is None else parts) if name in stored]
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
-        return self.spark.read.load(folders, schema=schema, **FORMATS[entry["format"]])
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def append(self, table: str, rows: DataFrame, keep_compact: bool = False) -> None:
-        """Add ``rows`` to a table as a new part.
+    def append(self, table: str, rows: DataFrame, key: str | None = None) -> None:
+        """Add ``rows`` to a table as a new part, noting the span of its numbers or texts ``key``.
 
-        With ``keep_compact``, for a table that every run reads, many parts are rewritten as one.
+        Small parts are merged tier by tier. Their number thus grows with the logarithm of the
+        number of appends, and so does the number of times that a row is rewritten.
         """
-        if keep_compact and len(self.parts(table)) >= MOST_COMPACT_PARTS:
-            self.replace(table, self.read(table).unionByName(rows).hint("rebalance"))
-        else:
-            folder = self._write(table, rows, "parquet")
-            self._entry(table, rows, "parquet")[self._edition] = folder
-
-    def replace(
-        self, table: str, rows: DataFrame, file_format: str = "parquet", by: str | None = None
-    ) -> str:
-        """Make ``rows`` a table's whole content, in subfolders ``by`` a column if one is named.
-
-        Returns the folder that was written.
-        """
-        folder = self._write(table, rows, file_format, by)
-        parts = self._entry(table, rows, file_format)
-        parts.clear()
-        parts[self._edition] = folder
+        entry = self._entry(table, rows)
+        appended = entry.setdefault("appended", {})
+        tier, merged = 0, []
+        while len(peers := _open_parts(appended, tier)) + 1 >= PARTS_PER_TIER:
+            tier, merged = tier + 1, merged + peers
+        if merged:
+            rows = self.read(table, merged).unionByName(rows).hint("rebalance")
+
+        found = Observation()
+        span = [F.min(key).alias("low"), F.max(key).alias("high")] if key else []
+        folder = self._write(table, rows.observe(found, F.count("*").alias("rows"), *span))
+        for name in merged:
+            del entry["parts"][name], appended[name]
+        if count := found.get["rows"]:
+            bounds = [found.get["low"], found.get["high"]] if key else None
+            entry["parts"][self._edition] = folder
+            appended[self._edition] = {"tier": tier, "rows": count, "span": bounds}
+
+    def replace(self, table: str, rows: DataFrame) -> str:
+        """Make ``rows`` a table's whole content. Returns the folder that was written."""
+        folder = self._write(table, rows)
+        self._entry(table, rows).update(parts={self._edition: folder}, appended={})
         return f"{self.root}/{folder}"
 
     def replace_parts(self, table: str, rows: DataFrame, replaced: Collection[str]) -> None:
@@ -130,25 +125,20 @@ class Store:
 
         Part names become folder names, so keep them to letters, digits, ``-`` and ``_``.
         """
-        folder = self._write(table, rows, "parquet", PART)
-        parts = self._entry(table, rows.drop(PART), "parquet")
+        folder = self._write(table, rows, PART)
+        parts = self._entry(table, rows.drop(PART))["parts"]
         for name in replaced:
             parts.pop(name, None)
         for written in Folder(self.spark, f"{self.root}/{folder}").names():
             parts[written.removeprefix(f"{PART}=")] = f"{folder}/{written}"
 
-    def clear(self) -> None:
-        """Start the next edition without any of the earlier tables. Their files stay."""
-        self._tables.clear()
-        self.properties.clear()
-
     def commit(self) -> None:
         """Make all writes since the store was opened, or last committed, visible at once."""
         if not self._written:
             return
         manifest = {"number": self._number, "tables": self._tables, "properties": self.properties}
         try:
-            self._commits.create_text(f"{self._number:08d}.json", json.dumps(manifest))
+            self._commits.create_text(_manifest_name(self._number), json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.root} has changed; run the job again") from error
         self._begin_edition(self._number + 1)
@@ -161,18 +151,38 @@ class Store:
         finished = (found[0] for found in editions if int(found[1]) < self._number)
         return [f"{self.root}/{name}" for name in finished if name not in used]
 
+    def _latest_commit(self) -> int:
+        """Commits are numbered from 1 without gaps, so a few probes find the last of any number."""
+
+        def is_missing(number: int) -> bool:
+            return not self._commits.has(_manifest_name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _begin_edition(self, number: int) -> None:
         self._number = number
         self._written = False
         self._edition = f"edition-{number:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _entry(self, table: str, rows: DataFrame, file_format: str) -> dict[str, str]:
+    def _entry(self, table: str, rows: DataFrame) -> dict:
         entry = self._tables.setdefault(table, {"parts": {}})
-        entry.update(schema=rows.schema.jsonValue(), format=file_format)
-        return entry["parts"]
+        entry["schema"] = rows.schema.jsonValue()
+        return entry
 
-    def _write(self, table: str, rows: DataFrame, file_format: str, by: str | None = None) -> str:
+    def _write(self, table: str, rows: DataFrame, by: str | None = None) -> str:
         folder = f"{self._edition}/{table}"
-        rows.write.save(f"{self.root}/{folder}", partitionBy=by, **FORMATS[file_format])
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=by)
         self._written = True
         return folder
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
+def _open_parts(appended: dict[str, dict], tier: int) -> list[str]:
+    parts = appended.items()
+    return [name for name, part in parts if part["tier"] == tier and part["rows"] < FULL_PART_ROWS]

@@ -1,4 +1,4 @@
-"""The four Parquet tables of a data folder, each stored as ``NAME.parquet``."""
+"""The Parquet tables of a data folder, each stored as ``NAME.parquet``."""
 
 from __future__ import annotations
 
@@ -27,6 +27,11 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "export_lines", EXPORT_LINES)
 
 
+def edited_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw text of exports edited by hand, in which a record may span several lines."""
+    return _read(spark, data_dir, "edited_export_lines", EXPORT_LINES)
+
+
 def billing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table, one row per billed amount."""
     return _read(spark, data_dir, "billing_facts", BILLING_FACTS)

@@ -1,4 +1,4 @@
-"""The queries restated in DuckDB's SQL, over views named after the four tables.
+"""The queries restated in DuckDB's SQL, over views named after the tables.
 
 The statements share no code with the Spark jobs, so the tests use them as a second opinion.
 Each lies in the ``sql`` folder beside the job that it describes. ``${name}`` stands for another

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from crosstab_metrics.settings import changed_settings
+from crosstab_metrics.sources.folder import Folder
+from crosstab_metrics.sources.scratch import temporary_checkpoints, temporary_spools
 
 
 def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -25,21 +28,40 @@ def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReade
     )
 
 
+def files_of_batch(spark: SparkSession, root: str, number: int) -> DataFrame:
+    """The ``path`` of each file in a batch of a stream without state, from the stream's own log.
+
+    An empty file gives no rows, so the batch itself does not show it.
+    """
+    log = f"{root}/_stream/sources/0"
+    name = str(number) if Folder(spark, log).has(str(number)) else f"{number}.compact"
+    entries = spark.read.schema("path string, batchId long").json(f"{log}/{name}")
+    return entries.where(F.col("batchId") == number).select("path")
+
+
 def start_batches(
     stream: DataFrame,
     root: str,
     output_mode: str,
-    write: Callable[[DataFrame], object],
+    write: Callable[[DataFrame, int], object],
     every: str | None,
     settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
-    """Pass each batch to ``write``: at an interval, or without one until the input is used up."""
+    """Pass each batch and its number to ``write``, and clear away the scratch data that it made.
+
+    The stream runs at the interval ``every``, or without one until the input is used up.
+    """
+
+    def write_and_tidy(batch: DataFrame, number: int) -> None:
+        with temporary_spools(), temporary_checkpoints():
+            write(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with changed_settings(stream.sparkSession, settings or {}):
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{root}/_stream")
-            .foreachBatch(lambda batch, _: write(batch))
+            .foreachBatch(write_and_tidy)
             .trigger(**trigger)
             .start()
         )

@@ -13,39 +13,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosstab_metrics.columns import CELL
 from crosstab_metrics.operators.concurrency import side_by_side
-from crosstab_metrics.operators.joins import join_on
-from crosstab_metrics.operators.upsert import calendar_part, upsert
-from crosstab_metrics.plans.master.corrections import winning_correction
+from crosstab_metrics.operators.joins import Lookup
+from crosstab_metrics.operators.upsert import upsert
+from crosstab_metrics.plans.master.corrections import cell_part, winning_correction
 from crosstab_metrics.sources.scratch import checkpoint_and_measure
 from crosstab_metrics.sources.store import Store
 from crosstab_metrics.streaming.batches import start_batches
 
 
 def stream_latest_corrections(
-    corrections: DataFrame, root: str, *, every: str | None = None, part_by: str = "year"
+    corrections: DataFrame,
+    root: str,
+    *,
+    every: str | None = None,
+    part_by: str = "quarter",
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Keep the table ``cells`` at each cell's winning correction and its number of corrections.
 
     A withdrawn cell keeps its row, so that an older correction cannot revive it. The table is
-    stored in parts by month, quarter or year of billing date, as chosen at the first start.
+    stored in parts by month, quarter or year of billing date and by ``buckets`` of series, as
+    chosen at the first start. A batch reads and rewrites only the parts that its cells are in.
     """
-    return start_batches(
-        corrections, root, "append", lambda batch: _merge_batch(root, batch, part_by), every
-    )
+
+    def merge(batch: DataFrame, _: int) -> None:
+        store = Store(batch.sparkSession, root)
+        if "cells" not in store:
+            store.properties.update(part_by=part_by, buckets=buckets)
+        _merge_batch(store, batch)
+
+    return start_batches(corrections, root, "append", merge, every)
 
 
-def _merge_batch(root: str, batch: DataFrame, part_by: str) -> None:
-    store = Store(batch.sparkSession, root)
-    part = calendar_part("date", store.properties.setdefault("part_by", part_by))
-    unseen = batch.distinct()
+def _merge_batch(store: Store, batch: DataFrame) -> None:
+    part, unseen = cell_part(store), batch.distinct()
     if "seen" in store:
-        unseen = unseen.join(store.read("seen"), "correction_id", "left_anti")
+        seen = store.read("seen", store.parts_spanning("seen", batch.select("correction_id")))
+        unseen = unseen.join(seen, "correction_id", "left_anti")
     new, found = checkpoint_and_measure(unseen, parts=F.collect_set(part))
 
     contenders = new.withColumn("corrections", F.lit(1))
     if "cells" in store:
         stored = store.read("cells", found["parts"]).drop("withdrawn")
-        affected = join_on(stored, new.select(*CELL).distinct(), CELL, "left_semi")
+        affected = Lookup(new.select(*CELL).distinct(), CELL).matching(stored)
         contenders = contenders.unionByName(affected)
     winners = contenders.groupBy(*CELL).agg(
         winning_correction().alias("winner"), F.sum("corrections").alias("corrections")
@@ -61,6 +71,6 @@ def _merge_batch(root: str, batch: DataFrame, part_by: str) -> None:
     side_by_side(
         store.spark,
         lambda: upsert(store, "cells", cells, CELL, part),
-        lambda: store.append("seen", new.select("correction_id"), keep_compact=True),
+        lambda: store.append("seen", new.select("correction_id"), key="correction_id"),
     )
     store.commit()

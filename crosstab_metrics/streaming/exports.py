@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.plans.master.loads import load_new_exports
-from crosstab_metrics.sources.csv_files import Identify, by_path, number_lines, with_origin
-from crosstab_metrics.sources.scratch import temporary_spools
-from crosstab_metrics.streaming.batches import arriving_files, start_batches
+from crosstab_metrics.sources.csv_files import Identify, by_path, export_files, with_origin
+from crosstab_metrics.streaming.batches import arriving_files, files_of_batch, start_batches
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -26,14 +25,13 @@ def stream_exports(
 ) -> StreamingQuery:
     """Validate each file that arrives under ``inbox`` and append its facts to the store.
 
-    A faulty file goes to the quarantine and does not stop the stream. The store's ledger keeps a
-    batch that is delivered again from being loaded twice.
+    A faulty or empty file goes to the quarantine and does not stop the stream. The store's ledger
+    keeps a batch that is delivered again from being loaded twice.
     """
 
-    @temporary_spools()
-    def load(batch: DataFrame) -> None:
-        lines = number_lines(batch, identify)
-        load_new_exports(root, lines, lines.select("export_id"), layout)
+    def load(batch: DataFrame, number: int) -> None:
+        files = export_files(batch, files_of_batch(batch.sparkSession, root, number), identify)
+        load_new_exports(root, files.lines, files.listed, layout)
 
     arrivals = with_origin(arriving_files(spark, files_per_batch).text(inbox))
     # Left alone, Spark looks up a batch's files with one task per file.

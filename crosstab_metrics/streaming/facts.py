@@ -62,7 +62,7 @@ def stream_market_months(
         F.sum(F.when(is_late, F.col("value")).otherwise(0.0)).alias("late_billings"),
     )
 
-    def write(changed: DataFrame) -> None:
+    def write(changed: DataFrame, _: int) -> None:
         store = Store(changed.sparkSession, root)
         upsert(store, "months", changed, ["period", "month"], calendar_part("month", "year"))
         store.commit()
@@ -74,7 +74,7 @@ def stream_market_months(
 def _publish_whole(
     result: DataFrame, root: str, table: str, every: str | None, state_partitions: int | None
 ) -> StreamingQuery:
-    def write(rows: DataFrame) -> None:
+    def write(rows: DataFrame, _: int) -> None:
         store = Store(rows.sparkSession, root)
         store.replace(table, rows)
         store.commit()

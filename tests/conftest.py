@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from crosstab_metrics.cli import QUERIES
 from crosstab_metrics.session import build_session
 from crosstab_metrics.settings import (
     CHUNK_LINES,
@@ -12,6 +13,7 @@ from crosstab_metrics.settings import (
     changed_settings,
 )
 from tests.awkward_tables import awkward_contents, write_tables
+from tests.helpers import line_rows
 
 # Limits so low that a few rows are split, salted and narrowed as billions would be.
 TINY_LIMITS = {
@@ -66,3 +68,20 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def query(spark, tmp_path):
+    """Runs a query, by name, on a data folder of the given rows and export texts."""
+
+    def run(name: str, facts=(), corrections=(), exports=None, deliveries=()):
+        contents = {
+            "billing_facts": facts,
+            "fact_corrections": corrections,
+            "export_lines": line_rows(exports or {}),
+            "edited_export_lines": line_rows(exports or {}),
+            "export_files": deliveries,
+        }
+        return QUERIES[name](spark, write_tables(tmp_path, contents))
+
+    return run

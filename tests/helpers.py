@@ -22,6 +22,7 @@ from crosstab_metrics.sources.store import Store
 TABLES = {
     "export_files": tables.EXPORT_FILES,
     "export_lines": tables.EXPORT_LINES,
+    "edited_export_lines": tables.EXPORT_LINES,
     "billing_facts": tables.BILLING_FACTS,
     "fact_corrections": tables.FACT_CORRECTIONS,
 }
@@ -40,14 +41,18 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
-def lines_of(spark: SparkSession, exports: Mapping[int, str]) -> DataFrame:
+def line_rows(exports: Mapping[int, str]) -> list[tuple]:
     """The lines of CSV texts by export id, with gaps in their numbers and in reverse order."""
     rows = [
         (export_id, 2 * number + 5, line)
         for export_id, text in exports.items()
         for number, line in enumerate(text.split("\n"))
     ]
-    return frame(spark, reversed(rows), tables.EXPORT_LINES)
+    return rows[::-1]
+
+
+def lines_of(spark: SparkSession, exports: Mapping[int, str]) -> DataFrame:
+    return frame(spark, line_rows(exports), tables.EXPORT_LINES)
 
 
 def fact(
@@ -144,6 +149,19 @@ def write_files(folder: Path, texts: Mapping[str, str]) -> str:
     return str(folder)
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Afterwards, the rows that the jobs within ``read`` from files and that they ``shuffled``."""
+    context = spark.sparkContext._jsc.sc()
+    first, totals = context.dagScheduler().nextStageId(), {"read": 0, "shuffled": 0}
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        totals["read"] += stage.inputRecords()
+        totals["shuffled"] += stage.shuffleWriteRecords()
+
+
 @contextmanager
 def stop_before_commit() -> Iterator[None]:
     """Expect the job within to die when all its files are written but not yet committed."""

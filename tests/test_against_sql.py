@@ -20,6 +20,7 @@ ESTIMATES = {
     "forecast_accuracy",
     "forecast_series",
     "impute_missing_amounts",
+    "parse_edited_dates",
     "parse_free_form_dates",
     "seasonal_clusters",
     "understated_billings",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from crosstab_metrics.columns import LABELS
 from crosstab_metrics.functions.free_dates import parse_free_form_date
 from crosstab_metrics.plans.audit.deliveries import duplicate_exports
@@ -16,6 +18,7 @@ from crosstab_metrics.plans.exports.salvage import salvage_exports
 from crosstab_metrics.plans.exports.timeline import carry_amounts_forward, free_form_dates
 from crosstab_metrics.plans.exports.validation import check_exports, verdicts
 from crosstab_metrics.sources.csv_files import by_number
+from crosstab_metrics.sources.multiline import join_quoted_lines
 from tests.helpers import assert_rows, at, deliveries_of, fact, facts_of, lines_of, write_files
 from tests.samples import BLANKS, GOLDEN, export
 
@@ -58,19 +61,16 @@ def test_another_layout(spark):
     )
 
 
-def test_quoted_cells_may_span_lines_if_the_layout_says_so(spark, any_limits):
+def test_quoted_cells_may_span_the_lines_of_a_table(spark, any_limits):
     body = ['2016-01-01,"a\n\n""b"",\nc",1,2', '2016-01-01,a stray 5" quote,3']
     texts = {1: export(*body, labels='"A\nB - P","C - Q\nR"'), 2: export('2016-01-01,",4')}
-    facts = build_facts(check_exports(lines_of(spark, texts), Layout(multiline_cells=True)))
+    checked = check_exports(join_quoted_lines(lines_of(spark, texts)))
     assert_rows(
-        facts.select("export_id", "record_no", "segment", "period", "value"),
-        [
-            (1, 7, "A\nB", "P", 1),
-            (1, 7, "C", "Q\nR", 2),
-            (1, 8, "A\nB", "P", 3),
-            (2, 7, "A", "P", 4),
-        ],
+        build_facts(checked).select("export_id", "record_no", "segment", "period", "value"),
+        [(1, 7, "A\nB", "P", 1), (1, 7, "C", "Q\nR", 2), (1, 8, "A\nB", "P", 3)],
     )
+    reasons = verdicts(checked).select("export_id", "reasons")
+    assert_rows(reasons, [(1, []), (2, ["unclosed_quote"])])
 
 
 def test_each_fault_rejects_its_own_export_only(spark):
@@ -151,6 +151,32 @@ def test_free_form_dates_tell_how_each_cell_was_read(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("window", "years"),
+    [
+        ((), [2068, 2069, 2070, 1999]),
+        ((1969,), [2068, 1969, 1970, 1999]),
+        ((2000,), [2068, 2069, 2070, 2099]),
+    ],
+)
+def test_a_date_is_standard_only_if_the_master_table_gets_the_same(spark, window, years):
+    text = export(*(f"1-Jan-{year % 100}" for year in years))
+    found = free_form_dates(open_exports(lines_of(spark, {1: text})), *window)
+    assert_rows(
+        found.select("date", "status"),
+        [(at(f"{year}-01-01"), "standard" if year > 2000 else "conflicting") for year in years],
+    )
+
+
+def test_dates_of_edited_exports_are_found_past_cells_that_span_lines(query):
+    text = export('"March 4, 2016","see\n2016-09-09,below"', "2016Q2", "someday")
+    assert_rows(
+        query("parse_edited_dates", exports={1: text}).select("record_no", "date", "status"),
+        [(7, at("2016-03-04"), "free_form"), (8, at("2016-04-01"), "free_form")]
+        + [(9, None, "unreadable")],
+    )
+
+
 def test_copies_may_differ_in_preamble_and_blank_lines_but_not_in_order(spark):
     texts = {
         1: export("x", "y"),

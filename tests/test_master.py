@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crosstab_metrics.operators.moments import MOMENT_STATISTICS
 from crosstab_metrics.plans.master import corrections, loads, statistics, totals
 from crosstab_metrics.plans.report.results import segment_statistics
+from crosstab_metrics.settings import MAX_BROADCAST_BYTES, changed_settings
 from crosstab_metrics.sources import tables
 from crosstab_metrics.sources.store import Store
 from crosstab_metrics.sql import statement
@@ -20,6 +21,7 @@ from tests.helpers import (
     fact,
     facts_of,
     lines_of,
+    measured,
     stop_before_commit,
 )
 from tests.samples import export
@@ -105,9 +107,9 @@ def test_totals_follow_corrections_without_drift(spark, tmp_path):
     ]
     totals.start_totals(root, facts)
     with stop_before_commit():
-        totals.refresh_totals(root, facts, corrections_of(spark, first))
+        totals.refresh_totals(root, corrections_of(spark, first))
     for batch in (first, second, first + second):
-        store = totals.refresh_totals(root, facts, corrections_of(spark, batch))
+        store = totals.refresh_totals(root, corrections_of(spark, batch))
     assert_rows(
         totals.movements(store),
         [
@@ -119,11 +121,58 @@ def test_totals_follow_corrections_without_drift(spark, tmp_path):
     )
 
 
-def test_statistics_take_each_quarter_once_in_any_order(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("ansi", [True, False])
+def test_totals_keep_amounts_of_any_size(spark, tmp_path, ansi):
+    amounts = {"AT": 1e27, "BE": 4e-13, "CH": -1.7e308, "DK": 5e-324, "ES": 0.0}
+    loaded = [fact(value, type=None, subtype=country) for country, value in amounts.items()]
+    loaded.append(fact(5, None, type=None, subtype="AT"))
+    issued = corrections_of(spark, [correction(1, 1e-3, "2017-01-01", type=None, subtype="AT")])
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        totals.start_totals(str(tmp_path), facts_of(spark, loaded))
+        moved = totals.movements(totals.refresh_totals(str(tmp_path), issued)).collect()
+    assert {row.label: row.billings_before for row in moved} == amounts
+    assert {row.label: row.billings for row in moved} == amounts | {"AT": 5.001}
+
+
+def test_one_correction_reads_and_rewrites_one_small_part(spark, tmp_path):
+    days = ("2016-01-01", "2016-04-01")
+    facts = facts_of(spark, [fact(1, day, source_id=n) for n in range(2000) for day in days])
+    issued = corrections_of(spark, [correction(1, 9.0, "2017-01-01")])
+    before = corrections.create_master(str(tmp_path / "master"), facts, buckets=8).parts("facts")
+    totals.start_totals(str(tmp_path / "totals"), facts, buckets=8)
+    with measured(spark) as merging:
+        after = corrections.merge_corrections(str(tmp_path / "master"), issued).parts("facts")
+    with measured(spark) as refreshing:
+        store = totals.refresh_totals(str(tmp_path / "totals"), issued)
+    assert len(before) == 16 and len(after.items() - before.items()) == 1
+    assert 0 < merging["read"] < 400 and 0 < refreshing["read"] < 400
+    assert_rows(store.read("totals").select("billings"), [(4008,), (4008,)])
+
+
+def test_untouched_facts_are_not_shuffled_when_changes_outgrow_a_broadcast(spark, tmp_path):
+    facts = facts_of(spark, [fact(1, source_id=n) for n in range(20_000)])
+    issued = [correction(n, 2.0, "2017-01-01", source_id=n) for n in range(0, 20_000, 100)]
+    corrections.create_master(str(tmp_path), facts)
+    limits = {MAX_BROADCAST_BYTES.key: 1000, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
+    with changed_settings(spark, limits), measured(spark) as work:
+        store = corrections.merge_corrections(str(tmp_path), corrections_of(spark, issued))
+    assert work["shuffled"] < 4000
+    assert_rows(store.read("facts").groupBy("value").count(), [(1, 19_800), (2, 200)])
+
+
+def test_new_facts_of_a_known_quarter_count_and_a_repeated_batch_does_not(spark, tmp_path):
+    batches = {"a": fact(1, loaded_at="2016-01-05"), "b": fact(100, loaded_at="2016-03-05")}
+    for name in "abab":
+        store = statistics.add_batch(str(tmp_path), name, facts_of(spark, [batches[name]]))
+    assert_rows(statistics.editions(store).select("count", "mean", "var"), [(2, 50.5, 4900.5)])
+
+
+def test_statistics_take_each_batch_once_in_any_order(spark, awkward_dir, tmp_path):
     facts = tables.billing_facts(spark, awkward_dir)
-    for batch in ("year(loaded_at) > 2015", "year(loaded_at) < 2015", "true"):
-        store = statistics.add_quarters(str(tmp_path), facts.where(batch))
-    editions = store.read("editions").where("load_quarter < '2017-01-01'").groupBy("segment")
+    late, early = "year(loaded_at) > 2015", "year(loaded_at) <= 2015"
+    for batch in (late, f"{early} AND source_id = 1", late, f"{early} AND source_id != 1"):
+        store = statistics.add_batch(str(tmp_path), batch, facts.where(batch))
+    editions = statistics.editions(store).where("load_quarter < '2017-01-01'").groupBy("segment")
     in_one_go = segment_statistics(facts.where("year(loaded_at) < 2017"))
     assert_rows(
         editions.agg(*(F.max_by(name, "load_quarter") for name in MOMENT_STATISTICS)),

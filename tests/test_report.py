@@ -12,7 +12,7 @@ from crosstab_metrics.plans.report.publish import listed_totals, read_export_rep
 from crosstab_metrics.plans.report.results import billings_by_country, billings_by_period
 from crosstab_metrics.plans.report.rules import Rules
 from crosstab_metrics.sources.csv_files import by_number
-from crosstab_metrics.sources.store import Store
+from crosstab_metrics.sources.publication import Published
 from tests.helpers import assert_rows, fact, facts_of, rows_of, write_files
 from tests.samples import BLANKS, GOLDEN, GOLDEN_COUNTRIES, GOLDEN_PERIODS, GOLDEN_SEGMENTS, export
 
@@ -26,17 +26,17 @@ def assert_golden(report) -> None:
     assert_rows(report.segments, GOLDEN_SEGMENTS, tolerance=1e-6)
 
 
-def csv_lines(store: Store, table: str) -> list[str]:
-    (folder,) = store.parts(table).values()
-    return "".join(file.read_text() for file in sorted(Path(folder).glob("*.csv"))).splitlines()
+def csv_lines(published: Published, table: str) -> list[str]:
+    files = sorted(Path(published.path(table)).glob("*.csv"))
+    return "".join(file.read_text() for file in files).splitlines()
 
 
 def test_the_report_leaves_out_and_lists_faulty_exports(spark, tmp_path):
     source = write_files(tmp_path / "in", {"golden.csv": GOLDEN, "faulty.csv": FAULTY})
-    store = run_report(spark, source, str(tmp_path / "out"))
-    assert_golden(read_report(store))
+    published = run_report(spark, source, str(tmp_path / "out"))
+    assert_golden(read_report(published))
     assert_rows(
-        store.read("rejected").select("export_id", "reasons"),
+        published.read("rejected").select("export_id", "reasons"),
         [(f"file:{source}/faulty.csv", ["bad_dates"])],
     )
 
@@ -49,27 +49,27 @@ def test_a_strict_run_that_fails_leaves_the_earlier_report(spark, tmp_path, caps
     assert main(["report", source, destination, "--strict"]) == 1
     assert "faulty.csv: bad_dates" in capsys.readouterr().err
 
-    store = Store(spark, destination)
-    assert_golden(read_report(store))
-    assert csv_lines(store, "countries") == [
+    published = Published(spark, destination)
+    assert_golden(read_report(published))
+    assert csv_lines(published, "countries") == [
         "Countries,Billings,Display",
         "DE,64.5,€ 64.50",
         "FR,15.0,€ 15.00",
         "UK North,150.0,€ 150.00",
     ]
-    assert csv_lines(store, "periods")[0] == "Period,Billings,Display"
+    assert csv_lines(published, "periods")[0] == "Period,Billings,Display"
     headings = "Segment,count,mean,min,25%,50%,75%,max,sem,var,std,skew,kurt"
-    assert csv_lines(store, "segments")[0] == headings
+    assert csv_lines(published, "segments")[0] == headings
 
 
 def test_each_export_gets_a_report_that_can_be_read_alone(spark, tmp_path):
     source = write_files(tmp_path / "in", {"1.csv": GOLDEN, "2.csv": BLANKS, "3.csv": FAULTY})
     run_export_reports(spark, source, str(tmp_path / "out"), identify=by_number)
-    store = Store(spark, str(tmp_path / "out"))
-    assert_golden(read_export_report(store, 1))
-    assert_rows(read_export_report(store, 2).periods, [("P1", 2, "€ 2.00")])
-    assert_rows(read_export_report(store, 3).countries, [])
-    assert_rows(store.read("rejected").select("export_id"), [(3,)])
+    published = Published(spark, str(tmp_path / "out"))
+    assert_golden(read_export_report(published, 1))
+    assert_rows(read_export_report(published, 2).periods, [("P1", 2, "€ 2.00")])
+    assert_rows(read_export_report(published, 3).countries, [])
+    assert_rows(published.read("rejected").select("export_id"), [(3,)])
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -79,7 +79,7 @@ def test_publishing_replaces_the_report_and_keeps_labels_intact(spark, tmp_path,
     facts = facts_of(spark, [fact(1234.5, period=period, subtype=None) for period in periods])
     publish_report(facts, str(tmp_path), file_format=file_format)
     assert_rows(
-        listed_totals(read_report(Store(spark, str(tmp_path)))),
+        listed_totals(read_report(Published(spark, str(tmp_path)))),
         [("period", p, n, 1234.5, "€ 1,234.50") for n, p in enumerate(sorted(periods), 1)],
     )
 
@@ -107,5 +107,5 @@ def test_queries_can_be_listed_and_run_from_the_command_line(spark, awkward_dir,
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     assert main(["query", "billings_by_period", awkward_dir, str(tmp_path)]) == 0
-    written = Store(spark, str(tmp_path)).read("billings_by_period")
+    written = Published(spark, str(tmp_path)).read("billings_by_period")
     assert_rows(written, QUERIES["billings_by_period"](spark, awkward_dir))

@@ -14,7 +14,7 @@ from crosstab_metrics.plans.exports.records import export_grid, open_exports
 from crosstab_metrics.settings import changed_settings
 from crosstab_metrics.sources import scratch
 from crosstab_metrics.sources.csv_files import by_number, read_export_files
-from crosstab_metrics.sources.store import ConcurrentCommitError, Store
+from crosstab_metrics.sources.store import PARTS_PER_TIER, ConcurrentCommitError, Store
 from tests.helpers import assert_rows, evaluate, frame, write_files
 
 
@@ -77,13 +77,26 @@ def test_the_slower_of_two_writers_fails_and_nothing_is_deleted(spark, tmp_path)
     assert abandoned.exists() and (tmp_path / "notes.txt").exists()
 
 
-def test_a_table_that_every_run_reads_stays_compact(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("crosstab_metrics.sources.store.MOST_COMPACT_PARTS", 2)
-    store = Store(spark, str(tmp_path))
+def test_a_hundred_appends_leave_few_parts_and_a_late_key_needs_one(spark, tmp_path):
+    for number in range(100):
+        store = Store(spark, str(tmp_path))
+        store.append("ids", spark.range(number, number + 1, numPartitions=1), key="id")
+        store.commit()
+        assert len(store.parts("ids")) <= 2 * PARTS_PER_TIER
+    assert_rows(store.read("ids"), spark.range(100))
+    late_and_new = spark.range(70, 200, 100)
+    assert_rows(store.read("ids", store.parts_spanning("ids", late_and_new)), spark.range(64, 72))
+
+
+def test_full_parts_are_never_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crosstab_metrics.sources.store.PARTS_PER_TIER", 2)
+    monkeypatch.setattr("crosstab_metrics.sources.store.FULL_PART_ROWS", 2)
+    store, seen = Store(spark, str(tmp_path)), []
     for number in range(5):
-        store.append("ids", spark.range(number, number + 1), keep_compact=True)
+        store.append("ids", spark.range(number, number + 1))
         store.commit()
-        assert len(store.parts("ids")) <= 2
+        seen.append(store.parts("ids"))
+    assert list(map(len, seen)) == [1, 1, 2, 2, 3] and seen[1].items() <= seen[4].items()
     assert_rows(store.read("ids"), spark.range(5))
 
 

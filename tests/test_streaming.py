@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from crosstab_metrics.operators.moments import MOMENT_STATISTICS
 from crosstab_metrics.plans.report.results import segment_statistics
+from crosstab_metrics.settings import changed_settings
 from crosstab_metrics.sources import tables
 from crosstab_metrics.sources.csv_files import by_number
+from crosstab_metrics.sources.scratch import shared_folder
 from crosstab_metrics.sources.store import Store
 from crosstab_metrics.sql import statement
 from crosstab_metrics.streaming import facts as streams
@@ -82,6 +85,20 @@ def test_exports(spark, tmp_path):
     assert_rows(store.read("quarantine").select("export_id", "reasons"), [(2, ["bad_dates"])])
 
 
+def test_empty_files_are_quarantined_and_batches_leave_no_scratch_data(spark, tmp_path):
+    texts = {"a ü.csv": "", "b 100%.csv": export(',"two\nlines",1'), "c.csv": ""}
+    inbox, root = write_files(tmp_path / "in", texts), str(tmp_path / "out")
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    with changed_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": 2}):
+        stream_exports(spark, inbox, root, files_per_batch=1).awaitTermination()
+    assert set(shared.rglob("part-*")) <= before
+    store = Store(spark, root)
+    assert_rows(store.read("facts").select("value"), [(1,)])
+    assert_rows(store.read("ledger").select("records"), [(0,), (8,), (0,)])
+    assert store.read("quarantine").count() == 2
+
+
 def test_report_totals(spark, awkward_dir, tmp_path):
     facts = tables.billing_facts(spark, awkward_dir)
     store = streamed(streams.stream_report_totals, *halves(facts), tmp_path)
