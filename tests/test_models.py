@@ -162,7 +162,7 @@ def test_each_way_of_estimating_and_the_resulting_understatement(spark):
         [
             (9, "DE", 40, "siblings"),
             (10, "IT", 5, "flat_fee"),
-            (9, "SE", credit, "neighbours"),
+            (9, "SE", -3, "neighbours"),
             (11, "SE", credit, "level"),
             *((record_no, "ES", None, "no_history") for record_no in range(7, 12)),
         ],
