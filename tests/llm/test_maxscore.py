@@ -83,7 +83,7 @@ def test_blocks_and_shards_merge_to_the_exact_result(spark):
 def test_odd_vectors(spark):
     sound = [(1, [1.0, -0.01]), (1, [1.0, -0.01]), (2, [0.5]), (3, []), (4, [-1.0] * 50_000)]
     unusable = [(5, None), (6, [1.0, None]), (7, [nan]), (8, [-inf]), (None, [9.0])]
-    dense = frame(spark, sound + unusable, "key long, terms array<float>").withColumn("id", F.lit(0))
+    dense = frame(spark, sound + unusable, "key long, terms array<float>")
     table = quantized(dense, "key", "terms", 4).withColumns({"shard": F.lit(1), "rank": F.lit(1)})
     found = top_k(table.where("id = 1"), table, 20, skip_same_id=True)
     assert_rows(found, [(1, 1, 2, 8), (1, 2, 3, 0), (1, 3, 4, -12)])

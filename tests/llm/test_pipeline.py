@@ -26,7 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = {n: prose(n, 80) + " you utter moron" * (n % 10 == 0) for n in range(100, 300)}
     texts |= {301: texts[101], 302: texts[102].upper() + " indeed", 303: "Mail me@example.com now"}
     documents = [(n, text, "en", "a", len(text)) for n, text in texts.items()] + ODD_ROWS
-    stages = run_stages(spark, tmp_path, documents, [(n, int(n % 10 == 0)) for n in range(100, 250)])
+    labels = [(n, int(n % 10 == 0)) for n in range(100, 250)]
+    stages = run_stages(spark, tmp_path, documents, labels)
 
     ids = {name: set(rows.doc_id.dropna()) for name, rows in stages.items() if name != "packing"}
     everything = {row[0] for row in documents} - {None}

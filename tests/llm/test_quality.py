@@ -66,7 +66,8 @@ def test_the_true_risk_stays_within_the_guarantee_in_every_stratum(spark):
     chance, good = np.random.default_rng(2), np.arange(80_000) < 40_000
     shares = {rule: chance.uniform(np.where(good, 0, 0.5), 1) for rule in ("a", "b")}
     labelled = pd.DataFrame({"stratum": np.arange(80_000) % 40, "good": good, **shares})
-    rows = frame(spark, labelled.itertuples(False), "stratum long, good boolean, a double, b double")
+    schema = "stratum long, good boolean, a double, b double"
+    rows = frame(spark, labelled.itertuples(index=False), schema)
     cutoffs = choose_cutoffs(rows, ["a", "b"], Guarantee(0.1, 0.95)).toPandas()
     risks = 1 - (cutoffs.cutoff / STEPS).groupby(cutoffs.stratum).prod()
     assert len(risks) == 40 and risks.max() <= 0.1 and risks.mean() > 0.04
@@ -83,9 +84,8 @@ def test_a_stratum_gets_cutoffs_only_with_enough_labels(spark):
         report.verdicts.where("NOT kept").select("doc_id", "failed_rules"),
         [(n, [("capitals", "symbols")[n % 10]]) for n in range(800) if n % 10 < 2],
     )
-    assert_rows(
-        report.cutoffs.drop("cutoff"), [(None, rule, 560, 0, 70) for rule in ("capitals", "symbols")]
-    )
+    evidence = [(None, rule, 560, 0, 70) for rule in ("capitals", "symbols")]
+    assert_rows(report.cutoffs.drop("cutoff"), evidence)
 
 
 def test_the_sample_corpus(spark, data_root):

@@ -12,7 +12,7 @@ from tests.helpers import assert_rows, frame
 from tests.llm.corpora import LONG_TEXT, documents_of, odd_documents, prose, sample_table
 
 LABELS = "doc_id long, toxic int"
-NEUTRAL = pa.array([f"My neighbour is {term}." for term in ("gay", "straight", "muslim", "atheist")])
+NEUTRAL = pa.array([f"My friend is {term}." for term in ("gay", "straight", "muslim", "atheist")])
 
 
 @pytest.fixture(scope="module")
