@@ -13,7 +13,7 @@ from crosstab_metrics.plans.exports.job import normalize_files
 from crosstab_metrics.plans.exports.records import multiline_grid
 from crosstab_metrics.sources.csv_files import by_number
 from crosstab_metrics.sources.tables import edited_export_lines
-from tests.helpers import assert_rows, lines_of, write_files
+from tests.helpers import assert_rows, lines_of, rows_of, write_files
 from tests.samples import export
 
 
@@ -43,7 +43,8 @@ def expected_grid(folder: str) -> list[tuple]:
 
 def test_the_sample_exports_read_as_with_a_csv_reader(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    assert_rows(multiline_grid(edited_export_lines(spark, folder)), expected_grid(folder))
+    grid = multiline_grid(edited_export_lines(spark, folder))
+    assert sorted(rows_of(grid)) == expected_grid(folder)
 
 
 def test_any_jumble_of_quotes_reads_as_with_a_csv_reader(spark, any_limits):
