@@ -5,6 +5,8 @@
    grow with the size of the bucket and not with its square. Edges are confirmed on full sets.
 3. A star misses two members that resemble each other but not its centre. So wherever the other
    members still lie in several components, each one outside the largest becomes a centre too.
+   Members that share too little with all other components together are ruled out first, which in
+   linear time clears the large buckets that templates and heavily edited copies make.
 
 The components are therefore those that comparing all pairs of each bucket would give. Comparisons
 run in tiles of bounded size, so that a huge bucket spreads over many tasks, and a tile returns
@@ -28,7 +30,7 @@ from crosstab_metrics.llm.arrays import Ragged
 from crosstab_metrics.llm.components import connected_components, renamed
 from crosstab_metrics.llm.minhash import BandedHasher, fingerprint, shingle_sets
 from crosstab_metrics.llm.rows import one_row_per_id, with_row_struct
-from crosstab_metrics.llm.tasks import id_and_text, text_slices
+from crosstab_metrics.llm.tasks import id_and_text, text_slices, with_text_columns
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.sources.scratch import spool
 
@@ -81,7 +83,10 @@ def _find(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     links = _confirm(_first_stars(members, similarity), texts, similarity)
     components = Lookup(connected_components(links), ["node"])
-    more = _confirm(_further_stars(members, components, similarity), texts, similarity)
+    others = members.where("doc_id != centre").withColumn("component", F.col("doc_id"))
+    unsettled = _in_mixed_buckets(renamed(others, "component", components))
+    unsettled = _in_mixed_buckets(_able_to_link(unsettled, texts, similarity))
+    more = _confirm(_further_stars(unsettled, similarity), texts, similarity)
     components = Lookup(connected_components(links.union(more)), ["node"])
 
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -137,28 +142,56 @@ def _first_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
     return seats.selectExpr(*columns).distinct()
 
 
-def _further_stars(members: DataFrame, components: Lookup, similarity: Similarity) -> DataFrame:
-    """Tiles in which the members outside a bucket's largest component meet all the others.
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components.
 
-    The first centres are done with. A bucket's chunks are numbered, those of the outsiders first,
-    and each chunk of outsiders forms a tile with every later chunk.
+    Each gets its bucket's ``largest`` component, the weight ``inside`` and ``outside`` that, and
+    the ``fewest`` shingles of any member.
     """
-    others = members.where("doc_id != centre").withColumn("component", F.col("doc_id"))
-    others = renamed(others, "component", components)
-    parts = others.groupBy("bucket", "component").agg(F.sum(_weight()).alias("weight"))
+    members = members.select("bucket", "doc_id", "n_shingles", "component")
+    parts = members.groupBy("bucket", "component").agg(
+        F.sum(_weight()).alias("weight"), F.min("n_shingles").alias("fewest")
+    )
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "weight").alias("largest"),
-        _chunks(F.sum("weight") - F.max("weight"), similarity).alias("outside"),
-        _chunks(F.max("weight"), similarity).alias("inside"),
+        F.max("weight").alias("inside"),
+        (F.sum("weight") - F.max("weight")).alias("outside"),
+        F.min("fewest").alias("fewest"),
     )
-    unsettled = Lookup(buckets.where("outside > 0"), ["bucket"]).join(others)
+    return Lookup(buckets.where("outside > 0"), ["bucket"]).join(members)
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members with enough shingles that also occur in another component to link with one."""
+
+    def sets_of(texts: pa.Array) -> list[list[np.ndarray]]:
+        return [[one.view(np.int64) for one in shingle_sets(texts, similarity.shingle_words)]]
 
+    documents = members.select("doc_id", "component").distinct().join(texts, "doc_id")
+    sets = spool(with_text_columns(documents, "shingles array<long>", sets_of).drop("text"), "sets")
+    held = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("many"))
+    shared = Lookup(holders.where("many").drop("many"), ["shingle"]).join(held, "semi")
+    counts = shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
+
+    least_union = F.col("n_shingles") + F.greatest(F.col("fewest") - F.col("shared"), F.lit(0))
+    within_reach = 100 * F.col("shared") >= similarity.percent * least_union
+    return spool(members.join(counts, "doc_id").where(within_reach), "buckets")
+
+
+def _further_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which the members outside a bucket's largest component meet all the others.
+
+    A bucket's chunks are numbered, those of the outsiders first, and each chunk of outsiders forms
+    a tile with every later chunk.
+    """
     is_outsider = F.col("component") != F.col("largest")
-    outside, inside, chance = F.col("outside"), F.col("inside"), F.xxhash64("doc_id")
+    outside, inside = (_chunks(F.col(side), similarity) for side in ("outside", "inside"))
+    chance = F.xxhash64("doc_id")
     chunk = F.when(is_outsider, F.pmod(chance, outside)).otherwise(outside + F.pmod(chance, inside))
     partners = F.sequence(F.lit(0), F.when(is_outsider, outside + inside).otherwise(outside) - 1)
     return (
-        unsettled.select("*", chunk.alias("chunk"), F.explode(partners).alias("partner"))
+        members.select("*", chunk.alias("chunk"), F.explode(partners).alias("partner"))
         .where("chunk != partner")
         .selectExpr(
             "xxhash64(bucket, least(chunk, partner), greatest(chunk, partner)) AS tile",

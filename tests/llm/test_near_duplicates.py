@@ -15,7 +15,7 @@ from crosstab_metrics.llm.near_duplicates import (
     find_near_duplicates,
 )
 from crosstab_metrics.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, changed_settings
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, measured
 from tests.llm.corpora import LONG_TEXT, documents_of, odd_documents, prose, words_in
 
 
@@ -64,6 +64,17 @@ def test_families_around_the_threshold_match_a_comparison_of_all_pairs(spark, ch
         assert_rows(found, compared_pair_by_pair(texts))
 
 
+def test_a_template_that_fills_buckets_costs_no_more_than_its_documents(spark):
+    def shuffled_rows(count: int) -> int:
+        texts = [f"{prose(0, 84)} " + " ".join(f"{n}-{w}" for w in range(12)) for n in range(count)]
+        with measured(spark) as work:
+            found = find_near_duplicates(documents_of(spark, texts), Similarity(chunk_shingles=999))
+            assert found.where("kept").count() == count
+        return work["shuffled"]
+
+    assert shuffled_rows(1200) < 4.5 * shuffled_rows(300)
+
+
 def test_contraction_labels_long_paths_and_stars(spark):
     path = Random(1).sample(range(1000, 1300), 300)
     links = [*pairwise(path), *((n, 99) for n in range(-5, 99)), (7, 99), (500, 500), (None, 1)]
