@@ -5,10 +5,25 @@ from __future__ import annotations
 import re
 from unittest.mock import patch
 
+import pytest
+
+from crosstab_metrics.cli import QUERIES
 from crosstab_metrics.plans.exports import validation
 from crosstab_metrics.plans.exports.facts import build_facts
 from crosstab_metrics.plans.report import queries
+from crosstab_metrics.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, changed_settings
 from crosstab_metrics.sources.tables import export_lines
+from tests.awkward_tables import write_tables
+from tests.helpers import fact, measured
+
+FACTS = 40_000
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory) -> str:
+    """Facts of which 600 fall into one cell, and every other into a series of its own."""
+    facts = [fact(1 + n % 7 + n % 1000, source_id=max(n, 599)) for n in range(FACTS)]
+    return write_tables(tmp_path_factory.mktemp("skewed"), {"billing_facts": facts})
 
 
 def final_plan(result, capsys) -> str:
@@ -46,3 +61,24 @@ def test_facts_are_made_from_one_shuffle_of_the_text_without_python(spark, awkwa
     assert len(shuffles) == 2 and plan.count("FileScan") == 1
     assert plan.index("Generate") < plan.index("Exchange")
     assert "Python" not in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "limits"),
+    [
+        ("segment_statistics", 2, {}),
+        ("publish_report", 3, {}),
+        ("series_statistics", 3, {MAX_GROUP_ROWS.key: 500}),
+        ("series_anomalies", 3, {MAX_GROUP_ROWS.key: 500}),
+    ],
+)
+def test_the_facts_are_scanned_only_a_few_times(spark, skewed_dir, name, scans, limits):
+    with changed_settings(spark, limits), measured(spark) as work:
+        QUERIES[name](spark, skewed_dir).toArrow()
+    assert round(work["read"] / FACTS) == scans
+
+
+def test_repeated_facts_shuffle_the_table_once_even_without_broadcasts(spark, skewed_dir):
+    with changed_settings(spark, {MAX_BROADCAST_BYTES.key: 64}), measured(spark) as work:
+        assert len(QUERIES["repeated_facts"](spark, skewed_dir).toArrow()) == 1
+    assert work["shuffled"] < 1.1 * FACTS
