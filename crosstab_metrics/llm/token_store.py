@@ -61,7 +61,7 @@ def write_token_store(
     spark = documents.sparkSession
     if Folder(spark, f"{path}/manifest").names():
         raise FileExistsError(f"{path} already holds a token store")
-    folder = Folder(spark, path).uri
+    folder, run = Folder(spark, path).uri, uuid.uuid4().hex[:8]
     encoder = PerWorker(spark, TokenEncoder(tokenizer))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +71,7 @@ def write_token_store(
         )
         contents = gathered(encoded, lambda part: len(part[1].values), file_tokens)
         for number, parts in enumerate(contents):
-            name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.dac"
+            name = f"tokens-{run}-{TaskContext.get().partitionId():08d}-{number:06d}.dac"
             ids, tokens = zip(*parts)
             tokens = Ragged.concat(tokens)
             _write_file(folder, name, pa.concat_arrays(ids), tokens)
