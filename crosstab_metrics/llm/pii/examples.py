@@ -69,7 +69,8 @@ _FORMS = (
     _Form(
         "phone",
         "(<n1><d2>) <d3>-<d4>|<n1><d2>-<d3>-<d4>|<n1><d2>.<d3>.<d4>|+1 (<n1><d2>) <d3>-<d4>"
-        "|0<n1> <d2> <d2> <d2> <d2>|0<d2> <d4> <d4>|+<n1><d1> <d3>/<d7>|(0<d2>) <d7>",
+        "|0<n1> <d2> <d2> <d2> <d2>|0<d2> <d4> <d4>|+<n1><d1> <d3>/<d7>|(0<d2>) <d7>"
+        "|1-<n1><d2>-<d3>-<d4>",
         "|||" + _PHONE_LEADS,
     ),
     _Form("phone", "<n1><d9>|<d3>-<d4>|0<d3> <d7>|<d3> <d3> <d3>|0<d2>/<d8>|0<d10>", _PHONE_LEADS),
@@ -93,6 +94,15 @@ _FORMS = (
     _Form(None, "required|changed|********|${<w>}|<w>.<w>()|<w><w>", _SECRET_LEADS),
 )
 
+# Some sentences list values with only a space between them, so that their digits run together.
+_SHARE_OF_LISTS = 0.08
+_LISTED = (
+    _Form("card", "4<d15>|5<d3> <d4> <d4> <d4>|4<d3>-<d4>-<d4>-<d4>", ""),
+    _Form("phone", "+1 (<n1><d2>) <d3>-<d4>|(<n1><d2>) <d3>-<d4>|<n1><d2>-<d3>-<d4>", ""),
+    _Form("ip", "<b>.<b>.<b>.<b>", ""),
+    _Form(None, "0<n1>/2<d1>|12/<d2>|<d3>", ""),
+)
+
 
 def made_up_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
     """``count`` sentences as ``text``, with the ``spans`` of their personal data."""
@@ -107,13 +117,16 @@ def made_up_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
 
 def _example(chance: Random) -> tuple[str, list[tuple[str, int, int]]]:
     text, spans = "", []
-    for form in chance.choices(_FORMS, k=chance.randint(1, 2)):
-        text += _fill("<w> " * chance.randint(bool(text), 6) + _any(form.leads, chance), chance)
+    is_list = chance.random() < _SHARE_OF_LISTS
+    for form in chance.choices(_LISTED if is_list else _FORMS, k=chance.randint(1, 2) + is_list):
+        if not (is_list and text):
+            filler = "<w> " * chance.randint(bool(text), 6)
+            text += _fill(filler + _any(form.leads, chance), chance)
         value = _with_checksum(form.kind, _fill(_any(form.shapes, chance), chance))
         if form.kind:
             spans.append((form.kind, len(text), len(text) + len(value)))
         quote = text[-1] if text.endswith(('"', "'")) else ""
-        text += value + quote + _any(" | |. |, |; ", chance)
+        text += value + quote + _any(" " if is_list else " | |. |, |; ", chance)
     return (text + _fill("<w> " * chance.randint(0, 5), chance)).rstrip(), spans
 
 

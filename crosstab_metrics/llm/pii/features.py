@@ -35,7 +35,7 @@ _YEARS = re.compile(r"(?:(?:1[5-9]|20)\d\d\D*)+")
 _DOMAIN_END = re.compile(r"(?i)\W(?:com|org|net|edu|gov|info|io|eu|de|fr|es|uk)$")
 _MARKED_AT = re.compile(r"(?i)@|[\[({]at[\])}]")
 _KEY_PREFIX = re.compile(r"AKIA|AIza|gh[pousr]_|[sp]k[-_]|xox[abp]-")
-_DIALLED = re.compile(r"\(?[+0].*|\(?[2-9]\d\d\)?[ .-]?\d{3}[ .-]\d{4}")
+_DIALLED = re.compile(r"\(?(?:0|\+[2-9]).*|(?:\+?1[ .-])?\(?[2-9]\d\d\)?[ .-]?\d{3}[ .-]\d{4}")
 _GOES_ON = re.compile(r"[ .,:/()-]{0,3}[0-9]")
 
 

@@ -65,6 +65,8 @@ def test_the_model_adds_what_the_patterns_miss(spark, detector):
         "You can call (212) 555-0147 after six.": "You can call [PHONE] after six.",
         "Phone: 2125550147, order 2125550147": "Phone: [PHONE], order 2125550147",
         "Paid by card 2 4111 1111 1111 1111 twice": "Paid by card 2 [CARD] twice",
+        "so +1 (212) 555-0147 4111111111111111 then": "so [PHONE] [CARD] then",
+        "4111 1111 1111 1111 12/25": "[CARD] 12/25",
         "Her SSN is 219-09-9999.": "Her SSN is [SSN].",
         "Pay into DE89 3704 0044 0532 0130 00 now": "Pay into [IBAN] now",
         "from 2001:db8::8a2e:7334 and 192[.]0[.]2[.]44": "from [IP] and [IP]",
@@ -114,11 +116,18 @@ def test_long_runs_do_not_stall_the_search(detector, unit):
 
 
 def test_the_sample_corpus(spark, data_root):
+    def listed(spans) -> str:
+        in_order = sorted(spans, key=lambda span: (BASE_KINDS.index(span[0]), span[1]))
+        return ",".join(":".join(map(str, span)) for span in in_order)
+
     documents, expected = sample_table(data_root, "documents"), []
-    for doc_id, spans in zip(documents.doc_id, map(plain_matches, documents.text)):
-        counts = (sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
+    for doc_id, text in zip(documents.doc_id, documents.text):
+        base = plain_matches(text)
+        # Two cards side by side defeat the base pattern, and are left to the model.
+        cards = [("card", *found.span()) for found in re.finditer(r"\b4\d{15}\b", text)]
+        counts = (sum(span[0] == kind for span in base) for kind in BASE_KINDS)
+        digest = sha256(listed(base).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, listed({*base, *cards})))
     without_secrets = F.regexp_replace("spans", r",?secret:\d+:\d+", "")
     found = personal_data(spark, f"{data_root}/sf0.01").withColumn("spans", without_secrets)
     assert_rows(found, expected)
