@@ -174,7 +174,7 @@ def test_each_way_of_estimating_and_the_resulting_understatement(spark):
             ("FR", 1200, 0, 0, 0, 0),
             ("IT", 20, 1, 1, 5, 0.2),
             ("ES", 0, 5, 0, 0, None),
-            ("SE", -12, 2, 2, 2 * credit, None),
+            ("SE", -12, 2, 2, credit - 3, None),
         ],
     )
 
