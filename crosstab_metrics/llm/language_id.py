@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from crosstab_metrics.llm.arrays import Ragged, bounded_slices, utf8_bytes
 from crosstab_metrics.llm.lattice import Lattice, PieceVocabulary
-from crosstab_metrics.llm.tasks import PerWorker, text_slices, whole_text, with_text_columns
+from crosstab_metrics.llm.tasks import PerWorker, map_texts, whole_text, with_text_columns
 from crosstab_metrics.llm.tokenizing import vocabulary_file
 from crosstab_metrics.llm.words import WordCache, letter_words
 from crosstab_metrics.sources.scratch import spool, temporary_spools
@@ -123,7 +123,7 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
 
 def _count_words(labelled: DataFrame, languages: Sequence[str]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in batches:
             words = letter_words(rows["text"])
             numbers = pc.index_in(rows["lang"], pa.array(languages)).to_numpy().astype(np.int64)
             pairs = numbers[words.codes.row_numbers()] << 32 | words.codes.values
@@ -131,7 +131,7 @@ def _count_words(labelled: DataFrame, languages: Sequence[str]) -> DataFrame:
             columns = [pairs >> 32, words.distinct.take(pairs % 2**32), counts]
             yield pa.record_batch(columns, ["language", "word", "count"])
 
-    counts = labelled.mapInArrow(count, "language long, word string, count long")
+    counts = map_texts(labelled, count, "language long, word string, count long")
     return counts.groupBy("language", "word").agg(F.sum("count").alias("count"))
 
 

@@ -30,7 +30,7 @@ from crosstab_metrics.llm.arrays import Ragged
 from crosstab_metrics.llm.components import connected_components, renamed
 from crosstab_metrics.llm.minhash import BandedHasher, fingerprint, shingle_sets
 from crosstab_metrics.llm.rows import one_row_per_id, with_row_struct
-from crosstab_metrics.llm.tasks import id_and_text, text_slices, with_text_columns
+from crosstab_metrics.llm.tasks import id_and_text, map_texts, with_text_columns
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.sources.scratch import spool
 
@@ -97,7 +97,7 @@ def _find(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = BandedHasher(similarity.bands, similarity.band_rows)
-        for rows in text_slices(batches):
+        for rows in batches:
             sets = shingle_sets(rows["text"], similarity.shingle_words)
             yield pa.record_batch(
                 {
@@ -108,7 +108,7 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return documents.mapInArrow(sketch, _SKETCHES)
+    return map_texts(documents, sketch, _SKETCHES)
 
 
 def _with_first_copy(sketches: DataFrame) -> DataFrame:
@@ -221,7 +221,7 @@ def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     """The links ``(a, b)`` between components that the stars of all tiles confirm."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
-        for rows in text_slices(batches):
+        for rows in batches:
             columns = (rows[name].to_pylist() for name in ("tile", "component", "is_centre"))
             yield from map(_Seat, *columns, shingle_sets(rows["text"], similarity.shingle_words))
 
@@ -232,7 +232,7 @@ def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
     tiles = seats.join(texts, "doc_id").drop("doc_id").repartition("tile")
-    return spool(tiles.sortWithinPartitions("tile").mapInArrow(link, "a long, b long"), "links")
+    return spool(map_texts(tiles.sortWithinPartitions("tile"), link, "a long, b long"), "links")
 
 
 def _star_links(tile: Sequence[_Seat], percent: int) -> Iterator[tuple[int, int]]:

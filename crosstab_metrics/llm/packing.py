@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crosstab_metrics.llm.arrays import Ragged, bounded_slices, utf8_bytes
 from crosstab_metrics.llm.rows import MOST_TASKS
-from crosstab_metrics.llm.tasks import SLICE_BYTES, PerWorker, gathered, id_and_text, text_slices
+from crosstab_metrics.llm.tasks import SLICE_BYTES, PerWorker, gathered, id_and_text, map_texts
 from crosstab_metrics.llm.tokenizing import TokenEncoder
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -80,7 +80,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
-        for rows in text_slices(batches):
+        for rows in batches:
             tokens = encoder.get().encode(rows["text"]).ended_with(end_id)
             copies = _copy_numbers(rows["doc_id"], tokens, seen)
             yield _pieces(rows["doc_id"], copies, tokens, max(costs))
@@ -97,7 +97,7 @@ def pack_documents(
     total_bytes = rows.agg(F.sum(F.octet_length("text") + F.lit(32))).first()[0] or 1
     groups = math.ceil(total_bytes / group_bytes)
     group = F.pmod(F.xxhash64("doc_id", "start", "copy", "tokens"), F.lit(groups))
-    pieces = rows.mapInArrow(cut, _PIECES).withColumn("group", group)
+    pieces = map_texts(rows, cut, _PIECES).withColumn("group", group)
     dealt = pieces.repartition(min(groups, MOST_TASKS), "group")
     return dealt.groupBy("group").applyInArrow(pack, _SEQUENCES)
 

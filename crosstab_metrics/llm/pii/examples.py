@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstab_metrics.llm.pii.base import is_card_number
 from crosstab_metrics.llm.pii.features import is_iban
+from crosstab_metrics.sources.scratch import checkpoint
 
 ANNOTATED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -112,7 +113,8 @@ def made_up_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
             texts, spans = zip(*(_example(Random(seed)) for seed in batch["id"].to_pylist()))
             yield pa.record_batch({"text": pa.array(texts), "spans": pa.array(spans, _SPANS)})
 
-    return spark.range(count).mapInArrow(make, ANNOTATED)
+    # Left lazy, this would run beside the Python step that reads it, and double the workers.
+    return checkpoint(spark.range(count).mapInArrow(make, ANNOTATED))
 
 
 def _example(chance: Random) -> tuple[str, list[tuple[str, int, int]]]:

@@ -19,9 +19,12 @@ from crosstab_metrics.llm.arrays import bounded_slices
 
 T = TypeVar("T")
 
-# How much text a task turns into arrays at a time.
+# The most text that a task turns into arrays at a time.
 SLICE_BYTES = 4 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "2m"
+
 
 class PerWorker(Generic[T]):
     """A model of bounded size that is broadcast once and kept by Python workers between tasks."""
@@ -46,6 +49,16 @@ def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(), *more)
 
 
+def map_texts(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``rows.mapInArrow(compute, schema)``, with the batches that ``text_slices`` gives."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: compute(text_slices(batches)), schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are not empty and hold about ``SLICE_BYTES`` of ``text``."""
     return (batch[rows] for batch in batches for rows in _slices(batch["text"]))
@@ -84,10 +97,20 @@ def with_text_columns(
     def text_columns(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([of_slice(texts[rows]) for rows in _slices(texts)])
 
+    _keep_batches_small(documents.sparkSession)
     result = f"_{uuid.uuid4().hex}"
     computed = documents.withColumn(result, text_columns(whole_text()))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has a bound of its own.
+
+    Spark would send up to 64 MB of texts at a time, and hold several copies of them off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _slices(texts: pa.Array) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from crosstab_metrics.llm.arrays import Ragged, bounded_slices
 from crosstab_metrics.llm.direct_codes import WORD, DirectCode, encode
 from crosstab_metrics.llm.rows import MOST_TASKS, with_offsets
-from crosstab_metrics.llm.tasks import SLICE_BYTES, PerWorker, gathered, id_and_text, text_slices
+from crosstab_metrics.llm.tasks import SLICE_BYTES, PerWorker, gathered, id_and_text, map_texts
 from crosstab_metrics.llm.tokenizing import TokenEncoder
 from crosstab_metrics.sources.folder import Folder
 from crosstab_metrics.sources.scratch import spool
@@ -67,7 +67,7 @@ def write_token_store(
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = (
             (rows["doc_id"], encoder.get().encode(rows["text"]).ended_with(end_id))
-            for rows in text_slices(batches)
+            for rows in batches
         )
         contents = gathered(encoded, lambda part: len(part[1].values), file_tokens)
         for number, parts in enumerate(contents):
@@ -81,7 +81,7 @@ def write_token_store(
     rows = id_and_text(documents, F.spark_partition_id().alias("origin"))
     order = ["doc_id", F.xxhash64("text"), "origin"]
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
-    files = spool(in_order.mapInArrow(write_files, "file string, n_tokens long"), "token-files")
+    files = spool(map_texts(in_order, write_files, "file string, n_tokens long"), "token-files")
     manifest = with_offsets(files, [], ["file"], "n_tokens", "start")
     manifest.hint("rebalance").write.mode("append").parquet(f"{path}/manifest")
     return TokenStore(spark, path)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.llm.arrays import Ragged, sigmoid, sorted_distinct
-from crosstab_metrics.llm.tasks import id_and_text, text_slices, with_text_columns
+from crosstab_metrics.llm.tasks import id_and_text, map_texts, with_text_columns
 from crosstab_metrics.llm.words import Words, letter_words
 from crosstab_metrics.sources.scratch import spool, temporary_spools
 
@@ -148,7 +148,7 @@ def _telling_features(examples: DataFrame, most: int) -> list[str]:
     """The features that clearly occur in toxic examples more often than chance would have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in batches:
             words = letter_words(rows["text"])
             features = pa.concat_arrays(_word_features(words.distinct)).unique()
             present = _present(words, features, most=1)
@@ -161,7 +161,7 @@ def _telling_features(examples: DataFrame, most: int) -> list[str]:
     if toxic in (0, total):
         return []
     counts = (
-        examples.mapInArrow(count, "feature string, texts long, toxic long")
+        map_texts(examples, count, "feature string, texts long, toxic long")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
@@ -199,11 +199,11 @@ def _encode(examples: DataFrame, features: Sequence[str]) -> pa.Table:
     """The distinct examples, as ``features``, ``toxic`` and their ``count``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in batches:
             present = _present(letter_words(rows["text"]), pa.array(features, pa.string()))
             yield pa.record_batch({"features": present.to_lists(np.int32), "toxic": rows["toxic"]})
 
-    encoded = examples.mapInArrow(encode, "features array<int>, toxic boolean")
+    encoded = map_texts(examples, encode, "features array<int>, toxic boolean")
     return _in_fixed_order(encoded.groupBy("features", "toxic").count())
 
 
@@ -235,11 +235,11 @@ def _counterfactuals(
                     yield tuple(sorted([*gained, *lost]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter(change for rows in text_slices(batches) for change in changes(rows["text"]))
+        found = Counter(change for rows in batches for change in changes(rows["text"]))
         columns = [pa.array(found, pa.list_(pa.int32())), pa.array(found.values(), pa.int64())]
         yield pa.record_batch(columns, ["features", "count"])
 
-    swaps = examples.mapInArrow(count, "features array<int>, count long")
+    swaps = map_texts(examples, count, "features array<int>, count long")
     return _in_fixed_order(swaps.groupBy("features").agg(F.sum("count").alias("count")))
 
 
