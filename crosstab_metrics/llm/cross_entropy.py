@@ -24,14 +24,22 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstab_metrics.llm.arrays import Ragged, scramble, sorted_distinct, starts_run
+from crosstab_metrics.llm.arrays import (
+    Ragged,
+    bounded_slices,
+    scramble,
+    sorted_distinct,
+    starts_run,
+)
 from crosstab_metrics.llm.rows import MOST_TASKS, shuffle_partitions
-from crosstab_metrics.llm.tasks import PerWorker, id_and_text, text_slices
+from crosstab_metrics.llm.tasks import PerWorker, gathered, id_and_text, map_texts
 from crosstab_metrics.llm.tokenizing import TokenEncoder
 from crosstab_metrics.sources.scratch import spool
 
 _ID_BITS = 16
+_TOKENS_PER_BLOCK = 1_500_000
 _TOKENS_PER_SHARD = 3_000_000
+_TOKENS_AT_ONCE = 30_000
 
 _BLOCKS = (
     "block long, doc_ids array<long>, lengths array<long>, in_target array<boolean>, "
@@ -96,8 +104,11 @@ def _token_blocks(marked: DataFrame, local_encoder: TokenEncoder) -> DataFrame:
     encoder, end_id = PerWorker(marked.sparkSession, local_encoder), local_encoder.vocabulary_size
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in enumerate(text_slices(batches)):
-            tokens = encoder.get().encode(rows["text"]).ended_with(end_id)
+        parts = ((rows, encoder.get().encode(rows["text"]).ended_with(end_id)) for rows in batches)
+        blocks = gathered(parts, lambda part: len(part[1].values), _TOKENS_PER_BLOCK)
+        for number, block in enumerate(blocks):
+            rows, tokens = zip(*block)
+            rows, tokens = pa.concat_batches(rows), Ragged.concat(tokens)
             in_target = rows["in_target"].to_numpy(zero_copy_only=False)
             yield pa.record_batch(
                 {
@@ -105,13 +116,13 @@ def _token_blocks(marked: DataFrame, local_encoder: TokenEncoder) -> DataFrame:
                     "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
                     "lengths": [tokens.lengths],
                     "in_target": [in_target],
-                    "tokens": [_compress(tokens.values.astype(np.uint16))],
+                    "tokens": [zstandard.compress(tokens.values.astype("<u2").tobytes(), 7)],
                     "all_tokens": [len(tokens.values)],
                     "target_tokens": [tokens.lengths[in_target].sum()],
                 }
             )
 
-    return marked.mapInArrow(encode, _BLOCKS)
+    return map_texts(marked, encode, _BLOCKS)
 
 
 @dataclass(frozen=True)
@@ -146,32 +157,33 @@ class _Models:
     def losses(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The mean loss of each document of a block under each model."""
         tokens, in_target = _read_block(block)
-        rows, firsts = tokens.row_numbers(), tokens.offsets[:-1]
-        counted_in = np.stack([in_target, np.ones_like(in_target)])
-        scales = (1.0, self.target_tokens / self.all_tokens)
-        sizes = np.array([[self.target_tokens], [self.all_tokens]]) - counted_in * tokens.lengths
-
         totals = self._totals(tokens, answers)
-        chances = np.full((2, len(rows)), 1 / (self.end_id + 1))
-        histories = [scale * size[rows] for scale, size in zip(scales, sizes)]
-        documents = []
-        for slots, own, distinct in self._occurrences(tokens, rows):
-            for model, scale in enumerate(scales):
-                seen = scale * (totals[model][slots] - own * counted_in[model][rows])
-                chances[model] *= self.prior
-                chances[model] += seen
-                chances[model] /= histories[model] + self.prior
-                # An n-gram is the next token's history. That of a first token occurs once per
-                # document, and so as often as the end token.
-                if len(documents) == model:
-                    documents.append(seen[tokens.offsets[1:] - 1])
-                histories[model] = np.roll(seen, 1)
-                histories[model][firsts] = documents[model]
-            totals = totals[:, distinct:]
-        losses = np.add.reduceat(-np.log2(chances), firsts, axis=1) / tokens.lengths
+        slots, own = self._occurrences(tokens)
+        models = [(in_target, self.target_tokens), (np.ones_like(in_target), self.all_tokens)]
+        losses = np.empty((2, len(tokens)))
+        for rows in bounded_slices(tokens.lengths, _TOKENS_AT_ONCE):
+            lengths, places = tokens.lengths[rows], slice(*tokens.offsets[[rows.start, rows.stop]])
+            for model, (counted, size) in enumerate(models):
+                left_out = own[:, places] * np.repeat(counted[rows], lengths)
+                seen = totals[model][slots[:, places]] - left_out
+                others = size - counted[rows] * lengths
+                scale = self.target_tokens / max(size, 1)
+                losses[model, rows] = self._mean_losses(scale * seen, scale * others, lengths)
         columns = [block["doc_ids"][0].values, tokens.lengths, *losses]
         return pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss"])
 
+    def _mean_losses(self, seen: np.ndarray, sizes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """From the count of each token's n-gram of each order, and each document's model size."""
+        ends = np.cumsum(lengths)
+        chances, history = 1 / (self.end_id + 1), np.repeat(sizes, lengths)
+        for counts in seen:
+            chances = (counts + self.prior * chances) / (history + self.prior)
+            # An n-gram is the next token's history. That of a first token occurs once per
+            # document, and so as often as the end token.
+            history = np.roll(counts, 1)
+            history[ends - lengths] = seen[0][ends - 1]
+        return np.add.reduceat(-np.log2(chances), ends - lengths) / lengths
+
     def _earlier_ids(self, tokens: Ragged) -> Iterator[np.ndarray]:
         """The id 0, 1, 2 ... places before each token, plus one. End ids pad a text's start."""
         ids = tokens.values.astype(np.uint16) + np.uint16(1)
@@ -187,23 +199,25 @@ class _Models:
             ngrams = ngrams | ids.astype(np.uint64) << np.uint64(back * _ID_BITS)
             yield ngrams
 
-    def _occurrences(
-        self, tokens: Ragged, rows: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Per order: each token's place among the distinct n-grams, how often its own document
-        holds that n-gram, and the number of distinct n-grams.
+    def _occurrences(self, tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Per order and token: the place of its n-gram among the block's distinct ones, and how
+        often its own document has that n-gram.
         """
-        by_ngram = np.arange(len(rows), dtype=np.int32)
-        for ids, ngrams in zip(self._earlier_ids(tokens), self._ngrams(tokens)):
+        rows = tokens.row_numbers()
+        slots, own = np.zeros((2, self.order, len(rows)), np.int32)
+        by_ngram, shorter_ngrams = np.arange(len(rows)), 0
+        for back, ids in enumerate(self._earlier_ids(tokens)):
             # One more pass of a radix sort, which keeps equal n-grams in document order.
             by_ngram = by_ngram[np.argsort(ids[by_ngram], kind="stable")]
-            new_ngram = starts_run(ngrams[by_ngram])
+            new_ngram = starts_run(ids[by_ngram])
+            if back:
+                new_ngram |= starts_run(slots[back - 1][by_ngram])
             runs = np.flatnonzero(new_ngram | starts_run(rows[by_ngram]))
             repeats = np.diff(runs, append=len(rows))
-            slots, own = np.empty((2, len(rows)), np.int32)
-            slots[by_ngram] = np.cumsum(new_ngram, dtype=np.int32) - 1
-            own[by_ngram] = np.repeat(repeats, repeats)
-            yield slots, own, np.count_nonzero(new_ngram)
+            slots[back][by_ngram] = np.cumsum(new_ngram, dtype=np.int32) + (shorter_ngrams - 1)
+            own[back][by_ngram] = np.repeat(repeats.astype(np.int32), repeats)
+            shorter_ngrams += int(np.count_nonzero(new_ngram))
+        return slots, own
 
     def _by_shard(self, distinct: np.ndarray) -> tuple[np.ndarray, Ragged]:
         """The shards that own some of these n-grams, and the places of those that each owns."""
@@ -244,7 +258,8 @@ def _add_up(shard: pa.Table) -> pa.Table:
 
 def _read_block(block: pa.Table | pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     lengths, in_target = (np.array(block[name][0].values) for name in ("lengths", "in_target"))
-    return Ragged.of_lengths(_expand(block["tokens"][0].as_py()), lengths), in_target
+    ids = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), "<u2")
+    return Ragged.of_lengths(ids, lengths), in_target
 
 
 def _compress(values: np.ndarray) -> bytes:
