@@ -36,8 +36,9 @@ from crosstab_metrics.sources.scratch import spool
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
 
-# What a document weighs in a tile besides its shingles.
-_DOCUMENT_WEIGHT = 256
+# What a document weighs in a tile besides its shingles. The work in a tile can grow with the square
+# of its members, so this keeps a chunk to about a hundred, however short they are.
+_DOCUMENT_WEIGHT = 2_000
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,7 @@ def test_bins_agree_as_often_as_the_sets_overlap(size):
     assert np.mean(agreeing) == pytest.approx(0.8, abs=0.01) and np.std(agreeing) < 0.04
 
 
-@pytest.mark.parametrize(("chunk", "broadcast"), [(200_000, 2**25), (3_000, 1)])
+@pytest.mark.parametrize(("chunk", "broadcast"), [(200_000, 2**25), (20_000, 1)])
 def test_families_around_the_threshold_match_a_comparison_of_all_pairs(spark, chunk, broadcast):
     chance, texts = Random(2), [prose(seed, 70) for seed in range(4)]
     while len(texts) < 250:
@@ -65,10 +65,12 @@ def test_families_around_the_threshold_match_a_comparison_of_all_pairs(spark, ch
 
 
 def test_a_template_that_fills_buckets_costs_no_more_than_its_documents(spark):
+    in_small_chunks = Similarity(chunk_shingles=6_000)
+
     def shuffled_rows(count: int) -> int:
         texts = [f"{prose(0, 84)} " + " ".join(f"{n}-{w}" for w in range(12)) for n in range(count)]
         with measured(spark) as work:
-            found = find_near_duplicates(documents_of(spark, texts), Similarity(chunk_shingles=999))
+            found = find_near_duplicates(documents_of(spark, texts), in_small_chunks)
             assert found.where("kept").count() == count
         return work["shuffled"]
 
