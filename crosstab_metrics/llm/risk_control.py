@@ -1,9 +1,12 @@
 """Cutoffs with a guaranteed limit on false rejections, in Spark's built-in expressions alone.
 
-This is "learn then test" (Angelopoulos et al., 2021). Each cutoff of each rule in each stratum is
-a hypothesis: that it rejects more than its share of the permitted good rows. An exact binomial
-test on labelled rows must refute that before the cutoff may be used. The cutoffs of one rule are
-nested and so need no correction among themselves; over rules and strata, Bonferroni's applies.
+Let each of R rules reject at most k of a stratum's n good labelled rows. Whichever such cutoffs are
+picked, all that they reject lies within R(k + 1) of the n + 1 statistically equivalent blocks into
+which those rows cut the stratum (Tukey, 1947). So the chance that together they reject more than a
+share p of its good rows is at most P(Binomial(n, p) < R(k + 1)), however the rules are correlated.
+
+Each stratum gets the greatest k for which that exact binomial bound holds at its share of the
+permitted chance, which Bonferroni's correction divides among the strata.
 """
 
 from __future__ import annotations
@@ -45,10 +48,9 @@ def choose_cutoffs(labelled: DataFrame, rules: Sequence[str], guarantee: Guarant
     """Per ``stratum`` and ``rule``, the ``cutoff``: rows are rejected whose step lies above it.
 
     ``labelled`` has a ``stratum``, a boolean ``good``, and for each of ``rules`` a share from 0 to
-    1 in which more is worse. Among the cutoffs that pass the test, the one that makes the fewest
-    mistakes is taken, and of equals the most lenient. A rule is absent where no cutoff both passes
-    and does more good than harm. ``n_good``, ``good_rejected`` and ``bad_rejected`` are the
-    evidence.
+    1 in which more is worse. Among the cutoffs that the bound allows, the one that makes the fewest
+    mistakes is taken, and of equals the most lenient. A rule is absent where no allowed cutoff does
+    more good than harm. ``n_good``, ``good_rejected`` and ``bad_rejected`` are the evidence.
     """
     steps = [F.struct(F.lit(r).alias("rule"), step_of(F.col(r)).alias("step")) for r in rules]
     counts = checkpoint(
@@ -58,8 +60,9 @@ def choose_cutoffs(labelled: DataFrame, rules: Sequence[str], guarantee: Guarant
     )
     strata = counts.where(F.col("rule") == rules[0]).groupBy("stratum")
     sizes = strata.agg(F.sum("good").alias("n_good"))
-    level = (1 - guarantee.confidence) / (max(1, sizes.count()) * len(rules))
-    allowed = critical_counts(sizes, "n_good", guarantee.false_rejection / len(rules), level)
+    level = (1 - guarantee.confidence) / max(1, sizes.count())
+    allowed = critical_counts(sizes, "n_good", guarantee.false_rejection, level)
+    blocks = len(rules) * (F.col("good_rejected") + 1)
 
     from_worst = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
     # Every cutoff in the gap below a step rejects the same labelled rows: take the middle one.
@@ -75,7 +78,7 @@ def choose_cutoffs(labelled: DataFrame, rules: Sequence[str], guarantee: Guarant
     option = F.struct("cutoff", "n_good", "good_rejected", "bad_rejected")
     return (
         join_on(options, allowed, ["stratum"])
-        .where((F.col("good_rejected") <= F.col("critical")) & (gain > 0))
+        .where((blocks - 1 <= F.col("critical")) & (gain > 0))
         .groupBy("stratum", "rule")
         .agg(F.max_by(option, F.struct(gain, "cutoff")).alias("best"))
         .select("stratum", "rule", "best.*")

@@ -73,6 +73,18 @@ def test_the_true_risk_stays_within_the_guarantee_in_every_stratum(spark):
     assert len(risks) == 40 and risks.max() <= 0.1 and risks.mean() > 0.04
 
 
+def test_the_rules_share_one_bound_and_so_need_few_labels(spark):
+    def bound(n: int) -> float:
+        return 0.9**n + n * 0.1 * 0.9 ** (n - 1)
+
+    enough = next(n for n in range(1, 1000) if bound(n) <= 0.05 / 2)
+    good = [(n, True, 0.1, 0.1) for n in (enough - 1, enough) for _ in range(n)]
+    bad = [(n, False, 0.9, 0.9) for n in (enough - 1, enough)]
+    rows = frame(spark, good + bad, "stratum long, good boolean, a double, b double")
+    cutoffs = choose_cutoffs(rows, ["a", "b"], Guarantee(0.1, 0.95))
+    assert_rows(cutoffs, [(enough, rule, 500, enough, 0, 1) for rule in "ab"])
+
+
 def test_a_stratum_gets_cutoffs_only_with_enough_labels(spark):
     # The shouting and the symbols are made-up junk.
     spoil = [str.upper, lambda text: text.replace(" ", "### "), *[str] * 8]
