@@ -19,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstab_metrics.llm.arrays import Ragged, sigmoid, sorted_distinct
+from crosstab_metrics.llm.arrays import Ragged, sigmoid, sorted_distinct, starts_run
 from crosstab_metrics.llm.tasks import id_and_text, map_texts, with_text_columns
 from crosstab_metrics.llm.words import Words, letter_words
 from crosstab_metrics.sources.scratch import spool, temporary_spools
@@ -45,7 +45,8 @@ IDENTITY_TERMS = (
 _STEM_LENGTHS = range(4, 9)
 _SATURATION = 3
 _SENTENCE_END = regex.compile(r"[.!?\n]+")
-_LEAST_Z_SCORE = 4.0
+# Chance gives a likelihood-ratio statistic this large to a few features in a million.
+_LEAST_EVIDENCE = 20.0
 _STEPS = 300
 
 
@@ -57,6 +58,8 @@ class Training:
     the ``max_features`` features that lean most clearly towards the toxic ones. ``sparsity`` and
     ``shrinkage`` are the L1 and L2 penalties, against the summed loss. ``pairing`` weighs the mean
     squared change of the logit under swaps within ``identity_terms``, against the mean loss.
+    Where toxic examples are the fewer, ``balance`` weighs them up: not at all at 0, and at 1 until
+    they count as much as all the harmless ones. More catches more abuse and flags more by mistake.
     """
 
     max_examples: int = 25_000
@@ -64,6 +67,7 @@ class Training:
     sparsity: float = 0.05
     shrinkage: float = 0.2
     pairing: float = 1.0
+    balance: float = 0.5
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -127,9 +131,9 @@ def _features_by_word(words: pa.Array, features: pa.Array) -> Ragged:
     return Ragged.of_lengths(places[places >= 0], (places >= 0).sum(axis=1))
 
 
-def _present(words: Words, features: pa.Array, most: int = _SATURATION) -> Ragged:
-    """The places in ``features`` of those that each text has, each up to ``most`` times."""
-    found = words.codes.expand(_features_by_word(words.distinct, features))
+def _present(words: Words, features: pa.Array) -> Ragged:
+    """The ascending places in ``features`` of those that each text has, each up to three times."""
+    found, most = words.codes.expand(_features_by_word(words.distinct, features)), _SATURATION
     pairs = np.sort(found.row_numbers().astype(np.int64) << 32 | found.values)
     pairs = np.append(pairs[:most], pairs[most:][pairs[most:] != pairs[:-most]])
     return Ragged.of_lengths(pairs % 2**32, np.bincount(pairs >> 32, minlength=len(found)))
@@ -145,30 +149,39 @@ def _sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _telling_features(examples: DataFrame, most: int) -> list[str]:
-    """The features that clearly occur in toxic examples more often than chance would have it."""
+    """The features of several toxic examples that lean towards them beyond chance.
+
+    The likelihood-ratio test (Dunning, 1993) does not overrate rare words as a z-test would.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             words = letter_words(rows["text"])
             features = pa.concat_arrays(_word_features(words.distinct)).unique()
-            present = _present(words, features, most=1)
-            in_toxic = np.repeat(np.array(rows["toxic"]), present.lengths)
-            places = (present.values, present.values[in_toxic])
+            present = _present(words, features)
+            in_toxic = present.take(np.flatnonzero(np.array(rows["toxic"])))
+            is_first = starts_run(in_toxic.values) | starts_run(in_toxic.row_numbers())
+            places = (present.values, in_toxic.values, in_toxic.values[is_first])
             counts = (np.bincount(some, minlength=len(features)) for some in places)
-            yield pa.record_batch([features, *counts], ["feature", "texts", "toxic"])
+            yield pa.record_batch([features, *counts], ["feature", *tallies])
+
+    def surprise(seen: Column, share: float) -> Column:
+        return F.when(seen > 0, 2 * seen * F.log(seen / (share * uses))).otherwise(0.0)
 
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    if toxic in (0, total):
+    share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    if share in (None, 0, 1):
         return []
+    tallies = ["uses", "toxic_uses", "toxic_texts"]
     counts = (
-        map_texts(examples, count, "feature string, texts long, toxic long")
+        map_texts(examples, count, "feature string, uses long, toxic_uses long, toxic_texts long")
         .groupBy("feature")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .agg(*(F.sum(name).alias(name) for name in tallies))
     )
-    expected = F.col("texts") * (toxic / total)
-    z_score = (F.col("toxic") - expected) / F.sqrt(expected * (1 - toxic / total))
-    telling = counts.where((F.col("toxic") > 1) & (z_score >= _LEAST_Z_SCORE))
-    return [row.feature for row in telling.orderBy(z_score.desc(), "feature").take(most)]
+    uses, toxic_uses, toxic_texts = map(F.col, tallies)
+    evidence = surprise(toxic_uses, share) + surprise(uses - toxic_uses, 1 - share)
+    leaning = counts.where((toxic_texts > 1) & (toxic_uses > share * uses))
+    telling = leaning.where(evidence >= _LEAST_EVIDENCE).orderBy(evidence.desc(), "feature")
+    return [row.feature for row in telling.take(most)]
 
 
 class _Rows(NamedTuple):
@@ -259,6 +272,8 @@ def _fit(
     """Minimise the penalised log loss with Adam, projecting the weights onto zero or more."""
     examples, swaps = _Rows.of(seen), _Rows.of(swapped)
     toxic = np.array(seen["toxic"], float)
+    rarity = max(1, (1 - toxic) @ examples.counts / max(1, toxic @ examples.counts))
+    examples = examples._replace(counts=examples.counts * rarity ** (training.balance * toxic))
     pairing = training.pairing * examples.counts.sum() / max(1, swaps.counts.sum())
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
