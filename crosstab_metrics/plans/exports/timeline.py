@@ -14,12 +14,15 @@ from crosstab_metrics.settings import CHUNK_LINES
 _IN_TIME = ["date", "record_no"]
 
 
-def carry_amounts_forward(checked: Exports, look_ahead: bool = False) -> DataFrame:
+def carry_amounts_forward(
+    checked: Exports, look_ahead: bool = False, only: str | None = None
+) -> DataFrame:
     """One row per missing amount of the accepted exports, with the last one its series reported.
 
     ``value`` and its ``from_record_no`` are null if the series has reported nothing yet. With
     ``look_ahead``, ``next_value`` is the next amount that it reports. Undated records neither
-    give nor receive an amount.
+    give nor receive an amount. ``only`` names a column of the outline that lists the ``col_no`` of
+    the series to follow; by default all are followed.
 
     Whole records are shuffled and only then taken apart into cells. An export longer than a chunk
     is cut into pieces by date first.
@@ -35,17 +38,19 @@ def carry_amounts_forward(checked: Exports, look_ahead: bool = False) -> DataFra
     def dated_records(exports: Exports) -> DataFrame:
         dated = exports.body().where(~layout.is_missing(F.col("date_cell")))
         date = layout.parse_date(F.col("date_cell"))
-        return dated.select("export_id", date.alias("date"), "record_no", "amount_cells")
+        wanted = [only] if only else []
+        return dated.select("export_id", date.alias("date"), "record_no", "amount_cells", *wanted)
 
     def cells(records: DataFrame) -> DataFrame:
         amount = checked_amount(F.col("col"), layout)
-        return records.select("*", F.posexplode("amount_cells")).withColumns(
+        every = records.select("*", F.posexplode("amount_cells")).withColumns(
             {
                 "col_no": F.col("pos") + layout.first_series_column,
                 "amount": amount,
                 "reported_in": F.when(amount.isNotNull(), F.col("record_no")),
             }
         )
+        return every.where(F.array_contains(only, F.col("col_no"))) if only else every
 
     size = CHUNK_LINES.of(checked.lines.sparkSession)
     short = checked.where(f"accepted AND records <= {size}")

@@ -22,7 +22,9 @@ from crosstab_metrics.plans.exports.facts import (
 )
 from crosstab_metrics.plans.exports.records import CHUNK, Exports
 from crosstab_metrics.plans.exports.timeline import carry_amounts_forward
+from crosstab_metrics.plans.report.results import country_totals
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
+from crosstab_metrics.sources.scratch import spool
 
 _POSITION = ["export_id", "record_no", "col_no"]
 _PLACE = [*_POSITION, "date", *LABELS]
@@ -31,7 +33,7 @@ _PLACE = [*_POSITION, "date", *LABELS]
 _SLIP_FACTOR = 10
 
 
-def impute_missing_amounts(checked: Exports) -> DataFrame:
+def impute_missing_amounts(checked: Exports, series: Column | None = None) -> DataFrame:
     """One row per missing cell of the accepted exports, with an ``estimate`` and its ``method``.
 
     The first method that applies is used:
@@ -43,10 +45,11 @@ def impute_missing_amounts(checked: Exports) -> DataFrame:
     - ``siblings``: its level, scaled as the other amounts of its segment in that record are;
     - ``neighbours``: the median of its level and its amounts before and after the date;
     - ``level``: its level, for an undated record.
+
+    ``series`` is a condition on the labels of the cells to estimate; all still serve as siblings.
     """
-    neighbours = carry_amounts_forward(checked, look_ahead=True).selectExpr(
-        *_POSITION, "value AS before", "next_value AS after"
-    )
+    gaps = _gaps(checked.where("accepted"))
+    gaps = spool(gaps if series is None else gaps.where(series), "gaps")
     level = F.col("level")
     before, after = F.coalesce("before", level), F.coalesce("after", level)
     middle = F.greatest(F.least(before, after), F.least(F.greatest(before, after), level))
@@ -62,19 +65,19 @@ def impute_missing_amounts(checked: Exports) -> DataFrame:
         .when(F.col("date").isNotNull(), estimate(middle, "neighbours"))
         .otherwise(estimate(level, "level"))
     )
-    gaps = _gaps(checked.where("accepted")).join(neighbours.hint("merge"), _POSITION, "left")
-    return gaps.select(*_PLACE, fields_of(chosen))
+    informed = gaps.join(_neighbours(checked, gaps).hint("merge"), _POSITION, "left")
+    return informed.select(*_PLACE, fields_of(chosen))
 
 
 def understated_billings(checked: Exports, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each country's reported billings beside the estimated worth of its missing cells."""
-    reported = build_facts(checked).select("subtype", "value")
-    missing_cells = impute_missing_amounts(checked).where("method != 'spacer'")
-    estimated = missing_cells.select("subtype", "estimate")
-    cells = reported.unionByName(estimated, allowMissingColumns=True).where(rules.is_country())
-    totals = cells.groupBy(F.col("subtype").alias("country")).agg(
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("billings"),
-        F.count_if(F.isnull("value")).alias("missing_cells"),
+    reported = country_totals(build_facts(checked), rules=rules)
+    missing_cells = impute_missing_amounts(checked, rules.is_country()).where("method != 'spacer'")
+    estimated = missing_cells.selectExpr("subtype AS country", "method", "estimate")
+    both = reported.unionByName(estimated, allowMissingColumns=True)
+    totals = both.groupBy("country").agg(
+        F.coalesce(F.sum("billings"), F.lit(0.0)).alias("billings"),
+        F.count("method").alias("missing_cells"),
         F.count("estimate").alias("estimated_cells"),
         F.coalesce(F.sum("estimate"), F.lit(0.0)).alias("missing_billings"),
     )
@@ -101,6 +104,14 @@ def _gaps(accepted: Exports) -> DataFrame:
     return amounts.withColumn("factor", factor).where("value IS NULL")
 
 
+def _neighbours(checked: Exports, gaps: DataFrame) -> DataFrame:
+    """The amounts ``before`` and ``after`` missing ones, in just the series that need them."""
+    unguided = gaps.where("factor IS NULL AND NOT is_flat AND date IS NOT NULL")
+    columns = unguided.groupBy("export_id").agg(F.collect_set("col_no").alias("unguided"))
+    followed = carry_amounts_forward(checked.join(columns), look_ahead=True, only="unguided")
+    return followed.selectExpr(*_POSITION, "value AS before", "next_value AS after")
+
+
 def _usual_amounts(accepted: Exports) -> DataFrame:
     """Per export, the list ``usual`` of each series' ``level`` and whether it ``is_flat``."""
     cells = accepted.body().select("export_id", F.posexplode("amount_cells"))
