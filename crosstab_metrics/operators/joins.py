@@ -76,6 +76,12 @@ class Lookup:
         unmatched = self.join(suspects, "left_anti")
         return unmatched if cleared is None else cleared.union(unmatched)
 
+    def attached_to(self, rows: DataFrame) -> DataFrame:
+        """A left join for a table that matches few ``rows``. The others are not shuffled."""
+        suspects, cleared = self._sifted(rows)
+        joined = self.join(suspects, "left")
+        return joined if cleared is None else joined.unionByName(cleared, allowMissingColumns=True)
+
     def _sifted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows that need the exact join, and those that a Bloom filter of the keys clears.
 

@@ -53,7 +53,7 @@ def values_at_ranks(
     banded = [*keys, "_band"]
     current, low, high = F.col("_value"), F.col("_low"), F.col("_high")
 
-    values = _banded(rows, keys, value)
+    values = _banded(rows, keys, value).select(*banded, "_value")
     bands = value_bands(rows, keys, value) if bands is None else bands.select(*banded, *_RANGE)
     if overlap is None:
         wanted = _wanted_bands(bands, keys, ranks)
@@ -85,7 +85,7 @@ def value_bands(
 
 
 def _banded(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return rows.select(*keys, band_of(F.col(value)).alias("_band"), F.col(value).alias("_value"))
+    return rows.withColumns({"_band": band_of(F.col(value)), "_value": F.col(value)})
 
 
 def _wanted_bands(bands: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]) -> Lookup:

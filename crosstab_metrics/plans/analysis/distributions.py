@@ -10,9 +10,10 @@ from crosstab_metrics.functions.dates import first_day, month_number
 from crosstab_metrics.operators.groups import GroupLookup
 from crosstab_metrics.operators.moments import merge_over, moments, sample_statistics
 from crosstab_metrics.operators.quantiles import bracketing_ranks, interpolated, quantiles
-from crosstab_metrics.operators.ranks import values_at_ranks
+from crosstab_metrics.operators.ranks import value_bands, values_at_ranks
 from crosstab_metrics.operators.summary import summarize, summarize_many
 from crosstab_metrics.plans.report.results import count_and_sum, with_segment
+from crosstab_metrics.sources.scratch import checkpoint
 
 
 def series_statistics(facts: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def robust_statistics(facts: DataFrame) -> DataFrame:
     """Per segment, the median, the median absolute deviation and the mean of the middle 80%.
 
     The trimmed mean needs no sort: values beyond the cuts are moved onto them, and the known
-    number of moved values is then taken off the sum.
+    number of moved values is then taken off the sum. The pass that counts the deviations sums them.
     """
     values = with_segment(facts).select("segment", "value")
     trimmed, median = F.expr("count div 10"), {"median": 0.5}
@@ -78,9 +79,10 @@ def robust_statistics(facts: DataFrame) -> DataFrame:
 
     value, centre, low, high = map(F.col, ("value", "median", "low", "high"))
     placed = cuts.join(values).withColumn("deviation", F.abs(value - centre))
-    mads = quantiles(placed, ["segment"], {"mad": 0.5}, "deviation").drop("count")
-    within_cuts = F.greatest(low, F.least(high, value))
-    sums = placed.groupBy("segment").agg(F.sum(within_cuts - centre).alias("excess"))
+    excess = F.sum(F.greatest(low, F.least(high, value)) - centre).alias("excess")
+    bands = checkpoint(value_bands(placed, ["segment"], "deviation", also=lambda _: [excess]))
+    mads = quantiles(placed, ["segment"], {"mad": 0.5}, "deviation", bands=bands).drop("count")
+    sums = bands.groupBy("segment").agg(F.sum("excess").alias("excess"))
     kept_excess = F.col("excess") - trimmed * ((low - centre) + (high - centre))
     trimmed_mean = centre + kept_excess / (F.col("count") - 2 * trimmed)
     return (

@@ -11,6 +11,7 @@ from crosstab_metrics.operators.ordered import OrderedScan
 from crosstab_metrics.plans.master.corrections import corrected_value, latest_corrections
 from crosstab_metrics.plans.report.results import add_up, count_and_sum
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
+from crosstab_metrics.sources.scratch import checkpoint
 
 
 def cell_history(facts: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def cell_history(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     versions = scan.apply(distinct.withColumn("stated", F.struct("value")))
 
     corrected = Lookup(corrections.select(*CELL).distinct(), CELL)
-    loaded = corrected.join(facts.select(*CELL, "value"), "left_semi")
+    loaded = corrected.matching(facts.select(*CELL, "value"))
     originals = loaded.groupBy(*CELL).agg(F.sum("value").alias("original"), F.expr("1L AS version"))
     return join_on(versions, originals, [*CELL, "version"], "left").select(
         "correction_id",
@@ -49,7 +50,8 @@ def country_totals_as_of(
     """The country totals at the close of each year in which anything was loaded or corrected.
 
     Every amount holds from one year until another, when a correction displaces it. Amounts are
-    summed by that span first, so no fact is repeated for each year.
+    summed by that span first, so no fact is repeated for each year or tested for being a country's.
+    Only the facts of corrected cells can be shuffled.
     """
     in_countries = corrections.where(rules.is_country()).withColumn("since", F.year("issued_at"))
     year_by_year = Window.partitionBy(*CELL).orderBy("since")
@@ -57,17 +59,17 @@ def country_totals_as_of(
         "until", F.lead("since").over(year_by_year)
     )
     first_corrected = Lookup(in_countries.groupBy(*CELL).agg(F.min("since").alias("until")), CELL)
-    loaded = facts.where(rules.is_country()).selectExpr(*CELL, "value", "year(loaded_at) AS since")
+    loaded = facts.selectExpr(*CELL, "value", "year(loaded_at) AS since")
 
     span = ["subtype", "since", "until"]
-    amounts = first_corrected.join(loaded, "left").select(*span, "value")
+    amounts = first_corrected.attached_to(loaded).select(*span, "value")
     new_amounts = restated.where("value IS NOT NULL").select(*span, "value")
-    spans = amounts.union(new_amounts).groupBy(*span).agg(*count_and_sum())
+    spans = checkpoint(amounts.union(new_amounts).groupBy(*span).agg(*count_and_sum()))
 
-    times = facts.select("loaded_at").union(corrections.select("issued_at"))
-    years = times.select(F.year("loaded_at").alias("year")).distinct().agg(F.collect_list("year"))
+    years = spans.select("since").union(corrections.select(F.year("issued_at"))).distinct()
     return (
-        spans.withColumn("years", years.scalar())
+        spans.where(rules.is_country())
+        .withColumn("years", years.agg(F.collect_list("since")).scalar())
         .withColumn("as_of_year", F.explode("years"))
         .where("as_of_year >= since AND (until IS NULL OR as_of_year < until)")
         .groupBy("as_of_year", F.col("subtype").alias("country"))

@@ -14,7 +14,7 @@ from crosstab_metrics.plans.report import queries
 from crosstab_metrics.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, changed_settings
 from crosstab_metrics.sources.tables import export_lines
 from tests.awkward_tables import write_tables
-from tests.helpers import fact, measured
+from tests.helpers import assert_rows, correction, fact, measured
 
 FACTS = 40_000
 
@@ -23,7 +23,9 @@ FACTS = 40_000
 def skewed_dir(spark, tmp_path_factory) -> str:
     """Facts of which 600 fall into one cell, and every other into a series of its own."""
     facts = [fact(1 + n % 7 + n % 1000, source_id=max(n, 599)) for n in range(FACTS)]
-    return write_tables(tmp_path_factory.mktemp("skewed"), {"billing_facts": facts})
+    corrections = [correction(n, 5.0, "2017-03-01", source_id=1000 + n) for n in range(200)]
+    contents = {"billing_facts": facts, "fact_corrections": corrections}
+    return write_tables(tmp_path_factory.mktemp("skewed"), contents)
 
 
 def final_plan(result, capsys) -> str:
@@ -68,6 +70,8 @@ def test_facts_are_made_from_one_shuffle_of_the_text_without_python(spark, awkwa
     [
         ("segment_statistics", 2, {}),
         ("publish_report", 3, {}),
+        ("segment_robust_statistics", 4, {}),
+        ("country_totals_as_of", 1, {}),
         ("series_statistics", 3, {MAX_GROUP_ROWS.key: 500}),
         ("series_anomalies", 3, {MAX_GROUP_ROWS.key: 500}),
     ],
@@ -82,3 +86,14 @@ def test_repeated_facts_shuffle_the_table_once_even_without_broadcasts(spark, sk
     with changed_settings(spark, {MAX_BROADCAST_BYTES.key: 64}), measured(spark) as work:
         assert len(QUERIES["repeated_facts"](spark, skewed_dir).toArrow()) == 1
     assert work["shuffled"] < 1.1 * FACTS
+
+
+@pytest.mark.parametrize("name", ["cell_history", "country_totals_as_of"])
+def test_uncorrected_facts_stay_put_when_corrections_are_too_many_to_broadcast(
+    spark, skewed_dir, name
+):
+    limits = {MAX_BROADCAST_BYTES.key: 1000, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
+    with changed_settings(spark, limits), measured(spark) as work:
+        sifted = QUERIES[name](spark, skewed_dir).toArrow()
+    assert work["shuffled"] < 0.2 * FACTS
+    assert_rows(sifted, QUERIES[name](spark, skewed_dir))
