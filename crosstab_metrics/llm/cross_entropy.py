@@ -7,8 +7,8 @@ are scaled to the size of the target, as if it were a sample of that size.
 
 Every n-gram is counted exactly, and the models exist only as shuffle data. Each block of
 documents sends its distinct n-grams with their counts to hash shards. The shards add them up and
-answer each block with the totals of the n-grams that it sent. However frequent an n-gram is, it
-travels once per block.
+answer each block with the totals of the n-grams that it sent; see ``count_exchange``. However
+frequent an n-gram is, it travels once per block.
 """
 
 from __future__ import annotations
@@ -24,13 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstab_metrics.llm.arrays import (
-    Ragged,
-    bounded_slices,
-    scramble,
-    sorted_distinct,
-    starts_run,
-)
+from crosstab_metrics.llm.arrays import Ragged, bounded_slices, sorted_distinct, starts_run
+from crosstab_metrics.llm.count_exchange import MESSAGES, CountExchange
 from crosstab_metrics.llm.rows import MOST_TASKS, shuffle_partitions
 from crosstab_metrics.llm.tasks import PerWorker, gathered, id_and_text, map_texts
 from crosstab_metrics.llm.tokenizing import TokenEncoder
@@ -45,8 +40,6 @@ _BLOCKS = (
     "block long, doc_ids array<long>, lengths array<long>, in_target array<boolean>, "
     "tokens binary, all_tokens long, target_tokens long"
 )
-_COUNTS = "shard long, block long, ngrams binary, counts binary"
-_TOTALS = "asked_by long, shard long, counts binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -57,6 +50,7 @@ def cross_entropy_difference(
     order: int = 3,
     prior: float = 50.0,
     tokenizer: str | None = None,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
@@ -64,6 +58,7 @@ def cross_entropy_difference(
     more a document resembles the rows where ``in_target`` is true. Each order of a model is
     interpolated with the next lower, which weighs as much as ``prior`` observations. A row's own
     n-grams are left out of the counts that score it, so no row profits from being in the target.
+    A task sends its counts to at most ``fan_out`` others, which shapes the plan and not the scores.
 
     The end of a text counts as a token, so null and empty texts get scores too. A null mark counts
     as false. Rows with a null or repeated id are counted and scored like any other. Without
@@ -81,17 +76,13 @@ def cross_entropy_difference(
     sizes = blocks.agg(F.count("*"), F.sum("target_tokens"), F.sum("all_tokens")).first()
     n_blocks, target_tokens, all_tokens = (size or 0 for size in sizes)
     shards = max(math.ceil(all_tokens / _TOKENS_PER_SHARD), shuffle_partitions(spark))
-    models = _Models(order, prior, encoder.vocabulary_size, target_tokens, all_tokens, shards)
+    exchange = CountExchange.over(shards, fan_out)
+    models = _Models(order, prior, encoder.vocabulary_size, target_tokens, all_tokens, exchange)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return models.losses(block, answers)
 
-    totals = (
-        blocks.mapInArrow(models.count, _COUNTS)
-        .repartition(min(shards, MOST_TASKS), "shard")
-        .groupBy("shard")
-        .applyInArrow(_add_up, _TOTALS)
-    )
+    totals = exchange.answers(blocks.mapInArrow(models.count, MESSAGES))
     tasks = min(max(1, n_blocks), MOST_TASKS)
     asking = blocks.repartition(tasks, "block").groupBy("block")
     answers = totals.repartition(tasks, "asked_by").groupBy("asked_by")
@@ -134,25 +125,16 @@ class _Models:
     end_id: int
     target_tokens: int
     all_tokens: int
-    shards: int
+    exchange: CountExchange
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per block and shard, the distinct n-grams in ascending order, with their counts."""
+        """The messages in which each block sends off its distinct n-grams with their counts."""
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             tokens, in_target = _read_block(block)
             marks = np.repeat(in_target, tokens.lengths)
             counted = [_count_distinct(ngrams, marks) for ngrams in self._ngrams(tokens)]
             distinct, counts = (np.concatenate(parts, axis=-1) for parts in zip(*counted))
-            shards, members = self._by_shard(distinct)
-            gaps = (np.diff(distinct[some], prepend=np.uint64(0)) for some in members)
-            yield pa.record_batch(
-                {
-                    "shard": shards,
-                    "block": pa.repeat(block["block"][0], len(shards)),
-                    "ngrams": [_compress(steps) for steps in gaps],
-                    "counts": [_compress(counts[:, some].ravel()) for some in members],
-                }
-            )
+            yield self.exchange.messages(block["block"][0].as_py(), distinct, counts)
 
     def losses(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The mean loss of each document of a block under each model."""
@@ -219,22 +201,10 @@ class _Models:
             shorter_ngrams += int(np.count_nonzero(new_ngram))
         return slots, own
 
-    def _by_shard(self, distinct: np.ndarray) -> tuple[np.ndarray, Ragged]:
-        """The shards that own some of these n-grams, and the places of those that each owns."""
-        shard = scramble(distinct) % np.uint64(self.shards)
-        places = np.argsort(shard.astype(np.min_scalar_type(self.shards)), kind="stable")
-        firsts = np.flatnonzero(starts_run(shard[places]))
-        owners = shard[places[firsts]].astype(np.int64)
-        return owners, Ragged(places, np.append(firsts, len(places)))
-
     def _totals(self, tokens: Ragged, answers: pa.Table) -> np.ndarray:
         """The corpus counts of a block's distinct n-grams, in ascending order of these."""
         distinct = np.concatenate([sorted_distinct(ngrams) for ngrams in self._ngrams(tokens)])
-        totals = np.empty((2, len(distinct)))
-        packed = answers.sort_by("shard")["counts"].to_pylist()
-        for some, counts in zip(self._by_shard(distinct)[1], packed, strict=True):
-            totals[:, some] = _expand(counts).reshape(2, -1)
-        return totals
+        return self.exchange.totals(distinct, answers, kinds=2)
 
 
 def _count_distinct(ngrams: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -245,30 +215,7 @@ def _count_distinct(ngrams: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarr
     return distinct, counts
 
 
-def _add_up(shard: pa.Table) -> pa.Table:
-    """Replace the counts that each block sent to a shard by their totals over all blocks."""
-    sent = [np.cumsum(_expand(gaps), dtype=np.uint64) for gaps in shard["ngrams"].to_pylist()]
-    encoded = pa.array(np.concatenate(sent)).dictionary_encode()
-    slots = Ragged.of_lengths(encoded.indices.to_numpy(), [len(ngrams) for ngrams in sent])
-    counts = np.hstack([_expand(packed).reshape(2, -1) for packed in shard["counts"].to_pylist()])
-    totals = np.array([np.bincount(slots.values, weights) for weights in counts], np.int64)
-    answers = [_compress(totals[:, some].ravel()) for some in slots]
-    return pa.table({"asked_by": shard["block"], "shard": shard["shard"], "counts": answers})
-
-
 def _read_block(block: pa.Table | pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     lengths, in_target = (np.array(block[name][0].values) for name in ("lengths", "in_target"))
     ids = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), "<u2")
     return Ragged.of_lengths(ids, lengths), in_target
-
-
-def _compress(values: np.ndarray) -> bytes:
-    """Non-negative integers as bytes. Grouping the bytes by significance compresses far better."""
-    width = np.min_scalar_type(values.max()).itemsize
-    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _expand(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.stack(planes, axis=1).view(f"<u{packed[0]}").ravel()

@@ -52,14 +52,15 @@ def counted_one_by_one(ids, texts, marks, order: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_sharded_counts_agree_with_plain_ones(spark, order, monkeypatch):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 4096), (3, 4096), (4, 4096), (3, 3)])
+def test_sharded_counts_agree_with_plain_ones(spark, order, fan_out, monkeypatch):
     monkeypatch.setattr("crosstab_metrics.llm.tasks.SLICE_BYTES", 400)
     monkeypatch.setattr("crosstab_metrics.llm.cross_entropy._TOKENS_PER_BLOCK", 250)
     monkeypatch.setattr("crosstab_metrics.llm.cross_entropy._TOKENS_AT_ONCE", 100)
     texts = [prose(seed, seed, vocabulary=12) for seed in range(40)]
     documents = documents_of(spark, texts).repartition(3)
-    found = cross_entropy_difference(documents, F.col("doc_id") % 3 == 0, order=order)
+    in_target = F.col("doc_id") % 3 == 0
+    found = cross_entropy_difference(documents, in_target, order=order, fan_out=fan_out)
     assert_rows(found, counted_one_by_one(range(40), texts, [n % 3 == 0 for n in range(40)], order))
 
 
