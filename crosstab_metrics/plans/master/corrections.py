@@ -89,10 +89,10 @@ def new_winners(store: Store, corrections: DataFrame) -> DataFrame:
     latest, found = checkpoint_and_measure(
         latest_corrections(corrections), parts=F.collect_set(cell_part(store))
     )
-    recorded = latest.where(F.lit(False))
-    if "corrections" in store:
-        recorded = store.read("corrections", found["parts"])
     own = F.struct("issued_at", "correction_id", "value")
+    if "corrections" not in store:
+        return latest.withColumn("replaced", F.lit(None).cast(latest.select(own).dtypes[0][1]))
+    recorded = store.read("corrections", found["parts"])
     compared = join_on(latest, recorded.select(*CELL, own.alias("replaced")), CELL, "left")
     return checkpoint(compared.where(F.isnull("replaced") | (own > F.col("replaced"))))
 
