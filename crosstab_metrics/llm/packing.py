@@ -29,6 +29,9 @@ from crosstab_metrics.llm.tokenizing import TokenEncoder
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
+# Beyond so many different rows, a task forgets all but the most repeated half.
+_ROWS_REMEMBERED = 100_000
+
 _PIECES = "doc_id long, start long, copy long, tokens binary"
 _SEQUENCES = (
     "sequence_id long, capacity int, n_tokens int, doc_ids array<long>, starts array<long>, "
@@ -143,6 +146,9 @@ def _copy_numbers(ids: pa.Array, tokens: Ragged, seen: Counter) -> np.ndarray:
     for row in zip(ids.to_pylist(), map(zlib.crc32, tokens)):
         numbers.append(task + seen[row] if seen[row] else 0)
         seen[row] += 1
+        if len(seen) > _ROWS_REMEMBERED:
+            for rare, _ in seen.most_common()[_ROWS_REMEMBERED // 2 :]:
+                del seen[rare]
     return np.array(numbers, np.int64)
 
 

@@ -85,6 +85,16 @@ def test_the_copies_of_one_row_spread_over_all_groups(spark):
     assert max(Counter(row[0] >> 32 for row in sequences).values()) < 0.3 * len(sequences)
 
 
+def test_copies_still_spread_among_more_rows_than_a_task_remembers(spark, monkeypatch):
+    monkeypatch.setattr("crosstab_metrics.llm.packing._ROWS_REMEMBERED", 20)
+    ids, texts = [n if n % 3 else -1 for n in range(3000)], ["again and again"] * 3000
+    rows = frame(spark, zip(ids, texts), "doc_id int, text string").coalesce(1)
+    sequences = rows_of(pack_documents(rows, COSTS, group_bytes=20_000))
+    assert_whole(sequences, ids, texts, 16)
+    copies = Counter(row[0] >> 32 for row in sequences for doc_id in row[3] if doc_id == -1)
+    assert max(copies.values()) < 200
+
+
 def test_no_rows_and_no_capacities(spark):
     assert pack_documents(documents_of(spark, [])).collect() == []
     with pytest.raises(ValueError):
