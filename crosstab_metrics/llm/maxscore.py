@@ -45,13 +45,14 @@ def top_k(
     *,
     skip_same_id: bool = False,
     shard_postings: int = 2_000_000,
-    block_terms: int = 200_000,
+    block_terms: int = 2_000_000,
 ) -> DataFrame:
     """Each query's ``k`` best documents (all, if fewer): ``query_id, rank, id, score``.
 
     Both sides have the columns ``id``, ``terms`` and ``weights``; others are ignored. Equal scores
     rank by id, and a document that shares no term with a query scores 0. A shard holds at most
-    about ``shard_postings`` weights, and a block of queries about ``block_terms``.
+    about ``shard_postings`` weights, and a block of queries about ``block_terms``. Each is sent to
+    every task that needs it, so for tasks of a given length, equal sizes shuffle the least.
 
     Rows with a null anywhere in those columns, or with arrays of unequal length, take no part. A
     term given twice adds up. Of rows that share an id, the best score counts. An empty side gives
