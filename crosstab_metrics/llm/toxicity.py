@@ -45,7 +45,7 @@ IDENTITY_TERMS = (
 _STEM_LENGTHS = range(4, 9)
 _SATURATION = 3
 _SENTENCE_END = regex.compile(r"[.!?\n]+")
-# Chance gives a likelihood-ratio statistic this large to a few features in a million.
+# The least likelihood-ratio statistic of a feature. The L1 penalty thins out what passes by chance.
 _LEAST_EVIDENCE = 20.0
 _STEPS = 300
 
