@@ -25,13 +25,13 @@ def build_facts(checked: Exports, *also: str) -> DataFrame:
     return filled.withColumn("value", F.col("cell").try_cast("double")).select(*EXPORT_FACT, *also)
 
 
-def dated_records(exports: Exports) -> DataFrame:
+def dated_records(exports: Exports, **from_outline: Column) -> DataFrame:
     """``Exports.body`` with each record's ``date`` and its export's list of ``series``.
 
     ``wrapped_type`` is the Type, in this record, of the series that have none to their left.
     """
     wraps = F.lit(exports.layout.wrap_types) & F.expr("line_no > body_from")
-    return exports.body(series=series_list(exports)).withColumns(
+    return exports.body(series=series_list(exports), **from_outline).withColumns(
         {
             "date": exports.layout.parse_date(F.col("date_cell")),
             "wrapped_type": F.when(wraps, F.expr("try_element_at(series, -1).type")),

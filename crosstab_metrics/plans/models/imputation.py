@@ -8,19 +8,15 @@ the same record are from their own levels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import LABELS
-from crosstab_metrics.functions.binding import fields_of
+from crosstab_metrics.functions.binding import fields_of, let
 from crosstab_metrics.functions.money import share_of
-from crosstab_metrics.plans.exports.facts import (
-    build_facts,
-    checked_amount,
-    dated_records,
-    labelled_cells,
-)
-from crosstab_metrics.plans.exports.records import CHUNK, Exports
+from crosstab_metrics.plans.exports.facts import build_facts, checked_amount, dated_records
+from crosstab_metrics.plans.exports.records import Exports
+from crosstab_metrics.plans.exports.series import series_list
 from crosstab_metrics.plans.exports.timeline import carry_amounts_forward
 from crosstab_metrics.plans.report.results import country_totals
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
@@ -89,19 +85,61 @@ def _gaps(accepted: Exports) -> DataFrame:
     """The missing cells with their series' usual amount and their siblings' ``factor``.
 
     That is the geometric mean of their amounts over their levels, leaving out evident slips.
+    Siblings share a record, so it is worked out there, and only missing cells become rows.
     """
-    records = dated_records(accepted.join(_usual_amounts(accepted)))
-    is_spacer = F.isnull("date") & F.forall("amount_cells", accepted.layout.is_missing)
-    cells = labelled_cells(records.withColumn("is_spacer", is_spacer), "usual")
-    value = checked_amount(F.col("cell"), accepted.layout).alias("value")
-    amounts = cells.select("chunk", *_PLACE, "is_spacer", "usual.level", "usual.is_flat", value)
-    relative = F.try_divide("value", "level")
-    is_telling = ~F.col("is_flat") & relative.between(1 / _SLIP_FACTOR, _SLIP_FACTOR)
-
-    # A record lies within one chunk; naming the chunk spares the window a shuffle.
-    siblings = Window.partitionBy(*CHUNK, "record_no", "segment")
-    factor = F.exp(F.avg(F.when(is_telling, F.log(relative))).over(siblings))
-    return amounts.withColumn("factor", factor).where("value IS NULL")
+    layout = accepted.layout
+
+    def cell(series: Column) -> Column:
+        return F.get("amount_cells", series["col_no"] - layout.first_series_column)
+
+    def is_gap(series: Column) -> Column:
+        return layout.is_missing(cell(series))
+
+    def relative(series: Column) -> Column:
+        amount = checked_amount(cell(series), layout)
+        return F.when(~series["is_flat"], F.try_divide(amount, series["level"]))
+
+    def gaps_among(siblings: Column) -> Column:
+        ratios = F.transform(siblings, relative)
+        telling = F.filter(ratios, lambda ratio: ratio.between(1 / _SLIP_FACTOR, _SLIP_FACTOR))
+        factor = let(telling, _geometric_mean)
+        return F.struct(F.filter(siblings, is_gap).alias("gaps"), factor.alias("factor"))
+
+    segments = _by_segment(series_list(accepted), F.col("usual"))
+    records = dated_records(accepted.join(_usual_amounts(accepted)), segments=segments)
+    is_spacer = F.isnull("date") & F.forall("amount_cells", layout.is_missing)
+    incomplete = F.filter("segments", lambda siblings: F.exists(siblings, is_gap))
+    return (
+        records.withColumn("is_spacer", is_spacer)
+        .select("*", F.inline(F.transform(incomplete, gaps_among)))
+        # Never empty. A plain ``inline`` would have Spark add a test for that.
+        .select("*", F.inline_outer("gaps"))
+        .withColumn("type", F.coalesce("type", "wrapped_type"))
+        .select(*_PLACE, "is_spacer", "level", "is_flat", "factor")
+    )
+
+
+def _by_segment(series: Column, usual: Column) -> Column:
+    """One list per segment of an export, with the labels and usual amount of each of its series."""
+
+    def described(labels: Column, amount: Column) -> Column:
+        return F.struct(
+            *(labels[name].alias(name) for name in ("col_no", *LABELS)),
+            *(amount[name].alias(name) for name in ("level", "is_flat")),
+        )
+
+    def grouped(every: Column) -> Column:
+        return F.transform(
+            F.array_distinct(every["segment"]),
+            lambda segment: F.filter(every, lambda one: one["segment"].eqNullSafe(segment)),
+        )
+
+    return let(F.zip_with(series, usual, described), grouped)
+
+
+def _geometric_mean(ratios: Column) -> Column:
+    logs = F.aggregate(ratios, F.lit(0.0), lambda total, ratio: total + F.log(ratio))
+    return F.exp(F.try_divide(logs, F.size(ratios)))
 
 
 def _neighbours(checked: Exports, gaps: DataFrame) -> DataFrame:

@@ -151,15 +151,24 @@ def write_files(folder: Path, texts: Mapping[str, str]) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """Afterwards, the rows that the jobs within ``read`` from files and that they ``shuffled``."""
+    """Afterwards, the rows that the jobs within ``read`` from files and that they ``shuffled``.
+
+    Also the ``most_tasks`` that one of their stages ran, and the bytes that they ``spilled``.
+    """
     context = spark.sparkContext._jsc.sc()
-    first, totals = context.dagScheduler().nextStageId(), {"read": 0, "shuffled": 0}
+    first = context.dagScheduler().nextStageId()
+    totals = {"read": 0, "shuffled": 0, "most_tasks": 0, "spilled": 0}
     yield totals
     context.listenerBus().waitUntilEmpty()
-    for number in range(first, context.dagScheduler().nextStageId()):
+    numbers = range(first, context.dagScheduler().nextStageId())
+    # Beyond 1,000 stages Spark forgets skipped ones, which did no work, and then the oldest.
+    assert len(numbers) < 500
+    for number in filter(spark.sparkContext.statusTracker().getStageInfo, numbers):
         stage = context.statusStore().lastStageAttempt(number)
         totals["read"] += stage.inputRecords()
         totals["shuffled"] += stage.shuffleWriteRecords()
+        totals["most_tasks"] = max(totals["most_tasks"], stage.numCompleteTasks())
+        totals["spilled"] += stage.diskBytesSpilled()
 
 
 @contextmanager

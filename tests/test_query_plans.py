@@ -10,11 +10,18 @@ import pytest
 from crosstab_metrics.cli import QUERIES
 from crosstab_metrics.plans.exports import validation
 from crosstab_metrics.plans.exports.facts import build_facts
+from crosstab_metrics.plans.models import imputation
 from crosstab_metrics.plans.report import queries
-from crosstab_metrics.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, changed_settings
+from crosstab_metrics.settings import (
+    CHUNK_LINES,
+    MAX_BROADCAST_BYTES,
+    MAX_GROUP_ROWS,
+    changed_settings,
+)
 from crosstab_metrics.sources.tables import export_lines
 from tests.awkward_tables import write_tables
-from tests.helpers import assert_rows, correction, fact, measured
+from tests.helpers import assert_rows, correction, fact, lines_of, measured
+from tests.samples import export
 
 FACTS = 40_000
 
@@ -97,3 +104,20 @@ def test_uncorrected_facts_stay_put_when_corrections_are_too_many_to_broadcast(
         sifted = QUERIES[name](spark, skewed_dir).toArrow()
     assert work["shuffled"] < 0.2 * FACTS
     assert_rows(sifted, QUERIES[name](spark, skewed_dir))
+
+
+def test_imputation_sorts_records_but_not_their_cells(spark):
+    body = [f"2016-01-01,,{'' if n == 50 else n}" + f",{n}" * 39 for n in range(1, 101)]
+    text = export(*body, labels=",".join(["A - P", ""] * 20), subtypes=",".join(["DE"] * 40))
+    # A window spills here if it holds the twenty siblings of a record, but not for a chunk.
+    limits = {
+        CHUNK_LINES.key: 20,
+        "spark.sql.windowExec.buffer.in.memory.threshold": 15,
+        "spark.sql.windowExec.buffer.spill.threshold": 15,
+    }
+    with changed_settings(spark, limits):
+        checked = validation.check_exports(lines_of(spark, {1: text}))
+        with measured(spark) as work:
+            found = imputation.impute_missing_amounts(checked).toArrow()
+    assert_rows(found.select(["record_no", "col_no", "method"]), [(56, 2, "siblings")])
+    assert work["spilled"] == 0
