@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.operators.joins import Lookup, key_hash
-from crosstab_metrics.settings import MAX_GROUP_ROWS
+from crosstab_metrics.settings import MAX_GROUP_ROWS, TASK_ROWS
 from crosstab_metrics.sources.scratch import spool
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Rows are counted in so many hash buckets. One with ``_HOT_FACTOR`` times the average is hot.
+_BUCKETS = 1024
+_HOT_FACTOR = 4
+
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], small: Step, large: Step) -> DataFrame:
     """Apply ``small`` to the groups that fit in one task and ``large`` to the others.
@@ -64,3 +69,27 @@ def collect_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     Spark sorts by the keys for these, which is a third faster with a hash as the first key.
     """
     return rows.groupBy(key_hash(keys).alias("_key"), *keys).agg(*aggregates).drop("_key")
+
+
+def aggregate_sparse_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)`` where there are nearly as many groups as rows.
+
+    Spark would aggregate each input split first, which holds all of it in memory and saves nothing.
+    Here the rows are counted and dealt to as many tasks as it takes to keep each small. Only those
+    of hot keys are aggregated where they are read, so that they do not all travel to one task.
+    """
+    spark = rows.sparkSession
+    bucket = F.pmod(key_hash(keys), _BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total, per_task = sum(sizes.values()), TASK_ROWS.of(spark)
+    fair = max(per_task, _HOT_FACTOR * total / _BUCKETS)
+    hot = [number for number, size in sizes.items() if size > fair]
+    tasks = max(math.ceil(total / per_task), spark.sparkContext.defaultParallelism)
+
+    def aggregated(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys).agg(*aggregates)
+
+    if not hot:
+        return aggregated(rows.repartition(tasks, *keys))
+    dealt = rows.where(~bucket.isin(hot)).repartition(tasks, *keys)
+    return aggregated(dealt).union(aggregated(rows.where(bucket.isin(hot))))

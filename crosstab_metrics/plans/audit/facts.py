@@ -12,6 +12,7 @@ from crosstab_metrics.functions.binding import let
 from crosstab_metrics.functions.dates import first_day
 from crosstab_metrics.functions.labels import fold_label
 from crosstab_metrics.functions.money import differ
+from crosstab_metrics.operators.groups import aggregate_sparse_groups
 from crosstab_metrics.operators.joins import Lookup
 from crosstab_metrics.operators.monthly import monthly_series
 from crosstab_metrics.plans.report.results import add_up, count_and_sum
@@ -59,8 +60,8 @@ def repeated_facts(facts: DataFrame) -> DataFrame:
     dated = facts.where("date IS NOT NULL")
     counts = {"distinct_values": "value", "loads": "loaded_at"}
 
-    def described(rows: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
-        return rows.groupBy(*CELL).agg(
+    def figures(count_distinct: Callable[[str], Column]) -> tuple[Column, ...]:
+        return (
             F.count("*").alias("facts"),
             *(count_distinct(column).cast("long").alias(name) for name, column in counts.items()),
             F.min("value").alias("min_value"),
@@ -70,12 +71,14 @@ def repeated_facts(facts: DataFrame) -> DataFrame:
     def if_evident(column: str) -> Column:
         return F.when(F.min(column) == F.max(column), 1).when(F.count("*") == 2, 2)
 
-    cells = checkpoint(described(dated, if_evident).where("facts > 1"))
+    every_cell = aggregate_sparse_groups(dated, CELL, *figures(if_evident))
+    cells = checkpoint(every_cell.where("facts > 1"))
     settled = F.expr("distinct_values + loads IS NOT NULL")
     unsettled = Lookup(cells.where(~settled).select(*CELL), CELL)
     if unsettled.is_empty:
         return cells
-    return cells.where(settled).union(described(unsettled.matching(dated), F.count_distinct))
+    recounted = unsettled.matching(dated).groupBy(*CELL).agg(*figures(F.count_distinct))
+    return cells.where(settled).union(recounted)
 
 
 def label_variants(facts: DataFrame) -> DataFrame:

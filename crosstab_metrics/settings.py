@@ -29,6 +29,9 @@ class Limit:
 # The most rows of one group that a task may sort or hold. Larger groups are split.
 MAX_GROUP_ROWS = Limit("spark.crosstab.maxGroupRows", 100_000)
 
+# About how many rows a task is given where it must hold an aggregate for nearly every row.
+TASK_ROWS = Limit("spark.crosstab.taskRows", 500_000)
+
 # The span of line numbers of one export that is handled together. One task lists all chunks of an
 # export, so raise this if the line numbers of a single export run into the tens of billions.
 CHUNK_LINES = Limit("spark.crosstab.chunkLines", 10_000)

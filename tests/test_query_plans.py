@@ -121,3 +121,11 @@ def test_imputation_sorts_records_but_not_their_cells(spark):
             found = imputation.impute_missing_amounts(checked).toArrow()
     assert_rows(found.select(["record_no", "col_no", "method"]), [(56, 2, "siblings")])
     assert work["spilled"] == 0
+
+
+def test_repeated_facts_are_dealt_to_small_tasks_except_for_a_hot_cell(spark, skewed_dir):
+    with changed_settings(spark, {"spark.crosstab.taskRows": 500}), measured(spark) as work:
+        found = QUERIES["repeated_facts"](spark, skewed_dir).toArrow()
+    values = {1 + n % 7 + n for n in range(600)}
+    assert_rows(found, [(*fact(0, source_id=599)[:6], 600, len(values), 1, 1, max(values))])
+    assert work["most_tasks"] >= FACTS / 500
