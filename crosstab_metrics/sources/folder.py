@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
+# Opening a file counts as reading so many bytes: a task then takes up to about 1,000 small files.
+_BYTES_PER_OPEN = 128 * 1024
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
@@ -69,6 +76,25 @@ class Folder:
         self._files.delete(self._path, True)
 
 
+def scan_small_files(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """``scan(spark)``, a table or a stream, for a folder with very many small files.
+
+    Left alone, Spark looks up the files of a stream's batch with one task each, and reads at most
+    32 files per task. It takes both limits from the session that made the reader, and only when the
+    scan runs. So the reader gets a session of its own, in which the caller's settings still win.
+    """
+    own = spark.newSession()
+    suited = {_LISTING_TASKS: spark.sparkContext.defaultParallelism, _OPEN_COST: _BYTES_PER_OPEN}
+    for key, value in (suited | spark.conf.getAll).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    view = f"scan_{uuid.uuid4().hex}"
+    scan(own).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def input_paths(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file behind a scan, even an empty one.
 

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstab_metrics.plans.exports.layout import STANDARD_LAYOUT, Layout
 from crosstab_metrics.plans.master.loads import load_new_exports
 from crosstab_metrics.sources.csv_files import Identify, by_path, export_files, with_origin
+from crosstab_metrics.sources.folder import scan_small_files
 from crosstab_metrics.streaming.batches import arriving_files, files_of_batch, start_batches
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def stream_exports(
     spark: SparkSession,
@@ -33,7 +32,7 @@ def stream_exports(
         files = export_files(batch, files_of_batch(batch.sparkSession, root, number), identify)
         load_new_exports(root, files.lines, files.listed, layout)
 
-    arrivals = with_origin(arriving_files(spark, files_per_batch).text(inbox))
-    # Left alone, Spark looks up a batch's files with one task per file.
-    listing = {_LISTING_TASKS: spark.sparkContext.defaultParallelism}
-    return start_batches(arrivals, root, "append", load, every, listing)
+    def arrivals(session: SparkSession) -> DataFrame:
+        return with_origin(arriving_files(session, files_per_batch).text(inbox))
+
+    return start_batches(scan_small_files(spark, arrivals), root, "append", load, every)

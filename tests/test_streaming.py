@@ -28,6 +28,7 @@ from tests.helpers import (
     assert_rows,
     fact,
     facts_of,
+    measured,
     stop_before_commit,
     write_files,
 )
@@ -85,6 +86,18 @@ def test_exports(spark, tmp_path):
     assert_rows(store.read("quarantine").select("export_id", "reasons"), [(2, ["bad_dates"])])
 
 
+def test_a_batch_of_many_small_files_takes_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    texts = {f"{n}.csv": export(",,1,2") for n in range(100 * cores)}
+    inbox, root = write_files(tmp_path / "in", texts), str(tmp_path / "out")
+    with measured(spark) as work:
+        stream = stream_exports(spark, inbox, root, identify=by_number)
+        assert stream.id in [active.id for active in spark.streams.active]
+        stream.awaitTermination()
+    assert Store(spark, root).read("facts").count() == 2 * len(texts)
+    assert work["most_tasks"] <= max(2 * cores, 8)
+
+
 def test_empty_files_are_quarantined_and_batches_leave_no_scratch_data(spark, tmp_path):
     texts = {"a ü.csv": "", "b 100%.csv": export(',"two\nlines",1'), "c.csv": ""}
     inbox, root = write_files(tmp_path / "in", texts), str(tmp_path / "out")
