@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crosstab_metrics.functions.cells import ends_inside_quotes
-from crosstab_metrics.sources.folder import input_paths
+from crosstab_metrics.sources.folder import input_paths, scan_small_files
 from crosstab_metrics.sources.multiline import join_quoted_lines
 from crosstab_metrics.sources.scratch import spool
 
@@ -54,8 +54,8 @@ def read_export_files(
     spark: SparkSession, source: str, identify: Identify = by_path
 ) -> ExportFiles:
     """All UTF-8 files at or under ``source``, except names that start with ``.`` or ``_``."""
-    text = spark.read.text(source, recursiveFileLookup=True)
-    return export_files(with_origin(text), input_paths(text), identify)
+    text = _read_text(spark, source)
+    return export_files(text, input_paths(text), identify)
 
 
 def export_files(text: DataFrame, paths: DataFrame, identify: Identify = by_path) -> ExportFiles:
@@ -69,7 +69,7 @@ def export_files(text: DataFrame, paths: DataFrame, identify: Identify = by_path
 
 def read_file_lines(spark: SparkSession, source: str, identify: Identify = by_path) -> DataFrame:
     """The lines of the files that ``read_export_files`` reads, each on its own."""
-    return number_lines(with_origin(spark.read.text(source, recursiveFileLookup=True)), identify)
+    return number_lines(_read_text(spark, source), identify)
 
 
 def number_lines(text: DataFrame, identify: Identify = by_path) -> DataFrame:
@@ -94,6 +94,12 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+def _read_text(spark: SparkSession, source: str) -> DataFrame:
+    return scan_small_files(
+        spark, lambda session: with_origin(session.read.text(source, recursiveFileLookup=True))
+    )
+
+
 def _plain(path: Column) -> Column:
     """Spark writes an address without a host now as ``file:///a`` and now as ``file:/a``."""
     return F.replace(path, F.lit(":///"), F.lit(":/"))

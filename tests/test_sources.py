@@ -29,6 +29,19 @@ def test_records_keep_their_order_when_files_are_split_among_tasks(spark, tmp_pa
     )
 
 
+def test_many_small_files_are_read_into_few_parts(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = range(100 * cores)
+    source = write_files(tmp_path, {f"{n}.csv": f"{n}\nend\n" for n in numbers})
+    files = read_export_files(spark, source, by_number)
+    assert len(files.lines.inputFiles()) <= 2 * cores
+    assert_rows(files.listed, [(n,) for n in numbers])
+    assert_rows(
+        export_grid(open_exports(files.lines)),
+        [(n, i, [cell], False) for n in numbers for i, cell in enumerate([str(n), "end"])],
+    )
+
+
 def test_line_endings_byte_order_marks_compression_and_odd_names(spark, tmp_path):
     texts = {"umsätze [1] 50%.csv": '\ufeff"a,b",c\r\nd\r\n', "a/old.csv": "a\rb", "empty.csv": ""}
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"z\n"))
