@@ -61,8 +61,11 @@ def impute_missing_amounts(checked: Exports, series: Column | None = None) -> Da
         .when(F.col("date").isNotNull(), estimate(middle, "neighbours"))
         .otherwise(estimate(level, "level"))
     )
-    informed = gaps.join(_neighbours(checked, gaps).hint("merge"), _POSITION, "left")
-    return informed.select(*_PLACE, fields_of(chosen))
+    is_unguided = F.expr("factor IS NULL AND NOT is_flat AND date IS NOT NULL")
+    unguided = gaps.where(is_unguided)
+    informed = unguided.join(_neighbours(checked, unguided).hint("merge"), _POSITION, "left")
+    every_gap = informed.unionByName(gaps.where(~is_unguided), allowMissingColumns=True)
+    return every_gap.select(*_PLACE, fields_of(chosen))
 
 
 def understated_billings(checked: Exports, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -142,9 +145,8 @@ def _geometric_mean(ratios: Column) -> Column:
     return F.exp(F.try_divide(logs, F.size(ratios)))
 
 
-def _neighbours(checked: Exports, gaps: DataFrame) -> DataFrame:
+def _neighbours(checked: Exports, unguided: DataFrame) -> DataFrame:
     """The amounts ``before`` and ``after`` missing ones, in just the series that need them."""
-    unguided = gaps.where("factor IS NULL AND NOT is_flat AND date IS NOT NULL")
     columns = unguided.groupBy("export_id").agg(F.collect_set("col_no").alias("unguided"))
     followed = carry_amounts_forward(checked.join(columns), look_ahead=True, only="unguided")
     return followed.selectExpr(*_POSITION, "value AS before", "next_value AS after")

@@ -129,3 +129,14 @@ def test_repeated_facts_are_dealt_to_small_tasks_except_for_a_hot_cell(spark, sk
     values = {1 + n % 7 + n for n in range(600)}
     assert_rows(found, [(*fact(0, source_id=599)[:6], 600, len(values), 1, 1, max(values))])
     assert work["most_tasks"] >= FACTS / 500
+
+
+def test_only_the_gaps_that_need_neighbours_are_shuffled_for_them(spark):
+    guided = export(*(f"2016-01-01,,{n},{n if n % 2 else ''}" for n in range(2000, 4000)))
+    body = ["2016-01-01,,1", "2016-02-01,,", "2016-03-01,,4"]
+    alone = export(*body, labels="A - P", types="Market", subtypes="IT")
+    checked = validation.check_exports(lines_of(spark, {1: guided, 2: alone}))
+    with measured(spark) as work:
+        found = imputation.understated_billings(checked).toArrow()
+    assert_rows(found.select(["country", "estimated_cells"]), [("DE", 0), ("FR", 1000), ("IT", 1)])
+    assert work["shuffled"] < 2.2 * 2000
