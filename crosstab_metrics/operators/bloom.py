Read the facts and parse the exports once in reissue_report

Symptom: With too many corrections to broadcast, reissue_report read the master table twice, and shuffled and unpivoted every export twice, just to apply them.
Evidence: The Bloom filter's semi join and anti join each computed the whole input. At 0.14 GB these were the two costliest stages, 26 s and 38 s of task time.
Fix: Test each fact against the filter once and spool it to one of two folders in that pass. Only the small folder is joined to the corrections; the report reads the other as it is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2070 -> 1584 s, shuffle 3.38 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 6.82 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 191 -> 191 MB; at 6 GB of input CPU 9131 -> 7016 s, shuffle 20.80 -> 15.16 GB, spill 0.00 -> 0.00 GB, read 47.84 -> 40.95 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 463 -> 463 MB; with hot keys, at 1 GB of input CPU 2070 -> 1646 s, shuffle 3.35 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 6.82 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 192 -> 192 MB.

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstab_metrics.sources.scratch import checkpoint
+from crosstab_metrics.sources.scratch import checkpoint, spool_apart
 
 _PAGE_WORDS = 64
 
@@ -20,25 +20,44 @@ class BloomFilter:
     """
 
     def __init__(self, rows: DataFrame, key: Column, size: int):
-        words = math.ceil(size / 8)
-        self._word = F.pmod(F.shiftright(key, 18), F.lit(words))
-        places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-        ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-        self._bits = reduce(Column.bitwiseOR, ones)
-
-        blank = rows.sparkSession.range(words).selectExpr("id AS word", "0L AS bits")
-        marks = blank.union(rows.select(self._word, self._bits))
+        self._key = key
+        self._words = math.ceil(size / 8)
+
+        blank = rows.sparkSession.range(self._words).selectExpr("id AS word", "0L AS bits")
+        marks = blank.union(rows.select(self._word(key), _bits(key)))
         filled = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
         in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]
         pages = filled.groupBy(_page(F.col("word")).alias("_page")).agg(in_order.alias("_words"))
         self._pages = checkpoint(pages)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the filter, and those whose key surely is not."""
-        word = F.col("_words")[(self._word % _PAGE_WORDS).cast("int")]
-        hit = (_page(self._word) == F.col("_page")) & (word.bitwiseAND(self._bits) == self._bits)
+    def split(self, rows: DataFrame, spooled: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the filter, and those whose key surely is not.
+
+        Each of the two computes ``rows`` anew, unless both are ``spooled`` in a single pass.
+        """
         pages = F.broadcast(self._pages)
-        return rows.join(pages, hit, "left_semi"), rows.join(pages, hit, "left_anti")
+        if not spooled:
+            on_page, present = self._probe(self._key)
+            hit = on_page & present
+            return rows.join(pages, hit, "left_semi"), rows.join(pages, hit, "left_anti")
+        on_page, present = self._probe(F.col("_hash"))
+        paged = rows.withColumn("_hash", self._key).join(pages, on_page, "left")
+        return spool_apart(paged.select(*rows.columns, present.alias("_hit")), "_hit", "sifted")
+
+    def _probe(self, key: Column) -> tuple[Column, Column]:
+        """Whether a page is the one that holds a key's word, and whether its bits are set there."""
+        word, bits = self._word(key), _bits(key)
+        found = F.col("_words")[(word % _PAGE_WORDS).cast("int")]
+        return _page(word) == F.col("_page"), found.bitwiseAND(bits) == bits
+
+    def _word(self, key: Column) -> Column:
+        return F.pmod(F.shiftright(key, 18), F.lit(self._words))
+
+
+def _bits(key: Column) -> Column:
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(Column.bitwiseOR, ones)
 
 
 def _page(word: Column) -> Column:

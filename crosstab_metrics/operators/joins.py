@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from crosstab_metrics.operators.bloom import BloomFilter
 from crosstab_metrics.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from crosstab_metrics.sources.scratch import checkpoint, checkpoint_and_measure
+from crosstab_metrics.sources.scratch import checkpoint, checkpoint_and_measure, spool
 
 # Hot keys are found by counting rows in a fixed number of hash buckets. A bucket is hot at
 # ``_HOT_FACTOR`` times the average, so at most 2**18 rows of two numbers are ever broadcast.
@@ -70,10 +70,15 @@ class Lookup:
         suspects, _ = self._sifted(rows)
         return self.join(suspects, "left_semi")
 
-    def without(self, rows: DataFrame) -> DataFrame:
-        """An anti join for a table that matches few ``rows``. The others are not shuffled."""
-        suspects, cleared = self._sifted(rows)
+    def without(self, rows: DataFrame, spooled: bool = False) -> DataFrame:
+        """An anti join for a table that matches few ``rows``. The others are not shuffled.
+
+        A ``spooled`` result computes ``rows`` only once, however often it is read.
+        """
+        suspects, cleared = self._sifted(rows, spooled)
         unmatched = self.join(suspects, "left_anti")
+        if spooled:
+            unmatched = spool(unmatched, "unmatched")
         return unmatched if cleared is None else cleared.union(unmatched)
 
     def attached_to(self, rows: DataFrame) -> DataFrame:
@@ -82,18 +87,20 @@ class Lookup:
         joined = self.join(suspects, "left")
         return joined if cleared is None else joined.unionByName(cleared, allowMissingColumns=True)
 
-    def _sifted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    def _sifted(self, rows: DataFrame, spooled: bool = False) -> tuple[DataFrame, DataFrame | None]:
         """The rows that need the exact join, and those that a Bloom filter of the keys clears.
 
         The filter serves where the table is too large to broadcast, but half a byte per key is not.
         """
-        if self.is_small or self._rows / 2 > self._most_bytes:
+        if self.is_small:
             return rows, None
+        if self._rows / 2 > self._most_bytes:
+            return spool(rows, "unsifted") if spooled else rows, None
         size = min(2 * self._rows, self._most_bytes)
         # Equal keys hash alike only if they have the same type.
         keys = self.table.select(*(F.col(k).try_cast(rows.schema[k].dataType) for k in self.keys))
-        suspects, cleared = BloomFilter(keys, key_hash(self.keys), size).split(rows)
-        return checkpoint(suspects), cleared
+        suspects, cleared = BloomFilter(keys, key_hash(self.keys), size).split(rows, spooled)
+        return suspects if spooled else checkpoint(suspects), cleared
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

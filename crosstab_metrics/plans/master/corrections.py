@@ -40,9 +40,9 @@ def latest_corrections(corrections: DataFrame, *by: str) -> DataFrame:
 
 
 def apply_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """What ``merge_corrections`` stores, worked out on the fly."""
+    """What ``merge_corrections`` stores, spooled in a single pass over ``facts``."""
     latest = Lookup(latest_corrections(corrections).drop("issued_at"), CELL)
-    untouched = latest.without(_as_master(facts))
+    untouched = latest.without(_as_master(facts), spooled=True)
     return untouched.unionByName(latest.table.where("value IS NOT NULL"))
 
 

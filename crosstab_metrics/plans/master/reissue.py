@@ -13,7 +13,7 @@ from crosstab_metrics.plans.master.loads import accepted_deliveries, latest_deli
 from crosstab_metrics.plans.report.job import publish_report
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
 from crosstab_metrics.sources.publication import Published
-from crosstab_metrics.sources.scratch import spool, temporary_spools
+from crosstab_metrics.sources.scratch import temporary_spools
 
 
 @temporary_spools()
@@ -38,7 +38,7 @@ def reissue_report(
     added = build_facts(current, "source_id").select(*CELL, "value")
     corrected = apply_corrections(facts.select(*CELL, "value").union(added), corrections)
     return publish_report(
-        spool(corrected.select("date", *LABELS, "value"), "facts"),
+        corrected.select("date", *LABELS, "value"),
         destination,
         file_format=file_format,
         rules=rules,

@@ -6,7 +6,7 @@ Each is a Spark setting, so it can be given to ``spark-submit`` or changed on a
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,6 +39,9 @@ CHUNK_LINES = Limit("spark.crosstab.chunkLines", 10_000)
 # The largest measured size at which a lookup table is broadcast.
 MAX_BROADCAST_BYTES = Limit("spark.crosstab.maxBroadcastBytes", 32 * 1024 * 1024)
 
+# The most folders that one task writes to at the same time, to spare sorting its rows by folder.
+MAX_OPEN_FILES = Limit("spark.crosstab.maxOpenFiles", 128)
+
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
@@ -54,3 +57,17 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, a write to subfolders keeps a file open for each, up to ``MAX_OPEN_FILES``.
+
+    Left alone, each task first gathers all its rows, uncompressed, and sorts them by subfolder.
+    """
+    settings = {
+        # Spark turns to sorting as soon as this number is reached.
+        "spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_FILES.of(spark) + 1,
+        # Every open file sets aside a buffer of one page, by default 1 MB.
+        "parquet.page.size": 256 * 1024,
+    }
+    return changed_settings(spark, settings)

@@ -12,6 +12,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from crosstab_metrics.settings import unsorted_writes
 from crosstab_metrics.sources.folder import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -72,9 +73,21 @@ def spool(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spool_apart(rows: DataFrame, flag: str, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """Two spools from one pass over ``rows``: where the column ``flag`` is true, and false."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    with unsorted_writes(spark):
+        rows.write.mode("errorifexists").parquet(folder, partitionBy=flag)
+    if (made := _SPOOLS_MADE.get()) is not None:
+        made.append(Folder(spark, folder))
+    both = spark.read.schema(rows.schema).parquet(folder)
+    return both.where(both[flag]).drop(flag), both.where(~both[flag]).drop(flag)
+
+
 @contextmanager
 def temporary_spools() -> Iterator[None]:
-    """On leaving, remove the folders that ``spool`` newly created within, and nothing else."""
+    """On leaving, remove the folders of the spools newly created within, and nothing else."""
     yield from _removing_afterwards(_SPOOLS_MADE)
 
 

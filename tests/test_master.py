@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosstab_metrics.operators.moments import MOMENT_STATISTICS
-from crosstab_metrics.plans.master import corrections, loads, statistics, totals
+from crosstab_metrics.plans.master import corrections, loads, reissue, statistics, totals
 from crosstab_metrics.plans.report.results import segment_statistics
 from crosstab_metrics.settings import MAX_BROADCAST_BYTES, changed_settings
 from crosstab_metrics.sources import tables
@@ -160,6 +160,53 @@ def test_untouched_facts_are_not_shuffled_when_changes_outgrow_a_broadcast(spark
     assert_rows(store.read("facts").groupBy("value").count(), [(1, 19_800), (2, 200)])
 
 
+@pytest.fixture(params=[2**25, 64, 1], ids=["broadcast", "sifted", "shuffled"])
+def any_join(request, spark):
+    with changed_settings(spark, {MAX_BROADCAST_BYTES.key: request.param}):
+        yield
+
+
+def test_a_reissue_computes_the_facts_once(spark, tmp_path, any_join):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    facts = facts_of(spark, [fact(1, source_id=n) for n in range(100)])
+    issued = [correction(n, 2.0, "2017-01-01", source_id=n) for n in range(10)]
+    published = reissue.reissue_report(
+        facts.mapInArrow(count, facts.schema),
+        lines_of(spark, {1: export("2016-02-01,,1000,7")}),
+        deliveries_of(spark, [(1, 1, "a.csv", "2019-01-01")]),
+        corrections_of(spark, issued),
+        str(tmp_path / "report"),
+    )
+    assert_rows(published.read("countries").drop("Display"), [("DE", 1110), ("FR", 7)])
+    assert computed.value == 100
+
+
+def test_corrections_apply_to_null_labels_repeats_and_empty_tables(spark, any_join):
+    blank = dict.fromkeys(("date", "segment", "period", "type", "subtype"))
+    kept = [fact(3, source_id=2, **blank), fact(4, subtype=""), fact(4, subtype="")]
+    replaced = [fact(1, **blank), fact(1, **blank), fact(2), fact(2, subtype=None)]
+    issued = [
+        correction(1, 9.0, "2017-01-01", **blank),
+        correction(1, 9.0, "2017-01-01", **blank),
+        correction(2, None, "2017-01-01"),
+        correction(3, float("nan"), "2017-01-01", subtype=None),
+    ]
+    restated = [(*fact(9, **blank)[:7], 1)]
+
+    def corrected(facts):
+        return corrections.apply_corrections(facts_of(spark, facts), corrections_of(spark, issued))
+
+    assert_rows(corrected(kept + replaced), [(*row[:7], None) for row in kept] + restated)
+    assert_rows(corrected(replaced), restated)
+    assert_rows(corrected([]), restated)
+
+
 def test_new_facts_of_a_known_quarter_count_and_a_repeated_batch_does_not(spark, tmp_path):
     batches = {"a": fact(1, loaded_at="2016-01-05"), "b": fact(100, loaded_at="2016-03-05")}
     for name in "abab":
