Stop upsert_corrections from sorting the master table to write it

Symptom: Every task that stored or merged the master table held its whole input split in memory, uncompressed, and spilled once that did not fit.
Evidence: Spark sorts a task's rows by part before a partitioned write. At 0.09 GB the two writes peaked at 151 and 168 MB a task, and no other stage above 21 MB.
Fix: Stream the rows into one open Parquet file per part, at most spark.crosstab.maxOpenFiles. A new table whose tasks could meet more parts than that is shuffled by part first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1722 -> 1641 s, shuffle 0.53 -> 0.53 GB, spill 2.22 -> 0.00 GB, read 3.47 -> 3.49 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 940 -> 84 MB; at 6 GB of input CPU 9750 -> 7908 s, shuffle 3.34 -> 24.18 GB, spill 16.31 -> 0.00 GB, read 23.76 -> 23.33 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 940 -> 235 MB; with hot keys, at 1 GB of input CPU 1603 -> 1638 s, shuffle 0.52 -> 0.52 GB, spill 0.22 -> 0.00 GB, read 3.62 -> 3.64 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 913 -> 84 MB.

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstab_metrics.columns import CELL, SERIES
+from crosstab_metrics.functions.dates import start_of
 from crosstab_metrics.operators.concurrency import side_by_side
 from crosstab_metrics.operators.joins import Lookup, join_on, key_hash
 from crosstab_metrics.operators.upsert import calendar_part, upsert
+from crosstab_metrics.settings import MAX_OPEN_FILES, unsorted_writes
 from crosstab_metrics.sources.scratch import checkpoint, checkpoint_and_measure
 from crosstab_metrics.sources.store import PART, Store
 
@@ -52,13 +54,20 @@ def create_master(
     """Store ``facts`` as a new master table, in parts that a correction can rewrite on their own.
 
     A part holds one month, quarter or year of the series in one of ``buckets``. By default their
-    number grows with the table, so that parts stay small.
+    number grows with the table, so that parts stay small. Facts are written where they are read,
+    unless a task could meet more parts than it may have files open. Then they are shuffled by part.
     """
     store = Store(facts.sparkSession, root)
     if "facts" in store:
         raise FileExistsError(f"{root} already holds a master table")
+    count, spans = _count_facts_and_spans(facts, part_by)
+    buckets = _buckets_for(count) if buckets is None else buckets
     choose_parts(store, facts, part_by, buckets)
-    store.replace_parts("facts", _as_master(facts).withColumn(PART, cell_part(store)), [])
+    rows = _as_master(facts).withColumn(PART, cell_part(store))
+    if spans * buckets > MAX_OPEN_FILES.of(store.spark):
+        rows = rows.hint("rebalance", PART)
+    with unsorted_writes(store.spark):
+        store.replace_parts("facts", rows, [])
     store.commit()
     return store
 
@@ -72,11 +81,13 @@ def merge_corrections(root: str, corrections: DataFrame) -> Store:
     store.require("facts")
     winners = new_winners(store, corrections)
     changes, part = winners.select(*CELL, "value", "correction_id"), cell_part(store)
-    side_by_side(
-        store.spark,
-        lambda: upsert(store, "facts", changes, CELL, part, deletes=F.isnull("value")),
-        lambda: record_winners(store, winners),
-    )
+    # A stored file lies in one part, so the tasks that copy untouched facts open few files.
+    with unsorted_writes(store.spark):
+        side_by_side(
+            store.spark,
+            lambda: upsert(store, "facts", changes, CELL, part, deletes=F.isnull("value")),
+            lambda: record_winners(store, winners),
+        )
     store.commit()
     return store
 
@@ -105,7 +116,7 @@ def record_winners(store: Store, winners: DataFrame) -> None:
 def choose_parts(store: Store, facts: DataFrame, part_by: str, buckets: int | None) -> None:
     """Settle, for good, how a new store cuts its tables of cells into parts."""
     if buckets is None:
-        buckets = min(math.ceil(max(1, facts.count()) / _FACTS_PER_BUCKET), _MOST_BUCKETS)
+        buckets = _buckets_for(facts.count())
     store.properties.update(part_by=part_by, buckets=buckets)
 
 
@@ -116,5 +127,18 @@ def cell_part(store: Store) -> Column:
     return span if buckets == 1 else F.concat_ws("_", span, F.pmod(key_hash(SERIES), buckets))
 
 
+def _buckets_for(facts: int) -> int:
+    return min(math.ceil(max(1, facts) / _FACTS_PER_BUCKET), _MOST_BUCKETS)
+
+
+def _count_facts_and_spans(facts: DataFrame, unit: str) -> tuple[int, int]:
+    """The number of facts, and the most months, quarters or years that one task reads of them."""
+    dated = facts.select(start_of(F.col("date"), unit).alias("span"))
+    spans = dated.withColumn("task", F.spark_partition_id()).groupBy("task", "span").count()
+    tasks = spans.groupBy("task").agg(F.sum("count").alias("facts"), F.count("*").alias("spans"))
+    count, most = tasks.agg(F.sum("facts"), F.max("spans")).first()
+    return count or 0, most or 0
+
+
 def _as_master(facts: DataFrame) -> DataFrame:
     return facts.select(*CELL, "value", F.lit(None).cast("long").alias("correction_id"))

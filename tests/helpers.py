@@ -171,6 +171,18 @@ def measured(spark: SparkSession) -> Iterator[dict[str, int]]:
         totals["spilled"] += stage.diskBytesSpilled()
 
 
+@contextmanager
+def sorts_spill_at(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within, a sort spills once it holds so many ``rows``, as it would if memory ran out."""
+    key = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings = spark.sparkContext._jsc.sc().env().conf()
+    settings.set(key, str(rows))
+    try:
+        yield
+    finally:
+        settings.remove(key)
+
+
 @contextmanager
 def stop_before_commit() -> Iterator[None]:
     """Expect the job within to die when all its files are written but not yet committed."""

@@ -22,6 +22,7 @@ from tests.helpers import (
     facts_of,
     lines_of,
     measured,
+    sorts_spill_at,
     stop_before_commit,
 )
 from tests.samples import export
@@ -160,6 +161,27 @@ def test_untouched_facts_are_not_shuffled_when_changes_outgrow_a_broadcast(spark
     assert_rows(store.read("facts").groupBy("value").count(), [(1, 19_800), (2, 200)])
 
 
+@pytest.mark.parametrize(("open_files", "shuffles"), [(3, 0), (2, 1)])
+def test_the_master_table_is_stored_and_merged_without_sorting_it(
+    spark, tmp_path, open_files, shuffles
+):
+    days = ("2016-01-01", "2016-04-01", None)
+    loaded = [fact(1, day, source_id=n // 2) for n in range(2000) for day in days]
+    issued = [correction(n, 2.0, "2017-01-01", date=day) for n, day in enumerate(days)] * 2
+    limits = {
+        "spark.crosstab.maxOpenFiles": open_files,
+        "spark.sql.files.minPartitionNum": len(days),
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with changed_settings(spark, limits), sorts_spill_at(spark, 500), measured(spark) as work:
+        corrections.create_master(str(tmp_path), facts_of(spark, loaded).coalesce(1))
+        store = corrections.merge_corrections(str(tmp_path), corrections_of(spark, issued))
+    untouched = [(*row[:7], None) for row in loaded if row[0] != 1]
+    assert_rows(store.read("facts"), untouched + [(*row[1:8], row[0]) for row in issued[:3]])
+    assert work["spilled"] == 0
+    assert work["shuffled"] // len(loaded) == shuffles
+
+
 @pytest.fixture(params=[2**25, 64, 1], ids=["broadcast", "sifted", "shuffled"])
 def any_join(request, spark):
     with changed_settings(spark, {MAX_BROADCAST_BYTES.key: request.param}):
