Bound the facts that a task of billing_report_per_export sorts

Symptom: The tasks that list each export's amounts for its quartiles sorted all the facts they read, and spilled when those did not fit.
Evidence: Spark fills tasks by compressed bytes and the spooled facts compress well, so at 0.05 GB seven tasks shared 10.1M facts. The list aggregate falls back to a sort after 128 groups.
Fix: Spool the facts in files of at most spark.crosstab.taskRows rows and give each of those tasks one file, so that their number follows the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1580 -> 1679 s, shuffle 3.12 -> 3.12 GB, spill 0.33 -> 0.00 GB, read 6.78 -> 6.83 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7366 -> 7435 s, shuffle 18.75 -> 18.77 GB, spill 3.57 -> 0.00 GB, read 40.87 -> 41.16 GB, longest task 56 -> 21 s, peak JVM execution memory of a task 463 -> 463 MB; with hot keys, at 1 GB of input CPU 1667 -> 1558 s, shuffle 3.12 -> 3.12 GB, spill 0.33 -> 0.00 GB, read 6.78 -> 6.83 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -12,6 +12,7 @@ from crosstab_metrics.plans.exports.validation import check_exports, rejections
 from crosstab_metrics.plans.report.publish import write_export_reports, write_report
 from crosstab_metrics.plans.report.results import build_report
 from crosstab_metrics.plans.report.rules import STANDARD_RULES, Rules
+from crosstab_metrics.settings import one_file_per_task, task_sized_files
 from crosstab_metrics.sources.csv_files import Identify, by_path, read_export_files
 from crosstab_metrics.sources.publication import Published, publishing
 from crosstab_metrics.sources.scratch import spool, temporary_spools
@@ -71,9 +72,11 @@ def run_export_reports(
     """
     files = read_export_files(spark, source, identify)
     checked = check_exports(files.lines, layout)
-    facts = spool(build_facts(checked).select("export_id", "date", *LABELS, "value"), "facts")
+    with task_sized_files(spark):
+        facts = spool(build_facts(checked).select("export_id", "date", *LABELS, "value"), "facts")
     reports = build_report(facts, "export_id", rules=rules)
-    with publishing(spark, destination) as draft:
+    # The quartiles are worked out while writing, by tasks that sort all the facts they read.
+    with one_file_per_task(spark), publishing(spark, destination) as draft:
         side_by_side(
             spark,
             lambda: write_export_reports(reports, draft, folders),

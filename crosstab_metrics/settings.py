@@ -29,7 +29,7 @@ class Limit:
 # The most rows of one group that a task may sort or hold. Larger groups are split.
 MAX_GROUP_ROWS = Limit("spark.crosstab.maxGroupRows", 100_000)
 
-# About how many rows a task is given where it must hold an aggregate for nearly every row.
+# About how many rows a task is given where it must hold them all, or an aggregate for nearly each.
 TASK_ROWS = Limit("spark.crosstab.taskRows", 500_000)
 
 # The span of line numbers of one export that is handled together. One task lists all chunks of an
@@ -71,3 +71,17 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
         "parquet.page.size": 256 * 1024,
     }
     return changed_settings(spark, settings)
+
+
+def task_sized_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, a write starts a new file after every ``TASK_ROWS`` rows."""
+    return changed_settings(spark, {"spark.sql.files.maxRecordsPerFile": TASK_ROWS.of(spark)})
+
+
+def one_file_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, no task of a scan reads more than one file.
+
+    Left alone, Spark fills tasks by compressed bytes, which can stand for any number of rows.
+    """
+    full_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return changed_settings(spark, {"spark.sql.files.openCostInBytes": full_task})

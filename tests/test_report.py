@@ -11,9 +11,10 @@ from crosstab_metrics.plans.report.job import publish_report, run_export_reports
 from crosstab_metrics.plans.report.publish import listed_totals, read_export_report, read_report
 from crosstab_metrics.plans.report.results import billings_by_country, billings_by_period
 from crosstab_metrics.plans.report.rules import Rules
+from crosstab_metrics.settings import TASK_ROWS, changed_settings
 from crosstab_metrics.sources.csv_files import by_number
 from crosstab_metrics.sources.publication import Published
-from tests.helpers import assert_rows, fact, facts_of, rows_of, write_files
+from tests.helpers import assert_rows, fact, facts_of, measured, rows_of, write_files
 from tests.samples import BLANKS, GOLDEN, GOLDEN_COUNTRIES, GOLDEN_PERIODS, GOLDEN_SEGMENTS, export
 
 # Made up for the tests: a footer where a date belongs.
@@ -72,6 +73,23 @@ def test_each_export_gets_a_report_that_can_be_read_alone(spark, tmp_path):
     assert_rows(published.read("rejected").select("export_id"), [(3,)])
 
 
+def test_the_quartiles_of_many_exports_come_from_tasks_of_few_facts(spark, tmp_path):
+    # The last series has no labels, and the last record no date and no amounts.
+    body = [f"2016-01-01,{f',{n}' * 21}" for n in range(1, 6)] + [",,N/A"]
+    text = export(*body, labels="A - P," * 20, subtypes="DE," * 20)
+    source = write_files(tmp_path / "in", {f"{n}.csv": text for n in range(20)} | {"20.csv": ""})
+    settings = spark.conf.getAll
+    with changed_settings(spark, {TASK_ROWS.key: 50}), measured(spark) as work:
+        published = run_export_reports(spark, source, str(tmp_path / "out"), identify=by_number)
+    assert_rows(
+        read_report(published).segments.select("export_id", "count", "mean", "25%", "50%", "75%"),
+        [(n, 100, 3, 2, 3, 4) for n in range(20)],
+    )
+    assert_rows(published.read("rejected").select("export_id"), [(20,)])
+    assert work["most_tasks"] >= 20 * 100 / 50
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_publishing_replaces_the_report_and_keeps_labels_intact(spark, tmp_path, file_format):
     periods = ["", " a ", "#1", "12 Months", "3 Months", "NA", 'a,"b"', "a\\", "l1\nl2", "ü", "😀"]
